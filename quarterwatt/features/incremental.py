@@ -1,6 +1,6 @@
 """A compact set of price features that can be brought up to date without starting over."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterwatt.features import prices
@@ -23,13 +23,14 @@ def price_features(rows: DataFrame) -> DataFrame:
     blocked = blocks.spread(positioned)
     blocked = with_ewma(blocked, positioned, blocks, "mcp", {"ewma_5d": EWMA_SPANS["ewma_5d"]})
     blocked = with_rolling_means(blocked, blocks, "mcp", {"mcp_mean_5d": ROLLING_LENGTHS["5d"]})
-    blocked = with_expressions(
-        blocked,
-        prices.lags(blocks, ["mcp"]),
-        prices.day_and_hour_stats(blocks, ["mcp"]),
-        {"target": prices.at_horizon(blocks, "mcp")},
-    )
-    return blocked.where("is_home").select(*rows.columns, "position", *FEATURES)
+    windows = {
+        "mcp_lag_1d": f"lag(mcp, {LAGS['1d']}) {blocks.over()}",
+        "mcp_lag_5d": f"lag(mcp, {LAGS['5d']}) {blocks.over()}",
+        "target": prices.at_horizon(blocks, "mcp"),
+        "daily_mean_mcp": f"avg(mcp) {blocks.over_day}",
+    }
+    features = with_expressions(blocked, windows).where("is_home")
+    return features.select(*rows.columns, "position", *FEATURES)
 
 
 def features_after_changes(stored: DataFrame, rows: DataFrame, changed: DataFrame) -> DataFrame:
@@ -69,7 +70,7 @@ def features_after_changes(stored: DataFrame, rows: DataFrame, changed: DataFram
     )
 
 
-def period_digests(rows: DataFrame, period) -> DataFrame:
+def period_digests(rows: DataFrame, period: Column) -> DataFrame:
     """Per series and calendar period, all that the series' newest features need from that period."""
     timed = F.sort_array(F.collect_list(F.struct("slot_ts", "mcp")))
     periods = rows.groupBy(*SERIES, period).agg(

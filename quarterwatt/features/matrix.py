@@ -1,12 +1,12 @@
 """A market's aligned inputs, and the wide feature matrices that are built on them.
 
-Only the ten price columns are ever shuffled. Site values are the same for all zones, so they are
-joined once the rows are in their blocks, and all windows then run on that one partitioning. Rows
-are filtered by position, never by looking for nulls, so that Catalyst can prune unused features: a
-model that reads ten of them pays for ten.
+Only the price columns are ever shuffled. Site values are the same for all zones, so they are joined
+once the rows are in their blocks, and all windows then run on that one partitioning. Rows stay
+narrow until one last projection, and are filtered by position, never by looking for nulls, so that
+Catalyst can prune unused features: a model that reads ten of them pays for ten.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -14,18 +14,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterwatt.features import calendar, prices, weather
-from quarterwatt.features.prices import EWMA_SPANS, WARM_UP_ROWS
+from quarterwatt.features.prices import EWMA_SPANS, LAGS, WARM_UP_ROWS
 from quarterwatt.functions.numbers import all_present
 from quarterwatt.functions.slots import SLOTS_PER_DAY, day_of, midnight, shift_days
-from quarterwatt.markets import BID_SPREAD, MARKETS, ZONE_SLOT, Market, suffixed_inputs
-from quarterwatt.operators.blocks import Blocks
+from quarterwatt.markets import BID_SPREAD, MARKETS, ZONE, ZONE_SLOT, Market, suffixed_inputs
+from quarterwatt.operators.blocks import Blocks, Bundle
 from quarterwatt.operators.columns import Expressions, as_lists, named, with_expressions
 from quarterwatt.operators.positions import SeriesIndex
 from quarterwatt.operators.smoothing import EWMA_BLOCK_ROWS, with_ewma, with_rolling_means
 from quarterwatt.sources.market_history import both_markets
-from quarterwatt.sources.sites import SiteColumns
+from quarterwatt.sources.sites import WEATHER, SiteColumns
 
-ZONE = ("zone_id",)
+# A series that only ever shows Mondays has no weekday circle.
+_HAS_ALL_FEATURES = f"position >= {WARM_UP_ROWS} AND max_dow > 0"
 
 
 @dataclass(frozen=True)
@@ -61,42 +62,60 @@ class MarketInputs:
     def __init__(self, history: DataFrame, site_values: DataFrame, market: Market, as_of: date):
         self.market = market
         self.sites = SiteColumns.of(site_values)
-        self._price_columns = [*suffixed_inputs(market.name), *suffixed_inputs(market.other)]
+        self._weather = self.sites.of_kind(WEATHER).groups
+        self._inputs = {name: suffixed_inputs(name) for name in (market.name, market.other)}
+        self._price_bundle = Bundle("prices", [c for names in self._inputs.values() for c in names])
+        self._site_bundle = Bundle("sites", self.sites.names)
         self._prices = self._paired_prices(history, as_of)
         self._site_values = self._complete_site_values(site_values)
         lead = market.horizon_days * SLOTS_PER_DAY
         self._blocks = Blocks(ZONE, back=WARM_UP_ROWS, ahead=lead, size=EWMA_BLOCK_ROWS)
 
     @property
-    def site_families(self) -> list[Family]:
-        """The site columns of ``aligned``."""
-        return [Family(_unchanged(columns), group) for group, columns in self.sites.groups.items()]
+    def aligned_families(self) -> list[Family]:
+        """The columns of ``aligned``."""
+        return [
+            Family(_unchanged(self._price_bundle.columns)),
+            *(
+                Family({name: self._site_bundle.value(name) for name in columns}, group)
+                for group, columns in self.sites.groups.items()
+            ),
+        ]
 
     @property
     def weather_families(self) -> list[Family]:
         """The columns of ``weather_features``."""
-        changes = weather.daily_means_and_changes(self._blocks, self.sites)
-        return [*_listed(changes), Family(weather.total_precipitation(self.sites))]
+        sites, families = self._site_bundle, []
+        for group, columns in self._weather.items():
+            means = weather.daily_means(self._blocks, sites, columns)
+            families.append(Family(means, f"daily_mean_{group}"))
+            for back in weather.CHANGES:
+                families.append(Family(weather.changes(sites, columns, back), f"{group}_diff_{back}"))
+        precipitation = [*self.sites.groups["prec"], *self.sites.groups["hydro_prec"]]
+        return [*families, Family(weather.total_precipitation(sites, precipitation))]
 
     @property
     def interaction_families(self) -> list[Family]:
         """The columns of ``interactions``."""
-        price = self.market.price
-        by_weather = weather.weather_interactions(price, self.sites)
-        return [Family(weather.calendar_interactions(price)), *_listed(by_weather)]
+        price, sites = self.market.price, self._site_bundle
+        return [
+            Family(weather.calendar_interactions(price)),
+            *(
+                Family(weather.weather_interactions(price, sites, columns), f"{price}_with_{group}")
+                for group, columns in self._weather.items()
+            ),
+        ]
 
     @property
     def families(self) -> list[Family]:
         """All features of the matrices, in column order."""
-        inputs = {name: suffixed_inputs(name) for name in (self.market.name, self.market.other)}
-        blocks = self._blocks
+        blocks, inputs = self._blocks, self._inputs.items()
         return [
-            Family(_unchanged(self._price_columns)),
-            *self.site_families,
+            *self.aligned_families,
             Family(calendar.price_cap()),
             Family(calendar.calendar(), "calendar"),
-            *(Family(prices.lags(blocks, inputs[m]), f"lags_{m}") for m in inputs),
-            *(Family(prices.day_and_hour_stats(blocks, inputs[m]), f"stats_{m}") for m in inputs),
+            *(Family(prices.lags(self._price_bundle, names), f"lags_{m}") for m, names in inputs),
+            *(Family(prices.day_and_hour_stats(blocks, names), f"stats_{m}") for m, names in inputs),
             Family(_unchanged(EWMA_SPANS), "ewma"),
             Family(_unchanged(prices.rolling_lengths(self.market.price)), "rolling_means"),
             Family(calendar.cyclic(), "cyclic"),
@@ -107,22 +126,20 @@ class MarketInputs:
     @property
     def feature_names(self) -> list[str]:
         """The matrices' feature columns."""
-        return [name for family in self.families for name in family.features]
+        return list(_features(self.families))
 
     def aligned(self) -> DataFrame:
         """The zones' slots for which no price and no site value is missing."""
-        joined = self._prices.join(self._site_values, "slot_ts")
-        return joined.selectExpr(*ZONE_SLOT, *self._price_columns, *_items(self.site_families))
-
-    def weather_features(self) -> DataFrame:
-        """Daily means and changes of the weather, and total precipitation, per aligned row."""
-        blocks = Blocks(ZONE, back=max(weather.CHANGES.values()))
-        blocked = blocks.cut(self._aligned_prices().select(*ZONE_SLOT))
-        return self._widen(blocked, _items(self.weather_families), "true")
+        return self._per_aligned_row(self.aligned_families)
 
     def interactions(self) -> DataFrame:
         """The price times calendar fields and weather columns, per aligned row."""
-        return self.aligned().selectExpr(*ZONE_SLOT, *_items(self.interaction_families))
+        return self._per_aligned_row(self.interaction_families)
+
+    def weather_features(self) -> DataFrame:
+        """Daily means and changes of the weather, and total precipitation, per aligned row."""
+        blocked = Blocks(ZONE, back=max(weather.CHANGES.values())).cut(self._aligned_prices())
+        return self._widen(blocked, _features(self.weather_families))
 
     def training_matrix(self, features: Sequence[str] | None = None) -> DataFrame:
         """The rows for which every feature, the ``target`` and its ``target_slot`` are known."""
@@ -132,9 +149,9 @@ class MarketInputs:
         }
         positioned = self._positioned()
         return self._widen(
-            self._smoothed(positioned, positioned),
-            [*_items(self.families, features), *named(labels)],
-            f"{_HAS_FEATURES} AND position < series_rows - {self._blocks.ahead}",
+            with_expressions(self._smoothed(positioned, positioned), labels),
+            _features(self.families, features) | _unchanged(labels),
+            f"{_HAS_ALL_FEATURES} AND position < series_rows - {self._blocks.ahead}",
         )
 
     def scoring_rows(self, features: Sequence[str] | None = None) -> DataFrame:
@@ -145,16 +162,15 @@ class MarketInputs:
         positioned = self._positioned()
         reach = SLOTS_PER_DAY + WARM_UP_ROWS
         last_blocks = positioned.where(f"position >= series_rows - {reach + self._blocks.size}")
-        smoothed = self._smoothed(last_blocks, positioned)
         forecast_date = {"forecast_date": f"date_add(day, {self.market.horizon_days})"}
         return self._widen(
-            smoothed.where(f"position >= series_rows - {reach}"),
-            [*named(forecast_date), *_items(self.families, features)],
-            f"{_HAS_FEATURES} AND day = last_day",
+            self._smoothed(last_blocks, positioned).where(f"position >= series_rows - {reach}"),
+            forecast_date | _features(self.families, features),
+            f"{_HAS_ALL_FEATURES} AND day = last_day",
         )
 
     def next_forecasts(self) -> DataFrame:
-        """Per zone past its warm-up, the ``forecast_date`` it can serve and with how many ``slots``."""
+        """Per zone past its warm-up, its next ``forecast_date`` and the ``slots`` it can fill."""
         zones = (
             self._aligned_prices()
             .groupBy(*ZONE, day_of().alias("day"))
@@ -177,7 +193,12 @@ class MarketInputs:
 
     def _complete_site_values(self, site_values: DataFrame) -> DataFrame:
         complete = site_values.dropna(subset=[f"`{name}`" for name in self.sites.names])
-        return complete.withColumn("slot_ts", shift_days("slot_ts", -self.market.site_offset_days))
+        bundled = complete.selectExpr("slot_ts", *named(self._site_bundle.packing))
+        return bundled.withColumn("slot_ts", shift_days("slot_ts", -self.market.site_offset_days))
+
+    def _per_aligned_row(self, families: Sequence[Family]) -> DataFrame:
+        joined = self._prices.join(self._site_values, "slot_ts")
+        return joined.selectExpr(*ZONE_SLOT, *named(_features(families)))
 
     def _aligned_prices(self) -> DataFrame:
         rows = self._prices.where(all_present(ZONE_SLOT))
@@ -191,18 +212,15 @@ class MarketInputs:
         smoothed = with_ewma(blocks.spread(wanted), positioned, blocks, price, EWMA_SPANS)
         return with_rolling_means(smoothed, blocks, price, prices.rolling_lengths(price))
 
-    def _widen(self, blocked: DataFrame, items: Sequence[str], condition: str) -> DataFrame:
+    def _widen(self, blocked: DataFrame, features: Expressions, wanted: str = "true") -> DataFrame:
         # An outer join, although every row matches, so that the blocked side is never broadcast.
-        return (
-            blocked.join(self._site_values, "slot_ts", "left")
-            .selectExpr(*ZONE_SLOT, *items, f"is_home AND {condition} AS is_wanted")
-            .where("is_wanted")
-            .drop("is_wanted")
+        joined = blocked.join(self._site_values, "slot_ts", "left")
+        with_past = with_expressions(
+            with_expressions(joined, self._price_bundle.packing),
+            self._price_bundle.earlier(self._blocks, LAGS),
+            self._site_bundle.earlier(self._blocks, weather.CHANGES),
         )
-
-
-# A series that only ever shows Mondays has no weekday circle.
-_HAS_FEATURES = f"position >= {WARM_UP_ROWS} AND max_dow > 0"
+        return self._blocks.finish(with_past, features, wanted)
 
 
 def readiness(history: DataFrame, site_values: DataFrame, as_of: date) -> DataFrame:
@@ -213,17 +231,14 @@ def readiness(history: DataFrame, site_values: DataFrame, as_of: date) -> DataFr
         upcoming = upcoming.toDF(*ZONE, f"{name}_date", f"{name}_slots")
         zones = zones.join(upcoming, list(ZONE), "left").fillna({f"{name}_slots": 0})
     whole_days = (F.col("dam_slots") == SLOTS_PER_DAY) & (F.col("rtm_slots") == SLOTS_PER_DAY)
-    return zones.withColumn("direction_ready", whole_days & (F.col("dam_date") == F.col("rtm_date")))
+    same_day = F.col("dam_date") == F.col("rtm_date")
+    return zones.withColumn("direction_ready", whole_days & same_day)
 
 
-def _unchanged(columns) -> Expressions:
+def _unchanged(columns: Iterable[str]) -> Expressions:
     return {name: f"`{name}`" for name in columns}
 
 
-def _listed(families: dict[str, Expressions]) -> list[Family]:
-    return [Family(features, name) for name, features in families.items()]
-
-
-def _items(families: Sequence[Family], only: Sequence[str] | None = None) -> list[str]:
+def _features(families: Sequence[Family], only: Sequence[str] | None = None) -> Expressions:
     features = {name: sql for family in families for name, sql in family.features.items()}
-    return named(features if only is None else {name: features[name] for name in only})
+    return features if only is None else {name: features[name] for name in only}

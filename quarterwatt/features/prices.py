@@ -7,7 +7,7 @@ from collections.abc import Iterable
 
 from quarterwatt.functions.slots import SLOTS_PER_DAY, SLOTS_PER_HOUR
 from quarterwatt.markets import DAM, MARKETS, RTM, Market
-from quarterwatt.operators.blocks import Blocks
+from quarterwatt.operators.blocks import Blocks, Bundle
 from quarterwatt.operators.columns import Expressions
 
 
@@ -31,13 +31,9 @@ WARM_UP_ROWS = max(*LAGS.values(), *ROLLING_LENGTHS.values())
 LONGEST_LEAD = max(market.horizon_days for market in MARKETS.values()) * SLOTS_PER_DAY
 
 
-def lags(blocks: Blocks, inputs: Iterable[str]) -> Expressions:
-    """Each input's earlier values."""
-    return {
-        f"{column}_lag_{name}": f"lag({column}, {rows}) {blocks.over()}"
-        for column in inputs
-        for name, rows in LAGS.items()
-    }
+def lags(bundle: Bundle, columns: Iterable[str]) -> Expressions:
+    """Bundled columns' values at every distance in ``LAGS``."""
+    return {f"{c}_lag_{distance}": bundle.value(c, distance) for c in columns for distance in LAGS}
 
 
 def clock_lags(blocks: Blocks, column: str, slot_number: str) -> Expressions:

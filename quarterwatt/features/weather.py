@@ -1,34 +1,29 @@
-"""Features from the site values beside a price series."""
+"""Features from the site values that rows carry as a bundle."""
+
+from collections.abc import Iterable
 
 from quarterwatt.features.calendar import FIELDS
 from quarterwatt.features.prices import in_rows
-from quarterwatt.operators.blocks import Blocks
+from quarterwatt.operators.blocks import Blocks, Bundle
 from quarterwatt.operators.columns import Expressions
-from quarterwatt.sources.sites import WEATHER, SiteColumns
 
 CHANGES = in_rows(days=(1, 2, 3))
 INTERACTING_FIELDS = ("dom", "month", "dow", "doy", "tb")
 
 
-def daily_means_and_changes(blocks: Blocks, sites: SiteColumns) -> dict[str, Expressions]:
-    """The weather columns' daily means and day-over-day changes, in families named without site."""
-    families = {}
-    for group, columns in sites.of_kind(WEATHER).groups.items():
-        families[f"daily_mean_{group}"] = {
-            f"daily_mean_{column}": f"avg(`{column}`) {blocks.over_day}" for column in columns
-        }
-        for name, rows in CHANGES.items():
-            families[f"{group}_diff_{name}"] = {
-                f"{column}_diff_{name}": f"`{column}` - lag(`{column}`, {rows}) {blocks.over()}"
-                for column in columns
-            }
-    return families
+def daily_means(blocks: Blocks, sites: Bundle, columns: Iterable[str]) -> Expressions:
+    """Site values' means over the rows that a series has on the day."""
+    return {f"daily_mean_{c}": f"avg({sites.value(c)}) {blocks.over_day}" for c in columns}
+
+
+def changes(sites: Bundle, columns: Iterable[str], distance: str) -> Expressions:
+    """Site values less their values at one of the distances in ``CHANGES``."""
+    return {f"{c}_diff_{distance}": f"{sites.value(c)} - {sites.value(c, distance)}" for c in columns}
 
 
-def total_precipitation(sites: SiteColumns) -> Expressions:
-    """``prec_tb``, the slot's precipitation at all weather and hydro sites together."""
-    columns = [*sites.groups["prec"], *sites.groups["hydro_prec"]]
-    return {"prec_tb": " + ".join(f"`{column}`" for column in columns)}
+def total_precipitation(sites: Bundle, columns: Iterable[str]) -> Expressions:
+    """``prec_tb``, the slot's sum of the given precipitation columns."""
+    return {"prec_tb": " + ".join(map(sites.value, columns))}
 
 
 def calendar_interactions(price: str) -> Expressions:
@@ -36,9 +31,6 @@ def calendar_interactions(price: str) -> Expressions:
     return {f"{price}_with_{field}": f"{price} * {FIELDS[field]}" for field in INTERACTING_FIELDS}
 
 
-def weather_interactions(price: str, sites: SiteColumns) -> dict[str, Expressions]:
-    """A price multiplied by every weather column, in families named without site."""
-    return {
-        f"{price}_with_{group}": {f"{price}_with_{c}": f"{price} * `{c}`" for c in columns}
-        for group, columns in sites.of_kind(WEATHER).groups.items()
-    }
+def weather_interactions(price: str, sites: Bundle, columns: Iterable[str]) -> Expressions:
+    """A price multiplied by site values."""
+    return {f"{price}_with_{column}": f"{price} * {sites.value(column)}" for column in columns}

@@ -50,7 +50,7 @@ def merge_corrections(workspace: Workspace) -> DataFrame:
     return table.read().select(*key, *MEASURES, bid_spread(), this_merge.alias("outcome"))
 
 
-def refresh_price_features(workspace: Workspace) -> Table:
+def refresh_price_features(workspace: Workspace) -> DataFrame:
     """Build the price feature table, or update it for what was merged since it was last written."""
     prices = corrected_prices(workspace)
     features = workspace.table("features/prices", by="slot_ts")
@@ -62,4 +62,4 @@ def refresh_price_features(workspace: Workspace) -> Table:
         changed = prices.read(after_version=reflected).where(F.col("changed_in") > reflected)
         fresh = materialize(features_after_changes(features.read(), rows, changed))
         features.replace_groups(fresh, fresh.select(*SERIES_SLOT), price_version=version)
-    return features
+    return features.read()

@@ -111,12 +111,13 @@ def with_market_suffix(prices: DataFrame, market: Market) -> DataFrame:
 
 def price_history(workspace: Workspace) -> DataFrame:
     """Both markets as one history: the stored table, or the landed history before any ingest."""
-    parts = []
-    for name, market in MARKETS.items():
-        table = price_table(workspace, market)
-        if table.exists():
-            parts.append(table.read().withColumns({"market": F.lit(name), "row_id": F.lit(0)}))
-        else:
-            parts.append(workspace.landing.read("market_history").where(F.col("market") == name))
-    dam, rtm = parts
+    tables = {name: price_table(workspace, market) for name, market in MARKETS.items()}
+    if not any(table.exists() for table in tables.values()):
+        return workspace.landing.read("market_history")
+    dam, rtm = (
+        table.read().withColumns({"market": F.lit(name), "row_id": F.lit(0)})
+        if table.exists()
+        else workspace.landing.read("market_history").where(F.col("market") == name)
+        for name, table in tables.items()
+    )
     return dam.unionByName(rtm)

@@ -8,6 +8,7 @@ from quarterwatt.features.matrix import MarketInputs
 from quarterwatt.jobs.ingest_markets import price_history
 from quarterwatt.jobs.ingest_sites import site_values
 from quarterwatt.markets import Market
+from quarterwatt.sinks.table import Table
 from quarterwatt.workspace import Workspace
 
 
@@ -18,5 +19,5 @@ def model_inputs(workspace: Workspace, market: Market, as_of: date) -> MarketInp
 
 def store_training_matrix(workspace: Workspace, inputs: MarketInputs) -> DataFrame:
     """Write the matrix with one column per feature, and return it as read back."""
-    table = workspace.table(f"features/{inputs.market.name}_matrix")
+    table = Table(workspace.location(f"features/{inputs.market.name}_matrix"), file_format="orc")
     return table.overwrite(inputs.training_matrix().drop("target_slot")).read()

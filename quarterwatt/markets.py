@@ -4,8 +4,9 @@ from dataclasses import dataclass
 
 SERIES = ("zone_id", "market")
 SERIES_SLOT = (*SERIES, "slot_ts")
-ZONE_SLOT = ("zone_id", "slot_ts")
-ZONE_DAY = ("zone_id", "delivery_day")
+ZONE = ("zone_id",)
+ZONE_SLOT = (*ZONE, "slot_ts")
+ZONE_DAY = (*ZONE, "delivery_day")
 
 # Clearing price, cleared volume, purchase-bid volume and sell-bid volume.
 MEASURES = ("mcp", "clearedvolume", "pb", "sb")

@@ -1,0 +1,138 @@
+"""Boosted regression trees for one task's rows, for jobs that fit many small models at once.
+
+MLlib spends a Spark job on every level of every tree, which suits one large model but not a model
+per zone or per tuning trial. This follows MLlib's recipe, so that settings carry over: squared
+error, binned features, a first tree at full weight and the others shrunk. It is shipped to the
+executors by value, and so imports nothing from the library.
+"""
+
+import sys
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+# Node number -> (feature, value). Node n has the children 2n and 2n + 1, and rows up to the value
+# go left. A leaf has the feature LEAF and the value that it adds to a prediction.
+Tree = dict[int, tuple[int, float]]
+LEAF = -1
+NODES = pa.schema({"tree": "int32", "node": "int32", "feature": "int32", "value": "double"})
+
+# The most feature values that callers may hand to one task: 256 MB of doubles.
+MAX_VALUES = 32_000_000
+
+
+def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Equally long lists of doubles as the rows of a matrix that is stored column by column."""
+    return np.asfortranarray(np.asarray(pc.list_flatten(lists)).reshape(len(lists), -1))
+
+
+def as_trees(nodes: Iterable[dict]) -> list[Tree]:
+    """The trees that rows of ``NODES`` describe, in the order in which they were grown."""
+    trees = defaultdict(dict)
+    for node in nodes:
+        trees[node["tree"]][node["node"]] = node["feature"], node["value"]
+    return [trees[number] for number in sorted(trees)]
+
+
+def fit(features: np.ndarray, target: np.ndarray, settings) -> list[dict]:
+    """Grow exactly ``settings.n_trees`` trees, and list them as rows of ``NODES``."""
+    return [
+        {"tree": number, "node": node, "feature": feature, "value": value}
+        for number, (tree, _) in enumerate(boost(features, target, settings))
+        for node, (feature, value) in tree.items()
+    ]
+
+
+def boost(features: np.ndarray, target: np.ndarray, settings) -> Iterator[tuple[Tree, np.ndarray]]:
+    """Yield each new tree with the predictions so far, for up to ``settings.n_trees`` trees.
+
+    Trees are fitted on the first ``len(target)`` rows of ``features``; the rest are only predicted.
+    """
+    random = np.random.default_rng(settings.seed)
+    size, width = len(target), features.shape[1]
+    levels = np.arange(1, settings.max_bins) / settings.max_bins
+    edges = [np.unique(np.quantile(column[:size], levels, method="lower")) for column in features.T]
+    bins = np.array([e.searchsorted(column) for e, column in zip(edges, features.T)], np.int16)
+    prediction = np.zeros(len(features))
+    for number in range(settings.n_trees):
+        columns = random.permutation(width)[: int(np.ceil(width * settings.feature_fraction))]
+        rows = np.flatnonzero(random.random(size) < settings.row_fraction)
+        residual = target - prediction[:size]
+        binned = _grow(bins, residual, rows if len(rows) else np.arange(size), columns, settings)
+        weight = settings.learning_rate if number else 1.0
+        prediction = prediction + weight * predict([binned], bins.T)
+        tree = {
+            node: (feature, float(weight * value if feature == LEAF else edges[feature][value]))
+            for node, (feature, value) in binned.items()
+        }
+        yield tree, prediction
+
+
+def predict(trees: Iterable[Tree], features: np.ndarray) -> np.ndarray:
+    """The sum of the trees' leaves for each row."""
+    total = np.zeros(len(features))
+    every_row = np.arange(len(features))
+    pending = [(tree, 1, every_row) for tree in trees]
+    while pending:
+        tree, node, rows = pending.pop()
+        feature, value = tree[node]
+        if feature == LEAF:
+            total[rows] += value
+        else:
+            sides = _divide(rows, features[:, feature], value)
+            pending += [(tree, 2 * node + side, part) for side, part in enumerate(sides)]
+    return total
+
+
+def _grow(bins, residual, rows, columns, settings) -> Tree:
+    """A tree whose splits are bin numbers."""
+
+    def running_totals(part: np.ndarray) -> np.ndarray:
+        values = residual.take(part)
+        histograms = np.empty((2, len(columns), settings.max_bins))
+        for place, column in enumerate(columns):
+            codes = bins[column].take(part).astype(np.intp)
+            histograms[0, place] = np.bincount(codes, minlength=settings.max_bins)
+            histograms[1, place] = np.bincount(codes, values, settings.max_bins)
+        return histograms.cumsum(axis=2)
+
+    tree, pending = {}, [(1, rows, running_totals(rows))]
+    while pending:
+        node, part, totals = pending.pop()
+        split = None if totals is None else _best_split(*totals, settings)
+        if split is None:
+            tree[node] = LEAF, residual.take(part).mean()
+            continue
+        feature, last_bin = tree[node] = int(columns[split[0]]), int(split[1])
+        sides = _divide(part, bins[feature], last_bin)
+        small, large = (0, 1) if len(sides[0]) < len(sides[1]) else (1, 0)
+        side_totals = [None, None]
+        if node.bit_length() < settings.max_depth and len(sides[large]) >= 2 * settings.min_leaf_rows:
+            side_totals[small] = running_totals(sides[small])
+            side_totals[large] = totals - side_totals[small]
+        pending += [(2 * node + side, sides[side], side_totals[side]) for side in (0, 1)]
+    return tree
+
+
+def _best_split(counts: np.ndarray, sums: np.ndarray, settings) -> tuple[int, int] | None:
+    """The column and bin that lower the variance most, if any split is allowed and gains enough."""
+    size, total = counts[0, -1], sums[0, -1]
+    if size < 2 * settings.min_leaf_rows:
+        return None
+    others = size - counts
+    allowed = np.minimum(counts, others) >= settings.min_leaf_rows
+    gains = (sums - counts * (total / size)) ** 2 / np.where(allowed, counts * others, np.inf)
+    best = np.unravel_index(gains.argmax(), gains.shape)
+    return best if gains[best] > settings.min_gain else None
+
+
+def _divide(rows: np.ndarray, column: np.ndarray, threshold) -> tuple[np.ndarray, np.ndarray]:
+    goes_left = column.take(rows) <= threshold
+    return rows.compress(goes_left), rows.compress(~goes_left)
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

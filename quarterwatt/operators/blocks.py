@@ -6,14 +6,16 @@ are then partitioned by series and block, give the same values as one window ove
 and the copies are dropped afterwards. Reach is counted in rows, so gaps in time do no harm.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterwatt.functions.slots import SLOTS_PER_DAY, SLOTS_PER_HOUR, day_of
+from quarterwatt.operators.columns import Expressions, named, with_expressions
 from quarterwatt.operators.positions import SeriesIndex
+from quarterwatt.session import spread_by
 
 DEFAULT_BLOCK_ROWS = 64 * SLOTS_PER_DAY
 
@@ -56,16 +58,12 @@ class Blocks:
         last = f"least(position + {self.back}, series_rows - 1) DIV {self.size}"
         first = first if self.ahead else self.home_block
         last = last if self.back else self.home_block
-        return (
-            positioned.withColumn("block", F.explode(F.expr(f"sequence({first}, {last})")))
-            .withColumns(
-                {
-                    "is_home": F.expr(f"block = {self.home_block}"),
-                    "clock_hour": F.expr(f"int(quarter DIV {SLOTS_PER_HOUR})"),
-                }
-            )
-            .repartition(*self.keys, "block")
-        )
+        copies = with_expressions(positioned, {"block": f"explode(sequence({first}, {last}))"})
+        marks = {
+            "is_home": f"block = {self.home_block}",
+            "clock_hour": f"quarter DIV {SLOTS_PER_HOUR}",
+        }
+        return with_expressions(spread_by(copies, *self.keys, "block"), marks)
 
     def whole_days(self, rows: DataFrame) -> DataFrame:
         """Each day as a block of its own: enough for windows within a day, and needs no index."""
@@ -78,6 +76,19 @@ class Blocks:
             }
         ).repartition(*self.keys, "block")
 
+    def finish(self, blocked: DataFrame, features: Expressions, wanted: str = "true") -> DataFrame:
+        """Drop the copies, and give the ``wanted`` rows their keys, slot and features.
+
+        Features may be windows ``over_hour`` or ``over_day``. A window copies every column of its
+        input, so these are computed first, while the rows are still narrow.
+        """
+        rows = blocked.where("is_home")
+        for window in (self.over_hour, self.over_day):
+            windowed = {name: sql for name, sql in features.items() if sql.endswith(window)}
+            rows = with_expressions(rows, windowed) if windowed else rows
+            features = features | {name: f"`{name}`" for name in windowed}
+        return rows.where(wanted).selectExpr(*self.keys, "slot_ts", *named(features))
+
     def over(self, frame: str = "", order: str = "day, clock_hour, slot_ts") -> str:
         """SQL for a window over a block in time order."""
         return f"OVER ({self._partition()} ORDER BY {order} {frame})"
@@ -94,3 +105,31 @@ class Blocks:
 
     def _partition(self, *finer: str) -> str:
         return f"PARTITION BY {', '.join([*self.keys, 'block', *finer])}"
+
+
+@dataclass(frozen=True)
+class Bundle:
+    """Double columns that pass through windows as one array, which Spark copies as a single field.
+
+    With hundreds of lags, that keeps the generated code small and about twice as fast.
+    """
+
+    name: str
+    columns: Sequence[str]
+
+    @property
+    def packing(self) -> Expressions:
+        """The array."""
+        return {self.name: f"array({', '.join(f'`{column}`' for column in self.columns)})"}
+
+    def earlier(self, blocks: Blocks, distances: Mapping[str, int]) -> Expressions:
+        """The array as it was at named numbers of rows back."""
+        return {
+            f"{self.name}_{distance}": f"lag({self.name}, {rows}) {blocks.over()}"
+            for distance, rows in distances.items()
+        }
+
+    def value(self, column: str, distance: str | None = None) -> str:
+        """SQL for a column's value, in the row itself or at one of the ``earlier`` distances."""
+        array = f"{self.name}_{distance}" if distance else self.name
+        return f"get({array}, {self.columns.index(column)})"

@@ -13,12 +13,11 @@ VALID_FROM_SHARE = 0.7
 TEST_FROM_SHARE = 0.85
 
 
-def split_by_fraction(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``split`` ('train', 'valid' or 'test') and the days ``valid_from`` and ``test_from``.
+def split_days_by_fraction(index: SeriesIndex) -> DataFrame:
+    """The day index with ``split`` ('train', 'valid' or 'test'), ``valid_from`` and ``test_from``.
 
-    Those are the days of the rows at 70 and at 85 percent of each series.
+    The last two are the days of the rows at 70 and at 85 percent of each series.
     """
-    index = SeriesIndex(rows, keys)
     size, day = F.col("series_rows"), F.col("day")
     days = index.days.withColumns(
         {
@@ -26,14 +25,15 @@ def split_by_fraction(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
             "test_from": _day_of_row(index, F.floor(size * TEST_FROM_SHARE)),
         }
     )
-    split = (
-        F.when(day < F.col("valid_from"), "train")
-        .when(day < F.col("test_from"), "valid")
-        .otherwise("test")
-    )
-    return index.positioned(days).select(
-        *rows.columns, split.alias("split"), "valid_from", "test_from"
-    )
+    split = F.when(day < F.col("valid_from"), "train").when(day < F.col("test_from"), "valid")
+    return days.withColumn("split", split.otherwise("test"))
+
+
+def split_by_fraction(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each row the three columns that ``split_days_by_fraction`` gives its day."""
+    index = SeriesIndex(rows, keys)
+    split = index.positioned(split_days_by_fraction(index))
+    return split.select(*rows.columns, "split", "valid_from", "test_from")
 
 
 def split_by_holdout(

@@ -12,8 +12,8 @@ def each(template: str, names, separator: str = ", ") -> str:
 
 
 def clean(value: str) -> str:
-    """Null in place of NaN."""
-    return f"(CASE WHEN NOT isnan({value}) THEN {value} END)"
+    """Null in place of NaN, tested as text: DuckDB may fold isnan away on a Parquet column."""
+    return f"(CASE WHEN {value}::VARCHAR NOT LIKE '%nan' THEN {value} END)"
 
 
 def day(text: str) -> str:

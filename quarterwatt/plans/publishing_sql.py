@@ -14,14 +14,14 @@ CURRENT_SCORES = f"""
 SELECT *, CASE WHEN raw_point > 9000 THEN 10000 ELSE raw_point END AS prediction
 FROM (SELECT * FROM model_scores
       QUALIFY row_number() OVER (PARTITION BY zone_id, market, slot_ts ORDER BY score_id DESC) = 1)
-WHERE NOT isnan(raw_point)
+WHERE {clean("raw_point")} IS NOT NULL
 """
 
 SCORED_FORECASTS = f"""
 SELECT zone_id, market, slot_ts, score_id, {_rounded("prediction")} AS forecast,
-       CASE WHEN market = 'dam' AND NOT isnan(raw_lower)
+       CASE WHEN market = 'dam' AND {clean("raw_lower")} IS NOT NULL
             THEN {_rounded("least(raw_lower, prediction)")} END AS lower_bound,
-       CASE WHEN market <> 'dam' OR raw_upper IS NULL OR isnan(raw_upper) THEN NULL
+       CASE WHEN market <> 'dam' OR {clean("raw_upper")} IS NULL THEN NULL
             WHEN greatest(raw_upper, prediction) > 8500 THEN 10000
             ELSE {_rounded("greatest(raw_upper, prediction)")} END AS upper_bound
 FROM ({CURRENT_SCORES})
@@ -82,3 +82,5 @@ QUALIFY row_number() OVER (
 """
 
 PUBLISHED_DIRECTIONS = f"SELECT * EXCLUDE (record_id) FROM ({STANDING_CALLS})"
+
+FORECAST_SHEET_ROUNDTRIP = PUBLISHED_DAM_FORECASTS

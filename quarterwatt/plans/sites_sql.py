@@ -37,7 +37,7 @@ FROM (SELECT *, CASE
       FROM (SELECT response_id, run_id, site_id, kind, times,
                    bool_or(readings IS NULL) AS lacking,
                    bool_or(len(readings) <> len(times)) AS ragged,
-                   sum(len([x FOR x IN readings IF x IS NULL OR isnan(x)])) AS missing
+                   sum(len([x FOR x IN readings IF {clean("x")} IS NULL])) AS missing
             FROM ({_REQUIRED_LISTS}) GROUP BY ALL))
 """
 
@@ -131,7 +131,7 @@ STORED_SITE_VALUES = f"""
 SELECT slot_ts, site_id, kind, feature, reading
 FROM (UNPIVOT weather_history ON COLUMNS(* EXCLUDE slot_ts) INTO NAME cell VALUE reading)
 JOIN ({_CELLS}) ON cell = feature || '_' || left(site_name, 3)
-WHERE NOT isnan(reading)
+WHERE {clean("reading")} IS NOT NULL
 """
 
 UPDATED_SITE_VALUES = f"""

@@ -1,7 +1,7 @@
 """DuckDB SQL for the tables that ``streams`` end with, computed in one batch."""
 
 from quarterwatt.plans.accuracy_sql import CLEARED_DIRECTIONS, DAM_FORECAST_ERRORS
-from quarterwatt.plans.inputs_sql import SERIES_ROWS
+from quarterwatt.plans.inputs_sql import SERIES_ROWS, clean
 from quarterwatt.plans.market_sql import NEWEST_RECORDS
 from quarterwatt.plans.publishing_sql import SCORED_FORECASTS, STANDING_CALLS
 from quarterwatt.plans.series_sql import SMOOTHED_ROWS, rolling_means, windows
@@ -35,11 +35,11 @@ FROM ({SMOOTHED_ROWS}) {windows("zone_id, market")}
 QUALIFY n = count(*) OVER whole
 """
 
-STREAM_TICK_SLOTS = """
+STREAM_TICK_SLOTS = f"""
 SELECT event_type, time_bucket(INTERVAL 15 MINUTE, ts) AS slot_ts, count(*) AS readings,
        avg(value) AS mean_reading
 FROM (SELECT DISTINCT event_id, event_type, ts, value FROM events)
-WHERE ts IS NOT NULL AND isfinite(value) GROUP BY ALL
+WHERE ts IS NOT NULL AND isfinite({clean("value")}) GROUP BY ALL
 """
 
 STREAM_PUBLISH_FORECASTS = f"""

@@ -1,12 +1,15 @@
 """Spark sessions, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 CONCURRENT_ACTIONS = 8
 
@@ -16,6 +19,23 @@ def build_session(app_name: str = "quarterwatt") -> SparkSession:
     return SparkSession.builder.appName(app_name).getOrCreate()
 
 
+def small_frame(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
+    """A few rows as a frame. Going through Arrow spares Spark from starting Python workers."""
+    fields = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(fields)), fields)
+
+
+def spread_by(frame: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by keys into partitions that Spark will not merge.
+
+    Adaptive execution sizes partitions by their bytes, which starves a stage of tasks if it does a
+    lot of work per byte, such as parsing, unpacking lists or fitting models.
+    """
+    spark = frame.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
+    return frame.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+
+
 def in_parallel(*actions: Callable[[], Any]) -> list[Any]:
     """Submit independent actions at once, so that they share the cluster, and list their results.
 

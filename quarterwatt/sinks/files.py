@@ -90,16 +90,22 @@ class Journal:
         return self.folder / f"{number:08d}.json"
 
 
-def scratch_folder(spark: SparkSession) -> Location:
-    """Make a new folder in the cluster's shared checkpoint folder; it lasts until Spark exits."""
+def shared_folder(spark: SparkSession) -> Location:
+    """The folder that the cluster names for checkpoints; only a local session may go without one."""
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not shared:
         if context.master.split("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="quarterwatt-"))
-        shared = context.getCheckpointDir()
-    folder = Location(spark, shared) / f"quarterwatt-{uuid.uuid4().hex}"
+        shared = tempfile.mkdtemp(prefix="quarterwatt-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared)
+    return Location(spark, shared)
+
+
+def scratch_folder(spark: SparkSession) -> Location:
+    """Make a new folder in the shared folder, which lasts until Spark exits."""
+    folder = shared_folder(spark) / f"quarterwatt-{uuid.uuid4().hex}"
     file_system, path = folder._resolve()
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)

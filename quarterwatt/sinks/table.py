@@ -1,4 +1,4 @@
-"""Parquet tables that a stopped job never leaves half written.
+"""Stored tables that a stopped job never leaves half written.
 
 Spark cannot overwrite files that it is reading, and its own appends and overwrites are not atomic.
 So each write goes to a new folder, split by period, and then one journal entry lists the folders
@@ -33,10 +33,12 @@ class Table:
     Attributes:
         location: the table's folder.
         period: text that names a row's period, the unit in which rows are replaced and skipped.
+        file_format: 'parquet', or 'orc', which writes hundreds of columns several times faster.
     """
 
     location: Location
     period: Column | None = None
+    file_format: str = "parquet"
 
     @property
     def version(self) -> int:
@@ -73,7 +75,8 @@ class Table:
             for folder in folders
             if int(folder.split("-")[0]) > after_version
         ]
-        return self.location.spark.read.schema(StructType.fromJson(state["schema"])).parquet(*paths)
+        schema = StructType.fromJson(state["schema"])
+        return self.location.spark.read.load(paths, self.file_format, schema)
 
     def overwrite(self, rows: DataFrame, **notes: Any) -> "Table":
         """Make ``rows`` the whole table."""
@@ -133,11 +136,11 @@ class Table:
     def _write_files(self, rows: DataFrame, folder: str) -> dict[str, str]:
         target = self.location / folder
         if self.period is None:
-            rows.write.parquet(target.path)
+            rows.write.save(target.path, self.file_format)
             return {_ONLY_PERIOD: folder}
         # Rebalancing merges small periods into few files and splits large ones over many tasks.
         by_period = rows.withColumn(_PERIOD, self.period).hint("rebalance", _PERIOD)
-        by_period.write.partitionBy(_PERIOD).parquet(target.path)
+        by_period.write.partitionBy(_PERIOD).save(target.path, self.file_format)
         return {
             unquote(name.removeprefix(f"{_PERIOD}=")): f"{folder}/{name}"
             for name in target.names(f"{_PERIOD}=*")
