@@ -104,16 +104,11 @@ def with_holidays(rows: DataFrame, holidays: DataFrame) -> DataFrame:
     columns of its sheet bound the names.
     """
     forecast_day = F.date_add(day_of(), by_market(lambda market: market.horizon_days))
-    dated = rows.withColumn("holiday_date", forecast_day)
-    occurring = (
-        holidays.groupBy("holiday_date")
-        .agg(F.min("holiday").alias("holiday_next_day"))
-        .join(dated.select("holiday_date").distinct(), "holiday_date", "left_semi")
-    )
-    codes = occurring.agg(F.sort_array(F.collect_set("holiday_next_day")).alias("names")).select(
+    first_names = holidays.groupBy("holiday_date").agg(F.min("holiday").alias("holiday_next_day"))
+    labelled = rows.join(F.broadcast(first_names), forecast_day == F.col("holiday_date"), "left")
+    codes = labelled.agg(F.sort_array(F.collect_set("holiday_next_day")).alias("names")).select(
         F.posexplode("names").alias("holiday_code", "holiday_next_day")
     )
-    coded = occurring.join(codes, "holiday_next_day")
-    return dated.join(F.broadcast(coded), "holiday_date", "left").select(
+    return labelled.join(F.broadcast(codes), "holiday_next_day", "left").select(
         *rows.columns, "holiday_next_day", "holiday_code"
     )

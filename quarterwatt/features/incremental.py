@@ -5,12 +5,19 @@ from pyspark.sql import functions as F
 
 from quarterwatt.features import prices
 from quarterwatt.features.prices import EWMA_SPANS, LAGS, LONGEST_LEAD, ROLLING_LENGTHS, WARM_UP_ROWS
-from quarterwatt.functions.slots import day_of, midnight
+from quarterwatt.functions.slots import day_of
 from quarterwatt.markets import SERIES, SERIES_SLOT
 from quarterwatt.operators.blocks import Blocks
 from quarterwatt.operators.columns import named, with_costly, with_expressions
 from quarterwatt.operators.positions import SeriesIndex
-from quarterwatt.operators.smoothing import EWMA_BLOCK_ROWS, decayed, with_ewma, with_rolling_means
+from quarterwatt.operators.smoothing import (
+    EWMA_BLOCK_ROWS,
+    decayed,
+    total_weight,
+    with_ewma,
+    with_rolling_means,
+)
+from quarterwatt.sinks.files import materialize
 
 FEATURES = ("mcp_lag_1d", "mcp_lag_5d", "mcp_mean_5d", "daily_mean_mcp", "ewma_5d", "target")
 NEWEST_SPANS = {name: EWMA_SPANS[name] for name in ("ewma_1h", "ewma_1d", "ewma_5d")}
@@ -41,22 +48,23 @@ def features_after_changes(stored: DataFrame, rows: DataFrame, changed: DataFram
     lags. The anchor's stored position and weighted mean stand for everything up to it.
     """
     series = list(SERIES)
-    changes = changed.groupBy(*series).agg(midnight(F.min(day_of())).alias("changed_from"))
-    anchors = (
+    # Stored, these per-series tables have a known size; if it is small, no slot table is shuffled.
+    changes = materialize(changed.groupBy(*series).agg(F.min(day_of()).alias("changed_day")))
+    anchor_positions = materialize(
         stored.join(changes, series)
-        .where(F.col("slot_ts") < F.col("changed_from"))
+        .where(day_of() < F.col("changed_day"))
         .groupBy(*series)
         .agg((F.max("position") - LONGEST_LEAD - WARM_UP_ROWS).alias("position"))
-        .join(stored, [*series, "position"])
-        .selectExpr(*series, "slot_ts AS anchor", "position + 1 AS skipped", "ewma_5d AS carried")
+    )
+    anchors = stored.join(anchor_positions, [*series, "position"]).selectExpr(
+        *series, "slot_ts AS anchor", "position + 1 AS skipped", "ewma_5d AS carried"
     )
     starts = changes.select(*series).join(anchors, series, "left").fillna(0, ["skipped", "carried"])
-    tails = rows.join(starts, series).where("anchor IS NULL OR slot_ts > anchor")
+    tails = rows.join(materialize(starts), series).where("anchor IS NULL OR slot_ts > anchor")
 
     span = EWMA_SPANS["ewma_5d"]
-    tail_share = (
-        f"(1 - {decayed(span, 'position + 1')}) / (1 - {decayed(span, 'skipped + position + 1')})"
-    )
+    tail_weight = total_weight(span, "position + 1")
+    tail_share = f"{tail_weight} / {total_weight(span, 'skipped + position + 1')}"
     return (
         price_features(tails)
         .where(f"anchor IS NULL OR position >= {WARM_UP_ROWS}")
@@ -77,7 +85,7 @@ def period_digests(rows: DataFrame, period: Column) -> DataFrame:
         F.max("slot_ts").alias("slot_ts"), F.count("*").alias("rows"), timed["mcp"].alias("prices")
     )
     sums = {
-        f"{name}_sum": f"aggregate(prices, 0D, (total, mcp) -> total * {decayed(span, '1')} + mcp)"
+        f"{name}_sum": f"aggregate(prices, 0D, (total, mcp) -> total * {decayed(span, 1)} + mcp)"
         for name, span in NEWEST_SPANS.items()
     }
     newest = f"slice(reverse(prices), 1, {WARM_UP_ROWS}) AS newest_first"
@@ -90,7 +98,7 @@ def newest_features(digests: DataFrame) -> DataFrame:
     recent = F.when(F.col("rows_after") < WARM_UP_ROWS, F.struct("rows_after", "newest_first"))
     means = {
         name: f"sum({name}_sum * {decayed(span, 'rows_after')})"
-        f" * (1 - {decayed(span, '1')}) / (1 - {decayed(span, 'sum(rows)')})"
+        f" / {total_weight(span, 'sum(rows)')}"
         for name, span in NEWEST_SPANS.items()
     }
     series = (

@@ -148,8 +148,9 @@ class MarketInputs:
             "target_slot": prices.at_horizon(self._blocks, "slot_ts", self.market),
         }
         positioned = self._positioned()
+        smoothed = self._smoothed(self._blocks.spread(positioned), positioned, self._blocks)
         return self._widen(
-            with_expressions(self._smoothed(positioned, positioned), labels),
+            with_expressions(smoothed, labels),
             _features(self.families, features) | _unchanged(labels),
             f"{_HAS_ALL_FEATURES} AND position < series_rows - {self._blocks.ahead}",
         )
@@ -160,11 +161,13 @@ class MarketInputs:
         Only the last days are windowed; the older past enters through the smoothing totals.
         """
         positioned = self._positioned()
-        reach = SLOTS_PER_DAY + WARM_UP_ROWS
-        last_blocks = positioned.where(f"position >= series_rows - {reach + self._blocks.size}")
+        blocks = Blocks(ZONE, back=WARM_UP_ROWS, size=WARM_UP_ROWS)
+        last_day_from = f"(series_rows - {SLOTS_PER_DAY})"
+        recent = positioned.where(f"position >= {last_day_from} - {WARM_UP_ROWS}")
+        last_blocks = blocks.spread(recent).where(f"block >= {last_day_from} DIV {blocks.size}")
         forecast_date = {"forecast_date": f"date_add(day, {self.market.horizon_days})"}
         return self._widen(
-            self._smoothed(last_blocks, positioned).where(f"position >= series_rows - {reach}"),
+            self._smoothed(last_blocks, positioned, blocks),
             forecast_date | _features(self.families, features),
             f"{_HAS_ALL_FEATURES} AND day = last_day",
         )
@@ -207,9 +210,9 @@ class MarketInputs:
     def _positioned(self) -> DataFrame:
         return SeriesIndex(self._aligned_prices(), ZONE, calendar.cycle_lengths()).positioned()
 
-    def _smoothed(self, wanted: DataFrame, positioned: DataFrame) -> DataFrame:
-        blocks, price = self._blocks, self.market.price
-        smoothed = with_ewma(blocks.spread(wanted), positioned, blocks, price, EWMA_SPANS)
+    def _smoothed(self, blocked: DataFrame, positioned: DataFrame, blocks: Blocks) -> DataFrame:
+        price = self.market.price
+        smoothed = with_ewma(blocked, positioned, blocks, price, EWMA_SPANS)
         return with_rolling_means(smoothed, blocks, price, prices.rolling_lengths(price))
 
     def _widen(self, blocked: DataFrame, features: Expressions, wanted: str = "true") -> DataFrame:

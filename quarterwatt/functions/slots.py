@@ -99,19 +99,21 @@ def format_block(quarter: Column) -> Column:
 
 def parse_day(text: Column | str) -> Column:
     """A date from exactly dd-MM-yyyy; null unless that is a real day."""
-    text = as_column(text)
-    iso = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
-    return F.when(text.rlike(_DAY_PATTERN), iso.try_cast("date"))
+    return _iso_day(as_column(text)).try_cast("date")
 
 
 def parse_slot(day_text: Column | str, block_text: Column | str) -> Column:
     """The slot that a dd-MM-yyyy day and an HH:mm-HH:mm block name; null if either is unreadable."""
     block = as_column(block_text)
-    minutes = block.substr(1, 2).try_cast("int") * 60 + block.substr(4, 2).try_cast("int")
-    start = midnight(parse_day(day_text)) + F.expr("INTERVAL 1 MINUTE") * minutes
-    return F.when(block.rlike(_BLOCK_PATTERN), start)
+    start = F.concat(_iso_day(as_column(day_text)), F.lit(" "), block.substr(1, 5))
+    return F.when(block.rlike(_BLOCK_PATTERN), start.try_cast("timestamp_ntz"))
 
 
 def parse_minute(text: Column) -> Column:
     """A time from exactly yyyy-MM-dd HH:mm; null unless that is a real minute."""
     return F.when(text.rlike(_MINUTE_PATTERN), text.try_cast("timestamp_ntz"))
+
+
+def _iso_day(text: Column) -> Column:
+    iso = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
+    return F.when(text.rlike(_DAY_PATTERN), iso)

@@ -9,7 +9,8 @@ from quarterwatt.markets import MEASURES, SERIES_SLOT
 from quarterwatt.session import in_parallel
 from quarterwatt.sinks.files import materialize
 from quarterwatt.sinks.table import Table
-from quarterwatt.sources.market_feed import distinct_responses, newest_by_stated_slot, unpack
+from quarterwatt.sources.landing import distinct_responses
+from quarterwatt.sources.market_feed import newest_by_stated_slot, unpack
 from quarterwatt.sources.market_history import complete_rows, current_prices
 from quarterwatt.workspace import Workspace
 

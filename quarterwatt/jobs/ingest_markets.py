@@ -10,7 +10,8 @@ from quarterwatt.operators.high_water import settle_deliveries
 from quarterwatt.operators.versions import earliest
 from quarterwatt.session import cached, in_parallel
 from quarterwatt.sinks.table import Table
-from quarterwatt.sources.market_feed import WINDOW_RECORDS, distinct_responses, unpack
+from quarterwatt.sources.landing import distinct_responses
+from quarterwatt.sources.market_feed import WINDOW_RECORDS, unpack
 from quarterwatt.sources.market_history import market_prices
 from quarterwatt.workspace import Workspace
 
@@ -42,8 +43,11 @@ def ingest_market(workspace: Workspace, market: Market) -> Table:
         lambda: seed_prices(workspace, market),
         lambda: raw.append_unseen(distinct_responses(landed), ["response_id"]),
     )
+    pending = raw.read(after_version=table.note("raw_version", 0))
+    if pending.isEmpty():
+        return table
     place = place_by_position if market.clears_ahead else place_after_last_slot
-    with cached(unpack(raw.read(after_version=table.note("raw_version", 0)))) as unpacked:
+    with cached(unpack(pending)) as unpacked:
         new_rows, refused = place(unpacked, table)
         quarantine = workspace.table(f"quarantine/{market.name}_responses")
         quarantine.append_unseen(refused, ["response_id"])

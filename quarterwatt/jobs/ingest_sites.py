@@ -11,6 +11,7 @@ from quarterwatt.operators.columns import without_nan
 from quarterwatt.session import cached, in_parallel
 from quarterwatt.sinks.table import Table
 from quarterwatt.sources import site_feed
+from quarterwatt.sources.landing import distinct_responses
 from quarterwatt.sources.site_feed import BATCH
 from quarterwatt.sources.sites import SITE_KINDS, SiteCatalog, SiteColumns
 from quarterwatt.workspace import Workspace
@@ -50,36 +51,40 @@ class SiteArchive:
     def add(self, feed: DataFrame) -> None:
         """Validate responses, keep the usable ones and quarantine the others."""
         if self.responses.exists():
-            feed = feed.join(self.responses.read().select("response_id"), "response_id", "left_anti")
-        distinct = feed.dropDuplicates(["response_id"])
-        with cached(site_feed.check(distinct, self.catalog)) as checked:
+            feed = feed.join(self.responses.read(), "response_id", "left_anti")
+        arrival = F.lit(self.responses.version + 1)
+        with cached(site_feed.check(distinct_responses(feed), self.catalog)) as checked:
+            usable = site_feed.usable(checked).withColumn("arrived_in", arrival)
             in_parallel(
-                lambda: self.responses.append(site_feed.usable(checked)),
+                lambda: self.responses.append(usable),
                 lambda: self._quarantine.append_unseen(site_feed.refused(checked), ["response_id"]),
             )
-        standing = site_feed.standing(self.responses.read())
-        self.batches.overwrite(site_feed.batches(standing, self.catalog))
+        stored = self.responses.read()
+        # Superseded responses count here, since a retry may have moved its batch's start later.
+        touched = stored.groupBy(*BATCH).agg(
+            F.max("arrived_in").alias("touched_in"), F.min("first_slot").alias("touched_from")
+        )
+        batches = site_feed.batches(site_feed.standing(stored), self.catalog)
+        self.batches.overwrite(batches.join(touched, list(BATCH)))
 
     def cut_over(self, table: Table, kind: str | None = None) -> CutOver | None:
-        """What a table lacks since its note ``raw_version``; None if no complete batch is affected."""
+        """What a table lacks since its note ``raw_version``; None if no complete batch changed."""
         complete = self.batches.read().where(F.col("first_slot").isNotNull())
         if kind:
             complete = complete.where(F.col("kind") == kind)
-        arrived = self.responses.read(after_version=table.note("raw_version", 0))
-        touched = complete.join(arrived, list(BATCH), "left_semi")
-        # Superseded responses count too: a retry may have moved its batch's start later.
-        starts = self.responses.read().join(touched, list(BATCH), "left_semi")
-        start = starts.select(time_at_slot(F.min("first_slot")).alias("slot_ts"))
-        (first_period,), (first_slot,) = in_parallel(
-            start.select(table.period).first, complete.select(F.min("first_slot")).first
+        is_pending = F.col("touched_in") > table.note("raw_version", 0)
+        starts = complete.select(
+            time_at_slot(F.min(F.when(is_pending, F.col("touched_from")))).alias("slot_ts"),
+            F.min("first_slot").alias("first_slot"),
         )
+        first_period, first_slot = starts.select(table.period, "first_slot").first()
         if first_period is None:
             return None
 
         is_affected = table.period >= first_period
         affected = complete.withColumn("slot_ts", time_at_slot("last_slot")).where(is_affected)
-        responses = site_feed.standing(site_feed.surviving(self.responses.read(), affected))
-        return CutOver(first_period, first_slot, site_feed.grid(responses).where(is_affected))
+        rows = site_feed.grid(site_feed.surviving(self.responses.read(), affected))
+        return CutOver(first_period, first_slot, rows.where(is_affected))
 
 
 def site_table(workspace: Workspace, kind: str) -> Table:
@@ -113,8 +118,7 @@ def apply_site_batches(workspace: Workspace, archive: SiteArchive, kind: str) ->
     change = archive.cut_over(table, kind)
     if change is None:
         return table
-    columns = archive.catalog.columns(kind)
-    fresh = site_feed.side_by_side(change.rows, ["slot_ts"], columns)
+    fresh = site_feed.side_by_side(change.rows, archive.catalog.columns(kind)).drop("run_id")
     periods = change.periods(table)
     kept = table.read(periods).where(F.col("slot_ts") < time_at_slot(F.lit(change.first_slot)))
     rows = kept.unionByName(_with_any_value(fresh), allowMissingColumns=True)

@@ -19,5 +19,6 @@ def model_inputs(workspace: Workspace, market: Market, as_of: date) -> MarketInp
 
 def store_training_matrix(workspace: Workspace, inputs: MarketInputs) -> DataFrame:
     """Write the matrix with one column per feature, and return it as read back."""
+    # ORC writes column by column, which for 600 columns is several times faster than Parquet.
     table = Table(workspace.location(f"features/{inputs.market.name}_matrix"), file_format="orc")
     return table.overwrite(inputs.training_matrix().drop("target_slot")).read()

@@ -13,8 +13,8 @@ from quarterwatt.functions.slots import day_of, format_day, parse_day
 from quarterwatt.jobs.ingest_markets import ingest_market
 from quarterwatt.markets import DAM, RTM, ZONE_SLOT
 from quarterwatt.session import in_parallel
+from quarterwatt.sinks import outbox
 from quarterwatt.sinks.files import materialize
-from quarterwatt.sinks.outbox import Sheets
 from quarterwatt.sinks.table import Table
 from quarterwatt.sources import forecast_feed
 from quarterwatt.sources.market_history import cleared_prices
@@ -86,8 +86,7 @@ def _unreported(workspace: Workspace, name: str, records: DataFrame, until: date
 def _extend(workspace: Workspace, name: str, days: DataFrame) -> DataFrame:
     new_days = days.withColumnRenamed("delivery_day", "report_date")
     report = report_table(workspace, name).append(new_days).read()
-    Sheets(workspace.location(f"outbox/sheets/{name}_accuracy")).export(
-        report.withColumn("report_date", format_day("report_date")),
-        month=period_of(parse_day("report_date"), "month"),
-    )
+    month = period_of(parse_day("report_date"), "month")
+    sheets = outbox.sheets(workspace.location(f"outbox/sheets/{name}_accuracy"), month)
+    sheets.overwrite(report.withColumn("report_date", format_day("report_date")))
     return report

@@ -25,11 +25,17 @@ def log_decay(span: int) -> float:
     return math.log((span - 1) / (span + 1))
 
 
-def decayed(span: int, rows: str) -> str:
+def decayed(span: int, rows: str | int) -> str:
     """SQL for the weight of a row that lies ``rows`` rows back."""
     return f"exp({log_decay(span)!r}D * ({rows}))"
 
 
+def total_weight(span: int, rows: str) -> str:
+    """SQL for the weight of a series' first ``rows`` rows together, as of the last of them."""
+    rate = log_decay(span)
+    return f"(expm1({rate!r}D * ({rows})) / expm1({rate!r}D))"
+
+
 def with_rolling_means(
     blocked: DataFrame, blocks: Blocks, value: str, lengths: Mapping[str, int]
 ) -> DataFrame:
@@ -40,14 +46,16 @@ def with_rolling_means(
     """
     piece = math.gcd(_LONGEST_PIECE, *lengths.values())
     frame = f"ROWS BETWEEN {piece - 1} PRECEDING AND CURRENT ROW"
-
-    def mean(length: int) -> str:
-        pieces = (f"lag(piece_sum, {back}) {blocks.over()}" for back in range(piece, length, piece))
-        return f"IF(position >= {length - 1}, ({' + '.join(['piece_sum', *pieces])}) / {length}, NULL)"
-
-    summed = with_expressions(blocked, {"piece_sum": f"sum({value}) {blocks.over(frame)}"})
-    means = {name: mean(length) for name, length in lengths.items()}
-    return with_expressions(summed, means).drop("piece_sum")
+    pieces = {
+        f"piece_{back}": f"lag(piece_0, {back}) {blocks.over()}"
+        for back in range(piece, max(lengths.values()), piece)
+    }
+    means = {}
+    for name, length in lengths.items():
+        total = " + ".join(f"piece_{back}" for back in range(0, length, piece))
+        means[name] = f"IF(position >= {length - 1}, ({total}) / {length}, NULL)"
+    summed = with_expressions(blocked, {"piece_0": f"sum({value}) {blocks.over(frame)}"})
+    return with_expressions(with_expressions(summed, pieces), means).drop("piece_0", *pieces)
 
 
 def with_ewma(
@@ -55,9 +63,10 @@ def with_ewma(
 ) -> DataFrame:
     """Add exponentially weighted means of ``value`` over each series' whole past.
 
-    Within a block the mean is a ratio of two running sums, with weights taken relative to the
-    block's middle so that they neither overflow nor vanish. All earlier blocks enter through
-    totals that are aggregated from ``positioned``, the rows that ``blocked`` was spread from.
+    Within a block the weighted sum is a running sum, with weights taken relative to the block's
+    middle so that they neither overflow nor vanish. All earlier blocks enter through totals that
+    are aggregated from ``positioned``, the rows that ``blocked`` was spread from. The weights add
+    up to a geometric series, so ``value`` must not be null.
     """
     middle = blocks.size // 2
     for span in spans.values():
@@ -69,11 +78,8 @@ def with_ewma(
     weights, means = {}, {}
     for name, span in spans.items():
         weights[f"{name}_weight"] = f"IF(is_home, {decayed(span, rows_to_middle)}, NULL)"
-        to_middle = decayed(span, str(middle))
-        means[name] = (
-            f"(sum({value} * {name}_weight) {so_far} + {name}_past_sum * {to_middle})"
-            f" / (sum({name}_weight) {so_far} + {name}_past_weight * {to_middle})"
-        )
+        total = f"sum({value} * {name}_weight) {so_far} + {name}_past * {decayed(span, middle)}"
+        means[name] = f"({total}) / {name}_weight / {total_weight(span, 'position + 1')}"
     block_keys = [*blocks.keys, "block"]
     past = _totals_before_blocks(positioned, blocks, value, spans)
     weighted = with_expressions(blocked.join(past, block_keys, "left"), weights)
@@ -83,7 +89,7 @@ def with_ewma(
 def _totals_before_blocks(
     positioned: DataFrame, blocks: Blocks, value: str, spans: Mapping[str, int]
 ) -> DataFrame:
-    """Per block, the weighted sum and the weight of all earlier rows, as of the block's start."""
+    """Per block, the weighted sum of all earlier blocks' rows, as of the block's start."""
     rows_to_end = f"({blocks.home_block} + 1) * {blocks.size} - position"
     # Blocks further back weigh exactly 0 in double precision, which bounds the lists below.
     reach = math.ceil(_MIN_EXPONENT / (log_decay(max(spans.values())) * blocks.size)) + 1
@@ -93,13 +99,9 @@ def _totals_before_blocks(
     )
     own, past = {}, {}
     for name, span in spans.items():
-        weight = decayed(span, rows_to_end)
-        step = f"(total, later) -> total * {decayed(span, str(blocks.size))} + later"
-        for total, term in (("sum", f"{value} * {weight}"), ("weight", weight)):
-            own[f"{name}_own_{total}"] = f"sum({term})"
-            past[f"{name}_past_{total}"] = (
-                f"aggregate(collect_list({name}_own_{total}) {earlier}, 0D, {step})"
-            )
+        own[f"{name}_own"] = f"sum({value} * {decayed(span, rows_to_end)})"
+        step = f"(total, later) -> total * {decayed(span, blocks.size)} + later"
+        past[f"{name}_past"] = f"aggregate(collect_list({name}_own) {earlier}, 0D, {step})"
     return (
         positioned.groupBy(*blocks.keys, F.expr(blocks.home_block).alias("block"))
         .agg(*map(F.expr, named(own)))

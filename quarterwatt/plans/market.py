@@ -11,6 +11,7 @@ from quarterwatt.operators.gaps import fill_gaps, gap_runs
 from quarterwatt.operators.quantiles import approximate_quantiles
 from quarterwatt.plans.inputs import landed, series_rows
 from quarterwatt.sources import market_feed, market_history
+from quarterwatt.sources.landing import distinct_responses
 from quarterwatt.workspace import Workspace
 
 PRICE_BAND_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
@@ -49,7 +50,7 @@ def market_feed_validation(spark: SparkSession, folder: str) -> DataFrame:
     grades = table.overwrite(market_feed.grade(_unpacked(spark, folder))).read()
     faulty = grades.where(~F.col("status").isin("ok", "empty")).select("response_id", "status")
     refused = workspace.landing.read("market_feed").join(faulty, "response_id")
-    workspace.table("quarantine/market_feed").overwrite(market_feed.distinct_responses(refused))
+    workspace.table("quarantine/market_feed").overwrite(distinct_responses(refused))
     return grades
 
 
@@ -86,4 +87,4 @@ def approx_price_bands(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _unpacked(spark: SparkSession, folder: str) -> DataFrame:
-    return market_feed.unpack(market_feed.distinct_responses(landed(spark, folder, "market_feed")))
+    return market_feed.unpack(distinct_responses(landed(spark, folder, "market_feed")))

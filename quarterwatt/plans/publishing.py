@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterwatt.forecasting.documents import hour_blocks
+from quarterwatt.forecasting.documents import dam_documents, direction_documents, hour_blocks
 from quarterwatt.forecasting.postprocess import current_scores, directions_of_scores, publishable
 from quarterwatt.jobs import publish
 from quarterwatt.markets import DAM
@@ -26,21 +26,21 @@ def direction_from_scores(spark: SparkSession, folder: str) -> DataFrame:
 def publish_dam_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's forecast and bounds, published as three documents and read back by hour."""
     forecasts = _forecasts(spark, folder).where(F.col("market") == DAM.name)
-    return hour_blocks(publish.publish_dam(Workspace.scratch(spark, folder), forecasts).load())
+    return _published(Workspace.scratch(spark, folder), "dam", dam_documents(forecasts))
 
 
 def publish_direction_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's directional calls, published as one document and read back by hour."""
     calls = direction_from_scores(spark, folder)
-    hours = hour_blocks(publish.publish_directions(Workspace.scratch(spark, folder), calls).load())
+    hours = _published(Workspace.scratch(spark, folder), "dir", direction_documents(calls))
     return hours.select("zone_id", "doc_date", "hour_block", "revision", "entries")
 
 
 def forecast_sheet_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """The published day-ahead forecasts, exported as daily sheets for traders and loaded again."""
     forecasts = forecast_feed.dam_forecasts(landed(spark, folder, "forecast_feed"))
-    sheets = publish.export_days(Workspace.scratch(spark, folder), "published_dam", forecasts)
-    return sheets.load(forecasts.schema)
+    sheets = publish.daily_sheets(Workspace.scratch(spark, folder), "published_dam")
+    return sheets.overwrite(forecasts).read()
 
 
 def published_dam_forecasts(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,3 +59,7 @@ def published_directions(spark: SparkSession, folder: str) -> DataFrame:
 
 def _forecasts(spark: SparkSession, folder: str) -> DataFrame:
     return publishable(current_scores(landed(spark, folder, "model_scores"))).drop("score_id")
+
+
+def _published(workspace: Workspace, name: str, candidates: DataFrame) -> DataFrame:
+    return hour_blocks(publish.publish_documents(workspace, name, candidates).read())

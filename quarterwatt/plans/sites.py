@@ -39,7 +39,7 @@ def site_grid_interpolation(spark: SparkSession, folder: str) -> DataFrame:
     """Every complete batch of site forecasts on the quarter-hour grid, with holes filled."""
     catalog = _catalog(spark, folder)
     responses = site_feed.in_complete_batches(_standing(spark, folder, catalog), catalog)
-    return site_feed.grid(responses).drop("kind")
+    return site_feed.grid(responses).drop("kind", "slot")
 
 
 def weather_run_snapshots(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,9 +47,9 @@ def weather_run_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     catalog = _catalog(spark, folder)
     responses = _standing(spark, folder, catalog).where(F.col("kind") == WEATHER)
     grid = site_feed.grid(site_feed.in_complete_batches(responses, catalog))
-    wide = site_feed.side_by_side(grid, [*site_feed.BATCH, "slot_ts"], catalog.columns(WEATHER))
+    wide = site_feed.side_by_side(grid, catalog.columns(WEATHER))
     table = Workspace.scratch(spark, folder).table("processed/weather_runs")
-    stored = table.overwrite(wide.drop("kind")).read()
+    stored = table.overwrite(wide).read()
     lists = as_lists(SiteColumns.of(stored).of_kind(WEATHER).groups)
     return stored.selectExpr("run_id", "slot_ts", *lists)
 

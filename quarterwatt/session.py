@@ -13,10 +13,23 @@ from pyspark.sql.types import StructType
 
 CONCURRENT_ACTIONS = 8
 
+# These change speed only, never results.
+RECOMMENDED_SETTINGS = {
+    # Feeds and price rows grow a lot after they are read, so small inputs deserve several tasks.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A table is read as a list of its period folders.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
+    # One job generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line of every expression triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(app_name: str = "quarterwatt") -> SparkSession:
     """A session for the command line; master and sizing come from spark-submit."""
-    return SparkSession.builder.appName(app_name).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
 
 
 def small_frame(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:

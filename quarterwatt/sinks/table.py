@@ -8,7 +8,7 @@ earlier stays valid. A table takes one writer at a time.
 
 import uuid
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 from urllib.parse import unquote
 
@@ -33,12 +33,14 @@ class Table:
     Attributes:
         location: the table's folder.
         period: text that names a row's period, the unit in which rows are replaced and skipped.
-        file_format: 'parquet', or 'orc', which writes hundreds of columns several times faster.
+        file_format: any of Spark's file formats.
+        options: that format's options, for writing and for reading.
     """
 
     location: Location
     period: Column | None = None
     file_format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def version(self) -> int:
@@ -57,6 +59,16 @@ class Table:
         """The stored periods, each with the folders that hold its rows."""
         return self._state()["folders"]
 
+    def superseded(self) -> list[str]:
+        """The paths of earlier writes that hold no current rows, for a retention job to remove."""
+        state = self._state()
+        in_use = {folder.split("/")[0] for names in state["folders"].values() for folder in names}
+        return [
+            (self.location / name).path
+            for name in self.location.names("[0-9]*")
+            if name not in in_use and _version_of(name) <= state["version"]
+        ]
+
     def periods_of(self, rows: DataFrame) -> set[str]:
         """The periods into which rows fall; the calendar bounds their number."""
         if self.period is None:
@@ -73,10 +85,10 @@ class Table:
             for period, folders in state["folders"].items()
             if periods is None or period in periods
             for folder in folders
-            if int(folder.split("-")[0]) > after_version
+            if _version_of(folder) > after_version
         ]
         schema = StructType.fromJson(state["schema"])
-        return self.location.spark.read.load(paths, self.file_format, schema)
+        return self.location.spark.read.load(paths, self.file_format, schema, **self.options)
 
     def overwrite(self, rows: DataFrame, **notes: Any) -> "Table":
         """Make ``rows`` the whole table."""
@@ -136,12 +148,17 @@ class Table:
     def _write_files(self, rows: DataFrame, folder: str) -> dict[str, str]:
         target = self.location / folder
         if self.period is None:
-            rows.write.save(target.path, self.file_format)
+            rows.write.options(**self.options).save(target.path, self.file_format)
             return {_ONLY_PERIOD: folder}
         # Rebalancing merges small periods into few files and splits large ones over many tasks.
         by_period = rows.withColumn(_PERIOD, self.period).hint("rebalance", _PERIOD)
-        by_period.write.partitionBy(_PERIOD).save(target.path, self.file_format)
+        writer = by_period.write.options(**self.options).partitionBy(_PERIOD)
+        writer.save(target.path, self.file_format)
         return {
             unquote(name.removeprefix(f"{_PERIOD}=")): f"{folder}/{name}"
             for name in target.names(f"{_PERIOD}=*")
         }
+
+
+def _version_of(folder: str) -> int:
+    return int(folder.split("-")[0])

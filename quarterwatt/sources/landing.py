@@ -51,6 +51,11 @@ SCHEMAS = {
 }
 
 
+def distinct_responses(feed: DataFrame) -> DataFrame:
+    """A feed without repeated deliveries, which each task drops before the shuffle."""
+    return feed.dropDuplicates(["response_id"])
+
+
 @dataclass(frozen=True)
 class Landing:
     """The folder into which feeds and earlier history are delivered. It is only ever read."""

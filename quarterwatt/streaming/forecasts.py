@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterwatt.forecasting import documents
 from quarterwatt.forecasting.accuracy import daily_errors, slot_errors
+from quarterwatt.forecasting.documents import dam_documents, day_prices
 from quarterwatt.forecasting.postprocess import point_forecast
-from quarterwatt.functions.slots import SLOTS_PER_DAY, day_of
+from quarterwatt.functions.slots import SLOTS_PER_DAY
+from quarterwatt.jobs.publish import publish_documents, with_delivery_day
 from quarterwatt.markets import DAM, ZONE_DAY, ZONE_SLOT
 from quarterwatt.operators.columns import without_nan
 from quarterwatt.session import in_parallel
-from quarterwatt.sinks.outbox import Documents
 from quarterwatt.sinks.table import Table
 from quarterwatt.sources.forecast_feed import DAM_LABELS, dam_point_records, direction_records
 from quarterwatt.streaming.upserts import CATCH_UP, Pace, Stream, keep_latest
@@ -57,38 +57,30 @@ def follow_dam_accuracy(workspace: Workspace, pace: Pace = CATCH_UP) -> Table:
     return stream.follow(forecasts.unionByName(actuals), apply, report)
 
 
-def streamed_documents(workspace: Workspace) -> Documents:
-    """The folder into which ``follow_scores`` publishes."""
-    return Documents(workspace.location("outbox/documents/dam_streamed"), documents.DAM_DOCUMENT)
-
-
 def follow_scores(workspace: Workspace, pace: Pace = CATCH_UP) -> Table:
     """Publish a zone's day-ahead forecast once it has 96 slots; revise or withdraw it on reruns.
 
-    Returns the table of the standing documents' ``prices`` and ``last_score_id``.
+    Documents go to the folder 'dam_streamed'. Returns the table of their ``prices`` and
+    ``last_score_id``.
     """
     stream = Stream(workspace, "scores", pace)
     scores = stream.table("scores", by="slot_ts")
     standing = stream.table("published", by="delivery_day")
     rows = without_nan(stream.source("model_scores")).where(F.col("market") == DAM.name)
-    is_complete = F.array_size("prices") == SLOTS_PER_DAY
-    document = documents.dam_document(F.col("prices"), F.lit(DAM_LABELS.index("forecast")))
 
     def apply(batch: DataFrame) -> None:
         periods = keep_latest(scores, batch, ZONE_SLOT, "score_id")
-        days = (
-            scores.read(periods)
-            .groupBy("zone_id", day_of().alias("delivery_day"))
-            .agg(
-                documents.day_prices(point_forecast("raw_point")).alias("prices"),
-                F.max("score_id").alias("last_score_id"),
-            )
+        current = with_delivery_day(scores.read(periods))
+        forecasts = current.withColumn("forecast", point_forecast("raw_point"))
+        days = forecasts.groupBy(*ZONE_DAY).agg(
+            day_prices("forecast").alias("prices"), F.max("score_id").alias("last_score_id")
         )
-        changed = days.join(batch.select(day_of().alias("delivery_day")), "delivery_day", "left_semi")
-        candidates = changed.withColumn("document", F.when(is_complete, document))
+        complete = days.where(F.array_size("prices") == SLOTS_PER_DAY)
+        touched = with_delivery_day(batch).select(*ZONE_DAY).distinct()
+        changed = dam_documents(forecasts.join(touched, list(ZONE_DAY), "left_semi"), ["forecast"])
         in_parallel(
-            lambda: standing.replace_periods(days.where(is_complete), periods),
-            lambda: streamed_documents(workspace).publish(candidates),
+            lambda: standing.replace_periods(complete, periods),
+            lambda: publish_documents(workspace, "dam_streamed", changed),
         )
 
     return stream.follow(rows.select(*ZONE_SLOT, "score_id", "raw_point"), apply, standing)

@@ -13,6 +13,7 @@ from quarterwatt.operators.columns import without_nan
 from quarterwatt.session import cached, in_parallel
 from quarterwatt.sinks.table import Table
 from quarterwatt.sources import market_feed
+from quarterwatt.sources.landing import distinct_responses
 from quarterwatt.sources.market_history import complete_rows
 from quarterwatt.streaming.upserts import CATCH_UP, Pace, Stream, keep_latest
 from quarterwatt.workspace import Workspace
@@ -25,7 +26,7 @@ def follow_market_feed(workspace: Workspace, pace: Pace = CATCH_UP) -> Table:
     quarantine = workspace.table("quarantine/streamed_market_responses")
 
     def apply(responses: DataFrame) -> None:
-        with cached(market_feed.unpack(market_feed.distinct_responses(responses))) as unpacked:
+        with cached(market_feed.unpack(distinct_responses(responses))) as unpacked:
             reason = market_feed.stated_slot_fault()
             refused = unpacked.where(reason.isNotNull()).select(
                 "response_id", *SERIES, "ordinal", reason.alias("reason"), "bad_token"
