@@ -3,8 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarterwatt.features import prices
-from quarterwatt.features.prices import EWMA_SPANS, LAGS, LONGEST_LEAD, ROLLING_LENGTHS, WARM_UP_ROWS
+from quarterwatt.features.prices import (
+    EWMA_SPANS,
+    LAGS,
+    LONGEST_LEAD,
+    ROLLING_LENGTHS,
+    WARM_UP_ROWS,
+    at_horizon,
+)
 from quarterwatt.functions.slots import day_of
 from quarterwatt.markets import SERIES, SERIES_SLOT
 from quarterwatt.operators.blocks import Blocks
@@ -33,7 +39,7 @@ def price_features(rows: DataFrame) -> DataFrame:
     windows = {
         "mcp_lag_1d": f"lag(mcp, {LAGS['1d']}) {blocks.over()}",
         "mcp_lag_5d": f"lag(mcp, {LAGS['5d']}) {blocks.over()}",
-        "target": prices.at_horizon(blocks, "mcp"),
+        "target": at_horizon(blocks, "mcp"),
         "daily_mean_mcp": f"avg(mcp) {blocks.over_day}",
     }
     features = with_expressions(blocked, windows).where("is_home")
@@ -79,7 +85,7 @@ def features_after_changes(stored: DataFrame, rows: DataFrame, changed: DataFram
 
 
 def period_digests(rows: DataFrame, period: Column) -> DataFrame:
-    """Per series and calendar period, all that the series' newest features need from that period."""
+    """Per series and calendar period, all that the series' newest features need from it."""
     timed = F.sort_array(F.collect_list(F.struct("slot_ts", "mcp")))
     periods = rows.groupBy(*SERIES, period).agg(
         F.max("slot_ts").alias("slot_ts"), F.count("*").alias("rows"), timed["mcp"].alias("prices")

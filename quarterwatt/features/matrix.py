@@ -90,7 +90,8 @@ class MarketInputs:
             means = weather.daily_means(self._blocks, sites, columns)
             families.append(Family(means, f"daily_mean_{group}"))
             for back in weather.CHANGES:
-                families.append(Family(weather.changes(sites, columns, back), f"{group}_diff_{back}"))
+                changes = weather.changes(sites, columns, back)
+                families.append(Family(changes, f"{group}_diff_{back}"))
         precipitation = [*self.sites.groups["prec"], *self.sites.groups["hydro_prec"]]
         return [*families, Family(weather.total_precipitation(sites, precipitation))]
 
@@ -114,8 +115,8 @@ class MarketInputs:
             *self.aligned_families,
             Family(calendar.price_cap()),
             Family(calendar.calendar(), "calendar"),
-            *(Family(prices.lags(self._price_bundle, names), f"lags_{m}") for m, names in inputs),
-            *(Family(prices.day_and_hour_stats(blocks, names), f"stats_{m}") for m, names in inputs),
+            *(Family(prices.lags(self._price_bundle, c), f"lags_{m}") for m, c in inputs),
+            *(Family(prices.day_and_hour_stats(blocks, c), f"stats_{m}") for m, c in inputs),
             Family(_unchanged(EWMA_SPANS), "ewma"),
             Family(_unchanged(prices.rolling_lengths(self.market.price)), "rolling_means"),
             Family(calendar.cyclic(), "cyclic"),

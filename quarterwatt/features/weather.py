@@ -18,7 +18,10 @@ def daily_means(blocks: Blocks, sites: Bundle, columns: Iterable[str]) -> Expres
 
 def changes(sites: Bundle, columns: Iterable[str], distance: str) -> Expressions:
     """Site values less their values at one of the distances in ``CHANGES``."""
-    return {f"{c}_diff_{distance}": f"{sites.value(c)} - {sites.value(c, distance)}" for c in columns}
+    return {
+        f"{column}_diff_{distance}": f"{sites.value(column)} - {sites.value(column, distance)}"
+        for column in columns
+    }
 
 
 def total_precipitation(sites: Bundle, columns: Iterable[str]) -> Expressions:

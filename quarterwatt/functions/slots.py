@@ -103,7 +103,7 @@ def parse_day(text: Column | str) -> Column:
 
 
 def parse_slot(day_text: Column | str, block_text: Column | str) -> Column:
-    """The slot that a dd-MM-yyyy day and an HH:mm-HH:mm block name; null if either is unreadable."""
+    """The slot of a dd-MM-yyyy day and an HH:mm-HH:mm block; null if either is unreadable."""
     block = as_column(block_text)
     start = F.concat(_iso_day(as_column(day_text)), F.lit(" "), block.substr(1, 5))
     return F.when(block.rlike(_BLOCK_PATTERN), start.try_cast("timestamp_ntz"))

@@ -3,7 +3,6 @@
 They save their models under names of their own, and never replace those of the forecast jobs.
 """
 
-from collections.abc import Sequence
 from datetime import date, timedelta
 from functools import partial
 
@@ -83,7 +82,7 @@ def evaluate_zone_models(
         lambda: workspace.table("models/dam/zones").overwrite(per_zone.fit_zones(small, features)),
         lambda: workspace.table("reports/dam_short_zones").overwrite(short),
     )
-    scored = per_zone.score_zones(held_out, models.read())
+    scored = per_zone.score_zones(held_out, models.read(), features)
     for (zone,) in eligible.where(~fits_a_task).select(*ZONE).toLocalIterator():
         is_zone = F.col("zone_id") == zone
         model = boosting.fit(train.where(is_zone), features, per_zone.SETTINGS)
@@ -115,7 +114,9 @@ def walk_forward(workspace: Workspace, as_of: date, days: int = DAM.holdout_days
     return first
 
 
-def backtest_directions(workspace: Workspace, as_of: date, days: int = RTM.holdout_days) -> DataFrame:
+def backtest_directions(
+    workspace: Workspace, as_of: date, days: int = RTM.holdout_days
+) -> DataFrame:
     """Call the days before ``as_of`` with two models fitted before them, and mark each ``hit``."""
     first_day = as_of - timedelta(days)
     fit_before = first_day - timedelta(RTM.horizon_days)
@@ -135,7 +136,9 @@ def backtest_directions(workspace: Workspace, as_of: date, days: int = RTM.holdo
     return calls.withColumn("hit", (F.col("dir_forecast") == F.col("actual")).cast("int"))
 
 
-def _untuned_matrix(workspace: Workspace, market: Market, as_of: date) -> tuple[DataFrame, list[str]]:
+def _untuned_matrix(
+    workspace: Workspace, market: Market, as_of: date
+) -> tuple[DataFrame, list[str]]:
     inputs = model_inputs(workspace, market, as_of)
     features = untuned_features(inputs)
     return materialize(inputs.training_matrix(features)), features

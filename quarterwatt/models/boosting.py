@@ -80,22 +80,22 @@ def fit_early_stopping(
     legs, train_rmse, valid_mape = [], [], []
     last_round = min(settings.n_trees, PATIENCE + 1)
     with cached(train), cached(valid):
-        while len(valid_mape) < last_round:
-            done = len(valid_mape)
+        while (done := len(valid_mape)) < last_round:
+            so_far = _first_trees(legs, done, train.sparkSession) if legs else None
+            train_left, valid_left = _left_over(train, so_far), _left_over(valid, so_far)
             rounds = min(max(leg_rounds, done // 2), settings.n_trees - done)
-            leg = _grow(train, replace(settings, n_trees=rounds, seed=settings.seed + done))
+            leg = _grow(train_left, replace(settings, n_trees=rounds, seed=settings.seed + done))
+            legs.append(leg)
             squared, absolute = in_parallel(
-                partial(leg.evaluateEachIteration, train, "squared"),
-                partial(leg.evaluateEachIteration, valid, "absolute"),
+                partial(leg.evaluateEachIteration, train_left, "squared"),
+                partial(leg.evaluateEachIteration, valid_left, "absolute"),
             )
             for squared_error, absolute_error in zip(squared, absolute):
                 if len(valid_mape) < last_round:
                     train_rmse.append(math.sqrt(squared_error))
                     valid_mape.append(absolute_error * mape_scale)
                     last_round = min(settings.n_trees, best_round(valid_mape) + PATIENCE)
-            legs.append(leg)
-            train, valid = _remaining_error(train, leg), _remaining_error(valid, leg)
-    trees = _first_trees(legs, best_round(valid_mape), train.sparkSession)
+    trees = MllibTrees(_first_trees(legs, best_round(valid_mape), train.sparkSession))
     return EarlyStopped(PriceModel(list(features), trees), train_rmse, valid_mape)
 
 
@@ -108,10 +108,9 @@ def with_band(model: PriceModel, rows: DataFrame) -> PriceModel:
     """
     error = (F.col("target") - F.col("raw_point")).alias("error")
     with cached(model.score(rows).select(feature_vector(model.features), error)) as errors:
-        overall = errors.approxQuantile("error", list(BAND_QUANTILES.values()), 1e-4)
-        bounds = in_parallel(
-            *(partial(_fit_bound, errors, *pair) for pair in zip(BAND_QUANTILES.values(), overall))
-        )
+        quantiles = list(BAND_QUANTILES.values())
+        (overall,) = errors.agg(F.percentile_approx("error", quantiles)).first()
+        bounds = in_parallel(*(partial(_fit_bound, errors, *q) for q in zip(quantiles, overall)))
     return replace(model, bounds=dict(zip(BAND_QUANTILES, bounds)))
 
 
@@ -154,12 +153,16 @@ def _grow(examples: DataFrame, settings: Settings) -> GBTRegressionModel:
     ).fit(examples)
 
 
-def _remaining_error(examples: DataFrame, leg: GBTRegressionModel) -> DataFrame:
-    label = (F.col("label") - F.col("prediction")).alias("label")
-    return leg.transform(examples).select(VECTOR, label, "weight")
+def _left_over(examples: DataFrame, model: GBTRegressionModel | None) -> DataFrame:
+    if model is None:
+        return examples
+    scored = model.setFeaturesCol(VECTOR).transform(examples)
+    return scored.select(VECTOR, (F.col("label") - F.col("prediction")).alias("label"), "weight")
 
 
-def _first_trees(legs: Sequence[GBTRegressionModel], count: int, spark: SparkSession) -> MllibTrees:
+def _first_trees(
+    legs: Sequence[GBTRegressionModel], count: int, spark: SparkSession
+) -> GBTRegressionModel:
     """One model of the legs' first trees. Its constructor is public, but has no Python wrapper."""
     gateway = spark.sparkContext._gateway
     regression = gateway.jvm.org.apache.spark.ml.regression
@@ -168,5 +171,4 @@ def _first_trees(legs: Sequence[GBTRegressionModel], count: int, spark: SparkSes
     grown = [pair for leg in legs for pair in zip(leg._java_obj.trees(), leg.treeWeights)]
     for place in range(count):
         trees[place], weights[place] = grown[place]
-    joined = regression.GBTRegressionModel(legs[0].uid, trees, weights)
-    return MllibTrees(GBTRegressionModel(joined))
+    return GBTRegressionModel(regression.GBTRegressionModel(legs[0].uid, trees, weights))

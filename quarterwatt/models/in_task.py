@@ -7,8 +7,7 @@ executors by value, and so imports nothing from the library.
 """
 
 import sys
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,21 +29,14 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.asfortranarray(np.asarray(pc.list_flatten(lists)).reshape(len(lists), -1))
 
 
-def as_trees(nodes: Iterable[dict]) -> list[Tree]:
-    """The trees that rows of ``NODES`` describe, in the order in which they were grown."""
-    trees = defaultdict(dict)
-    for node in nodes:
-        trees[node["tree"]][node["node"]] = node["feature"], node["value"]
-    return [trees[number] for number in sorted(trees)]
-
-
-def fit(features: np.ndarray, target: np.ndarray, settings) -> list[dict]:
-    """Grow exactly ``settings.n_trees`` trees, and list them as rows of ``NODES``."""
-    return [
-        {"tree": number, "node": node, "feature": feature, "value": value}
-        for number, (tree, _) in enumerate(boost(features, target, settings))
+def fit(features: np.ndarray, target: np.ndarray, settings, weight=1.0, first_tree=0) -> pa.Table:
+    """Grow exactly ``settings.n_trees`` trees, and list their ``NODES`` with weighted leaves."""
+    nodes = [
+        (number, node, feature, value * weight if feature == LEAF else value)
+        for number, (tree, _) in enumerate(boost(features, target, settings), first_tree)
         for node, (feature, value) in tree.items()
     ]
+    return pa.table(list(zip(*nodes)), schema=NODES)
 
 
 def boost(features: np.ndarray, target: np.ndarray, settings) -> Iterator[tuple[Tree, np.ndarray]]:
@@ -64,7 +56,7 @@ def boost(features: np.ndarray, target: np.ndarray, settings) -> Iterator[tuple[
         residual = target - prediction[:size]
         binned = _grow(bins, residual, rows if len(rows) else np.arange(size), columns, settings)
         weight = settings.learning_rate if number else 1.0
-        prediction = prediction + weight * predict([binned], bins.T)
+        prediction = prediction + weight * _leaf_values(binned, bins)
         tree = {
             node: (feature, float(weight * value if feature == LEAF else edges[feature][value]))
             for node, (feature, value) in binned.items()
@@ -72,20 +64,38 @@ def boost(features: np.ndarray, target: np.ndarray, settings) -> Iterator[tuple[
         yield tree, prediction
 
 
-def predict(trees: Iterable[Tree], features: np.ndarray) -> np.ndarray:
-    """The sum of the trees' leaves for each row."""
-    total = np.zeros(len(features))
-    every_row = np.arange(len(features))
-    pending = [(tree, 1, every_row) for tree in trees]
+def predictor(nodes: pa.Table) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from a matrix of features to the sum of the trees' leaves for each row."""
+    nodes = nodes.sort_by([("tree", "ascending"), ("node", "ascending")])
+    tree, node, feature, value = (nodes[name].to_numpy() for name in NODES.names)
+    keys, is_leaf = (tree.astype(np.int64) << 32) + node, feature == LEAF
+    left = np.where(is_leaf, np.arange(len(keys)), keys.searchsorted(keys + node))
+    threshold, roots = np.where(is_leaf, np.inf, value), np.flatnonzero(node == 1)
+
+    def predict(features: np.ndarray) -> np.ndarray:
+        rows, total = np.arange(len(features)), np.zeros(len(features))
+        for root in roots:
+            reached = np.full(len(features), root)
+            while not is_leaf.take(reached).all():
+                goes_right = features[rows, feature.take(reached)] > threshold.take(reached)
+                reached = left.take(reached) + goes_right
+            total += value.take(reached)
+        return total
+
+    return predict
+
+
+def _leaf_values(tree: Tree, bins: np.ndarray) -> np.ndarray:
+    """Each row's leaf in a tree whose splits are bin numbers."""
+    values, pending = np.empty(bins.shape[1]), [(1, np.arange(bins.shape[1]))]
     while pending:
-        tree, node, rows = pending.pop()
+        node, rows = pending.pop()
         feature, value = tree[node]
         if feature == LEAF:
-            total[rows] += value
+            values[rows] = value
         else:
-            sides = _divide(rows, features[:, feature], value)
-            pending += [(tree, 2 * node + side, part) for side, part in enumerate(sides)]
-    return total
+            pending += enumerate(_divide(rows, bins[feature], value), 2 * node)
+    return values
 
 
 def _grow(bins, residual, rows, columns, settings) -> Tree:
@@ -111,7 +121,8 @@ def _grow(bins, residual, rows, columns, settings) -> Tree:
         sides = _divide(part, bins[feature], last_bin)
         small, large = (0, 1) if len(sides[0]) < len(sides[1]) else (1, 0)
         side_totals = [None, None]
-        if node.bit_length() < settings.max_depth and len(sides[large]) >= 2 * settings.min_leaf_rows:
+        can_split_again = len(sides[large]) >= 2 * settings.min_leaf_rows
+        if can_split_again and node.bit_length() < settings.max_depth:
             side_totals[small] = running_totals(sides[small])
             side_totals[large] = totals - side_totals[small]
         pending += [(2 * node + side, sides[side], side_totals[side]) for side in (0, 1)]

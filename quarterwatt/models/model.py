@@ -29,7 +29,9 @@ def feature_vector(features: Sequence[str]) -> Column:
     return array_to_vector(feature_values(features)).alias(VECTOR)
 
 
-def with_feature_columns(rows: DataFrame, packed: Sequence[str], wanted: Sequence[str]) -> DataFrame:
+def with_feature_columns(
+    rows: DataFrame, packed: Sequence[str], wanted: Sequence[str]
+) -> DataFrame:
     """Replace the ``feature_values`` of the ``packed`` features by the ``wanted`` columns."""
     columns = {name: F.col(VALUES)[packed.index(name)] for name in wanted}
     return rows.withColumns(columns).drop(VALUES)
@@ -64,17 +66,17 @@ class MllibTrees:
 
 @dataclass(frozen=True)
 class TaskTrees:
-    """Boosted trees that were grown within a task, as a table of nodes."""
+    """Boosted trees that were grown within tasks, as a table of nodes."""
 
     nodes: pa.Table
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add the trees' sum as ``raw_point``."""
-        trees = in_task.as_trees(self.nodes.to_pylist())
+        predict = in_task.predictor(self.nodes)
 
         @F.arrow_udf("double")
         def total(values: pa.Array) -> pa.Array:
-            return pa.array(in_task.predict(trees, in_task.as_matrix(values)))
+            return pa.array(predict(in_task.as_matrix(values)))
 
         return rows.withColumn("raw_point", total(VALUES))
 

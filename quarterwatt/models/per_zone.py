@@ -37,7 +37,9 @@ def zone_features(market: Market) -> list[str]:
     ]
 
 
-def fit_zones(train: DataFrame, features: Sequence[str], settings: Settings = SETTINGS) -> DataFrame:
+def fit_zones(
+    train: DataFrame, features: Sequence[str], settings: Settings = SETTINGS
+) -> DataFrame:
     """One row per zone with its model's tree ``nodes`` and ``features``.
 
     No zone may have more than ``in_task.MAX_VALUES`` feature values.
@@ -47,7 +49,7 @@ def fit_zones(train: DataFrame, features: Sequence[str], settings: Settings = SE
     def fit(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("slot_ts")
         nodes = in_task.fit(in_task.as_matrix(rows[VALUES]), rows["target"].to_numpy(), plain)
-        return pa.table([rows["zone_id"][:1], [nodes]], schema=_MODELS)
+        return pa.table([rows["zone_id"][:1], [nodes.to_pylist()]], schema=_MODELS)
 
     zones = spread_by(train.select(*ZONE_SLOT, "target", feature_values(features)), "zone_id")
     models = zones.groupBy("zone_id").applyInArrow(fit, from_arrow_schema(_MODELS))
@@ -60,8 +62,8 @@ def score_zones(rows: DataFrame, models: DataFrame, features: Sequence[str]) ->
     def score(zone_rows: pa.Table, zone_models: pa.Table) -> pa.Table:
         if not (len(zone_rows) and len(zone_models)):
             return zone_rows.slice(0, 0).append_column("raw_point", pa.array([], pa.float64()))
-        trees = in_task.as_trees(zone_models["nodes"][0].as_py())
-        predictions = in_task.predict(trees, in_task.as_matrix(zone_rows[VALUES]))
+        predict = in_task.predictor(pa.Table.from_struct_array(zone_models["nodes"][0].values))
+        predictions = predict(in_task.as_matrix(zone_rows[VALUES]))
         return zone_rows.append_column("raw_point", [predictions])
 
     packed = rows.select("*", feature_values(features))

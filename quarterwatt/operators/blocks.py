@@ -52,7 +52,7 @@ class Blocks:
         return self.spread(SeriesIndex(rows, self.keys).positioned())
 
     def spread(self, positioned: DataFrame) -> DataFrame:
-        """Each positioned row once per ``block`` that can see it; ``is_home`` marks the original."""
+        """Each positioned row once per ``block`` that sees it; ``is_home`` marks the original."""
         overhang = SLOTS_PER_DAY - 1
         first = f"greatest(position - {self.ahead + overhang}, 0) DIV {self.size}"
         last = f"least(position + {self.back}, series_rows - 1) DIV {self.size}"

@@ -11,7 +11,8 @@ from quarterwatt.plans.publishing_sql import (
 
 _PARTS = ("morning", "day", "evening", "night")
 _DAY_PART = """
-CASE WHEN hour(slot_ts) BETWEEN 6 AND 9 THEN 'morning' WHEN hour(slot_ts) BETWEEN 10 AND 16 THEN 'day'
+CASE WHEN hour(slot_ts) BETWEEN 6 AND 9 THEN 'morning'
+     WHEN hour(slot_ts) BETWEEN 10 AND 16 THEN 'day'
      WHEN hour(slot_ts) BETWEEN 17 AND 22 THEN 'evening' ELSE 'night' END
 """
 _DAM_ACTUALS = f"""
@@ -48,7 +49,8 @@ DIRECTION_ACCURACY_REPORT = f"""
 SELECT zone_id, slot_ts::DATE AS report_date, count(*) AS slots,
        count(*) FILTER (forecast = {direction("mcp_dam", "mcp_rtm")}) AS accuracy
 FROM ({PUBLISHED_DIRECTIONS}) p
-JOIN ({INGEST_DAM_MARKET}) USING (zone_id, slot_ts) JOIN ({INGEST_RTM_MARKET}) USING (zone_id, slot_ts)
+JOIN ({INGEST_DAM_MARKET}) USING (zone_id, slot_ts)
+JOIN ({INGEST_RTM_MARKET}) USING (zone_id, slot_ts)
 WHERE forecast + mcp_dam + mcp_rtm IS NOT NULL AND slot_ts < {AS_OF} AND {_is_unreported("dir")}
 GROUP BY ALL
 """
@@ -143,7 +145,7 @@ SELECT zone_id, revision, count(*) AS calls, count(*) FILTER (hit) AS matches,
        count(*) FILTER (hit AND NOT earlier_hit) AS repaired,
        count(*) FILTER (earlier_hit AND NOT hit) AS spoiled
 FROM (SELECT zone_id, revision, price = actual AS hit,
-             lag(price = actual) OVER (PARTITION BY zone_id, slot_ts ORDER BY revision) AS earlier_hit
+             lag(hit) OVER (PARTITION BY zone_id, slot_ts ORDER BY revision) AS earlier_hit
       FROM (SELECT * FROM ({PUBLISHED_RECORDS}) WHERE market = 'rtm' AND revision IS NOT NULL
             QUALIFY record_id = max(record_id) OVER (PARTITION BY zone_id, slot_ts, revision))
       JOIN ({ACTUAL_DIRECTIONS}) USING (zone_id, slot_ts) WHERE price IS NOT NULL)

@@ -26,7 +26,8 @@ def slot(day_text: str, block_text: str) -> str:
     """The slot of a day and a time block."""
     start = f"split_part({block_text}, '-', 1)"
     shaped = rf"regexp_full_match({start}, '([01]\d|2[0-3]):(00|15|30|45)')"
-    return f"(CASE WHEN {shaped} THEN {day(day_text)}::DATE + try_cast({start} || ':00' AS TIME) END)"
+    clock = f"try_cast({start} || ':00' AS TIME)"
+    return f"(CASE WHEN {shaped} THEN {day(day_text)}::DATE + {clock} END)"
 
 
 def direction(dam: str, rtm: str) -> str:

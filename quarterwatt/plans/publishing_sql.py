@@ -41,7 +41,8 @@ SELECT zone_id, strftime(slot_ts, '%d-%m-%Y') AS doc_date,
        (list_position({list(_LABELS)}, label) - 1)::INTEGER AS revision,
        (hour(slot_ts) + 1)::INTEGER AS hour_block,
        list({{'time_block': {_BLOCK}, 'price': price, 'label': label}} ORDER BY slot_ts) AS entries
-FROM (SELECT * FROM (UNPIVOT ({SCORED_FORECASTS}) ON {", ".join(_LABELS)} INTO NAME label VALUE price)
+FROM (SELECT *
+      FROM (UNPIVOT ({SCORED_FORECASTS}) ON {", ".join(_LABELS)} INTO NAME label VALUE price)
       WHERE market = 'dam'
       QUALIFY count(price) OVER (PARTITION BY zone_id, slot_ts::DATE, label) = 96)
 GROUP BY ALL

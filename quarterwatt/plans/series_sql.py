@@ -84,31 +84,28 @@ def rolling_means(price: str) -> dict[str, str]:
 
 def with_ewma(rows: str, keys: str, price: str) -> str:
     """Rows with their weighted means: the row's own day and every earlier day, summed directly."""
-
-    def per_span(template: str) -> str:
-        return ", ".join(
-            template.format(name=name, b=f"({span - 1} / {span + 1})") for name, span in SPANS.items()
+    own, past, means = {}, {}, {}
+    for name, span in SPANS.items():
+        decay = f"({span - 1} / {span + 1})"
+        own[f"own_{name}"] = f"sum({price} * pow({decay}, day_start - n))"
+        since = "later.day_start - days.day_start"
+        past[f"past_{name}"] = f"sum(days.own_{name} * pow({decay}, {since}))"
+        means[f"ewma_{name}"] = (
+            f"(coalesce(past_{name}, 0) + {own[f'own_{name}']} OVER today)"
+            f" * pow({decay}, n - day_start) * (1 - {decay}) / (1 - pow({decay}, n))"
         )
-
-    ewma = (
-        "(coalesce(past_{name}, 0) * pow({b}, n - day_start) + pow({b}, n - day_start)"
-        f" * sum({price} * pow({{b}}, day_start - n)) OVER (PARTITION BY {keys}, day_start ORDER BY n))"
-        " * (1 - {b}) / (1 - pow({b}, n)) AS ewma_{name}"
-    )
     return f"""
     WITH numbered AS MATERIALIZED (
         SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY slot_ts) AS n,
                rank() OVER (PARTITION BY {keys} ORDER BY slot_ts::DATE) AS day_start
         FROM ({rows})),
-    days AS (
-        SELECT {keys}, day_start, {per_span(f"sum({price} * pow({{b}}, day_start - n)) AS own_{{name}}")}
-        FROM numbered GROUP BY ALL),
+    days AS (SELECT {keys}, day_start, {aliased(own)} FROM numbered GROUP BY ALL),
     pasts AS (
-        SELECT {keys}, later.day_start,
-               {per_span("sum(days.own_{name} * pow({b}, later.day_start - days.day_start)) AS past_{name}")}
+        SELECT {keys}, later.day_start, {aliased(past)}
         FROM days later JOIN days USING ({keys})
         WHERE days.day_start < later.day_start GROUP BY ALL)
-    SELECT numbered.*, {per_span(ewma)} FROM numbered LEFT JOIN pasts USING ({keys}, day_start)
+    SELECT numbered.*, {aliased(means)} FROM numbered LEFT JOIN pasts USING ({keys}, day_start)
+    WINDOW today AS (PARTITION BY {keys}, day_start ORDER BY n)
     """
 
 
@@ -134,7 +131,8 @@ SELECT *, CASE WHEN holiday_next_day IS NOT NULL
                THEN (dense_rank() OVER (ORDER BY holiday_next_day NULLS LAST) - 1)::INTEGER
           END AS holiday_code
 FROM (SELECT zone_id, market, slot_ts, min(holiday) AS holiday_next_day
-      FROM ({SERIES_ROWS}) LEFT JOIN ({HOLIDAY_CALENDAR}) ON holiday_date = slot_ts::DATE + {_HORIZON}
+      FROM ({SERIES_ROWS})
+      LEFT JOIN ({HOLIDAY_CALENDAR}) ON holiday_date = slot_ts::DATE + {_HORIZON}
       GROUP BY ALL)
 """
 
@@ -154,7 +152,8 @@ CYCLIC_FEATURES = _per_row(CYCLIC)
 LAG_FEATURES = _per_row(lags(INPUTS))
 
 _AT_CLOCK = {
-    f"mcp_lag_{name}": "(SELECT mcp FROM series p WHERE (p.zone_id, p.market) = (s.zone_id, s.market)"
+    f"mcp_lag_{name}": "(SELECT mcp FROM series p"
+    " WHERE p.zone_id = s.zone_id AND p.market = s.market"
     f" AND p.slot_ts = s.slot_ts - INTERVAL {15 * rows} MINUTE)"
     for name, rows in LAG_ROWS.items()
 }
@@ -192,7 +191,7 @@ FEATURE_TABLE_REFRESH = _per_row(
         "ewma_5d": "ewma_5d",
         "target": _ahead("mcp"),
     },
-    with_ewma(f"SELECT * FROM ({MARKET_HISTORY_UPSERT}) WHERE {COMPLETE}", "zone_id, market", "mcp"),
+    with_ewma(f"FROM ({MARKET_HISTORY_UPSERT}) WHERE {COMPLETE}", "zone_id, market", "mcp"),
 )
 
 _NUMBERED = _per_row({"n": "row_number() OVER ordered - 1", "size": "count(*) OVER whole"})

@@ -144,7 +144,8 @@ SELECT slot_ts, site_id, kind, feature, reading FROM ({SURVIVING_GRID}) WHERE re
 """
 
 _SITE_LISTS = ", ".join(
-    f"list(reading ORDER BY site_name) FILTER (kind = '{kind}' AND feature = '{feature}') AS {group}"
+    f"list(reading ORDER BY site_name) FILTER (kind = '{kind}' AND feature = '{feature}')"
+    f" AS {group}"
     for group, (kind, feature) in GROUPS.items()
 )
 

@@ -1,4 +1,4 @@
-"""Spark sessions, and running independent Spark actions side by side."""
+"""Spark sessions, and small helpers for how work is spread, cached and submitted."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -22,7 +22,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     # One job generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python line of every expression triples the time it takes to build a plan.
+    # Recording the Python line of every expression makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -91,7 +91,7 @@ class Journal:
 
 
 def shared_folder(spark: SparkSession) -> Location:
-    """The folder that the cluster names for checkpoints; only a local session may go without one."""
+    """The folder that the cluster names for checkpoints; only a local session may lack one."""
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not shared:

@@ -13,7 +13,6 @@ from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarterwatt.sinks.files import Journal, Location
@@ -59,6 +58,10 @@ class Table:
         """The stored periods, each with the folders that hold its rows."""
         return self._state()["folders"]
 
+    def paths(self) -> list[str]:
+        """The paths of the folders that hold the current rows, for readers other than Spark."""
+        return self._paths(self._state())
+
     def superseded(self) -> list[str]:
         """The paths of earlier writes that hold no current rows, for a retention job to remove."""
         state = self._state()
@@ -80,13 +83,7 @@ class Table:
         state = self._state()
         if not state["version"]:
             raise FileNotFoundError(f"no table has been stored at {self.location.path}")
-        paths = [
-            (self.location / folder).path
-            for period, folders in state["folders"].items()
-            if periods is None or period in periods
-            for folder in folders
-            if _version_of(folder) > after_version
-        ]
+        paths = self._paths(state, periods, after_version)
         schema = StructType.fromJson(state["schema"])
         return self.location.spark.read.load(paths, self.file_format, schema, **self.options)
 
@@ -101,7 +98,7 @@ class Table:
     def append_unseen(self, rows: DataFrame, keys: Sequence[str], **notes: Any) -> "Table":
         """Add the rows whose keys are not stored yet, so that repeating the call adds nothing."""
         if self.exists():
-            rows = rows.join(self.read().select(*keys), list(keys), "left_anti").select(rows.columns)
+            rows = rows.join(self.read(), list(keys), "left_anti").select(rows.columns)
         return self.append(rows, **notes)
 
     def replace_periods(self, rows: DataFrame, periods: Collection[str], **notes: Any) -> "Table":
@@ -127,6 +124,17 @@ class Table:
     def _state(self) -> dict[str, Any]:
         return self._journal.last() or _NOTHING_STORED
 
+    def _paths(
+        self, state: dict[str, Any], periods: Collection[str] | None = None, after_version: int = 0
+    ) -> list[str]:
+        return [
+            (self.location / folder).path
+            for period, folders in state["folders"].items()
+            if periods is None or period in periods
+            for folder in folders
+            if _version_of(folder) > after_version
+        ]
+
     def _write(
         self, rows: DataFrame, replaced: Collection[str], notes: Mapping[str, Any]
     ) -> "Table":

@@ -50,7 +50,7 @@ def both_markets(history: DataFrame, measures: Sequence[str] = MEASURES) -> Data
 
 
 def compact(history: DataFrame) -> DataFrame:
-    """Each slot's current row, how many ``versions`` it had and whether its price was ``revised``."""
+    """Each slot's current row, its number of ``versions`` and whether its price was ``revised``."""
     return (
         without_nan(history)
         .groupBy(*SERIES_SLOT)

@@ -38,7 +38,7 @@ CODE_LENGTH = 3
 
 @dataclass(frozen=True)
 class SiteColumns:
-    """The value columns, FEATURE_SITE, of a wide site table by group, in alphabetical site order."""
+    """The columns FEATURE_SITE of a wide site table by group, in alphabetical site order."""
 
     groups: dict[str, list[str]]
 
@@ -84,7 +84,7 @@ class SiteCatalog:
         owners: dict[str, str] = {}
         for column, site, _ in self._cells():
             if column in owners:
-                raise ValueError(f"sites {owners[column]} and {site.site_name} would share {column}")
+                raise ValueError(f"{owners[column]} and {site.site_name} would share {column}")
             owners[column] = site.site_name
 
     def columns(self, kind: str) -> dict[str, tuple[int, str]]:

@@ -12,7 +12,7 @@ from quarterwatt.markets import DAM, ZONE_DAY, ZONE_SLOT
 from quarterwatt.operators.columns import without_nan
 from quarterwatt.session import in_parallel
 from quarterwatt.sinks.table import Table
-from quarterwatt.sources.forecast_feed import DAM_LABELS, dam_point_records, direction_records
+from quarterwatt.sources.forecast_feed import dam_point_records, direction_records
 from quarterwatt.streaming.upserts import CATCH_UP, Pace, Stream, keep_latest
 from quarterwatt.workspace import Workspace
 

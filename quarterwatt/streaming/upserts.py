@@ -64,7 +64,7 @@ class Stream:
 
 
 def merge(table: Table, batch: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> set[str]:
-    """Rewrite the periods that a batch touches as ``reduce`` of stored and new rows; returns them."""
+    """Rewrite the periods that a batch touches as ``reduce`` of old and new rows; returns them."""
     if not table.exists():
         return set(table.overwrite(reduce(batch)).folders())
     periods = table.periods_of(batch)

@@ -58,7 +58,7 @@ def workspace(spark, small_tables, tmp_path) -> Workspace:
 
 @pytest.fixture
 def stopped_before(monkeypatch):
-    """A context in which a job dies just before it finishes a write to a path with the given text."""
+    """A context in which a job dies just before it finishes a write to a matching path."""
 
     @contextmanager
     def stop(path_part: str, after: int = 0):

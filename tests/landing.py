@@ -44,7 +44,8 @@ BROKEN_BODIES = [
 def land(folder: str | Path, name: str, rows: Iterable[tuple]) -> None:
     """Deliver one more file of an input; rows list their values in the order of its schema."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
-    land_table(folder, name, pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema))
+    named_rows = [dict(zip(schema.names, row)) for row in rows]
+    land_table(folder, name, pa.Table.from_pylist(named_rows, schema))
 
 
 def land_table(folder: str | Path, name: str, table: pa.Table) -> None:
@@ -65,7 +66,7 @@ def record(slot: datetime, price="100", **other_fields) -> dict:
     return stated | {"mcp": price, "mcv": "5", "purchase_bid": "7", "sell_bid": "3"} | other_fields
 
 
-def response(number: int, market: str, start: datetime, records: list[dict], zone: int = 1) -> tuple:
+def response(number: int, market: str, start: datetime, records: list, zone: int = 1) -> tuple:
     """A row of market_feed."""
     return number, zone, market, TODAY, f"{start:%d-%m-%Y}", json.dumps({"data": records})
 
@@ -143,7 +144,8 @@ def _history(chance: random.Random) -> Iterator[tuple]:
             for slot in times + chance.choices(times, k=len(times) // 20) + [times[0]] * 200:
                 price = _sometimes(chance, 0.002, [0.0, 10000.0, -50.0], _price(chance, slot))
                 values = (price, *(round(chance.uniform(100, 900), 2) for _ in range(3)))
-                yield zone, market, slot, *(_sometimes(chance, 0.002, [None, NAN], v) for v in values)
+                values = [_sometimes(chance, 0.002, [None, NAN], value) for value in values]
+                yield zone, market, slot, *values
 
 
 def _market_feed(chance: random.Random) -> Iterator[tuple]:
@@ -171,8 +173,9 @@ def _market_feed(chance: random.Random) -> Iterator[tuple]:
 
 
 def _site_feed(chance: random.Random, sites: list[dict]) -> Iterator[tuple]:
-    # Runs start out of order, one over the night on which clocks jump, and their numbers are sparse.
-    runs = {1: (3, 30), 2: (3, 11), 70_000: (3, 31), 70_001: (4, 1), 10**11: (4, 22), 10**12: (4, 29)}
+    # Runs have sparse numbers and start out of order, one before the night on which clocks jump.
+    starts = [(3, 30), (3, 11), (3, 31), (4, 1), (4, 22), (4, 29)]
+    runs = dict(zip([1, 2, 70_000, 70_001, 10**11, 10**12], starts))
     for run, (month, day) in runs.items():
         for site in [*sites, *sites, {**sites[0], "site_id": 999}]:
             is_solar = site["kind"] == "solar"
@@ -183,7 +186,9 @@ def _site_feed(chance: random.Random, sites: list[dict]) -> Iterator[tuple]:
             block = {"time": [f"{time:%Y-%m-%d %H:%M}" for time in times]}
             for name in site["required_features"]:
                 missing = chance.choice([0, 0.2, 0.2, 0.9, 1])
-                block[name] = [_sometimes(chance, missing, [None, NAN], chance.random()) for _ in times]
+                block[name] = [
+                    _sometimes(chance, missing, [None, NAN], chance.random()) for _ in times
+                ]
             first = site["required_features"][0]
             faulty = [
                 None,
@@ -204,7 +209,8 @@ def _forecast_feed(chance: random.Random) -> Iterator[tuple]:
                 for revision, label in enumerate(("forecast", "lower_bound", "upper_bound")):
                     price = _sometimes(chance, 0.002, [None, NAN], _price(chance, slot))
                     yield zone, "dam", day, block, price, label, revision
-                call, revision = chance.choice([1, 0, -1, 0.5, None, NAN]), chance.choice([None, 1, 2, 5])
+                call = chance.choice([1, 0, -1, 0.5, None, NAN])
+                revision = chance.choice([None, 1, 2, 5])
                 yield zone, "rtm", day, block, call, None, revision
     for label in (None, "Forecast", "forecast "):
         yield 1, "dam", "18-04-2023", "00:00-00:15", 1.0, label, 0

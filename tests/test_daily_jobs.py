@@ -53,7 +53,8 @@ def test_forecasts_are_accurate_and_a_rerun_doubles_nothing(spark, tables, tmp_p
     assert_same(publish.forecast_table(workspace).read(), stored)
     assert_same(publish.daily_sheets(workspace, "dam_forecast").read(), again)
 
-    dam, dam_slots, rtm_slots = again.toArrow().to_pandas(), *(upcoming(tables, m) for m in (DAM, RTM))
+    dam = again.toArrow().to_pandas()
+    dam_slots, rtm_slots = upcoming(tables, DAM), upcoming(tables, RTM)
     assert len(dam.merge(dam_slots)) == len(dam) == len(dam_slots)
     assert_publishable(dam)
     assert_beats_todays_price(dam.merge(dam_slots), "dam_forecast")
@@ -83,13 +84,13 @@ def test_reports_resume_after_their_last_day(spark, tables, tmp_path, stopped_be
     report = extend_dam_report(workspace, HISTORY_AS_OF)
     assert_same(report, run_sql(tables, accuracy_sql.DAM_ACCURACY_REPORT), tolerance=0.010001)
     assert not workspace.table("reports/dam_incomplete_days").read().isEmpty()
-    sheets = Path(workspace.location("outbox/sheets/dam_accuracy").path).rglob("*.csv")
-    text = "".join(sheet.read_text() for sheet in sheets)
+    standing = workspace.table("outbox/sheets/dam_accuracy").paths()
+    text = "".join(sheet.read_text() for path in standing for sheet in Path(path).glob("*.csv"))
     assert text.startswith("zone_id,report_date,mae,")
     assert len(re.findall(r"^\d+,\d\d-\d\d-\d{4},", text, re.MULTILINE)) == report.count()
 
 
-def test_a_stopped_day_resumes_with_the_job_that_failed(spark, small_tables, tmp_path, stopped_before):
+def test_a_stopped_day_resumes_at_the_failed_job(spark, small_tables, tmp_path, stopped_before):
     workspace = Workspace(spark, str(tmp_path), small_tables)
     with stopped_before("outbox/documents/dam"):
         daily.run_day(workspace, FEEDS_AS_OF)
@@ -114,6 +115,6 @@ def test_a_zone_too_large_for_one_task_gets_a_distributed_fit(spark, small_table
 
 
 def test_the_command_line_runs_a_job(spark, small_tables, tmp_path, capsys):
-    main(["report-dam", "--base", str(tmp_path), "--landing", small_tables, "--as-of", "2023-04-21"])
+    main(["report-dam", f"--base={tmp_path}", f"--landing={small_tables}", "--as-of=2023-04-21"])
     assert "morning_mae" in capsys.readouterr().out
     assert Workspace(spark, str(tmp_path)).table("reports/dam_accuracy").exists()

@@ -42,7 +42,8 @@ def test_day_ahead_records_keep_their_positions_and_never_replace_stored_slots(w
     land(folder, "market_history", [(1, 1, "dam", TODAY, 1.0, 1.0, 1.0, 1.0)])
     shifted = response(1, "dam", TODAY, records({7: "10", 8: "-", 9: "30"}))
     later = response(2, "dam", TODAY, records({0: "40", 1: "50", 2: "60"}))
-    land(folder, "market_feed", [shifted, shifted, later, (3, 1, "dam", TODAY, "21-04-2023", "<p>")])
+    unreadable = (3, 1, "dam", TODAY, "21-04-2023", "<p>made up for this test")
+    land(folder, "market_feed", [shifted, shifted, later, unreadable])
 
     for _ in range(2):
         assert prices(ingest_market(workspace, DAM)) == {0: 1.0, 1: 50.0, 2: 30.0}

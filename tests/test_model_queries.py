@@ -22,7 +22,8 @@ def labelled_rows(folder: str, market) -> pd.DataFrame:
     """The matrix rows by brute force, moved to their delivery slot and split for hold-out."""
     lead, days = market.horizon_days * 96, market.holdout_days
     statement = f"""
-        SELECT zone_id, slot_ts + INTERVAL {market.horizon_days} DAY AS slot_ts, a.slot_ts::DATE AS day,
+        SELECT zone_id, slot_ts + INTERVAL {market.horizon_days} DAY AS slot_ts,
+               a.slot_ts::DATE AS day,
                {market.price} AS today, lead({market.price}, {lead}) OVER zone AS target,
                lead(a.slot_ts::DATE, {lead}) OVER zone AS target_day
         FROM ({ALIGNED[market]}) a WINDOW zone AS (PARTITION BY zone_id ORDER BY a.slot_ts)
@@ -70,7 +71,7 @@ def test_training_selects_tunes_evaluates_and_saves(spark, tables, tmp_path, mar
     assert list(curve.index[curve.is_best]) == [curve.valid_mape.idxmin()] == [len(curve) - 11]
     assert curve.train_rmse.is_monotonic_decreasing
 
-    ranking = training.ranking().toPandas().sort_values(["splits", "feature"], ascending=[False, True])
+    ranking = training.ranking().orderBy(["splits", "feature"], ascending=[False, True]).toPandas()
     assert list(ranking.feature_rank) == list(range(1, 607))
     assert list(ranking.selected) == [True] * 10 + [False] * 596
 

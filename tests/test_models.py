@@ -9,7 +9,6 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from quarterwatt.markets import ZONE_SLOT
 from quarterwatt.models import boosting, in_task, per_zone, selection
 from quarterwatt.models.model import ModelStore, feature_values
 from quarterwatt.models.settings import PATIENCE, Settings, best_round
@@ -48,7 +47,7 @@ def test_a_stump_takes_the_best_split_that_leaves_enough_rows():
     random = np.random.default_rng(1)
     values = random.integers(0, 12, (300, 3)).astype(float)
     target = 100 * (values[:, 1] > 10) + values[:, 2] + random.random(300)
-    ((tree, prediction),) = in_task.boost(values, target, replace(SMALL, n_trees=1, max_depth=1))
+    ((_, prediction),) = in_task.boost(values, target, replace(SMALL, n_trees=1, max_depth=1))
 
     sides = [values[:, column] <= edge for column in range(3) for edge in range(12)]
     errors = [
@@ -57,7 +56,15 @@ def test_a_stump_takes_the_best_split_that_leaves_enough_rows():
         if 50 <= left.sum() <= 250
     ]
     assert ((target - prediction) ** 2).sum() == pytest.approx(min(errors))
-    np.testing.assert_array_equal(in_task.predict([tree], values), prediction)
+
+
+def test_listed_nodes_predict_what_boosting_did():
+    random = np.random.default_rng(3)
+    values, target = random.integers(0, 50, (2000, 3)).astype(float), random.random(2000)
+    settings = replace(SMALL, max_depth=15, min_leaf_rows=5, feature_fraction=0.5, row_fraction=0.5)
+    *_, (_, prediction) = in_task.boost(values, target, settings)
+    predict = in_task.predictor(in_task.fit(values, target, settings, weight=0.25, first_tree=7))
+    np.testing.assert_allclose(predict(values), prediction / 4)
 
 
 def test_deep_trees_respect_depth_leaf_size_and_gain():

@@ -83,7 +83,8 @@ def test_blocks_too_long_for_a_span_are_refused(positioned):
 
 def test_no_block_grows_with_its_series(positioned):
     blocks = Blocks(KEYS, back=100, ahead=50, size=500)
-    largest = blocks.spread(positioned).groupBy("name", "block").count().agg(F.max("count")).first()[0]
+    sizes = blocks.spread(positioned).groupBy("name", "block").count()
+    largest = sizes.agg(F.max("count")).first()[0]
     assert largest < 500 + 100 + 50 + 96
 
 

@@ -32,7 +32,7 @@ def final_plan(capsys):
         matrices.dam_scoring_rows,
     ],
 )
-def test_the_history_is_scanned_once_and_never_leaves_the_jvm(spark, small_tables, final_plan, query):
+def test_history_is_scanned_once_and_stays_in_the_jvm(spark, small_tables, final_plan, query):
     plan = final_plan(query(spark, small_tables))
     assert len(re.findall(r"FileScan parquet \[row_id", plan)) == 1
     assert not re.search("Python|InArrow|CartesianProduct|NestedLoop", plan)
@@ -60,7 +60,8 @@ def test_a_market_filter_reaches_a_scan_of_only_the_needed_columns(spark, small_
 
 
 def test_newest_rows_are_chosen_before_the_shuffle(spark, small_tables, final_plan):
-    assert re.search("WindowGroupLimit.*Partial", final_plan(accuracy.recent_mape(spark, small_tables)))
+    plan = final_plan(accuracy.recent_mape(spark, small_tables))
+    assert re.search("WindowGroupLimit.*Partial", plan)
 
 
 def test_site_lists_are_unpacked_after_the_last_shuffle(spark, small_tables, final_plan):

@@ -74,7 +74,8 @@ def test_reading_a_table_that_was_never_written_fails(workspace):
 
 
 def test_sheets_have_a_header_local_times_and_one_day_each(workspace, rows):
-    sheets = daily_sheets(workspace, "test").overwrite(rows((1, MARCH, None), (2, APRIL, 0.1 + 0.2)))
+    exported = rows((1, MARCH, None), (2, APRIL, 0.1 + 0.2))
+    sheets = daily_sheets(workspace, "test").overwrite(exported)
     assert [path.read_text() for path in sorted(Path(sheets.location.path).rglob("*.csv"))] == [
         "id,slot_ts,x\n1,2023-03-12 02:30:00,\n",
         "id,slot_ts,x\n2,2023-04-01 00:00:00,0.30000000000000004\n",

@@ -62,8 +62,7 @@ def test_a_document_appears_is_revised_and_is_withdrawn(workspace):
         rows = [(number, 1, "dam", slot, price, None, None) for number, slot, price in scores]
         land(workspace.landing.folder, "model_scores", rows)
         forecasts.follow_scores(workspace)
-        standing = [name for names in folder.folders().values() for name in names]
-        files = [file for name in standing for file in Path(folder.location.path, name).glob("*.json")]
+        files = [file for path in folder.paths() for file in Path(path).glob("*.json")]
         return [json.loads(line) for file in files for line in file.read_text().splitlines()]
 
     *earlier, last = slots(TODAY, 96)
