@@ -80,7 +80,8 @@ def run(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
     if options.job == "matrix":
         inputs = matrices.model_inputs(workspace, market, options.as_of)
         return matrices.store_training_matrix(workspace, inputs)
-    return train.Training(workspace, market, options.as_of, options.trials, options.features).run()
+    with train.Training(workspace, market, options.as_of, options.trials, options.features) as job:
+        return job.run()
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -15,12 +15,14 @@ from quarterwatt.workspace import Workspace
 
 def train_dam_models(spark: SparkSession, folder: str, as_of: date = HISTORY_AS_OF) -> DataFrame:
     """Select, tune and save the day-ahead point and band models; returns held-out predictions."""
-    return Training(Workspace.scratch(spark, folder), DAM, as_of).run()
+    with Training(Workspace.scratch(spark, folder), DAM, as_of) as training:
+        return training.run()
 
 
 def train_rtm_model(spark: SparkSession, folder: str, as_of: date = HISTORY_AS_OF) -> DataFrame:
     """Select, tune and save the real-time model; returns its held-out predictions."""
-    return Training(Workspace.scratch(spark, folder), RTM, as_of).run()
+    with Training(Workspace.scratch(spark, folder), RTM, as_of) as training:
+        return training.run()
 
 
 def forecast_dam_day(spark: SparkSession, folder: str, as_of: date = HISTORY_AS_OF) -> DataFrame:
@@ -42,17 +44,20 @@ def daily_cycle(spark: SparkSession, folder: str, as_of: date = FEEDS_AS_OF) ->
 
 def feature_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """All day-ahead features ranked by how often boosted trees split on them, and the best ten."""
-    return Training(Workspace.scratch(spark, folder), DAM, HISTORY_AS_OF).ranking()
+    with Training(Workspace.scratch(spark, folder), DAM, HISTORY_AS_OF) as training:
+        return training.ranking()
 
 
 def boosting_early_stopping(spark: SparkSession, folder: str) -> DataFrame:
     """The learning curve of a model on all features, until its validation error stops improving."""
-    return Training(Workspace.scratch(spark, folder), DAM, HISTORY_AS_OF).learning_curve()
+    with Training(Workspace.scratch(spark, folder), DAM, HISTORY_AS_OF) as training:
+        return training.learning_curve()
 
 
 def hyperparameter_search(spark: SparkSession, folder: str) -> DataFrame:
     """Fifty settings of the day-ahead model with their validation errors, the best one marked."""
-    return Training(Workspace.scratch(spark, folder), DAM, HISTORY_AS_OF).trials()
+    with Training(Workspace.scratch(spark, folder), DAM, HISTORY_AS_OF) as training:
+        return training.trials()
 
 
 def quantile_band_model(spark: SparkSession, folder: str, as_of: date = HISTORY_AS_OF) -> DataFrame:

@@ -3,6 +3,8 @@
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -114,6 +116,21 @@ def scratch_folder(spark: SparkSession) -> Location:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into shared scratch Parquet, which outlives any executor."""
-    path = (scratch_folder(frame.sparkSession) / "rows").path
+    return _written(frame, scratch_folder(frame.sparkSession))
+
+
+@contextmanager
+def materialized(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for large frames: the folder made here is removed afterwards."""
+    folder = scratch_folder(frame.sparkSession)
+    try:
+        yield _written(frame, folder)
+    finally:
+        file_system, path = folder._resolve()
+        file_system.delete(path, True)
+
+
+def _written(frame: DataFrame, folder: Location) -> DataFrame:
+    path = (folder / "rows").path
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

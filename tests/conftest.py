@@ -12,6 +12,9 @@ from quarterwatt import Workspace
 from quarterwatt.sinks.files import Journal
 from tests import landing
 
+# Small inputs spend their time on compiling, not on rows.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -19,6 +22,9 @@ def spark():
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "8g")
+        .config("spark.driver.extraJavaOptions", QUICK_START)
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # A zone whose clocks jump on 2023-03-12, to catch any time that passes through it.

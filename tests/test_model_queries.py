@@ -61,8 +61,9 @@ def assert_beats_todays_price(rows: pd.DataFrame) -> None:
 @pytest.mark.parametrize("market", [DAM, RTM], ids=["dam", "rtm"])
 def test_training_selects_tunes_evaluates_and_saves(spark, tables, tmp_path, market):
     workspace = Workspace(spark, str(tmp_path), tables)
-    training = Training(workspace, market, HISTORY_AS_OF)
-    rows = matched(training.run(), labelled_rows(tables, market).query("part == 'evaluated'"))
+    with Training(workspace, market, HISTORY_AS_OF) as training:
+        predictions = training.run()
+    rows = matched(predictions, labelled_rows(tables, market).query("part == 'evaluated'"))
     assert_beats_todays_price(rows)
     assert ((rows.prediction <= 9000) | (rows.prediction == 10000)).all()
 
