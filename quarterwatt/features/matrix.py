@@ -25,6 +25,10 @@ from quarterwatt.operators.smoothing import EWMA_BLOCK_ROWS, with_ewma, with_rol
 from quarterwatt.sources.market_history import both_markets
 from quarterwatt.sources.sites import WEATHER, SiteColumns
 
+# The site table is broadcast up to this many values: 128 MB, or five years of 84 columns. A larger
+# one is joined by shuffling, with the same result.
+MAX_BROADCAST_VALUES = 16_000_000
+
 # A series that only ever shows Mondays has no weekday circle.
 _HAS_ALL_FEATURES = f"position >= {WARM_UP_ROWS} AND max_dow > 0"
 
@@ -198,7 +202,9 @@ class MarketInputs:
     def _complete_site_values(self, site_values: DataFrame) -> DataFrame:
         complete = site_values.dropna(subset=[f"`{name}`" for name in self.sites.names])
         bundled = complete.selectExpr("slot_ts", *named(self._site_bundle.packing))
-        return bundled.withColumn("slot_ts", shift_days("slot_ts", -self.market.site_offset_days))
+        moved = bundled.withColumn("slot_ts", shift_days("slot_ts", -self.market.site_offset_days))
+        is_small = site_values.count() * len(self.sites.names) <= MAX_BROADCAST_VALUES
+        return F.broadcast(moved) if is_small else moved
 
     def _per_aligned_row(self, families: Sequence[Family]) -> DataFrame:
         joined = self._prices.join(self._site_values, "slot_ts")

@@ -1,7 +1,6 @@
 """The two accuracy reports, each extended by the days after a zone's last reported day."""
 
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,10 +35,10 @@ def extend_dam_report(workspace: Workspace, as_of: date) -> DataFrame:
     Days that cannot be graded are listed in 'reports/dam_incomplete_days'.
     """
     records = forecast_feed.dam_point_records(workspace.landing.read("forecast_feed"))
-    due = _unreported(workspace, "dam", records, as_of + timedelta(DAM_REPORT_REACH_DAYS))
+    due = records.where(day_of() <= as_of + timedelta(DAM_REPORT_REACH_DAYS))
     prices, forecasts = in_parallel(
-        partial(ingest_market, workspace, DAM),
-        partial(materialize, forecast_feed.standing_forecasts(due)),
+        lambda: ingest_market(workspace, DAM),
+        lambda: materialize(forecast_feed.standing_forecasts(_unreported(workspace, "dam", due))),
     )
     actuals = cleared_prices(prices.read(prices.periods_of(forecasts)))
     days = daily_errors(slot_errors(forecasts, actuals)).where("complete")
@@ -55,11 +54,11 @@ def extend_dam_report(workspace: Workspace, as_of: date) -> DataFrame:
 def extend_direction_report(workspace: Workspace, as_of: date) -> DataFrame:
     """Refresh both markets, append the finished days with any call and return the whole report."""
     records = forecast_feed.direction_records(workspace.landing.read("forecast_feed"))
-    due = _unreported(workspace, "dir", records, as_of - timedelta(1))
+    due = records.where(day_of() < as_of)
     dam, rtm, calls = in_parallel(
-        partial(ingest_market, workspace, DAM),
-        partial(ingest_market, workspace, RTM),
-        partial(materialize, forecast_feed.standing_calls(due)),
+        lambda: ingest_market(workspace, DAM),
+        lambda: ingest_market(workspace, RTM),
+        lambda: materialize(forecast_feed.standing_calls(_unreported(workspace, "dir", due))),
     )
     periods = dam.periods_of(calls)
     prices = join_slots(
@@ -70,8 +69,8 @@ def extend_direction_report(workspace: Workspace, as_of: date) -> DataFrame:
     return _extend(workspace, "dir", daily_matches(calls, actuals))
 
 
-def _unreported(workspace: Workspace, name: str, records: DataFrame, until: date) -> DataFrame:
-    """The records up to a day that are newer than all their zone has in the log or the report."""
+def _unreported(workspace: Workspace, name: str, records: DataFrame) -> DataFrame:
+    """The records of days after all that their zone has in the log or the report."""
     log = workspace.landing.read("report_log").where(F.col("report") == name)
     reported = log.select("zone_id", parse_day("report_date").alias("report_date"))
     report = report_table(workspace, name)
@@ -79,7 +78,8 @@ def _unreported(workspace: Workspace, name: str, records: DataFrame, until: date
         reported = reported.unionByName(report.read().select(reported.columns))
     last_days = reported.groupBy("zone_id").agg(F.max("report_date").alias("last_reported"))
     is_new = F.col("last_reported").isNull() | (day_of() > F.col("last_reported"))
-    joined = records.where(day_of() <= until).join(last_days, "zone_id", "left")
+    # Once stored, the zones' days have a known size; if it is small, records are not shuffled here.
+    joined = records.join(materialize(last_days), "zone_id", "left")
     return joined.where(is_new).select(records.columns)
 
 

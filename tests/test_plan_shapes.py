@@ -7,6 +7,7 @@ import pytest
 from quarterwatt import DAM
 from quarterwatt.plans import accuracy, market, matrices, series, sites
 from quarterwatt.plans.inputs import HISTORY_AS_OF, market_inputs
+from tests.compare import assert_same
 
 
 @pytest.fixture
@@ -46,6 +47,19 @@ def test_site_values_are_joined_after_the_last_shuffle(spark, small_tables, fina
     assert above_shuffle.count("Sort [") == 1
 
 
+def test_features_are_the_same_when_nothing_is_small_enough_to_broadcast(
+    spark, small_tables, final_plan, monkeypatch
+):
+    features = ["ewma_5d", "mcp_rtm_lag_5d", "temp_arv_diff_3d", "daily_mean_rh_pel"]
+    expected = market_inputs(spark, small_tables, DAM, HISTORY_AS_OF).training_matrix(features)
+    monkeypatch.setattr("quarterwatt.features.matrix.MAX_BROADCAST_VALUES", 0)
+    large = spark.newSession()
+    large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    shuffled = market_inputs(large, small_tables, DAM, HISTORY_AS_OF).training_matrix(features)
+    assert "Broadcast" not in final_plan(shuffled)
+    assert_same(shuffled, expected)
+
+
 def test_features_that_a_model_does_not_use_are_not_computed(spark, small_tables, final_plan):
     inputs = market_inputs(spark, small_tables, DAM, HISTORY_AS_OF)
     plan = final_plan(inputs.training_matrix(["mcp_dam_lag_2d"]))
