@@ -88,6 +88,16 @@ class SeriesIndex:
         )
 
 
+def filled_quarters() -> Column:
+    """On a row of the day index, the quarter hours (0 to 95) that hold a row, in order."""
+
+    def is_filled(quarter: Column) -> Column:
+        mask = F.when(quarter < _HALF_DAY, F.col("first_half")).otherwise(F.col("second_half"))
+        return F.getbit(mask, quarter % _HALF_DAY) == 1
+
+    return F.filter(F.sequence(F.lit(0), F.lit(SLOTS_PER_DAY - 1)), is_filled)
+
+
 def _bit(index: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), index)
 

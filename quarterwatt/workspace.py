@@ -25,8 +25,8 @@ def period_of(time: Column | str, grain: str) -> Column:
 class Workspace:
     """A base folder with one area per stage of the work.
 
-    ``raw`` keeps responses as they landed and ``quarantine`` what could not be used, with the
-    reason. ``processed`` holds the price and site tables, and ``features``, ``models``,
+    ``raw`` keeps the responses that were taken in and ``quarantine`` what could not be used, with
+    the reason. ``processed`` holds the price and site tables, and ``features``, ``models``,
     ``forecasts`` and ``reports`` what their names say. ``outbox`` has the sheets and documents for
     readers outside, ``runs`` the outcomes of daily cycles and ``streams`` the streams' tables.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quarterwatt.models import boosting, in_task, per_zone, selection
 from quarterwatt.models.model import ModelStore, feature_values
-from quarterwatt.models.settings import PATIENCE, Settings, best_round
+from quarterwatt.models.settings import PATIENCE, UNTUNED, Settings, best_round
 from quarterwatt.sinks.files import materialize
 from tests.compare import assert_same
 from tests.landing import slots
@@ -129,6 +129,15 @@ def test_a_tuned_model_scores_the_same_after_loading(rows, workspace, task_value
     assert store.split_counts().orderBy(F.desc("splits")).first().feature == "level"
 
 
+@pytest.mark.parametrize("size", [1, 3])
+def test_a_handful_of_rows_still_gives_a_model(rows, size):
+    few = materialize(rows.limit(size))
+    untuned = boosting.with_band(boosting.fit(few, FEATURES, replace(UNTUNED, n_trees=2)), few)
+    for model in (untuned, selection.fit_tuned(few, FEATURES, SMALL)):
+        outputs = model.score(rows).select("raw_point", *model.bounds).toPandas()
+        assert np.isfinite(outputs.to_numpy()).all()
+
+
 def test_the_band_holds_eight_in_ten_and_widens_with_the_scatter(rows, banded):
     inside = F.col("target").between(F.col("raw_lower"), F.col("raw_upper")).cast("int")
     halves = banded.score(rows).groupBy(F.col("level") > 0.5)
