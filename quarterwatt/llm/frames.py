@@ -33,6 +33,15 @@ def spare_name(frame: DataFrame, name: str) -> str:
     return name
 
 
+def set_aside(frame: DataFrame, *used: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """Hide all but the ``used`` columns from an operator, so that its results replace none of them.
+
+    Returns the renamed frame, and a function that gives a result the original columns again.
+    """
+    names = [name if name in used else f"aside_{n}" for n, name in enumerate(frame.columns)]
+    return frame.toDF(*names), lambda result: result.select(names).toDF(*frame.columns)
+
+
 def task_count(spark: SparkSession) -> int:
     """The session's shuffle partitions if it sets them, and at least one task for each core."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
