@@ -73,9 +73,9 @@ def remove_repeats(
     # Every level reads this same exchange, which Spark therefore runs once.
     blocks = deal(docs.withColumn(block, hash_part("doc_id", parts)), block, parts).groupBy(block)
 
-    answers = docs.sparkSession.createDataFrame([], _ANSWERS).limit(0)
-    for length in lengths:
-        answers = answers.unionByName(_count_level(blocks, answers, lengths, length, parts))
+    answers = _count_level(blocks, None, lengths, lengths[0], parts)
+    for length in lengths[1:]:
+        answers = answers.union(_count_level(blocks, answers, lengths, length, parts))
 
     def cut(rows: pa.Table, heard: pa.Table) -> pa.Table:
         rows = rows.drop_columns(block)
@@ -147,7 +147,7 @@ class _Level:
         return _Level.of(length, starts, halves[starts], halves[starts + step], word_ids)
 
 
-def _climb(words: Words, rows: pa.Table, heard: pa.Table, lengths: Sequence[int]) -> _Level:
+def _climb(words: Words, rows: pa.Table, heard: pa.Table | None, lengths: Sequence[int]) -> _Level:
     """A block's candidates of the last of ``lengths``, given the answers for the shorter ones."""
     ids = rows["doc_id"].cast(pa.int64()).fill_null(_LAST_ID).to_numpy()
     word_ids, hashes = np.repeat(ids, words.counts), words.hashes()
@@ -166,7 +166,7 @@ def _climb(words: Words, rows: pa.Table, heard: pa.Table, lengths: Sequence[int]
 
 
 def _count_level(
-    blocks: GroupedData, answers: DataFrame, lengths: Sequence[int], length: int, parts: int
+    blocks: GroupedData, answers: DataFrame | None, lengths: Sequence[int], length: int, parts: int
 ) -> DataFrame:
     """One bit per distinct candidate of each block, telling whether another block has it too.
 
@@ -174,7 +174,7 @@ def _count_level(
     """
     is_last = length == lengths[-1]
 
-    def ask(rows: pa.Table, heard: pa.Table) -> pa.Table:
+    def ask(rows: pa.Table, heard: pa.Table | None) -> pa.Table:
         level = _climb(Words.of(rows["text"]), rows, heard, lengths[: lengths.index(length) + 1])
         buckets = ((level.fingerprints >> 32) * parts >> 32).astype(np.int32)
         offsets = run_offsets(buckets)
@@ -211,8 +211,11 @@ def _count_level(
             }
         )
 
-    heard = deal(answers, "sender", parts).groupBy("sender")
-    questions = blocks.cogroup(heard).applyInArrow(ask, _QUESTIONS)
+    if answers is None:
+        questions = blocks.applyInArrow(lambda rows: ask(rows, None), _QUESTIONS)
+    else:
+        heard = deal(answers, "sender", parts).groupBy("sender")
+        questions = blocks.cogroup(heard).applyInArrow(ask, _QUESTIONS)
     return deal(questions, "bucket", parts).groupBy("bucket").applyInArrow(answer, _ANSWERS)
 
 
