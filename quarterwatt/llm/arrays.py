@@ -1,5 +1,7 @@
 """NumPy helpers for hashes and for ragged arrays, which are flat values plus offsets."""
 
+import ctypes
+import platform
 from collections.abc import Iterator
 
 import numpy as np
@@ -8,6 +10,21 @@ import pyarrow as pa
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+# Options of glibc's mallopt.
+_M_TRIM_THRESHOLD, _M_MMAP_THRESHOLD = -1, -3
+
+
+def reuse_freed_memory() -> None:
+    """Have this worker keep up to 256 MB of freed arrays for the next ones.
+
+    By default each large temporary array is mapped and unmapped, and on virtual machines the page
+    faults can cost several times as much as the arithmetic.
+    """
+    if platform.libc_ver()[0] == "glibc":
+        mallopt = ctypes.CDLL(None).mallopt
+        mallopt(_M_MMAP_THRESHOLD, 32 << 20)
+        mallopt(_M_TRIM_THRESHOLD, 256 << 20)
+        pa.set_memory_pool(pa.system_memory_pool())
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

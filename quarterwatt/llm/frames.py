@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quarterwatt.llm.arrays import bounded_slices, run_offsets
+from quarterwatt.llm.arrays import bounded_slices, reuse_freed_memory, run_offsets
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -76,6 +76,7 @@ def broadcast_if_small(narrow: DataFrame) -> DataFrame:
 
 def text_slices(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     """Slices of whole texts that hold about ``limit`` bytes."""
+    reuse_freed_memory()
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     return bounded_slices(sizes + _ROW_OVERHEAD, limit)
 

@@ -27,6 +27,7 @@ from quarterwatt.llm.arrays import (
     offsets_of,
     owners_of,
     ranges,
+    reuse_freed_memory,
     run_offsets,
     segment_sums,
     to_binary,
@@ -78,6 +79,7 @@ def remove_repeats(
         answers = answers.union(_count_level(blocks, answers, lengths, length, parts))
 
     def cut(rows: pa.Table, heard: pa.Table) -> pa.Table:
+        reuse_freed_memory()
         rows = rows.drop_columns(block)
         words = Words.of(rows["text"])
         level = _climb(words, rows, heard, lengths)
@@ -175,6 +177,7 @@ def _count_level(
     is_last = length == lengths[-1]
 
     def ask(rows: pa.Table, heard: pa.Table | None) -> pa.Table:
+        reuse_freed_memory()
         level = _climb(Words.of(rows["text"]), rows, heard, lengths[: lengths.index(length) + 1])
         buckets = ((level.fingerprints >> 32) * parts >> 32).astype(np.int32)
         offsets = run_offsets(buckets)
