@@ -29,7 +29,7 @@ _RATE_WORDS = 100
 # A feature is judged as if it had also been seen in this many average documents.
 _PRIOR_DOCUMENTS = 10
 _LEAST_EVIDENCE = 0.15
-_RIDGE = 0.1
+_RIDGE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -88,11 +88,10 @@ def fit_toxicity(
 
     columns, offsets = from_binary(examples["columns"], np.int32)
     # Scaling a feature by its evidence makes the ridge penalty hardest on the doubtful ones.
-    scale = evidence**2
-    values = from_binary(examples["rates"], np.float32)[0] * scale[columns]
+    values = from_binary(examples["rates"], np.float32)[0] * evidence[columns]
     levels = grades.searchsorted(examples["label"].to_numpy())
     weights, thresholds = _fit_ordinal(owners_of(offsets), columns, values, levels, len(features))
-    return ToxicityModel(features, weights * scale, grades, thresholds)
+    return ToxicityModel(features, weights * evidence, grades, thresholds)
 
 
 def _word_features(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
@@ -178,5 +177,5 @@ def _fit_ordinal(
         by_weight = np.bincount(columns, values * (1 - lower - upper)[rows], width)
         return [by_weight + _RIDGE * weights, from_here[:1], from_here[1:] * np.exp(log_gaps)]
 
-    descend([weights, first, log_gaps], gradients, steps=400, rate=0.3)
+    descend([weights, first, log_gaps], gradients, steps=400, rate=2.0)
     return weights, thresholds()
