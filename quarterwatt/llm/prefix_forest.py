@@ -5,6 +5,9 @@ those strings. A query descends in every tree to its longest matching prefix. Th
 together, a bit at a time, until they have offered enough different rows, which are scored exactly.
 Rows get one more component that makes their lengths equal, so that a small angle means a large
 inner product (Neyshabur and Srebro 2015).
+
+How many rows are enough depends on the data: a few percent of a shard for clustered vectors, and
+a third or more for vectors without structure. So each shard measures it on a few of its own rows.
 """
 
 from functools import partial
@@ -17,10 +20,11 @@ from quarterwatt.llm.arrays import bounded_slices, ranges
 from quarterwatt.llm.vector_search import SHARD_ROWS, search_shards
 
 TREES = 192
-CANDIDATE_SHARE = 0.3
+TARGET_RECALL = 0.96
+CALIBRATION_ROWS = 64
 
 _STRING_BITS = 32
-_CANDIDATES_PER_RESULT = 16
+_CANDIDATES_PER_RESULT = 8
 _VECTORS_AT_ONCE = 256
 _ENTRIES_AT_ONCE = 2_000_000
 
@@ -30,7 +34,7 @@ def approximate_top_k(
     rows: DataFrame,
     k: int,
     trees: int = TREES,
-    candidate_share: float = CANDIDATE_SHARE,
+    target_recall: float = TARGET_RECALL,
     shard_rows: int = SHARD_ROWS,
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the k nearest rows found for each query.
@@ -41,22 +45,22 @@ def approximate_top_k(
     of one length are compared, and repeated rows count once.
 
     Args:
-        candidate_share: the least share of a shard that is scored. The default gives a recall
-            above 0.9 even on vectors without any structure; clustered ones need far less.
+        target_recall: the recall against brute force that every shard must reach when at most
+            ``CALIBRATION_ROWS`` of its rows serve as queries. All rows are indexed.
     """
     non_zero = F.exists("embedding", lambda component: component != 0)
-    index = partial(PrefixForest, k=k, trees=trees, candidate_share=candidate_share)
-    return search_shards(queries.where(non_zero), rows.where(non_zero), k, index, "double", shard_rows)
+    index = partial(PrefixForest, k=k, trees=trees, target_recall=target_recall)
+    queries, rows = queries.where(non_zero), rows.where(non_zero)
+    return search_shards(queries, rows, k, index, "double", shard_rows)
 
 
 class PrefixForest:
     """The forest of one shard. Calling it searches a block of queries."""
 
     def __init__(
-        self, ids: np.ndarray, vectors: np.ndarray, k: int, trees: int, candidate_share: float
+        self, ids: np.ndarray, vectors: np.ndarray, k: int, trees: int, target_recall: float
     ):
         self.ids, self.vectors, self.k = ids, vectors, k
-        self.wanted = min(max(candidate_share * len(ids), _CANDIDATES_PER_RESULT * k), len(ids))
         shape = vectors.shape[1] + 1, trees * _STRING_BITS
         self.planes = np.random.default_rng(0).standard_normal(shape, np.float32)
 
@@ -65,6 +69,8 @@ class PrefixForest:
         strings = self._strings(np.column_stack([scaled, np.sqrt(squares.max() - squares)])).ravel()
         order = strings.argsort()
         self.strings, self.rows = strings[order], (order // trees).astype(np.int32)
+        self.wanted = min(_CANDIDATES_PER_RESULT * k, len(ids))
+        self._calibrate(target_recall)
 
     def __call__(self, query_ids: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, ...]:
         found = []
@@ -100,6 +106,19 @@ class PrefixForest:
                 break
         return offered
 
+    def _calibrate(self, target_recall: float) -> None:
+        """Want more candidates until they hold enough of the probe rows' true neighbours."""
+        size = len(self.ids)
+        probes = np.random.default_rng(0).permutation(size)[:CALIBRATION_ROWS]
+        scores = self.vectors[probes] @ self.vectors.T
+        scores[np.arange(len(probes)), probes] = -np.inf
+        nearest = np.argsort(-scores, axis=1, kind="stable")[:, : self.k]
+        while self.wanted < size:
+            offered = self.candidates(self.vectors[probes])
+            if np.take_along_axis(offered, nearest, axis=1).mean() >= target_recall:
+                break
+            self.wanted = min(self.wanted * 5 // 4, size)
+
     def _offer(self, offered: np.ndarray, query: np.ndarray, starts: np.ndarray, stops: np.ndarray):
         sizes = stops - starts
         for some in bounded_slices(sizes, _ENTRIES_AT_ONCE):
