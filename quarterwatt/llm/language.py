@@ -76,14 +76,14 @@ class LanguageFilters:
 
         asked = np.maximum(segment_sums(asked[places], words.offsets), 1)
         # The last row stands for 'und'. It wins only where every language is ruled out.
-        shares = np.full((len(self.languages) + 1, len(texts)), np.finfo(float).min)
+        shares = np.full((len(self.languages) + 1, len(texts)), -1.0)
         for language, chance in enumerate(self.false_positive_rates):
             found = segment_sums(hits[language][places], words.offsets) / asked
-            shares[language] = (found - chance) / max(1 - chance, 1e-9)
+            shares[language] = ((found - chance) / max(1 - chance, 1e-9)).clip(0, 1)
         has_letter = np.asarray(pc.match_substring_regex(texts, r"\p{L}").fill_null(False))
         shares[:-1, ~has_letter] = -np.inf
         names = pa.array([*self.languages, UNDETERMINED])
-        return names.take(shares.argmax(axis=0)), shares.max(axis=0).clip(0, 1)
+        return names.take(shares.argmax(axis=0)), shares.max(axis=0).clip(0)
 
 
 def fit_language_filters(docs: DataFrame, slot_count: int = FILTER_SLOTS) -> LanguageFilters:
