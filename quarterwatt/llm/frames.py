@@ -21,8 +21,10 @@ CHUNK_BYTES = 2 << 20
 # The most rows of a few numbers each that are ever broadcast.
 BROADCAST_ROWS = 1_000_000
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROW_OVERHEAD = 64
 _ARRAY_SLICES = 256
+_SUMMED_AT_ONCE = 1_000_000
 
 
 def spare_name(frame: DataFrame, name: str) -> str:
@@ -74,17 +76,29 @@ def broadcast_if_small(narrow: DataFrame) -> DataFrame:
     return F.broadcast(narrow) if narrow.count() <= BROADCAST_ROWS else narrow
 
 
-def text_slices(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Slices of whole texts that hold about ``limit`` bytes."""
+def in_small_batches(frame: DataFrame) -> DataFrame:
+    """Have the frame's session send Python about a chunk at a time, unless it sets a size itself.
+
+    This changes no result. The default of 10,000 texts needs buffers too large for the JVM's pool,
+    which are then mapped afresh for every batch.
+    """
+    settings = frame.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, CHUNK_BYTES * 7 // 8)
+    return frame
+
+
+def text_slices(texts: pa.Array) -> Iterator[slice]:
+    """Slices of whole texts that hold about ``CHUNK_BYTES``."""
     reuse_freed_memory()
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    return bounded_slices(sizes + _ROW_OVERHEAD, limit)
+    return bounded_slices(sizes + _ROW_OVERHEAD, CHUNK_BYTES)
 
 
-def text_chunks(batches: Batches, limit: int = CHUNK_BYTES) -> Batches:
-    """The batches, cut so that the ``text`` of each holds about ``limit`` bytes."""
+def text_chunks(batches: Batches) -> Batches:
+    """The batches, cut so that the ``text`` of each holds about ``CHUNK_BYTES``."""
     for batch in batches:
-        yield from (batch[rows] for rows in text_slices(batch["text"], limit))
+        yield from (batch[rows] for rows in text_slices(batch["text"]))
 
 
 def pages(batches: Batches, rows: int) -> Iterator[pa.Table]:
@@ -100,6 +114,18 @@ def pages(batches: Batches, rows: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def summed(count: Callable[[Batches], Batches], *keys: str) -> Callable[[Batches], Batches]:
+    """Like ``count``, whose first columns are the keys, with the rows of equal keys added up."""
+
+    def count_and_sum(batches: Batches) -> Batches:
+        for page in pages(count(batches), _SUMMED_AT_ONCE):
+            sums = [(name, "sum") for name in page.column_names[len(keys) :]]
+            totals = page.group_by(keys, use_threads=False).aggregate(sums)
+            yield from totals.rename_columns(page.column_names).to_batches()
+
+    return count_and_sum
+
+
 def groups(batches: Batches, *keys: str) -> Iterator[pa.Table]:
     """The runs of equal numeric keys in sorted batches; cheaper than a Spark group for each."""
     held, held_key = [], None
@@ -131,7 +157,7 @@ def with_text_results(
                 yield pa.record_batch(list(compute(texts[rows])), arrow_fields).to_struct_array()
 
     packed = spare_name(docs, "results")
-    computed = docs.withColumn(packed, results(F.col("text").cast("string")))
+    computed = in_small_batches(docs).withColumn(packed, results(F.col("text").cast("string")))
     return computed.withColumns({name: F.col(packed)[name] for name in fields.names}).drop(packed)
 
 

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from quarterwatt.llm.arrays import offsets_of, ranges, scramble, segment_sums
 from quarterwatt.llm.frames import (
-    CHUNK_BYTES,
     Batches,
+    in_small_batches,
     reduce_arrays,
+    summed,
     text_chunks,
     with_text_results,
 )
@@ -93,9 +94,10 @@ def fit_language_filters(docs: DataFrame, slot_count: int = FILTER_SLOTS) -> Lan
         ValueError: if there are more than ``MAX_LANGUAGES`` languages.
     """
     counted = (
-        docs.where(F.col("lang").isNotNull())
+        in_small_batches(docs)
+        .where(F.col("lang").isNotNull())
         .select(F.col("lang").cast("string"), "text")
-        .mapInArrow(_count_grams, "lang string, gram long, uses long")
+        .mapInArrow(summed(_count_grams, "lang", "gram"), "lang string, gram long, uses long")
         .groupBy("lang", "gram")
         .agg(F.sum("uses").alias("uses"))
     )
@@ -140,7 +142,7 @@ def _grams(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _count_grams(batches: Batches) -> Batches:
-    for chunk in text_chunks(batches, 4 * CHUNK_BYTES):
+    for chunk in text_chunks(batches):
         for language in chunk["lang"].unique():
             texts = chunk["text"].filter(pc.equal(chunk["lang"], language))
             distinct, places = _words(texts).distinct()

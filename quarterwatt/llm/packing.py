@@ -21,7 +21,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quarterwatt.llm.arrays import from_binary, offsets_of, ranges, to_binary
-from quarterwatt.llm.frames import Batches, corpus_bytes, deal, hash_part, part_count, text_chunks
+from quarterwatt.llm.frames import (
+    Batches,
+    corpus_bytes,
+    deal,
+    hash_part,
+    in_small_batches,
+    part_count,
+    text_chunks,
+)
 from quarterwatt.llm.stretches import StretchCache
 
 SEQUENCE_TOKENS = 4096
@@ -104,7 +112,8 @@ def pack_documents(
         )
 
     tokens = (
-        docs.select(F.col("doc_id").cast("long"), "text")
+        in_small_batches(docs)
+        .select(F.col("doc_id").cast("long"), "text")
         .mapInArrow(tokenize, "doc_id long, ids binary")
         .withColumn("shard", hash_part(F.coalesce("doc_id", F.xxhash64("ids")), shards))
     )

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterwatt.llm.arrays import hash_pair, run_offsets
-from quarterwatt.llm.frames import CHUNK_BYTES, Batches, reduce_arrays, text_chunks
+from quarterwatt.llm.frames import Batches, in_small_batches, reduce_arrays, summed, text_chunks
 from quarterwatt.llm.words import Words
 
 VOCABULARY_SIZE = 20_000
@@ -71,7 +71,7 @@ def fit_word_vectors(
     docs: DataFrame, vocabulary_size: int = VOCABULARY_SIZE, dimensions: int = DIMENSIONS
 ) -> WordVectors:
     """Count the words of all texts, then add up the contexts of all their occurrences."""
-    texts = docs.select("text")
+    texts = in_small_batches(docs).select("text")
     vocabulary = _commonest_words(texts, vocabulary_size)
 
     def add_contexts(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
@@ -97,11 +97,11 @@ def fit_word_vectors(
 
 def _commonest_words(texts: DataFrame, limit: int) -> np.ndarray:
     def count(batches: Batches) -> Batches:
-        for chunk in text_chunks(batches, 4 * CHUNK_BYTES):
+        for chunk in text_chunks(batches):
             hashes, counts = np.unique(Words.of(chunk["text"]).hashes(), return_counts=True)
             yield pa.record_batch({"word": hashes.view(np.int64), "uses": counts})
 
-    counts = texts.mapInArrow(count, "word long, uses long").groupBy("word")
+    counts = texts.mapInArrow(summed(count, "word"), "word long, uses long").groupBy("word")
     ranked = counts.agg(F.sum("uses").alias("uses")).orderBy(F.desc("uses"), "word")
     return ranked.limit(limit).toArrow()["word"].to_numpy()
 

@@ -32,7 +32,14 @@ from quarterwatt.llm.arrays import (
     segment_sums,
     to_binary,
 )
-from quarterwatt.llm.frames import corpus_bytes, deal, hash_part, part_count, spare_name
+from quarterwatt.llm.frames import (
+    corpus_bytes,
+    deal,
+    hash_part,
+    in_small_batches,
+    part_count,
+    spare_name,
+)
 from quarterwatt.llm.words import Words
 
 WINDOW_WORDS = 50
@@ -69,7 +76,7 @@ def remove_repeats(
     cores = docs.sparkSession.sparkContext.defaultParallelism
     parts = max(part_count(corpus_bytes(docs), block_bytes), cores)
     results = StructType.fromDDL(_RESULTS)
-    docs = docs.drop(*results.names)
+    docs = in_small_batches(docs).drop(*results.names)
     block = spare_name(docs, "block")
     # Every level reads this same exchange, which Spark therefore runs once.
     blocks = deal(docs.withColumn(block, hash_part("doc_id", parts)), block, parts).groupBy(block)
