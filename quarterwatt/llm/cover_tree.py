@@ -134,7 +134,8 @@ def _cover(vectors: np.ndarray, radius: float) -> list[np.ndarray]:
     is_free, balls = np.ones(len(vectors), bool), []
     for centre in range(len(vectors)):
         if is_free[centre]:
-            distances = squares[centre:] + squares[centre] - 2 * (vectors[centre:] @ vectors[centre])
+            products = vectors[centre:] @ vectors[centre]
+            distances = squares[centre:] + squares[centre] - 2 * products
             distances[0] = 0
             balls.append(centre + np.flatnonzero(is_free[centre:] & (distances <= radius**2)))
             is_free[balls[-1]] = False

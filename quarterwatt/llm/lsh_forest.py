@@ -96,7 +96,9 @@ def scan_trees(signed: DataFrame, trees: int, page_rows: int = PAGE_ROWS) -> Dat
     return spread.sortWithinPartitions(*entries.columns).mapInArrow(scan, _FOUND_COLUMNS)
 
 
-def candidate_pairs(scanned: DataFrame, signed: DataFrame, trees: int, threshold: float) -> DataFrame:
+def candidate_pairs(
+    scanned: DataFrame, signed: DataFrame, trees: int, threshold: float
+) -> DataFrame:
     """Pairs ``one`` and ``other`` that are chained in a crowd or whose sketches are close.
 
     The rows at the rims of all pages are scanned once more, which mends the regions that were cut.

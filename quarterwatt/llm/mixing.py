@@ -173,6 +173,7 @@ def _with_bytes_before(
     earlier = Window.partitionBy(F.col(stripe).source).orderBy(F.col(stripe).number)
     starts = rows.groupBy(stripe).agg(F.sum(_bytes()).alias(name))
     starts = starts.withColumn(name, F.sum(name).over(earlier) - F.col(name))
-    within = Window.partitionBy(stripe).orderBy(draw, "text").rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy(stripe).orderBy(draw, "text")
+    within = within.rowsBetween(Window.unboundedPreceding, 0)
     before = F.col(name) + F.sum(_bytes()).over(within) - _bytes()
     return rows.join(starts, stripe).withColumn(name, before).drop(stripe)

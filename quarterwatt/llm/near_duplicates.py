@@ -86,15 +86,16 @@ def near_duplicate_groups(
         signed = signed.join(broadcast_if_small(repeated), _DIGEST, "left")
         signed = signed.withColumn("original", original)
 
-        members = hold(_families(signed.where("doc_id = original AND n_shingles > 0"), trees, threshold))
+        originals = signed.where("doc_id = original AND n_shingles > 0")
+        members = hold(_families(originals, trees, threshold))
         sets = texts.join(broadcast_if_small(members), "doc_id")
         sets = with_text_results(sets, list_shingles, "weight long, shingles binary").drop("text")
         roots = hold(_confirmed(hold(materialized(sets)), Fraction(str(threshold)), block_shingles))
 
         component = F.coalesce("root", "original")
         found = signed.join(broadcast_if_small(roots), F.col("original") == F.col("node"), "left")
-        kept = component.eqNullSafe(F.col("doc_id")).alias("kept")
-        return materialize(found.select("doc_id", "n_shingles", component.alias("component_id"), kept))
+        results = {"component_id": component, "kept": component.eqNullSafe(F.col("doc_id"))}
+        return materialize(found.withColumns(results).select("doc_id", "n_shingles", *results))
 
 
 def drop_near_duplicates(
@@ -132,13 +133,14 @@ def _confirmed(sets: DataFrame, threshold: Fraction, block_shingles: int) -> Ite
 
         home = hash_part("doc_id", F.col("blocks"))
         draw = hash_part(F.xxhash64("doc_id"), F.col("blocks") * _OVERLAP_ONE_IN)
-        places = F.array_distinct(F.array(home, F.when(draw < F.col("blocks"), draw).otherwise(home)))
+        second = F.when(draw < F.col("blocks"), draw).otherwise(home)
+        places = F.array_distinct(F.array(home, second))
         blocks = sized.withColumns({"tile": F.explode(places), "asks": F.lit(True)})
         roots = hold(connected_components(_links(blocks, threshold)))
 
-        grouped = sized.where("blocks > 1").join(
-            broadcast_if_small(roots), F.col("doc_id") == F.col("node"), "left"
-        ).withColumn("root", F.coalesce("root", "doc_id"))
+        is_node = F.col("doc_id") == F.col("node")
+        grouped = sized.where("blocks > 1").join(broadcast_if_small(roots), is_node, "left")
+        grouped = grouped.withColumn("root", F.coalesce("root", "doc_id"))
         weights = grouped.groupBy("family", "root").agg(F.sum("weight").alias("weight"))
         divided = weights.groupBy("family").agg(
             F.max(F.struct("weight", "root")).root.alias("largest"),
@@ -160,9 +162,9 @@ def _stray_tiles(members: DataFrame) -> DataFrame:
         return rows.withColumns({"tile": tile, "asks": F.lit(asks)})
 
     strays = members.where("root != largest")
-    across = copied(strays, blocks, hash_part("doc_id", stray_blocks) * blocks + F.col("copy"), True)
-    down = copied(members, stray_blocks, F.col("copy") * blocks + hash_part("doc_id", blocks), False)
-    return across.unionByName(down)
+    across = hash_part("doc_id", stray_blocks) * blocks + F.col("copy")
+    down = F.col("copy") * blocks + hash_part("doc_id", blocks)
+    return copied(strays, blocks, across, True).union(copied(members, stray_blocks, down, False))
 
 
 def _links(tiles: DataFrame, threshold: Fraction) -> DataFrame:
@@ -190,7 +192,9 @@ def _links(tiles: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _intersection_sizes(shingles: np.ndarray, offsets: np.ndarray, asking: np.ndarray) -> np.ndarray:
+def _intersection_sizes(
+    shingles: np.ndarray, offsets: np.ndarray, asking: np.ndarray
+) -> np.ndarray:
     """How many shingles each asking set shares with each other set, by products of 0/1 matrices."""
     count = len(offsets) - 1
     codes = pc.dictionary_encode(pa.array(shingles)).indices.to_numpy()

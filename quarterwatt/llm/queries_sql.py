@@ -65,7 +65,8 @@ scored AS (
     FROM whole q JOIN whole r ON q.vec_id != r.vec_id AND len(q.vector) = len(r.vector)
     WHERE q.vec_id % 50 = 0
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+       (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
        vec_id, score
 FROM scored QUALIFY rank <= 5
 """

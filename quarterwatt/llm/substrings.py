@@ -101,7 +101,10 @@ def doubling_lengths(first: int, window: int) -> list[int]:
     """``first``, twice that and so on, ending with ``window``."""
     if not 0 < first <= window:
         raise ValueError("the first length must be from 1 to the window's length")
-    return [window] if first == window else [first, *doubling_lengths(min(2 * first, window), window)]
+    lengths = [first]
+    while lengths[-1] < window:
+        lengths.append(min(2 * lengths[-1], window))
+    return lengths
 
 
 @dataclass(frozen=True)
@@ -134,7 +137,8 @@ class _Level:
         starts, one_each = starts[order], order[offsets[:-1]]
         ids, checks = word_ids[starts], hash_pair(right[one_each], ~left[one_each])
         first_ids = np.minimum.reduceat(ids, offsets[:-1])
-        return cls(length, starts, ids, owners_of(offsets), fingerprints[one_each], checks, first_ids)
+        places = owners_of(offsets)
+        return cls(length, starts, ids, places, fingerprints[one_each], checks, first_ids)
 
     def answered(self, heard: pa.Table) -> np.ndarray:
         """The bit that came back for each distinct window."""
@@ -202,7 +206,8 @@ def _count_level(
         keys, offsets = from_binary(asked["keys"], np.uint64 if is_last else np.uint32)
         places = pc.dictionary_encode(pa.array(keys)).indices.to_numpy()
         if is_last:
-            ids, smallest = from_binary(asked["first_ids"], np.int64)[0], np.full(len(keys), _LAST_ID)
+            ids, _ = from_binary(asked["first_ids"], np.int64)
+            smallest = np.full(len(keys), _LAST_ID)
             np.minimum.at(smallest, places, ids)
             bits = smallest[places] < ids
         else:
@@ -232,8 +237,8 @@ def _count_level(
 def _without_windows(rows: pa.Table, words: Words, starts: np.ndarray, window: int) -> pa.Table:
     """The rows with the windows at ``starts`` cut from their texts, and the result columns."""
     size, owners = len(words.starts), words.owners
-    opened = np.bincount(starts, minlength=size + 1) - np.bincount(starts + window, minlength=size + 1)
-    removed = np.cumsum(opened)[:-1] > 0
+    opened, closed = (np.bincount(ends, minlength=size + 1) for ends in (starts, starts + window))
+    removed = np.cumsum(opened - closed)[:-1] > 0
     runs = run_offsets(removed, owners)
     firsts, ends = runs[:-1][removed[runs[:-1]]], runs[1:][removed[runs[:-1]]]
     owner = owners[firsts]
@@ -249,9 +254,10 @@ def _without_windows(rows: pa.Table, words: Words, starts: np.ndarray, window: i
     texts = pc.if_else(rows["text"].is_valid(), kept.cast(rows["text"].type), None)
 
     spans = pa.record_batch({"start": firsts - words.offsets[owner], "length": ends - firsts})
+    spans = pa.ListArray.from_arrays(span_offsets, spans.to_struct_array())
     return (
         rows.set_column(rows.column_names.index("text"), "text", texts)
         .append_column("n_words", [words.counts])
         .append_column("n_removed", [segment_sums(ends - firsts, span_offsets)])
-        .append_column("removed_spans", pa.ListArray.from_arrays(span_offsets, spans.to_struct_array()))
+        .append_column("removed_spans", spans)
     )

@@ -51,7 +51,8 @@ def search_shards(
         )
         for frame in (queries, rows)
     )
-    shards, blocks = part_count(rows.count(), shard_rows), part_count(queries.count(), BLOCK_QUERIES)
+    shards = part_count(rows.count(), shard_rows)
+    blocks = part_count(queries.count(), BLOCK_QUERIES)
     every_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
     asked = queries.withColumns({"shard": every_shard, "block": hash_part("vec_id", blocks)})
     indexed = rows.withColumns({"shard": hash_part("vec_id", shards), "block": F.lit(_INDEXED)})
