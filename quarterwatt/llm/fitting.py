@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterwatt.llm.frames import BROADCAST_ROWS
+from quarterwatt.operators.sampling import lowest_hashes
 
 MAX_EXAMPLES = 40_000
 
@@ -19,14 +20,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples
     """
     if not 0 < max_examples <= BROADCAST_ROWS:
         raise ValueError(f"max_examples must be from 1 to {BROADCAST_ROWS}")
-    chosen = (
-        labels.where(F.col(label).isNotNull())
-        .groupBy("doc_id")
-        .agg(F.max(label).cast("int").alias("label"))
-        .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
-    )
+    known = labels.where(F.col(label).isNotNull()).groupBy("doc_id")
+    known = known.agg(F.max(label).cast("int").alias("label"))
+    known = known.join(docs.select("doc_id"), "doc_id", "left_semi")
+    chosen = lowest_hashes(known, F.xxhash64("doc_id"), max_examples, known.count())
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return sample.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
 
