@@ -9,8 +9,9 @@ sample of the corpus, so no source or group of copies makes one large.
 """
 
 import heapq
-from collections.abc import Iterator, Sequence
-from functools import partial
+import os
+from collections.abc import Callable, Iterator, Sequence
+from itertools import batched
 from pathlib import Path
 from typing import NamedTuple
 
@@ -38,6 +39,8 @@ ATTENTION_COST = 1 / (6 * 2048)
 SHARD_BYTES = 8 << 20
 
 _STRETCHES_AT_ONCE = 256
+# White space after another character ends a stretch, so no stretch contains this.
+_SEPARATOR = "\x00 \x01"
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long,"
     " cost double, ids binary"
@@ -73,7 +76,7 @@ def pack_documents(
 
     Args:
         tokenizer_path: a file of the ``tokenizers`` library, whose tokens never run from a word
-            into the white space after it.
+            into the white space, full stop or comma after it.
     """
     specification = Path(tokenizer_path).read_text(encoding="utf-8")
     highest_id = max(Tokenizer.from_str(specification).get_vocab_size() - 1, end_id)
@@ -81,10 +84,7 @@ def pack_documents(
     shards = part_count(corpus_bytes(docs), shard_bytes)
 
     def tokenize(batches: Batches) -> Batches:
-        tokenizer = Tokenizer.from_str(specification)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        cache = StretchCache(partial(_encode, tokenizer))
+        cache = StretchCache(_encoder(specification))
         for chunk in text_chunks(batches):
             ids, offsets = cache.ids(chunk["text"])
             ended = np.insert(ids, offsets[1:], end_id).astype(shuffled_type)
@@ -120,7 +120,9 @@ def pack_documents(
     return deal(tokens, "shard", shards).groupBy("shard").applyInArrow(pack_shard, _PIECES)
 
 
-def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def assemble_sequences(
+    pieces: DataFrame, pad_id: int, capacity: int = SEQUENCE_TOKENS
+) -> DataFrame:
     """One row per ``sequence_id``, with its ``ids``, ``piece_lengths``, ``padding`` and ``cost``.
 
     A sequence is padded to ``capacity`` unless its length is a power of two.
@@ -129,10 +131,11 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = SEQUENCE_
     used = F.sum("length")
     padding = F.when(F.bit_count(used) == 1, 0).otherwise(capacity - used).alias("padding")
     filler = F.unhex(F.repeat(F.lit(pad_id.to_bytes(4, "little").hex()), "padding"))
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     sequences = pieces.groupBy("sequence_id").agg(ordered, padding, F.sum("cost").alias("cost"))
     return sequences.select(
         "sequence_id",
-        F.concat(F.aggregate("pieces.ids", F.lit(b""), lambda a, b: F.concat(a, b)), filler).alias("ids"),
+        F.concat(joined, filler).alias("ids"),
         F.col("pieces.length").alias("piece_lengths"),
         "padding",
         "cost",
@@ -166,11 +169,21 @@ def balance(sizes: Sequence[int], capacity: int, attention_cost: float) -> Itera
             heapq.heappush(waiting, (negated_size + length, document, start + length))
 
 
-def _encode(tokenizer: Tokenizer, stretches: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    ids, counts = [], []
-    for start in range(0, len(stretches), _STRETCHES_AT_ONCE):
-        some = stretches[start : start + _STRETCHES_AT_ONCE]
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, np.int32))
-        counts.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)))
-    return np.concatenate(ids), np.concatenate(counts)
+def _encoder(specification: str) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray]]:
+    """Encode many stretches per call, told apart by a token; offsets would cost twice as much."""
+    # Spark gives each task one core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(specification)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    tokenizer.add_special_tokens([_SEPARATOR])
+    separator_id = tokenizer.token_to_id(_SEPARATOR)
+
+    def encode(stretches: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        joined = [_SEPARATOR.join([*some, ""]) for some in batched(stretches, _STRETCHES_AT_ONCE)]
+        encodings = tokenizer.encode_batch_fast(joined, add_special_tokens=False)
+        ids = np.concatenate([np.array(encoding.ids, np.int32) for encoding in encodings])
+        ends = np.flatnonzero(ids == separator_id)
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+
+    return encode

@@ -1,8 +1,8 @@
 """Tokenising each different stretch of text only once.
 
-A stretch is a run of white space and what follows it up to the next white space. Tokenizers that
-split into words first never join across such a cut, so a text's ids are those of its stretches,
-and nine stretches in ten have been seen before.
+Texts are cut into stretches before every run of white space, and between a letter and a full stop
+or comma. Tokenizers that split into words first never join across such a cut, so a text's ids are
+those of its stretches, and more than nine stretches in ten have been seen before.
 """
 
 import os
@@ -11,14 +11,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from quarterwatt.llm.arrays import from_binary, offsets_of, ranges, segment_sums, to_binary
+from quarterwatt.llm.arrays import from_binary, offsets_of, ranges, segment_sums
+from quarterwatt.llm.words import Words
 
-# A cache starts afresh once it holds this much.
-CACHE_BYTES = 48 << 20
+# A cache has this many slots, and starts afresh once it has taken in as many stretches.
+CACHE_SLOTS = 1 << 21
+# It also does so once it holds this many ids.
+CACHE_IDS = 12_000_000
 
 _SPACES = bytes(bytes([byte]).isspace() for byte in range(256))
+_IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -26,22 +29,28 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"]) / name
 
 
-def cut_stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The stretches of all texts in order, and the offsets of each text's stretches."""
+def cut_stretches(texts: pa.Array) -> Words:
+    """The stretches of all texts, which cover every byte."""
     data, bounds = from_binary(texts)
-    is_space = np.frombuffer(data.tobytes().translate(_SPACES), bool)
-    cuts = np.flatnonzero(is_space[1:] > is_space[:-1]) + 1
-    # A run of white space must stay whole, and Unicode's own spaces begin with C2 or E1 to E3.
-    second, third = data.take(cuts - 2, mode="clip"), data.take(cuts - 3, mode="clip")
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[cuts[(second != 0xC2) & ((third < 0xE1) | (third > 0xE3))]] = True
     is_cut[bounds] = True
+    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    is_cut[stops[_IS_ASCII_LETTER[data[stops - 1]]]] = True
+
+    is_space = np.frombuffer(data.tobytes().translate(_SPACES), bool)
+    runs = np.flatnonzero(is_space[1:] > is_space[:-1]) + 1
+    # A run of white space must stay whole, and Unicode's own spaces begin with C2 or E1 to E3.
+    second, third = data.take(runs - 2, mode="clip"), data.take(runs - 3, mode="clip")
+    is_cut[runs[(second != 0xC2) & ((third < 0xE1) | (third > 0xE3))]] = True
     cuts = np.flatnonzero(is_cut)
-    return to_binary(data, cuts), cuts.searchsorted(bounds)
+    return Words(np.pad(data, (0, 8)), cuts[:-1], np.diff(cuts), cuts.searchsorted(bounds))
 
 
 class StretchCache:
-    """Token ids of texts, given a function from stretches to their joined ids and their counts."""
+    """Token ids of texts, given a function from stretches to their joined ids and their counts.
+
+    A stretch is known by its 64-bit hash, and takes over its slot from any other that is there.
+    """
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
         self._encode = encode
@@ -49,34 +58,36 @@ class StretchCache:
 
     def counts(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
-        entries, offsets = self._entries(texts)
-        return segment_sums(self._counts[entries], offsets)
+        _, counts, offsets = self._look_up(texts)
+        return segment_sums(counts, offsets)
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in order, and the offsets of each text's ids."""
-        entries, offsets = self._entries(texts)
-        counts = self._counts[entries]
-        ids = self._ids[ranges(offsets_of(self._counts)[entries], counts)]
-        return ids, offsets_of(counts)[offsets]
+        starts, counts, offsets = self._look_up(texts)
+        return self._ids[ranges(starts, counts)], offsets_of(counts)[offsets]
 
     def _clear(self) -> None:
-        self._stretches = pa.array([], pa.binary())
-        self._ids, self._counts = np.zeros(0, np.int32), np.zeros(0, np.int64)
+        # A slot has a hash, and the start and count of its ids as the halves of one integer.
+        self._slots = np.zeros((CACHE_SLOTS, 2), np.int64)
+        self._ids, self._taken_in = np.zeros(0, np.int32), 0
 
-    def _entries(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self._stretches.nbytes + self._ids.nbytes + self._counts.nbytes > CACHE_BYTES:
+    def _look_up(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
+        if self._taken_in > CACHE_SLOTS or len(self._ids) > CACHE_IDS:
             self._clear()
-        stretches, offsets = cut_stretches(texts)
-        encoded = stretches.dictionary_encode()
-        # Probing the chunk's small table with the known stretches beats hashing all of those.
-        places = pc.index_in(self._stretches, encoded.dictionary).fill_null(-1).to_numpy()
-        entries = np.full(len(encoded.dictionary), -1)
-        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
-        new = encoded.dictionary.filter(entries < 0)
-        if len(new):
-            entries[entries < 0] = len(self._stretches) + np.arange(len(new))
-            ids, counts = self._encode([item.decode(errors="replace") for item in new.to_pylist()])
-            self._stretches = pa.concat_arrays([self._stretches, new])
+        stretches = cut_stretches(texts)
+        hashes = stretches.hashes().view(np.int64)
+        slots = hashes & (CACHE_SLOTS - 1)
+        held, spans = self._slots.take(slots, axis=0).T
+        missing = np.flatnonzero(held != hashes)
+        if len(missing):
+            _, firsts, places = np.unique(hashes[missing], return_index=True, return_inverse=True)
+            new, data = missing[firsts], stretches.data.tobytes()
+            cuts = zip(stretches.starts[new].tolist(), stretches.lengths[new].tolist())
+            ids, counts = self._encode([data[a : a + n].decode(errors="replace") for a, n in cuts])
+            new_spans = (len(self._ids) + offsets_of(counts)[:-1]) << 32 | counts
+            spans[missing] = new_spans[places]
+            free, winners = np.unique(slots[new], return_index=True)
+            self._slots[free] = np.column_stack([hashes[new], new_spans])[winners]
             self._ids = np.concatenate([self._ids, ids.astype(np.int32)])
-            self._counts = np.concatenate([self._counts, counts])
-        return entries[encoded.indices.to_numpy()], offsets
+            self._taken_in += len(new)
+        return spans >> 32, spans & 0xFFFFFFFF, stretches.offsets
