@@ -31,6 +31,10 @@ BROKEN_BODIES = [
     '{"data":[{"mcp":"1"}',
     '{"data":[]} trailing',
     '{"data":[]}}',
+    '{"data":[{"mcp":"1"}]},"x":1',
+    '{"data":[{"mcp":"1"}]},{"data":[]}',
+    '{"data":[{"mcp":"1"}]}],"x":[1',
+    '{"data":[]}],"closed":true} trailing',
     "{'data':[]}",
     '{"data":null}',
     '{"data":{"mcp":"1"}}',
