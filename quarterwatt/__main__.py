@@ -7,7 +7,18 @@ from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from quarterwatt.jobs import corrections, daily, forecast, ingest, matrices, reports, train
+from quarterwatt.jobs import (
+    corrections,
+    daily,
+    forecast,
+    ingest,
+    ingest_sites,
+    matrices,
+    monitoring,
+    reports,
+    sheets,
+    train,
+)
 from quarterwatt.markets import MARKETS
 from quarterwatt.models.selection import N_FEATURES, N_TRIALS
 from quarterwatt.session import build_session
@@ -22,9 +33,12 @@ DATED_JOBS = {
     "report-dam": reports.extend_dam_report,
     "report-direction": reports.extend_direction_report,
     "daily": daily.run_day,
+    "export-sheets": sheets.export_sheets,
+    "drift": monitoring.report_drift,
 }
 UNDATED_JOBS = {
     "ingest": ingest.ingest_all,
+    "sites-as-known": ingest_sites.rebuild_point_in_time,
     "merge-corrections": corrections.merge_corrections,
     "refresh-features": corrections.refresh_price_features,
 }
@@ -49,6 +63,7 @@ def parser() -> argparse.ArgumentParser:
     shared.add_argument("--landing", help="the folder of the inputs (default: BASE/landing)")
     shared.add_argument("--grain", choices=GRAINS, default="month", help="period of stored tables")
     shared.add_argument("--as-of", type=date.fromisoformat, default=today, help="default: today")
+    shared.add_argument("--sites-as-known", action="store_true", help="use point-in-time weather")
 
     root = argparse.ArgumentParser(prog="quarterwatt", description="Electricity price forecasts.")
     jobs = root.add_subparsers(dest="job", required=True, metavar="JOB")
@@ -78,10 +93,8 @@ def run(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
         return STREAMS[options.stream](workspace, pace).read()
     market = MARKETS[options.market]
     if options.job == "matrix":
-        inputs = matrices.model_inputs(workspace, market, options.as_of)
-        return matrices.store_training_matrix(workspace, inputs)
-    with train.Training(workspace, market, options.as_of, options.trials, options.features) as job:
-        return job.run()
+        return matrices.training_matrix(workspace, market, options.as_of)
+    return train.Training(workspace, market, options.as_of, options.trials, options.features).run()
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -89,7 +102,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("quarterwatt").setLevel(logging.INFO)
-    run(Workspace(build_session(), options.base, options.landing, options.grain), options).show()
+    layout = options.base, options.landing, options.grain, options.sites_as_known
+    run(Workspace(build_session(), *layout), options).show()
 
 
 if __name__ == "__main__":

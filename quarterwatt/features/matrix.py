@@ -6,7 +6,8 @@ narrow until one last projection, and are filtered by position, never by looking
 Catalyst can prune unused features: a model that reads ten of them pays for ten.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
@@ -22,6 +23,7 @@ from quarterwatt.operators.blocks import Blocks, Bundle
 from quarterwatt.operators.columns import Expressions, as_lists, named, with_expressions
 from quarterwatt.operators.positions import SeriesIndex
 from quarterwatt.operators.smoothing import EWMA_BLOCK_ROWS, with_ewma, with_rolling_means
+from quarterwatt.sinks.files import materialized
 from quarterwatt.sources.market_history import both_markets
 from quarterwatt.sources.sites import WEATHER, SiteColumns
 
@@ -74,6 +76,16 @@ class MarketInputs:
         self._site_values = self._complete_site_values(site_values)
         lead = market.horizon_days * SLOTS_PER_DAY
         self._blocks = Blocks(ZONE, back=WARM_UP_ROWS, ahead=lead, size=EWMA_BLOCK_ROWS)
+        self._stored_positions: DataFrame | None = None
+
+    @contextmanager
+    def aligned_once(self) -> Iterator[None]:
+        """Within this context, all matrices share one stored copy of the numbered price rows."""
+        with materialized(self._positioned()) as self._stored_positions:
+            try:
+                yield
+            finally:
+                self._stored_positions = None
 
     @property
     def aligned_families(self) -> list[Family]:
@@ -215,6 +227,8 @@ class MarketInputs:
         return rows.join(self._site_values.select("slot_ts"), "slot_ts", "left_semi")
 
     def _positioned(self) -> DataFrame:
+        if self._stored_positions is not None:
+            return self._stored_positions
         return SeriesIndex(self._aligned_prices(), ZONE, calendar.cycle_lengths()).positioned()
 
     def _smoothed(self, blocked: DataFrame, positioned: DataFrame, blocks: Blocks) -> DataFrame:

@@ -3,7 +3,7 @@
 import sys
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterwatt.functions.prices import (
@@ -16,7 +16,7 @@ from quarterwatt.functions.prices import (
     pinball_loss,
 )
 from quarterwatt.functions.slots import SLOTS_PER_DAY, day_of, month_of, quarter_of_day, shift_days
-from quarterwatt.markets import MARKETS, SERIES, ZONE_DAY, ZONE_SLOT
+from quarterwatt.markets import MARKETS, SERIES, ZONE_DAY, ZONE_SLOT, Market
 
 
 def join_slots(
@@ -153,20 +153,39 @@ def newest_days_mape(pairs: DataFrame) -> DataFrame:
     newest = pairs.withColumn("age", F.row_number().over(series.orderBy(F.desc("slot_ts")))).where(
         (age <= most_rows) & (age <= days * SLOTS_PER_DAY)
     )
+    return _daily_mape(newest).where("recent").drop("recent")
+
+
+def holdout_mape(predictions: DataFrame, market: Market) -> DataFrame:
+    """A model's percentage errors per zone and day and per zone, with the values they rest on."""
+    pairs = predictions.withColumns({"market": F.lit(market.name), "actual": F.col("target")})
+    ordered = F.sort_array(F.collect_list(F.struct("slot_ts", "target", "prediction")))
+    return _daily_mape(pairs, ordered.alias("pairs")).select(
+        *SERIES,
+        "delivery_day",
+        "recent",
+        "slots",
+        F.col("pairs.target").alias("targets"),
+        F.col("pairs.prediction").alias("predictions"),
+        "day_mape",
+        "overall_mape",
+    )
+
+
+def _daily_mape(pairs: DataFrame, *more: Column) -> DataFrame:
+    series = Window.partitionBy(*SERIES)
     scale = F.greatest(F.abs("actual"), F.lit(sys.float_info.epsilon))
-    daily = newest.groupBy(*SERIES, day_of().alias("delivery_day")).agg(
+    daily = pairs.groupBy(*SERIES, day_of().alias("delivery_day")).agg(
         F.count("*").alias("slots"),
         F.sum(F.abs(F.col("prediction") - F.col("actual")) / scale).alias("error"),
+        *more,
     )
     overall = F.sum("error").over(series) / F.sum("slots").over(series)
-    return (
-        daily.withColumns(
-            {
-                "day_mape": F.round(100 * (F.col("error") / F.col("slots")), 2),
-                "overall_mape": F.round(100 * overall, 2),
-                "days_back": F.datediff(F.max("delivery_day").over(series), "delivery_day"),
-            }
-        )
-        .where(F.col("days_back") < days)
-        .drop("error", "days_back")
-    )
+    days_back = F.datediff(F.max("delivery_day").over(series), "delivery_day")
+    return daily.withColumns(
+        {
+            "day_mape": F.round(100 * (F.col("error") / F.col("slots")), 2),
+            "overall_mape": F.round(100 * overall, 2),
+            "recent": days_back < by_market(lambda market: market.holdout_days),
+        }
+    ).drop("error")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quarterwatt.functions.slots import time_at_slot
 from quarterwatt.operators.columns import without_nan
 from quarterwatt.session import cached, in_parallel
+from quarterwatt.sinks.files import materialize
 from quarterwatt.sinks.table import Table
 from quarterwatt.sources import site_feed
 from quarterwatt.sources.landing import distinct_responses
@@ -16,6 +17,8 @@ from quarterwatt.sources.site_feed import BATCH
 from quarterwatt.sources.sites import SITE_KINDS, SiteCatalog, SiteColumns
 from quarterwatt.workspace import Workspace
 
+RUNS_PER_PERIOD = 64
+
 
 @dataclass(frozen=True)
 class CutOver:
@@ -40,18 +43,21 @@ class SiteArchive:
     """The usable site responses so far, and the batches that they form.
 
     Incomplete batches wait here, so a late response can still complete or revise its batch.
+    Responses are stored by ranges of runs, and only the ranges that a delivery concerns are read.
     """
 
     def __init__(self, workspace: Workspace, name: str = "site_responses"):
         self.catalog = SiteCatalog(workspace.landing.read("sites"))
-        self.responses = workspace.table(f"raw/{name}")
+        runs = F.expr(f"string(run_id DIV {RUNS_PER_PERIOD})")
+        self.responses = Table(workspace.location(f"raw/{name}"), runs)
         self.batches = workspace.table(f"raw/{name}_batches")
         self._quarantine = workspace.table(f"quarantine/{name}")
 
     def add(self, feed: DataFrame) -> None:
         """Validate responses, keep the usable ones and quarantine the others."""
         if self.responses.exists():
-            feed = feed.join(self.responses.read(), "response_id", "left_anti")
+            seen = self.responses.read(self.responses.periods_of(feed))
+            feed = feed.join(seen, "response_id", "left_anti")
         arrival = F.lit(self.responses.version + 1)
         with cached(site_feed.check(distinct_responses(feed), self.catalog)) as checked:
             usable = site_feed.usable(checked).withColumn("arrived_in", arrival)
@@ -59,13 +65,18 @@ class SiteArchive:
                 lambda: self.responses.append(usable),
                 lambda: self._quarantine.append_unseen(site_feed.refused(checked), ["response_id"]),
             )
-        stored = self.responses.read()
+        periods = self.responses.changed_since(self.batches.note("raw_version", 0))
+        stored = self.responses.read(periods)
         # Superseded responses count here, since a retry may have moved its batch's start later.
         touched = stored.groupBy(*BATCH).agg(
             F.max("arrived_in").alias("touched_in"), F.min("first_slot").alias("touched_from")
         )
-        batches = site_feed.batches(site_feed.standing(stored), self.catalog)
-        self.batches.overwrite(batches.join(touched, list(BATCH)))
+        spans = site_feed.spans(site_feed.standing(stored), self.catalog).join(touched, list(BATCH))
+        if self.batches.exists():
+            others = self.batches.read().where(~self.responses.period.isin(*periods))
+            spans = spans.unionByName(others.select(spans.columns))
+        self.batches.overwrite(site_feed.with_cut_offs(spans), raw_version=self.responses.version)
+        self.batches.free_own_writes()
 
     def cut_over(self, table: Table, kind: str | None = None) -> CutOver | None:
         """What a table lacks since its note ``raw_version``; None if no complete batch changed."""
@@ -83,7 +94,8 @@ class SiteArchive:
 
         is_affected = table.period >= first_period
         affected = complete.withColumn("slot_ts", time_at_slot("last_slot")).where(is_affected)
-        rows = site_feed.grid(site_feed.surviving(self.responses.read(), affected))
+        responses = self.responses.read(self.responses.periods_of(affected))
+        rows = site_feed.grid(site_feed.surviving(responses, affected))
         return CutOver(first_period, first_slot, rows.where(is_affected))
 
 
@@ -144,6 +156,24 @@ def site_values(workspace: Workspace) -> DataFrame:
     return reduce(lambda wide, kind: wide.join(kind, "slot_ts", "full"), kinds)
 
 
+def point_in_time_table(workspace: Workspace) -> Table:
+    """All kinds side by side, as they were known when each day-ahead forecast was due."""
+    return workspace.table("processed/sites_as_known", by="slot_ts")
+
+
+def rebuild_point_in_time(workspace: Workspace) -> DataFrame:
+    """Store the site values that no later revision has touched, and return them as long rows."""
+    catalog = SiteCatalog(workspace.landing.read("sites"))
+    checked = site_feed.check(workspace.landing.read("site_feed"), catalog)
+    with cached(site_feed.standing(site_feed.usable(checked))) as responses:
+        rows = materialize(site_feed.as_known_when_due(responses, catalog))
+    columns = {name: cell for kind in SITE_KINDS for name, cell in catalog.columns(kind).items()}
+    as_one_batch = rows.withColumns(dict.fromkeys(BATCH, F.lit("all")))
+    wide = site_feed.side_by_side(as_one_batch, columns).drop("run_id")
+    point_in_time_table(workspace).overwrite(wide)
+    return rows.select("site_id", "feature", "slot_ts", "run_id", "known_at", "reading")
+
+
 def _landed_values(workspace: Workspace, kind: str) -> DataFrame:
     history = workspace.landing.read("weather_history")
     columns = SiteColumns.of(history).of_kind(kind).names

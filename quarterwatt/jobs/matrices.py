@@ -1,24 +1,48 @@
 """A workspace's model inputs, and its stored training matrices."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from quarterwatt.features.matrix import MarketInputs
-from quarterwatt.jobs.ingest_markets import price_history
-from quarterwatt.jobs.ingest_sites import site_values
-from quarterwatt.markets import Market
-from quarterwatt.sinks.table import Table
+from quarterwatt.jobs.ingest_markets import price_history, price_table
+from quarterwatt.jobs.ingest_sites import point_in_time_table, site_table, site_values
+from quarterwatt.markets import MARKETS, ZONE_SLOT, Market
+from quarterwatt.sources.sites import SITE_KINDS
 from quarterwatt.workspace import Workspace
 
 
 def model_inputs(workspace: Workspace, market: Market, as_of: date) -> MarketInputs:
     """A market's inputs from the processed tables, or from the landed history before any ingest."""
-    return MarketInputs(price_history(workspace), site_values(workspace), market, as_of)
+    as_known = workspace.sites_as_known
+    sites = point_in_time_table(workspace).read() if as_known else site_values(workspace)
+    return MarketInputs(price_history(workspace), sites, market, as_of)
 
 
-def store_training_matrix(workspace: Workspace, inputs: MarketInputs) -> DataFrame:
-    """Write the matrix with one column per feature, and return it as read back."""
-    # ORC writes column by column, which for 600 columns is several times faster than Parquet.
-    table = Table(workspace.location(f"features/{inputs.market.name}_matrix"), file_format="orc")
-    return table.overwrite(inputs.training_matrix().drop("target_slot")).read()
+def training_matrix(workspace: Workspace, market: Market, as_of: date) -> DataFrame:
+    """The stored matrix, with one column per feature. It is rebuilt if its inputs changed."""
+    # ORC writes column by column, which for 600 columns is several times faster than Parquet. Rows
+    # come in blocks of consecutive days, so they are filed by period without another shuffle.
+    table = workspace.table(f"features/{market.name}_matrix", by="slot_ts")
+    table = replace(table, file_format="orc", rebalance=False)
+    built_from = _input_versions(workspace, as_of)
+    if table.note("built_from") != built_from:
+        matrix = model_inputs(workspace, market, as_of).training_matrix().drop("target_slot")
+        table.overwrite(matrix, built_from=built_from)
+    return table.read()
+
+
+def feature_columns(matrix: DataFrame) -> list[str]:
+    """The features among a stored matrix's columns."""
+    return [name for name in matrix.columns if name not in (*ZONE_SLOT, "target")]
+
+
+def _input_versions(workspace: Workspace, as_of: date) -> list:
+    tables = [price_table(workspace, market) for market in MARKETS.values()]
+    if workspace.sites_as_known:
+        tables.append(point_in_time_table(workspace))
+    else:
+        tables += [site_table(workspace, kind) for kind in SITE_KINDS]
+    landed = map(workspace.landing.location, ("market_history", "weather_history"))
+    return [str(as_of), *(table.version for table in tables), *(place.stamp() for place in landed)]

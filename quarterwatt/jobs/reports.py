@@ -13,7 +13,7 @@ from quarterwatt.jobs.ingest_markets import ingest_market
 from quarterwatt.markets import DAM, RTM, ZONE_SLOT
 from quarterwatt.session import in_parallel
 from quarterwatt.sinks import outbox
-from quarterwatt.sinks.files import materialize
+from quarterwatt.sinks.files import Journal, materialize
 from quarterwatt.sinks.table import Table
 from quarterwatt.sources import forecast_feed
 from quarterwatt.sources.market_history import cleared_prices
@@ -22,11 +22,12 @@ from quarterwatt.workspace import Workspace, period_of
 # How many days past the as-of date the day-ahead report may reach.
 DAM_REPORT_REACH_DAYS = 28
 DAM_FIGURES = ("mae", "morning_mae", "day_mae", "evening_mae", "night_mae", "mape")
+DIRECTION_FIGURES = ("slots", "accuracy")
 
 
 def report_table(workspace: Workspace, name: str) -> Table:
     """The stored report 'dam' or 'dir': one row per zone and ``report_date``."""
-    return workspace.table(f"reports/{name}_accuracy")
+    return workspace.table(f"reports/{name}_accuracy", "report_date", "month")
 
 
 def extend_dam_report(workspace: Workspace, as_of: date) -> DataFrame:
@@ -69,6 +70,11 @@ def extend_direction_report(workspace: Workspace, as_of: date) -> DataFrame:
     return _extend(workspace, "dir", daily_matches(calls, actuals))
 
 
+def with_sheet_dates(report: DataFrame) -> DataFrame:
+    """A report with its dates as the text that its sheets show."""
+    return report.withColumn("report_date", format_day("report_date"))
+
+
 def _unreported(workspace: Workspace, name: str, records: DataFrame) -> DataFrame:
     """The records of days after all that their zone has in the log or the report."""
     log = workspace.landing.read("report_log").where(F.col("report") == name)
@@ -84,9 +90,13 @@ def _unreported(workspace: Workspace, name: str, records: DataFrame) -> DataFram
 
 
 def _extend(workspace: Workspace, name: str, days: DataFrame) -> DataFrame:
-    new_days = days.withColumnRenamed("delivery_day", "report_date")
-    report = report_table(workspace, name).append(new_days).read()
-    month = period_of(parse_day("report_date"), "month")
-    sheets = outbox.sheets(workspace.location(f"outbox/sheets/{name}_accuracy"), month)
-    sheets.overwrite(report.withColumn("report_date", format_day("report_date")))
-    return report
+    """Append days, and export the months that have gained any since the last finished export."""
+    report = report_table(workspace, name)
+    report.append(days.withColumnRenamed("delivery_day", "report_date"))
+    exports = Journal(workspace.location(f"runs/{name}_accuracy_exports"))
+    if months := report.changed_since(exports.last() or 0):
+        month = period_of(parse_day("report_date"), "month")
+        sheets = outbox.sheets(workspace.location(f"outbox/sheets/{name}_accuracy"), month)
+        sheets.replace_periods(with_sheet_dates(report.read(months)))
+        exports.add(report.version)
+    return report.read()

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from quarterwatt.forecasting.accuracy import join_slots
 from quarterwatt.forecasting.directions import cleared_directions
 from quarterwatt.forecasting.postprocess import point_forecast, with_direction
-from quarterwatt.functions.slots import SLOTS_PER_DAY, day_of
+from quarterwatt.functions.slots import SLOTS_PER_DAY, day_of, shift_days
 from quarterwatt.jobs.ingest_markets import price_history
 from quarterwatt.jobs.matrices import model_inputs
 from quarterwatt.jobs.train import at_delivery
 from quarterwatt.markets import DAM, RTM, ZONE, ZONE_SLOT, Market
-from quarterwatt.models import boosting, in_task, per_zone
+from quarterwatt.models import boosting, per_zone
 from quarterwatt.models.model import ModelStore
 from quarterwatt.models.settings import UNTUNED, untuned_features
 from quarterwatt.operators.splits import split_by_fraction, split_by_holdout
@@ -34,11 +34,12 @@ def evaluate_band(workspace: Workspace, as_of: date) -> DataFrame:
     rows = materialize(split_by_holdout(matrix, ZONE, DAM.holdout_days, as_of))
     train, scored = rows.where("split = 'train'"), _unscored(rows)
     if not train.isEmpty():
-        model = boosting.with_band(boosting.fit(train, features, UNTUNED), train)
+        model = boosting.fit(train, features, UNTUNED, boosting.BAND_QUANTILES)
         ModelStore(workspace.location("models/dam/band_study")).save(model)
         scored = model.score(rows.where("evaluated"))
-    return at_delivery(scored, DAM).select(
-        *ZONE_SLOT,
+    return scored.select(
+        "zone_id",
+        shift_days("slot_ts", DAM.horizon_days).alias("slot_ts"),
         "target",
         F.least("raw_lower", "raw_upper").alias("lower_bound"),
         F.greatest("raw_lower", "raw_upper").alias("upper_bound"),
@@ -58,13 +59,11 @@ def backfill_scores(workspace: Workspace, as_of: date) -> DataFrame:
     return workspace.table("forecasts/dam_backfill").overwrite(scores).read()
 
 
-def evaluate_zone_models(
-    workspace: Workspace, as_of: date, task_values: int = in_task.MAX_VALUES
-) -> DataFrame:
-    """Fit and save a day-ahead model per zone, and predict each zone's held-out days.
+def evaluate_zone_models(workspace: Workspace, as_of: date) -> DataFrame:
+    """Fit a day-ahead model per zone, and predict each zone's held-out days.
 
-    A zone is fitted within one task unless its counted rows hold more than ``task_values`` feature
-    values, in which case it gets a distributed fit. Short zones go to 'reports/dam_short_zones'.
+    The models are saved as the rows of 'models/dam/zones'; zones that are too short for one are
+    listed in 'reports/dam_short_zones'.
     """
     features = per_zone.zone_features(DAM)
     matrix = materialize(model_inputs(workspace, DAM, as_of).training_matrix(features))
@@ -73,21 +72,15 @@ def evaluate_zone_models(
     sizes = materialize(train.groupBy(*ZONE).agg(F.count("*").alias("train_rows")))
     held_out = rows.where("evaluated").join(sizes, "zone_id")
     eligible = sizes.where(F.col("train_rows") >= MIN_ZONE_ROWS)
-    fits_a_task = F.col("train_rows") * len(features) <= task_values
 
     zones = price_history(workspace).select(*ZONE).distinct().join(sizes, "zone_id", "left")
     short = zones.fillna({"train_rows": 0}).where(F.col("train_rows") < MIN_ZONE_ROWS)
-    small = train.join(eligible.where(fits_a_task), "zone_id", "left_semi")
+    fitted = per_zone.fit_zones(train.join(eligible, "zone_id", "left_semi"), features)
     models, _ = in_parallel(
-        lambda: workspace.table("models/dam/zones").overwrite(per_zone.fit_zones(small, features)),
+        lambda: workspace.table("models/dam/zones").overwrite(fitted),
         lambda: workspace.table("reports/dam_short_zones").overwrite(short),
     )
     scored = per_zone.score_zones(held_out, models.read(), features)
-    for (zone,) in eligible.where(~fits_a_task).select(*ZONE).toLocalIterator():
-        is_zone = F.col("zone_id") == zone
-        model = boosting.fit(train.where(is_zone), features, per_zone.SETTINGS)
-        ModelStore(workspace.location(f"models/dam/large_zones/{zone}")).save(model)
-        scored = scored.unionByName(model.score(held_out.where(is_zone)))
     return at_delivery(scored, DAM).select(*ZONE_SLOT, "train_rows", "target", "prediction")
 
 
@@ -146,5 +139,5 @@ def _untuned_matrix(
 
 def _unscored(rows: DataFrame) -> DataFrame:
     """No rows, in the shape of scored ones: the result where there is nothing to fit on."""
-    outputs = ("raw_point", *boosting.BAND_QUANTILES)
-    return rows.limit(0).withColumns({name: F.lit(None).cast("double") for name in outputs})
+    nothing = F.lit(None).cast("double")
+    return rows.limit(0).withColumns(dict.fromkeys(boosting.POINT_AND_BAND, nothing))

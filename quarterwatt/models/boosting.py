@@ -1,174 +1,201 @@
-"""Fitting one model on all rows, with MLlib's distributed trees."""
+"""Boosting any number of models side by side, in shared passes over partitioned rows.
 
+The rows are coded once into cached blocks that carry every model's running output. A pass maps
+each block to counts and sums by model, tree, node, feature and bin, and Spark adds those up. So no
+task holds more than a block, and what is collected does not grow with the rows. Blocks are an RDD
+because a fit makes hundreds of short passes, and planning a query would take longer than one.
+"""
+
+import logging
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, replace
-from functools import partial
 
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import (
-    DecisionTreeRegressor,
-    GBTRegressionModel,
-    GBTRegressor,
-    LinearRegression,
-)
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterwatt.functions.prices import LOWER_QUANTILE, UPPER_QUANTILE
-from quarterwatt.models.model import (
-    VALUES,
-    VECTOR,
-    Bound,
-    LinearStart,
-    MllibTrees,
-    PriceModel,
-    feature_values,
-    feature_vector,
-)
-from quarterwatt.models.settings import PATIENCE, Settings, best_round
-from quarterwatt.session import cached, in_parallel
+from quarterwatt.markets import ZONE_SLOT
+from quarterwatt.models import trees
+from quarterwatt.models.model import VALUES, LinearStart, PriceModel, feature_values
+from quarterwatt.models.settings import Settings
+from quarterwatt.operators.sampling import lowest_hashes
 from quarterwatt.sinks.files import shared_folder
 
+log = logging.getLogger(__name__)
+
+# A model's outputs, each with the quantile that it predicts; None stands for the mean.
+POINT = {"raw_point": None}
 BAND_QUANTILES = {"raw_lower": LOWER_QUANTILE, "raw_upper": UPPER_QUANTILE}
-LEG_ROUNDS = 25
+POINT_AND_BAND = POINT | BAND_QUANTILES
 
-_BOUND_DEPTH = 4
-_BOUND_LEAF_ROWS = 500
-_RIDGE = 1e-3
+# Bin edges and the starting constant come from this many training rows, chosen by their key's hash.
+BINNING_ROWS = 10_000
+
+_BLOCK_VALUES = 4_000_000
+_FEWEST_ROWS_PER_TASK = 8_000
+_CELLS_PER_JOB = 4_000_000
+_FAN_IN = 8
+_TREES_PER_CACHING = 12
+_CACHINGS_PER_CHECKPOINT = 25
 
 
 @dataclass(frozen=True)
-class EarlyStopped:
-    """A model as of its best round, and the errors after every round that was run."""
+class Boosted:
+    """A model's nodes as of its best round, and its errors after every round that was run."""
 
-    model: PriceModel
+    nodes: pa.Table
+    best_round: int
     train_rmse: list[float]
     valid_mape: list[float]
 
 
-def fit(rows: DataFrame, features: Sequence[str], settings: Settings) -> PriceModel:
-    """Grow exactly ``settings.n_trees`` trees for the squared error of ``target``."""
+def fit(
+    rows: DataFrame,
+    features: Sequence[str],
+    settings: Settings,
+    outputs: Mapping[str, float | None] = POINT,
+) -> PriceModel:
+    """Grow exactly ``settings.n_trees`` trees for each output, to predict ``target``."""
     start = _fit_start(rows, features) if settings.linear_start else LinearStart()
     left_over = (F.col("target") - start.value()).alias("target")
-    examples = _examples(rows.select(feature_values(features), left_over))
-    return PriceModel(list(features), MllibTrees(_grow(examples, settings)), start)
-
+    examples = rows.select(*ZONE_SLOT, feature_values(features), left_over)
+    plans = [replace(settings, quantile=quantile) for quantile in outputs.values()]
+    grown = boost(examples.withColumn("is_valid", F.lit(False)), plans)
+    nodes = {name: boosted.nodes for name, boosted in zip(outputs, grown)}
+    return PriceModel(list(features), settings, nodes, start)
 
-def fit_early_stopping(
-    train: DataFrame,
-    valid: DataFrame,
-    features: Sequence[str],
-    settings: Settings,
-    leg_rounds: int = LEG_ROUNDS,
-) -> EarlyStopped:
-    """Boost until ``PATIENCE`` rounds have not lowered the percentage error on ``valid``.
 
-    MLlib can neither wait out a bad round nor resume a model. So trees are grown in legs, each on
-    the error that the earlier legs leave, and the rounds of a leg are judged afterwards in one
-    pass. Like every MLlib model, a leg opens with a tree at full weight.
+def boost(rows: DataFrame, plans: Sequence[Settings], tasks: int | None = None) -> list[Boosted]:
+    """Fit one model per plan on the rows that are not ``is_valid``; the others stop it early.
 
-    Both frames hold ``target`` and the ``feature_values`` of ``features``. No valid target is zero.
+    Rows have a zone, a slot, ``feature_values`` and a ``target``, which is not zero if they are
+    valid rows. A model depends neither on the other plans nor on the number of ``tasks``, which by
+    default follows from the size of the rows.
     """
-    if settings.linear_start:
-        raise ValueError("early stopping boosts from scratch, not from a linear start")
-    # MAPE is the absolute error weighted by 1 / |target|, times the mean of those weights.
-    relative = 1 / F.abs("target")
-    mape_scale = 100 * valid.agg(F.avg(relative)).first()[0]
-    train, valid = _examples(train), _examples(valid, weight=relative)
-
-    legs, train_rmse, valid_mape = [], [], []
-    last_round = min(settings.n_trees, PATIENCE + 1)
-    with cached(train), cached(valid):
-        while (done := len(valid_mape)) < last_round:
-            so_far = _first_trees(legs, done, train.sparkSession) if legs else None
-            train_left, valid_left = _left_over(train, so_far), _left_over(valid, so_far)
-            rounds = min(max(leg_rounds, done // 2), settings.n_trees - done)
-            leg = _grow(train_left, replace(settings, n_trees=rounds, seed=settings.seed + done))
-            legs.append(leg)
-            squared, absolute = in_parallel(
-                partial(leg.evaluateEachIteration, train_left, "squared"),
-                partial(leg.evaluateEachIteration, valid_left, "absolute"),
-            )
-            for squared_error, absolute_error in zip(squared, absolute):
-                if len(valid_mape) < last_round:
-                    train_rmse.append(math.sqrt(squared_error))
-                    valid_mape.append(absolute_error * mape_scale)
-                    last_round = min(settings.n_trees, best_round(valid_mape) + PATIENCE)
-    trees = MllibTrees(_first_trees(legs, best_round(valid_mape), train.sparkSession))
-    return EarlyStopped(PriceModel(list(features), trees), train_rmse, valid_mape)
-
-
-def with_band(model: PriceModel, rows: DataFrame) -> PriceModel:
-    """Add models of the 0.1 and 0.9 quantiles of ``target`` to a point model.
-
-    MLlib has no quantile loss, so each is one step of quantile boosting from the point output: a
-    tree finds where too many or too few targets lie below the overall quantile of the error, and
-    each leaf then takes the quantile of its own errors.
+    rows = rows.select(F.xxhash64(*ZONE_SLOT).alias("key"), VALUES, "target", "is_valid")
+    count, train_count = rows.selectExpr("count(*)", "count_if(NOT is_valid)").first()
+    train = rows.where("NOT is_valid")
+    sample = lowest_hashes(train, F.col("key"), BINNING_ROWS, train_count).toArrow()
+    edges = trees.code_edges(trees.as_matrix(sample[VALUES]))
+    boosters = [
+        trees.Booster(number, plan.plain(), len(edges), sample["target"].to_numpy())
+        for number, plan in enumerate(plans)
+    ]
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    blocks = _coded_blocks(rows, edges, tasks or _task_count(count, len(edges) + len(plans), cores))
+    shared_folder(rows.sparkSession)
+    with closing(_RunningOutputs(blocks, boosters)) as running:
+        while active := [booster for booster in boosters if not booster.is_done]:
+            _run_pass(running.of(active), active)
+    log.info("boosted for %s rounds", ", ".join(str(len(b.train_rmse)) for b in boosters))
+    return [Boosted(b.nodes(edges), b.best_round, b.train_rmse, b.valid_mape) for b in boosters]
+
+
+class _RunningOutputs:
+    """Cached blocks with each model's outputs, cached anew once enough trees have been added.
+
+    The cache keeps its lineage, which is cut by reliable checkpoints, so lost blocks recover.
     """
-    error = (F.col("target") - F.col("raw_point")).alias("error")
-    with cached(model.score(rows).select(feature_vector(model.features), error)) as errors:
-        quantiles = list(BAND_QUANTILES.values())
-        (overall,) = errors.agg(F.percentile_approx("error", quantiles)).first()
-        bounds = in_parallel(*(partial(_fit_bound, errors, *q) for q in zip(quantiles, overall)))
-    return replace(model, bounds=dict(zip(BAND_QUANTILES, bounds)))
 
+    def __init__(self, blocks: RDD, boosters: Sequence[trees.Booster]):
+        starts = {booster.number: booster.start for booster in boosters}
+        self._included, self._cachings, self._cached = dict.fromkeys(starts, 0), 0, []
+        self._cache(blocks.map(lambda block: (block, starts)))
 
-def _fit_bound(errors: DataFrame, quantile: float, overall: float) -> Bound:
-    tree = DecisionTreeRegressor(
-        featuresCol=VECTOR, maxDepth=_BOUND_DEPTH, minInstancesPerNode=_BOUND_LEAF_ROWS, seed=0
-    ).fit(errors.withColumn("label", (F.col("error") < overall).cast("double")))
-    tree.setPredictionCol("").setLeafCol("leaf")
-    leaves = tree.transform(errors).groupBy("leaf").agg(F.percentile_approx("error", quantile))
-    return Bound(tree, [offset for _, offset in sorted(leaves.collect())])
+    def of(self, boosters: Sequence[trees.Booster]) -> RDD:
+        """Pairs of a block and its outputs by model, after all the boosters' finished trees."""
+        while len(self._cached) > 1:
+            self._cached.pop(0).unpersist()
+        added = {b.number: b.trees[self._included[b.number] :] for b in boosters}
 
+        def catch_up(pair: tuple[dict, dict]) -> tuple[dict, dict]:
+            block, outputs = pair
+            return block, {n: trees.predicted(block, outputs[n], own) for n, own in added.items()}
 
-def _fit_start(rows: DataFrame, features: Sequence[str]) -> LinearStart:
-    estimator = LinearRegression(featuresCol=VECTOR, labelCol="target", regParam=_RIDGE)
-    line = estimator.fit(rows.select(feature_vector(features), "target"))
-    return LinearStart(line.intercept, dict(zip(features, line.coefficients.toArray().tolist())))
+        current = self._cached[0].map(catch_up)
+        if sum(map(len, added.values())) >= _TREES_PER_CACHING:
+            self._included = {booster.number: len(booster.trees) for booster in boosters}
+            self._cache(current)
+        return current
+
+    def close(self) -> None:
+        """Free the cache."""
+        for cached in self._cached:
+            cached.unpersist()
+
+    def _cache(self, pairs: RDD) -> None:
+        self._cached.append(pairs.persist(StorageLevel.MEMORY_AND_DISK))
+        self._cachings += 1
+        if self._cachings % _CACHINGS_PER_CHECKPOINT == 0:
+            pairs.checkpoint()
+
+
+def _run_pass(pairs: RDD, boosters: Sequence[trees.Booster]) -> None:
+    by_number = {booster.number: booster for booster in boosters}
+    decisions = {number: defaultdict(list) for number in by_number}
+    for questions in _in_jobs([question for b in boosters for question in b.questions()]):
+        errors, *totals = _add_up(pairs, questions)
+        for question, total in zip(questions, totals):
+            decided = by_number[question.model].decide(question, total)
+            decisions[question.model][question.tree.number] += decided
+    for booster, own_errors in zip(boosters, errors):
+        booster.advance(own_errors, decisions[booster.number])
 
 
-def _examples(rows: DataFrame, weight: Column | float = 1.0) -> DataFrame:
-    examples = rows.select(array_to_vector(VALUES), "target", F.lit(weight))
-    return examples.toDF(VECTOR, "label", "weight")
-
-
-def _grow(examples: DataFrame, settings: Settings) -> GBTRegressionModel:
-    # MLlib cuts the lineage of its running predictions only if there is a checkpoint folder.
-    shared_folder(examples.sparkSession)
-    return GBTRegressor(
-        featuresCol=VECTOR,
-        weightCol="weight",
-        maxIter=settings.n_trees,
-        maxDepth=settings.max_depth,
-        # MLlib fits the gradient of the squared error, which is twice the error.
-        stepSize=settings.learning_rate / 2,
-        minInstancesPerNode=settings.min_leaf_rows,
-        maxBins=settings.max_bins,
-        featureSubsetStrategy=str(float(settings.feature_fraction)),
-        subsamplingRate=settings.row_fraction,
-        minInfoGain=settings.min_gain,
-        seed=settings.seed,
-    ).fit(examples)
-
-
-def _left_over(examples: DataFrame, model: GBTRegressionModel | None) -> DataFrame:
-    if model is None:
-        return examples
-    scored = model.setFeaturesCol(VECTOR).transform(examples)
-    return scored.select(VECTOR, (F.col("label") - F.col("prediction")).alias("label"), "weight")
-
-
-def _first_trees(
-    legs: Sequence[GBTRegressionModel], count: int, spark: SparkSession
-) -> GBTRegressionModel:
-    """One model of the legs' first trees. Its constructor is public, but has no Python wrapper."""
-    gateway = spark.sparkContext._gateway
-    regression = gateway.jvm.org.apache.spark.ml.regression
-    trees = gateway.new_array(regression.DecisionTreeRegressionModel, count)
-    weights = gateway.new_array(gateway.jvm.double, count)
-    grown = [pair for leg in legs for pair in zip(leg._java_obj.trees(), leg.treeWeights)]
-    for place in range(count):
-        trees[place], weights[place] = grown[place]
-    return GBTRegressionModel(regression.GBTRegressionModel(legs[0].uid, trees, weights))
+def _in_jobs(questions: Sequence[trees.Question]) -> Iterator[list[trees.Question]]:
+    """The questions in groups whose answers are of bounded size; one group at least."""
+    group, cells = [], 0
+    for question in questions:
+        if cells >= _CELLS_PER_JOB:
+            yield group
+            group, cells = [], 0
+        group.append(question)
+        cells += math.prod(question.shape)
+    yield group
+
+
+def _add_up(pairs: RDD, questions: Sequence[trees.Question]) -> list[np.ndarray]:
+    """Over all blocks, the errors of every model and then the answer to each question."""
+
+    def answer_all(pair: tuple[dict, dict]) -> list[np.ndarray]:
+        block, outputs = pair
+        errors = np.array([trees.errors(block, own) for own in outputs.values()])
+        return [errors, *trees.answers(block, outputs, questions)]
+
+    levels = max(math.ceil(math.log(pairs.getNumPartitions(), _FAN_IN)), 1)
+    return pairs.map(answer_all).treeReduce(lambda a, b: list(map(np.add, a, b)), levels)
+
+
+def _task_count(count: int, values_per_row: int, cores: int) -> int:
+    worthwhile = min(math.ceil(count / _FEWEST_ROWS_PER_TASK), cores)
+    return max(math.ceil(count * values_per_row / _BLOCK_VALUES), worthwhile)
+
+
+def _coded_blocks(rows: DataFrame, edges: np.ndarray, tasks: int) -> RDD:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batches[0].schema) as writer:
+                writer.write_table(pa.Table.from_batches(batches))
+            yield pa.record_batch({"rows": [sink.getvalue().to_pybytes()]})
+
+    def code(packed) -> dict:
+        part = pa.ipc.open_stream(packed.rows).read_all()
+        others = (part[name].to_numpy() for name in ("target", "key", "is_valid"))
+        return trees.make_block(trees.as_matrix(part[VALUES]), edges, *others)
+
+    return rows.repartition(tasks, "key").mapInArrow(pack, "rows binary").rdd.map(code)
+
+
+def _fit_start(rows: DataFrame, features: Sequence[str]) -> LinearStart:
+    examples = rows.select(array_to_vector(feature_values(features)), "target")
+    line = LinearRegression(regParam=1e-3).fit(examples.toDF("features", "label"))
+    return LinearStart(line.intercept, dict(zip(features, line.coefficients.toArray().tolist())))

@@ -2,21 +2,19 @@
 
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass, field
-from functools import partial
+from dataclasses import asdict, dataclass, field, replace
 
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterwatt.models import in_task
-from quarterwatt.session import in_parallel, small_frame
+from quarterwatt.models import trees
+from quarterwatt.models.settings import Settings
+from quarterwatt.session import small_frame
 from quarterwatt.sinks.files import Journal, Location
 
 VALUES = "feature_values"
-VECTOR = "feature_vector"
 
 
 def feature_values(features: Sequence[str]) -> Column:
@@ -24,80 +22,6 @@ def feature_values(features: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(f'double(`{name}`)' for name in features)})").alias(VALUES)
 
 
-def feature_vector(features: Sequence[str]) -> Column:
-    """The named columns as the vector that MLlib takes."""
-    return array_to_vector(feature_values(features)).alias(VECTOR)
-
-
-def with_feature_columns(
-    rows: DataFrame, packed: Sequence[str], wanted: Sequence[str]
-) -> DataFrame:
-    """Replace the ``feature_values`` of the ``packed`` features by the ``wanted`` columns."""
-    columns = {name: F.col(VALUES)[packed.index(name)] for name in wanted}
-    return rows.withColumns(columns).drop(VALUES)
-
-
-@dataclass(frozen=True)
-class MllibTrees:
-    """Boosted trees that MLlib grew."""
-
-    model: GBTRegressionModel
-
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """Add the trees' sum as ``raw_point``."""
-        columns = {self.model.featuresCol: VECTOR, self.model.predictionCol: "raw_point"}
-        return self.model.transform(rows, columns)
-
-    def save(self, folder: Location) -> None:
-        """Write the trees in MLlib's format."""
-        self.model.save(folder.path)
-
-    @classmethod
-    def load(cls, folder: Location) -> "MllibTrees":
-        """Read saved trees."""
-        return cls(GBTRegressionModel.load(folder.path))
-
-    @staticmethod
-    def saved_nodes(folder: Location) -> DataFrame:
-        """The saved nodes, each with the ``place`` of the feature it splits on; -1 for leaves."""
-        nodes = folder.spark.read.parquet((folder / "data").path)
-        return nodes.select(F.col("nodeData.split.featureIndex").alias("place"))
-
-
-@dataclass(frozen=True)
-class TaskTrees:
-    """Boosted trees that were grown within tasks, as a table of nodes."""
-
-    nodes: pa.Table
-
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """Add the trees' sum as ``raw_point``."""
-        predict = in_task.predictor(self.nodes)
-
-        @F.arrow_udf("double")
-        def total(values: pa.Array) -> pa.Array:
-            return pa.array(predict(in_task.as_matrix(values)))
-
-        return rows.withColumn("raw_point", total(VALUES))
-
-    def save(self, folder: Location) -> None:
-        """Write the nodes as Parquet."""
-        folder.spark.createDataFrame(self.nodes).write.parquet(folder.path)
-
-    @classmethod
-    def load(cls, folder: Location) -> "TaskTrees":
-        """Read saved trees."""
-        return cls(folder.spark.read.parquet(folder.path).toArrow())
-
-    @staticmethod
-    def saved_nodes(folder: Location) -> DataFrame:
-        """The saved nodes, each with the ``place`` of the feature it splits on; -1 for leaves."""
-        return folder.spark.read.parquet(folder.path).select(F.col("feature").alias("place"))
-
-
-_TREE_KINDS = {kind.__name__: kind for kind in (MllibTrees, TaskTrees)}
-
-
 @dataclass(frozen=True)
 class LinearStart:
     """The prediction that a model's trees correct; by default zero."""
@@ -111,25 +35,17 @@ class LinearStart:
         return sum(terms, F.lit(self.intercept))
 
 
-@dataclass(frozen=True)
-class Bound:
-    """A model of one quantile: a tree, and per leaf the quantile's distance from ``raw_point``."""
-
-    tree: DecisionTreeRegressionModel
-    offsets: list[float]
-
-
 @dataclass(frozen=True)
 class PriceModel:
-    """Boosted trees on named features, with any ``bounds`` under the names of their outputs."""
+    """Boosted trees on named features: for each of the ``outputs``, a table of nodes."""
 
     features: list[str]
-    trees: MllibTrees | TaskTrees
+    settings: Settings
+    outputs: dict[str, pa.Table]
     start: LinearStart = field(default_factory=LinearStart)
-    bounds: dict[str, Bound] = field(default_factory=dict)
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``raw_point`` and the bounds. Features are found by name; other columns pass through.
+        """Add a column per output. Features are found by name; other columns pass through.
 
         Raises:
             ValueError: if the rows lack one of the model's features.
@@ -137,14 +53,24 @@ class PriceModel:
         missing = sorted(set(self.features) - set(rows.columns))
         if missing:
             raise ValueError(f"the rows lack the model's features {', '.join(missing)}")
-        packed = rows.select("*", feature_values(self.features), feature_vector(self.features))
-        scored = self.trees.apply(packed)
-        scored = scored.withColumn("raw_point", self.start.value() + F.col("raw_point"))
-        for name, bound in self.bounds.items():
-            offset = F.get(F.lit(bound.offsets), F.col("leaf").cast("int"))
-            scored = bound.tree.transform(scored).withColumn(name, F.col("raw_point") + offset)
-            scored = scored.drop("leaf")
-        return scored.drop(VALUES, VECTOR)
+
+        def output(nodes: pa.Table) -> Column:
+            @F.arrow_udf("double")
+            def total(values: pa.Array) -> pa.Array:
+                return pa.array(trees.predict(nodes, trees.as_matrix(values)))
+
+            return self.start.value() + total(feature_values(self.features))
+
+        return rows.withColumns({name: output(nodes) for name, nodes in self.outputs.items()})
+
+    def in_stages(self, rounds: Sequence[int]) -> "PriceModel":
+        """A model with an output NAME_N for each output NAME as it stood after each round N."""
+        stages = {
+            f"{name}_{last}": nodes.filter(pc.field("tree") <= last)
+            for name, nodes in self.outputs.items()
+            for last in rounds
+        }
+        return replace(self, outputs=stages)
 
 
 @dataclass(frozen=True)
@@ -160,47 +86,51 @@ class ModelStore:
     def save(self, model: PriceModel) -> PriceModel:
         """Save a new version, leaving the earlier ones as they are."""
         version = uuid.uuid4().hex
-        folder = self.location / version
-        in_parallel(
-            partial(model.trees.save, folder / "trees"),
-            *(partial(b.tree.save, (folder / name).path) for name, b in model.bounds.items()),
+        nodes = pa.concat_tables(
+            own.append_column("output", pa.repeat(name, len(own)))
+            for name, own in model.outputs.items()
+        )
+        self.location.spark.createDataFrame(nodes).coalesce(1).write.parquet(
+            (self.location / version).path
         )
         self._journal.add(
             {
                 "folder": version,
                 "features": model.features,
-                "trees": type(model.trees).__name__,
-                "start": vars(model.start),
-                "offsets": {name: bound.offsets for name, bound in model.bounds.items()},
+                "settings": asdict(model.settings),
+                "outputs": list(model.outputs),
+                "start": asdict(model.start),
             }
         )
         return model
 
     def load(self) -> PriceModel:
-        """The newest version, with its feature list."""
+        """The newest version, with its feature list and settings."""
         entry = self._newest()
-        folder, offsets = self.location / entry["folder"], entry["offsets"]
-        trees, *bound_trees = in_parallel(
-            partial(_TREE_KINDS[entry["trees"]].load, folder / "trees"),
-            *(partial(DecisionTreeRegressionModel.load, (folder / name).path) for name in offsets),
-        )
-        bounds = {name: Bound(tree, offsets[name]) for name, tree in zip(offsets, bound_trees)}
-        return PriceModel(entry["features"], trees, LinearStart(**entry["start"]), bounds)
+        nodes = self._nodes(entry).toArrow().sort_by([("tree", "ascending"), ("node", "ascending")])
+        outputs = {
+            name: nodes.filter(pc.field("output") == name).select(trees.NODES.names)
+            for name in entry["outputs"]
+        }
+        settings, start = Settings(**entry["settings"]), LinearStart(**entry["start"])
+        return PriceModel(entry["features"], settings, outputs, start)
 
     def split_counts(self) -> DataFrame:
         """For each ``feature`` of the newest version, how many ``splits`` its trees make on it."""
         entry = self._newest()
-        nodes = _TREE_KINDS[entry["trees"]].saved_nodes(self.location / entry["folder"] / "trees")
+        counts = self._nodes(entry).groupBy(F.col("feature").alias("place")).count()
         places = [{"place": place, "feature": name} for place, name in enumerate(entry["features"])]
         names = small_frame(self.location.spark, places, "place int, feature string")
-        return names.join(nodes.groupBy("place").count(), "place", "left").select(
-            "feature", F.coalesce("count", F.lit(0)).alias("splits")
-        )
+        splits = F.coalesce("count", F.lit(0)).alias("splits")
+        return names.join(counts, "place", "left").select("feature", splits)
 
     @property
     def _journal(self) -> Journal:
         return Journal(self.location / "_journal")
 
+    def _nodes(self, entry: dict) -> DataFrame:
+        return self.location.spark.read.parquet((self.location / entry["folder"]).path)
+
     def _newest(self) -> dict:
         entry = self._journal.last()
         if entry is None:

@@ -1,7 +1,13 @@
-"""A model of its own for every zone, fitted and applied by one task per zone."""
+"""A model of its own for every zone.
 
+The learner is that of the pooled models. The calendar bounds a zone at 35,040 rows a year, so a
+zone is one block of rows, and all zones are fitted side by side in one stage.
+"""
+
+from collections import defaultdict
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +15,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from quarterwatt.markets import ZONE_SLOT, Market
-from quarterwatt.models import in_task
+from quarterwatt.models import trees
+from quarterwatt.models.boosting import BINNING_ROWS
 from quarterwatt.models.model import VALUES, feature_values
 from quarterwatt.models.settings import Settings
 from quarterwatt.session import spread_by
@@ -18,18 +25,16 @@ SETTINGS = Settings(
     n_trees=50, max_depth=3, learning_rate=0.15, min_leaf_rows=50, max_bins=64, feature_fraction=0.5
 )
 
-_MODELS = pa.schema({"zone_id": pa.int64(), "nodes": pa.list_(pa.struct(in_task.NODES))})
+_MODELS = pa.schema({"zone_id": pa.int64(), "nodes": pa.list_(pa.struct(trees.NODES))})
 
 
 def zone_features(market: Market) -> list[str]:
-    """Ten features of price and time; one zone sees too few days to learn the weather's effect."""
+    """The ten features of price and time that zone models split on most, on their train days."""
     return [
+        *(f"{market.price}_mean_{days}d" for days in (2, 3, 5)),
         f"hour_mean_{market.price}",
-        f"hour_mean_mcp_{market.other}",
-        "mcp_dam_lag_1d",
-        "mcp_dam_lag_3d",
         f"daily_mean_{market.price}",
-        f"{market.price}_mean_5d",
+        f"daily_mean_mcp_{market.other}",
         "tb",
         "cos_tb",
         "sin_tb",
@@ -40,18 +45,27 @@ def zone_features(market: Market) -> list[str]:
 def fit_zones(
     train: DataFrame, features: Sequence[str], settings: Settings = SETTINGS
 ) -> DataFrame:
-    """One row per zone with its model's tree ``nodes`` and ``features``.
-
-    No zone may have more than ``in_task.MAX_VALUES`` feature values.
-    """
+    """One row per zone with its model's tree ``nodes`` and ``features``."""
     plain = settings.plain()
 
     def fit(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("slot_ts")
-        nodes = in_task.fit(in_task.as_matrix(rows[VALUES]), rows["target"].to_numpy(), plain)
-        return pa.table([rows["zone_id"][:1], [nodes.to_pylist()]], schema=_MODELS)
-
-    zones = spread_by(train.select(*ZONE_SLOT, "target", feature_values(features)), "zone_id")
+        rows = rows.sort_by("key")
+        values, target = trees.as_matrix(rows[VALUES]), rows["target"].to_numpy()
+        edges, none_valid = trees.code_edges(values[:BINNING_ROWS]), np.zeros(len(rows), bool)
+        block = trees.make_block(values, edges, target, rows["key"].to_numpy(), none_valid)
+        booster = trees.Booster(0, plain, len(edges), target[:BINNING_ROWS])
+        outputs, included = booster.start, 0
+        while not booster.is_done:
+            outputs = trees.predicted(block, outputs, booster.trees[included:])
+            included, decisions = len(booster.trees), defaultdict(list)
+            questions = list(booster.questions())
+            for question, totals in zip(questions, trees.answers(block, {0: outputs}, questions)):
+                decisions[question.tree.number] += booster.decide(question, totals)
+            booster.advance(trees.errors(block, outputs), decisions)
+        return pa.table([rows["zone_id"][:1], [booster.nodes(edges).to_pylist()]], schema=_MODELS)
+
+    key = F.xxhash64(*ZONE_SLOT).alias("key")
+    zones = spread_by(train.select("zone_id", key, "target", feature_values(features)), "zone_id")
     models = zones.groupBy("zone_id").applyInArrow(fit, from_arrow_schema(_MODELS))
     return models.withColumn("features", F.lit(list(features)))
 
@@ -62,8 +76,8 @@ def score_zones(rows: DataFrame, models: DataFrame, features: Sequence[str]) ->
     def score(zone_rows: pa.Table, zone_models: pa.Table) -> pa.Table:
         if not (len(zone_rows) and len(zone_models)):
             return zone_rows.slice(0, 0).append_column("raw_point", pa.array([], pa.float64()))
-        predict = in_task.predictor(pa.Table.from_struct_array(zone_models["nodes"][0].values))
-        predictions = predict(in_task.as_matrix(zone_rows[VALUES]))
+        nodes = pa.Table.from_struct_array(zone_models["nodes"][0].values)
+        predictions = trees.predict(nodes, trees.as_matrix(zone_rows[VALUES]))
         return zone_rows.append_column("raw_point", [predictions])
 
     packed = rows.select("*", feature_values(features))

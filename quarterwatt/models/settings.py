@@ -1,14 +1,10 @@
-"""What a boosted model is built from: its features, its settings and its stopping rule."""
+"""What a boosted model is built from: its features and its settings."""
 
-from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from types import SimpleNamespace
 
 from quarterwatt.features.matrix import MarketInputs
 
-# Boosting stops once this many rounds have not lowered the validation error.
-PATIENCE = 10
-
 
 @dataclass(frozen=True)
 class Settings:
@@ -17,14 +13,15 @@ class Settings:
     Attributes:
         n_trees: the most trees to grow.
         max_depth: the most splits between a tree's root and a leaf.
-        learning_rate: the share of the remaining error that each tree after the first corrects.
+        learning_rate: the share of the remaining error that each tree corrects.
         min_leaf_rows: the fewest rows in a leaf.
         max_bins: the most intervals into which a feature is cut.
-        feature_fraction: the share of the features that a split may choose from.
+        feature_fraction: the share of the features that a tree may choose from.
         row_fraction: the share of the rows that a tree is fitted on.
-        min_gain: the least reduction of variance that a split must achieve.
+        min_gain: by how much a split must lower the sum of the squared gradients.
         linear_start: whether the trees correct a linear fit. Averaging several past prices takes
             trees many rounds to learn, so this gives a good model from few trees.
+        quantile: the quantile of the target to predict; by default its mean.
         seed: seed of the random choices.
     """
 
@@ -37,6 +34,7 @@ class Settings:
     row_fraction: float = 1.0
     min_gain: float = 0.0
     linear_start: bool = False
+    quantile: float | None = None
     seed: int = 0
 
     def plain(self) -> SimpleNamespace:
@@ -45,27 +43,23 @@ class Settings:
 
 
 UNTUNED = Settings(
-    n_trees=12, max_depth=4, learning_rate=0.3, min_leaf_rows=100, max_bins=64, linear_start=True
+    n_trees=20, max_depth=4, learning_rate=0.2, min_leaf_rows=100, max_bins=64, linear_start=True
 )
 
 
 def untuned_features(inputs: MarketInputs) -> list[str]:
-    """Ten features for models that are fitted without a ranking: price levels, time and warming."""
+    """Ten features for models that are fitted without a ranking: price levels, time and warming.
+
+    They and ``UNTUNED`` come from forward selection on train and validation days only.
+    """
     market = inputs.market
     return [
-        market.price,
-        f"hour_mean_mcp_{market.other}",
-        "mcp_dam_lag_1d",
-        "mcp_dam_lag_3d",
-        "mcp_dam_lag_4d",
+        *(f"{market.price}_mean_{days}d" for days in (2, 3, 5)),
         f"daily_mean_{market.price}",
-        f"{market.price}_mean_5d",
+        f"daily_mean_mcp_{market.other}",
         "tb",
+        "sin_tb",
+        "cos_tb",
         "dow",
         f"{inputs.sites.groups['temp'][0]}_diff_1d",
     ]
-
-
-def best_round(errors: Sequence[float]) -> int:
-    """The round, counted from 1, with the lowest error; the earliest on ties."""
-    return errors.index(min(errors)) + 1

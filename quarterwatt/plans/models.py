@@ -1,28 +1,50 @@
 """Queries that fit models. Their results have no SQL form; the tests check held-out accuracy."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterwatt.jobs import studies
 from quarterwatt.jobs.daily import run_day
 from quarterwatt.jobs.forecast import forecast_dam, forecast_direction
-from quarterwatt.jobs.train import Training
+from quarterwatt.jobs.monitoring import report_drift
+from quarterwatt.jobs.train import Training, holdout_report
 from quarterwatt.markets import DAM, RTM
 from quarterwatt.plans.inputs import FEEDS_AS_OF, HISTORY_AS_OF
+from quarterwatt.session import in_parallel
 from quarterwatt.workspace import Workspace
 
 
 def train_dam_models(spark: SparkSession, folder: str, as_of: date = HISTORY_AS_OF) -> DataFrame:
     """Select, tune and save the day-ahead point and band models; returns held-out predictions."""
-    with Training(Workspace.scratch(spark, folder), DAM, as_of) as training:
-        return training.run()
+    return Training(Workspace.scratch(spark, folder), DAM, as_of).run()
 
 
 def train_rtm_model(spark: SparkSession, folder: str, as_of: date = HISTORY_AS_OF) -> DataFrame:
     """Select, tune and save the real-time model; returns its held-out predictions."""
-    with Training(Workspace.scratch(spark, folder), RTM, as_of) as training:
-        return training.run()
+    return Training(Workspace.scratch(spark, folder), RTM, as_of).run()
+
+
+def holdout_mape_report(spark: SparkSession, folder: str, as_of: date = HISTORY_AS_OF) -> DataFrame:
+    """The hold-out error of both training jobs, per day and overall, with its predictions."""
+    report = partial(holdout_report, Workspace.scratch(spark, folder), as_of=as_of)
+    dam, rtm = in_parallel(partial(report, DAM), partial(report, RTM))
+    return dam.unionByName(rtm)
+
+
+def tuned_quantile_models(
+    spark: SparkSession, folder: str, as_of: date = HISTORY_AS_OF
+) -> DataFrame:
+    """The 10 and 90 percent models with the tuned settings, saved, and their growth on each row."""
+    return Training(Workspace.scratch(spark, folder), DAM, as_of).tuned_band()
+
+
+def feature_drift_report(
+    spark: SparkSession, folder: str, as_of: date = HISTORY_AS_OF
+) -> DataFrame:
+    """How far each feature of both markets has moved between the training and the newest days."""
+    return report_drift(Workspace.scratch(spark, folder), as_of)
 
 
 def forecast_dam_day(spark: SparkSession, folder: str, as_of: date = HISTORY_AS_OF) -> DataFrame:
@@ -44,20 +66,17 @@ def daily_cycle(spark: SparkSession, folder: str, as_of: date = FEEDS_AS_OF) ->
 
 def feature_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """All day-ahead features ranked by how often boosted trees split on them, and the best ten."""
-    with Training(Workspace.scratch(spark, folder), DAM, HISTORY_AS_OF) as training:
-        return training.ranking()
+    return Training(Workspace.scratch(spark, folder), DAM, HISTORY_AS_OF).ranking()
 
 
 def boosting_early_stopping(spark: SparkSession, folder: str) -> DataFrame:
     """The learning curve of a model on all features, until its validation error stops improving."""
-    with Training(Workspace.scratch(spark, folder), DAM, HISTORY_AS_OF) as training:
-        return training.learning_curve()
+    return Training(Workspace.scratch(spark, folder), DAM, HISTORY_AS_OF).learning_curve()
 
 
 def hyperparameter_search(spark: SparkSession, folder: str) -> DataFrame:
     """Fifty settings of the day-ahead model with their validation errors, the best one marked."""
-    with Training(Workspace.scratch(spark, folder), DAM, HISTORY_AS_OF) as training:
-        return training.trials()
+    return Training(Workspace.scratch(spark, folder), DAM, HISTORY_AS_OF).trials()
 
 
 def quantile_band_model(spark: SparkSession, folder: str, as_of: date = HISTORY_AS_OF) -> DataFrame:

@@ -39,8 +39,8 @@ def publish_direction_documents(spark: SparkSession, folder: str) -> DataFrame:
 def forecast_sheet_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """The published day-ahead forecasts, exported as daily sheets for traders and loaded again."""
     forecasts = forecast_feed.dam_forecasts(landed(spark, folder, "forecast_feed"))
-    sheets = publish.daily_sheets(Workspace.scratch(spark, folder), "published_dam")
-    return sheets.overwrite(forecasts).read()
+    export = publish.daily_sheets(Workspace.scratch(spark, folder), "published_dam")
+    return export.overwrite(forecasts).read(forecasts.schema)
 
 
 def published_dam_forecasts(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,4 +62,4 @@ def _forecasts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _published(workspace: Workspace, name: str, candidates: DataFrame) -> DataFrame:
-    return hour_blocks(publish.publish_documents(workspace, name, candidates).read())
+    return hour_blocks(publish.Publisher(workspace, name).publish(candidates))

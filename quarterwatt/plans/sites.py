@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterwatt.jobs.ingest_sites import ingest_sites
+from quarterwatt.jobs.ingest_sites import ingest_sites, rebuild_point_in_time
 from quarterwatt.operators.columns import as_lists
 from quarterwatt.plans.inputs import landed
 from quarterwatt.sources import site_feed
@@ -67,6 +67,11 @@ def weather_revision_drift(spark: SparkSession, folder: str) -> DataFrame:
     return site_feed.revision_drift(site_feed.observations(responses))
 
 
+def point_in_time_site_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Each slot's site readings as they were known at 10:00 on the day before, and stored."""
+    return rebuild_point_in_time(Workspace.scratch(spark, folder))
+
+
 def _catalog(spark: SparkSession, folder: str) -> SiteCatalog:
     return SiteCatalog(landed(spark, folder, "sites"))
 

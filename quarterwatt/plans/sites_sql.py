@@ -95,6 +95,22 @@ SELECT run_id, site_id, feature, slot_ts, reading, measured FROM ({GRID})
 
 SURVIVING_GRID = f"SELECT * FROM ({GRID}) WHERE replaced_from IS NULL OR slot_ts < replaced_from"
 
+_BATCHES_KNOWN = f"""
+SELECT * FROM ({_BATCHES})
+JOIN (SELECT run_id, kind, max(fetched_at) AS known_at FROM ({_OBSERVED}) GROUP BY ALL)
+USING (run_id, kind)
+"""
+
+POINT_IN_TIME_SITE_TABLE = f"""
+WITH grid AS MATERIALIZED ({GRID})
+SELECT site_id, feature, slot_ts, run_id, known_at, reading FROM grid
+JOIN (SELECT kind, slot_ts, max(run_id) AS run_id, arg_max(known_at, run_id) AS known_at
+      FROM (SELECT DISTINCT kind, slot_ts FROM grid) JOIN ({_BATCHES_KNOWN}) USING (kind)
+      WHERE first_slot <= slot_ts AND known_at <= slot_ts::DATE - INTERVAL 14 HOUR
+      GROUP BY kind, slot_ts)
+USING (kind, slot_ts, run_id)
+"""
+
 WEATHER_RUN_SNAPSHOTS = f"""
 SELECT run_id, slot_ts,
        {each("list(reading ORDER BY site_name) FILTER (feature = '{0}') AS {0}", WEATHER_LISTS)}

@@ -22,6 +22,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     # One job generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Boosting makes hundreds of short Python tasks, each of which would wait on a TCP delay.
+    "spark.python.unix.domain.socket.enabled": "true",
     # Recording the Python line of every expression makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

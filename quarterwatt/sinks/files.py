@@ -24,17 +24,27 @@ class Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def exists(self) -> bool:
-        """Whether anything is stored here."""
-        file_system, path = self._resolve()
-        return file_system.exists(path)
+        """Whether anything is stored here; the path may be a glob pattern."""
+        return len(self._matches()) > 0
 
     def names(self, pattern: str = "*") -> list[str]:
         """The names in this folder that match a glob pattern, sorted."""
-        return sorted(status.getPath().getName() for status in self._glob(pattern))
+        return sorted(status.getPath().getName() for status in (self / pattern)._matches())
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last of ``names``, without fetching the others."""
+        matches = (self / pattern)._matches()
+        return matches[len(matches) - 1].getPath().getName() if len(matches) else None
 
-    def count(self, pattern: str) -> int:
-        """How many names in this folder match a glob pattern."""
-        return len(self._glob(pattern))
+    def size(self) -> int:
+        """The bytes stored here."""
+        file_system, path = self._resolve()
+        return file_system.getContentSummary(path).getLength()
+
+    def stamp(self) -> list[int] | None:
+        """A value that changes when files are added or replaced here; None if there are none."""
+        matches = self._matches()
+        return [self.size(), matches[0].getModificationTime()] if len(matches) else None
 
     def read_json(self) -> Any:
         """The content of a small JSON file."""
@@ -57,8 +67,13 @@ class Location:
         if file_system.exists(path) or not file_system.rename(draft, path):
             raise FileExistsError(f"{self.path} was written by another job in the meantime")
 
-    def _glob(self, pattern: str):
-        file_system, path = (self / pattern)._resolve()
+    def remove_own(self) -> None:
+        """Remove a file or folder that the caller itself made in this run."""
+        file_system, path = self._resolve()
+        file_system.delete(path, True)
+
+    def _matches(self):
+        file_system, path = self._resolve()
         return file_system.globStatus(path) or []
 
     def _resolve(self):
@@ -73,7 +88,7 @@ class Journal:
     folder: Location
 
     def __len__(self) -> int:
-        return self.folder.count("*.json")
+        return int((self.folder.last_name("*.json") or "0").removesuffix(".json"))
 
     def entry(self, number: int) -> Any:
         """An entry, counting from 1."""
@@ -84,9 +99,11 @@ class Journal:
         number = len(self)
         return self.entry(number) if number else None
 
-    def add(self, content: Any, number: int | None = None) -> None:
+    def add(self, content: Any, number: int | None = None) -> Location:
         """Add the next entry; with ``number``, fail if another writer has taken that number."""
-        self._file(number or len(self) + 1).create_json(content)
+        file = self._file(number or len(self) + 1)
+        file.create_json(content)
+        return file
 
     def _file(self, number: int) -> Location:
         return self.folder / f"{number:08d}.json"
@@ -126,8 +143,7 @@ def materialized(frame: DataFrame) -> Iterator[DataFrame]:
     try:
         yield _written(frame, folder)
     finally:
-        file_system, path = folder._resolve()
-        file_system.delete(path, True)
+        folder.remove_own()
 
 
 def _written(frame: DataFrame, folder: Location) -> DataFrame:

@@ -2,12 +2,12 @@
 
 Spark cannot overwrite files that it is reading, and its own appends and overwrites are not atomic.
 So each write goes to a new folder, split by period, and then one journal entry lists the folders
-that now make up the table. Nothing is deleted or changed in place, and a frame that was read
-earlier stays valid. A table takes one writer at a time.
+that now make up the table. Nothing is changed in place, and a frame that was read earlier stays
+valid until a long-running writer frees its own old writes. A table takes one writer at a time.
 """
 
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 from urllib.parse import unquote
@@ -20,6 +20,8 @@ from quarterwatt.sinks.files import Journal, Location
 _PERIOD = "period"
 _ONLY_PERIOD = "all"
 _NOTHING_STORED = {"version": 0, "folders": {}, "notes": {}}
+# Readers of this many earlier versions are left undisturbed when a writer frees its old writes.
+KEPT_VERSIONS = 4
 
 
 @dataclass(frozen=True, eq=False)
@@ -32,14 +34,15 @@ class Table:
     Attributes:
         location: the table's folder.
         period: text that names a row's period, the unit in which rows are replaced and skipped.
-        file_format: any of Spark's file formats.
-        options: that format's options, for writing and for reading.
+        file_format: the format of a new table. The journal records it, so readers need not know.
+        rebalance: whether to shuffle rows into few files per period.
     """
 
     location: Location
     period: Column | None = None
     file_format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
+    rebalance: bool = True
+    _own_files: dict[str, Location] = field(default_factory=dict, init=False, repr=False)
 
     @property
     def version(self) -> int:
@@ -58,20 +61,29 @@ class Table:
         """The stored periods, each with the folders that hold its rows."""
         return self._state()["folders"]
 
-    def paths(self) -> list[str]:
-        """The paths of the folders that hold the current rows, for readers other than Spark."""
-        return self._paths(self._state())
+    def changed_since(self, version: int) -> set[str]:
+        """The periods that hold rows written after a version."""
+        return {p for p, folders in self.folders().items() if _version_of(folders[-1]) > version}
 
     def superseded(self) -> list[str]:
         """The paths of earlier writes that hold no current rows, for a retention job to remove."""
         state = self._state()
-        in_use = {folder.split("/")[0] for names in state["folders"].values() for folder in names}
+        in_use = _writes_in_use(state)
         return [
             (self.location / name).path
             for name in self.location.names("[0-9]*")
             if name not in in_use and _version_of(name) <= state["version"]
         ]
 
+    def free_own_writes(self) -> None:
+        """Remove the folders and journal entries that this object wrote, once long obsolete."""
+        oldest = self.version - KEPT_VERSIONS
+        if oldest > 0:
+            in_use = _writes_in_use(self._journal.entry(oldest))
+            for name in list(self._own_files):
+                if _version_of(name) < oldest and name not in in_use:
+                    self._own_files.pop(name).remove_own()
+
     def periods_of(self, rows: DataFrame) -> set[str]:
         """The periods into which rows fall; the calendar bounds their number."""
         if self.period is None:
@@ -83,9 +95,14 @@ class Table:
         state = self._state()
         if not state["version"]:
             raise FileNotFoundError(f"no table has been stored at {self.location.path}")
-        paths = self._paths(state, periods, after_version)
-        schema = StructType.fromJson(state["schema"])
-        return self.location.spark.read.load(paths, self.file_format, schema, **self.options)
+        folders = [
+            folder
+            for period, folders in state["folders"].items()
+            if periods is None or period in periods or period == _ONLY_PERIOD
+            for folder in folders
+            if _version_of(folder) > after_version
+        ]
+        return self._load(state, folders)
 
     def overwrite(self, rows: DataFrame, **notes: Any) -> "Table":
         """Make ``rows`` the whole table."""
@@ -117,6 +134,10 @@ class Table:
         self.replace_periods(rows.unionByName(others), periods, **notes)
         return periods
 
+    def rewrite(self, folders: Collection[str], merge: Callable[[DataFrame], DataFrame]) -> "Table":
+        """Put what ``merge`` makes of some of the ``folders`` in their place."""
+        return self._write(merge(self._load(self._state(), folders)), folders, {})
+
     @property
     def _journal(self) -> Journal:
         return Journal(self.location / "_journal")
@@ -124,49 +145,56 @@ class Table:
     def _state(self) -> dict[str, Any]:
         return self._journal.last() or _NOTHING_STORED
 
-    def _paths(
-        self, state: dict[str, Any], periods: Collection[str] | None = None, after_version: int = 0
-    ) -> list[str]:
-        return [
-            (self.location / folder).path
-            for period, folders in state["folders"].items()
-            if periods is None or period in periods
-            for folder in folders
-            if _version_of(folder) > after_version
-        ]
+    def _load(self, state: dict[str, Any], folders: Collection[str]) -> DataFrame:
+        paths = [(self.location / folder).path for folder in folders]
+        schema = StructType.fromJson(state["schema"])
+        return self.location.spark.read.load(paths, state.get("format", self.file_format), schema)
 
     def _write(
         self, rows: DataFrame, replaced: Collection[str], notes: Mapping[str, Any]
     ) -> "Table":
+        """Store rows in place of the ``replaced`` periods or folders."""
         state = self._state()
-        version = state["version"] + 1
-        folders = {period: f for period, f in state["folders"].items() if period not in replaced}
-        written = self._write_files(rows, f"{version:08d}-{uuid.uuid4().hex[:12]}")
+        version, file_format = state["version"] + 1, state.get("format", self.file_format)
+        folders = {
+            period: kept
+            for period, earlier in state["folders"].items()
+            if period not in replaced and (kept := [f for f in earlier if f not in replaced])
+        }
+        name = f"{version:08d}-{uuid.uuid4().hex[:12]}"
+        written = self._write_files(rows, name, file_format)
         for period, folder in written.items():
             folders[period] = [*folders.get(period, []), folder]
         entry = {
             "version": version,
+            "format": file_format,
             "schema": rows.schema.jsonValue(),
             "folders": folders,
             "notes": {**state["notes"], **notes},
         }
-        self._journal.add(entry, version)
+        self._own_files[f"{version}-entry"] = self._journal.add(entry, version)
+        self._own_files[name] = self.location / name
         return self
 
-    def _write_files(self, rows: DataFrame, folder: str) -> dict[str, str]:
+    def _write_files(self, rows: DataFrame, folder: str, file_format: str) -> dict[str, str]:
         target = self.location / folder
         if self.period is None:
-            rows.write.options(**self.options).save(target.path, self.file_format)
+            rows.write.save(target.path, file_format)
             return {_ONLY_PERIOD: folder}
-        # Rebalancing merges small periods into few files and splits large ones over many tasks.
-        by_period = rows.withColumn(_PERIOD, self.period).hint("rebalance", _PERIOD)
-        writer = by_period.write.options(**self.options).partitionBy(_PERIOD)
-        writer.save(target.path, self.file_format)
+        by_period = rows.withColumn(_PERIOD, self.period)
+        if self.rebalance:
+            # This merges small periods into few files and splits large ones over many tasks.
+            by_period = by_period.hint("rebalance", _PERIOD)
+        by_period.write.partitionBy(_PERIOD).save(target.path, file_format)
         return {
             unquote(name.removeprefix(f"{_PERIOD}=")): f"{folder}/{name}"
             for name in target.names(f"{_PERIOD}=*")
         }
 
 
+def _writes_in_use(state: dict[str, Any]) -> set[str]:
+    return {folder.split("/")[0] for folders in state["folders"].values() for folder in folders}
+
+
 def _version_of(folder: str) -> int:
     return int(folder.split("-")[0])

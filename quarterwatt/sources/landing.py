@@ -4,6 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarterwatt.sinks.files import Location
+
 HOURLY_LISTS = (
     "temperature",
     "felttemperature",
@@ -63,12 +65,16 @@ class Landing:
     spark: SparkSession
     folder: str
 
+    def location(self, name: str) -> Location:
+        """An input's file or folder."""
+        return Location(self.spark, self.folder) / f"{name}.parquet"
+
     def read(self, name: str) -> DataFrame:
         """An input as it stands."""
         reader = self.spark.read
         if name in SCHEMAS:
             reader = reader.schema(SCHEMAS[name])
-        return reader.parquet(f"{self.folder}/{name}.parquet")
+        return reader.parquet(self.location(name).path)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """An input as a stream of its files."""

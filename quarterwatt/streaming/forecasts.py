@@ -7,34 +7,31 @@ from quarterwatt.forecasting.accuracy import daily_errors, slot_errors
 from quarterwatt.forecasting.documents import dam_documents, day_prices
 from quarterwatt.forecasting.postprocess import point_forecast
 from quarterwatt.functions.slots import SLOTS_PER_DAY
-from quarterwatt.jobs.publish import publish_documents, with_delivery_day
+from quarterwatt.jobs.publish import Publisher, with_delivery_day
 from quarterwatt.markets import DAM, ZONE_DAY, ZONE_SLOT
 from quarterwatt.operators.columns import without_nan
 from quarterwatt.session import in_parallel
-from quarterwatt.sinks.table import Table
+from quarterwatt.sinks.keyed import KeyedTable
 from quarterwatt.sources.forecast_feed import dam_point_records, direction_records
-from quarterwatt.streaming.upserts import CATCH_UP, Pace, Stream, keep_latest
+from quarterwatt.streaming.upserts import CATCH_UP, SLOT_DAY, Pace, Stream
 from quarterwatt.workspace import Workspace
 
 
-def follow_direction_calls(workspace: Workspace, pace: Pace = CATCH_UP) -> Table:
+def follow_direction_calls(workspace: Workspace, pace: Pace = CATCH_UP) -> KeyedTable:
     """Keep the highest revision of every published directional call."""
     stream = Stream(workspace, "direction_calls", pace)
-    calls = stream.table("calls", by="slot_ts")
-    return stream.follow(
-        direction_records(stream.source("forecast_feed")),
-        lambda batch: keep_latest(calls, batch, ZONE_SLOT, "revision", "record_id"),
-        calls,
-    )
+    calls = stream.keyed("calls", "slot_ts", ZONE_SLOT, "revision", "record_id")
+    return stream.follow(direction_records(stream.source("forecast_feed")), calls.upsert, calls)
 
 
-def follow_dam_accuracy(workspace: Workspace, pace: Pace = CATCH_UP) -> Table:
+def follow_dam_accuracy(workspace: Workspace, pace: Pace = CATCH_UP) -> KeyedTable:
     """Keep each day's day-ahead error while forecasts and prices arrive in any order.
 
     The two streams are united, so that one checkpoint covers both and the report has one writer.
     """
     stream = Stream(workspace, "dam_accuracy", pace)
-    sides, report = stream.table("sides", by="slot_ts"), stream.table("report", by="delivery_day")
+    sides = stream.keyed("sides", "slot_ts", [*ZONE_SLOT, "side"], "version")
+    report = stream.keyed("report", "delivery_day", ZONE_DAY)
     forecasts = dam_point_records(stream.source("forecast_feed")).selectExpr(
         *ZONE_SLOT, "'forecast' AS side", "record_id AS version", "forecast AS price"
     )
@@ -45,42 +42,42 @@ def follow_dam_accuracy(workspace: Workspace, pace: Pace = CATCH_UP) -> Table:
     )
 
     def apply(batch: DataFrame) -> None:
-        periods = keep_latest(sides, batch, [*ZONE_SLOT, "side"], "version")
-        priced = sides.read(periods).where(F.col("price").isNotNull())
-        forecast, actual = (
-            priced.where(F.col("side") == side).select(*ZONE_SLOT, F.col("price").alias(side))
-            for side in ("forecast", "actual")
-        )
-        days = daily_errors(slot_errors(forecast, actual))
-        report.replace_periods(days.select(*ZONE_DAY, "slots", "complete", "mae", "mape"), periods)
+        with sides.touched_by(sides.upsert(batch), "zone_id", SLOT_DAY) as touched:
+            priced = sides.read(touched).where(F.col("price").isNotNull())
+            forecast, actual = (
+                priced.where(F.col("side") == side).select(*ZONE_SLOT, F.col("price").alias(side))
+                for side in ("forecast", "actual")
+            )
+            days = daily_errors(slot_errors(forecast, actual))
+            figures = days.select(*ZONE_DAY, "slots", "complete", "mae", "mape")
+            report.replace(figures, touched, ZONE_DAY)
 
     return stream.follow(forecasts.unionByName(actuals), apply, report)
 
 
-def follow_scores(workspace: Workspace, pace: Pace = CATCH_UP) -> Table:
+def follow_scores(workspace: Workspace, pace: Pace = CATCH_UP) -> KeyedTable:
     """Publish a zone's day-ahead forecast once it has 96 slots; revise or withdraw it on reruns.
 
     Documents go to the folder 'dam_streamed'. Returns the table of their ``prices`` and
     ``last_score_id``.
     """
     stream = Stream(workspace, "scores", pace)
-    scores = stream.table("scores", by="slot_ts")
-    standing = stream.table("published", by="delivery_day")
+    scores = stream.keyed("scores", "slot_ts", ZONE_SLOT, "score_id")
+    standing = stream.keyed("published", "delivery_day", ZONE_DAY)
+    publisher = Publisher(workspace, "dam_streamed")
     rows = without_nan(stream.source("model_scores")).where(F.col("market") == DAM.name)
 
     def apply(batch: DataFrame) -> None:
-        periods = keep_latest(scores, batch, ZONE_SLOT, "score_id")
-        current = with_delivery_day(scores.read(periods))
-        forecasts = current.withColumn("forecast", point_forecast("raw_point"))
-        days = forecasts.groupBy(*ZONE_DAY).agg(
-            day_prices("forecast").alias("prices"), F.max("score_id").alias("last_score_id")
-        )
-        complete = days.where(F.array_size("prices") == SLOTS_PER_DAY)
-        touched = with_delivery_day(batch).select(*ZONE_DAY).distinct()
-        changed = dam_documents(forecasts.join(touched, list(ZONE_DAY), "left_semi"), ["forecast"])
-        in_parallel(
-            lambda: standing.replace_periods(complete, periods),
-            lambda: publish_documents(workspace, "dam_streamed", changed),
-        )
+        with scores.touched_by(scores.upsert(batch), "zone_id", SLOT_DAY) as touched:
+            current = with_delivery_day(scores.read(touched))
+            forecasts = current.withColumn("forecast", point_forecast("raw_point"))
+            days = forecasts.groupBy(*ZONE_DAY).agg(
+                day_prices("forecast").alias("prices"), F.max("score_id").alias("last_score_id")
+            )
+            complete = days.where(F.array_size("prices") == SLOTS_PER_DAY)
+            in_parallel(
+                lambda: standing.replace(complete, touched, ZONE_DAY),
+                lambda: publisher.publish(dam_documents(forecasts, ["forecast"])),
+            )
 
     return stream.follow(rows.select(*ZONE_SLOT, "score_id", "raw_point"), apply, standing)

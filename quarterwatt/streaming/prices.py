@@ -1,6 +1,6 @@
 """Streams of auction results."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,21 +8,21 @@ from pyspark.sql import functions as F
 from quarterwatt.features.incremental import newest_features, period_digests
 from quarterwatt.forecasting.directions import cleared_directions
 from quarterwatt.functions.slots import day_of
-from quarterwatt.markets import MARKETS, SERIES, SERIES_SLOT
+from quarterwatt.markets import MARKETS, SERIES, SERIES_SLOT, ZONE_SLOT
 from quarterwatt.operators.columns import without_nan
 from quarterwatt.session import cached, in_parallel
-from quarterwatt.sinks.table import Table
+from quarterwatt.sinks.keyed import KeyedTable, Touched
 from quarterwatt.sources import market_feed
 from quarterwatt.sources.landing import distinct_responses
 from quarterwatt.sources.market_history import complete_rows
-from quarterwatt.streaming.upserts import CATCH_UP, Pace, Stream, keep_latest
+from quarterwatt.streaming.upserts import CATCH_UP, SLOT_DAY, Pace, Stream
 from quarterwatt.workspace import Workspace
 
 
-def follow_market_feed(workspace: Workspace, pace: Pace = CATCH_UP) -> Table:
+def follow_market_feed(workspace: Workspace, pace: Pace = CATCH_UP) -> KeyedTable:
     """Keep the newest complete record of every slot, and quarantine what cannot be used."""
     stream = Stream(workspace, "market_feed", pace)
-    prices = stream.table("prices", by="slot_ts")
+    prices = stream.keyed("prices", "slot_ts", SERIES_SLOT, "response_id", "ordinal")
     quarantine = workspace.table("quarantine/streamed_market_responses")
 
     def apply(responses: DataFrame) -> None:
@@ -34,30 +34,31 @@ def follow_market_feed(workspace: Workspace, pace: Pace = CATCH_UP) -> Table:
             records = market_feed.faultless_records(unpacked)
             in_parallel(
                 lambda: quarantine.append_unseen(refused, ["response_id"]),
-                lambda: keep_latest(prices, records, SERIES_SLOT, "response_id", "ordinal"),
+                lambda: prices.upsert(records),
             )
 
     return stream.follow(stream.source("market_feed"), apply, prices)
 
 
-def follow_directions(workspace: Workspace, pace: Pace = CATCH_UP) -> Table:
+def follow_directions(workspace: Workspace, pace: Pace = CATCH_UP) -> KeyedTable:
     """Keep the label of every slot that has a price in both markets, whichever came first."""
     stream = Stream(workspace, "directions", pace)
-    labels = stream.table("labels", by="slot_ts")
+    labels = stream.keyed("labels", "slot_ts", ZONE_SLOT)
     rows = stream.source("market_history").where(F.col("market").isin(*MARKETS))
 
-    def update(current: DataFrame, periods: set[str]) -> None:
-        labels.replace_periods(cleared_directions(current).drop("spread"), periods)
+    def update(current: DataFrame, touched: Touched) -> None:
+        labels.replace(cleared_directions(current).drop("spread"), touched)
 
-    return _follow_history(stream, rows.select(*SERIES_SLOT, "row_id", "mcp"), update, labels)
+    prices = rows.select(*SERIES_SLOT, "row_id", "mcp")
+    return _follow_history(stream, prices, ["zone_id", SLOT_DAY], update, labels)
 
 
-def follow_daily_stats(workspace: Workspace, pace: Pace = CATCH_UP) -> Table:
+def follow_daily_stats(workspace: Workspace, pace: Pace = CATCH_UP) -> KeyedTable:
     """Keep each series' daily price and volume statistics; a replaced value leaves no trace."""
     stream = Stream(workspace, "daily_stats", pace)
-    statistics = stream.table("days", by="delivery_day")
+    statistics = stream.keyed("days", "delivery_day", [*SERIES, "delivery_day"])
 
-    def update(current: DataFrame, periods: set[str]) -> None:
+    def update(current: DataFrame, touched: Touched) -> None:
         days = complete_rows(current).groupBy(*SERIES, day_of().alias("delivery_day"))
         figures = days.agg(
             F.count("*").alias("slots"),
@@ -66,35 +67,46 @@ def follow_daily_stats(workspace: Workspace, pace: Pace = CATCH_UP) -> Table:
             F.max("mcp").alias("max_mcp"),
             F.avg("clearedvolume").alias("mean_clearedvolume"),
         )
-        statistics.replace_periods(figures, periods)
+        statistics.replace(figures, touched, statistics.keys)
 
-    return _follow_history(stream, stream.source("market_history"), update, statistics)
+    rows = stream.source("market_history")
+    return _follow_history(stream, rows, [*SERIES, SLOT_DAY], update, statistics)
 
 
-def follow_newest_features(workspace: Workspace, pace: Pace = CATCH_UP) -> Table:
+def follow_newest_features(workspace: Workspace, pace: Pace = CATCH_UP) -> KeyedTable:
     """Keep the features of each series' last row.
 
     Each period is boiled down to one digest per series. A correction, however old, costs one new
     digest, and the features are put together from digests without reading the prices again.
     """
     stream = Stream(workspace, "newest_features", pace)
-    digests, features = stream.table("digests", by="slot_ts"), stream.table("features")
+    digests = stream.keyed("digests", "period_start", [*SERIES, "period_start"])
+    features = stream.keyed("features", None, SERIES)
+    period_start = "trunc(date(slot_ts), 'month')" if workspace.grain == "month" else SLOT_DAY
 
-    def update(current: DataFrame, periods: set[str]) -> None:
-        digests.replace_periods(period_digests(complete_rows(current), digests.period), periods)
-        features.overwrite(newest_features(digests.read()))
+    def update(current: DataFrame, touched: Touched) -> None:
+        fresh = period_digests(complete_rows(current), F.expr(period_start))
+        fresh = fresh.withColumn("period_start", F.expr(period_start))
+        digests.replace(fresh, touched, digests.keys)
+        series = touched.throughout(len(SERIES))
+        features.replace(newest_features(digests.read(series)), series)
 
-    return _follow_history(stream, stream.source("market_history"), update, features)
+    rows = stream.source("market_history")
+    return _follow_history(stream, rows, [*SERIES, period_start], update, features)
 
 
 def _follow_history(
-    stream: Stream, rows: DataFrame, update: Callable[[DataFrame, set[str]], None], result: Table
-) -> Table:
-    """Keep each slot's current row, and hand the touched periods' rows to ``update``."""
-    current = stream.table("current", by="slot_ts")
+    stream: Stream,
+    rows: DataFrame,
+    group: Sequence[str],
+    update: Callable[[DataFrame, Touched], None],
+    result: KeyedTable,
+) -> KeyedTable:
+    """Keep each slot's current row, and hand the rows of each touched ``group`` to ``update``."""
+    current = stream.keyed("current", "slot_ts", SERIES_SLOT, "row_id")
 
     def apply(batch: DataFrame) -> None:
-        periods = keep_latest(current, batch, SERIES_SLOT, "row_id")
-        update(current.read(periods), periods)
+        with current.touched_by(current.upsert(batch), *group) as touched:
+            update(current.read(touched), touched)
 
     return stream.follow(without_nan(rows), apply, result)

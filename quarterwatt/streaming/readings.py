@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from quarterwatt.functions.numbers import is_finite
 from quarterwatt.functions.slots import slot_start
 from quarterwatt.jobs.ingest_sites import SiteArchive
+from quarterwatt.sinks.keyed import KeyedTable
 from quarterwatt.sinks.table import Table
-from quarterwatt.streaming.upserts import CATCH_UP, Pace, Stream, merge
+from quarterwatt.streaming.upserts import CATCH_UP, SLOT_DAY, Pace, Stream
 from quarterwatt.workspace import Workspace
 
 _SITE_ROWS = "site_id bigint, feature string, slot_ts timestamp_ntz, run_id bigint, reading double"
@@ -26,25 +27,25 @@ def follow_site_feed(workspace: Workspace, pace: Pace = CATCH_UP) -> Table:
         if change:
             rows, periods = change.rows.select(no_rows.columns), change.periods(current)
             current.replace_periods(rows, periods, raw_version=archive.responses.version)
+            current.free_own_writes()
         elif not current.exists():
             current.overwrite(no_rows)
 
     return stream.follow(stream.source("site_feed"), apply, current)
 
 
-def follow_ticks(workspace: Workspace, pace: Pace = CATCH_UP) -> Table:
+def follow_ticks(workspace: Workspace, pace: Pace = CATCH_UP) -> KeyedTable:
     """Keep the number and mean of each series' distinct readings per quarter hour."""
     stream = Stream(workspace, "ticks", pace)
-    ticks, slots = stream.table("ticks", by="ts"), stream.table("slots", by="slot_ts")
+    ticks = stream.keyed("ticks", "ts", ["event_id", "event_type", "ts", "value"], "slot_ts")
+    slots = stream.keyed("slots", "slot_ts", ["event_type", "slot_ts"])
 
     def apply(batch: DataFrame) -> None:
-        periods = merge(ticks, batch, lambda rows: rows.distinct())
-        means = (
-            ticks.read(periods)
-            .groupBy("event_type", slot_start("ts").alias("slot_ts"))
-            .agg(F.count("*").alias("readings"), F.avg("value").alias("mean_reading"))
-        )
-        slots.replace_periods(means, periods)
+        stored = ticks.upsert(batch.withColumn("slot_ts", slot_start("ts")))
+        with ticks.touched_by(stored, "event_type", SLOT_DAY) as touched:
+            quarters = ticks.read(touched).groupBy(*slots.keys)
+            figures = F.count("*").alias("readings"), F.avg("value").alias("mean_reading")
+            slots.replace(quarters.agg(*figures), touched)
 
     readings = stream.source("events").where(F.col("ts").isNotNull() & is_finite("value"))
     return stream.follow(readings, apply, slots)

@@ -1,7 +1,8 @@
-"""What all streams share: following files, and merging a micro-batch into a table.
+"""What all streams share: following files, and the tables into which micro-batches are upserted.
 
-Every merge keeps the highest version of a key, which does not depend on order and can be repeated.
-So a micro-batch that Spark replays after a stop loses and doubles nothing.
+An upsert keeps the highest version of a key, which does not depend on order and can be repeated.
+So a micro-batch that Spark replays after a stop loses and doubles nothing. Results are computed
+again only for the zones and days that a batch touches.
 """
 
 from collections.abc import Callable, Sequence
@@ -9,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from quarterwatt.operators.versions import latest
+from quarterwatt.sinks.keyed import KeyedTable
 from quarterwatt.sinks.table import Table
 from quarterwatt.workspace import Workspace
 
@@ -29,6 +30,7 @@ class Pace:
 
 
 CATCH_UP = Pace()
+SLOT_DAY = "date(slot_ts)"
 
 
 @dataclass(frozen=True)
@@ -47,7 +49,13 @@ class Stream:
         """One of the stream's tables."""
         return self.workspace.table(f"streams/{self.name}/{name}", by)
 
-    def follow(self, rows: DataFrame, apply: Callable[[DataFrame], object], result: Table) -> Table:
+    def keyed(self, name: str, by: str | None, keys: Sequence[str], *version: str) -> KeyedTable:
+        """One of the stream's tables, with a current row for each key."""
+        return KeyedTable(self.table(name, by), keys, version)
+
+    def follow[T: (Table, KeyedTable)](
+        self, rows: DataFrame, apply: Callable[[DataFrame], object], result: T
+    ) -> T:
         """Apply every micro-batch of ``rows``, resuming from the checkpoint; returns ``result``."""
         checkpoint = self.workspace.location(f"streams/{self.name}/checkpoint")
         interval = self.pace.interval
@@ -61,18 +69,3 @@ class Stream:
         if not result.exists():
             apply(self.workspace.spark.createDataFrame([], rows.schema))
         return result
-
-
-def merge(table: Table, batch: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> set[str]:
-    """Rewrite the periods that a batch touches as ``reduce`` of old and new rows; returns them."""
-    if not table.exists():
-        return set(table.overwrite(reduce(batch)).folders())
-    periods = table.periods_of(batch)
-    if periods:
-        table.replace_periods(reduce(batch.unionByName(table.read(periods))), periods)
-    return periods
-
-
-def keep_latest(table: Table, batch: DataFrame, keys: Sequence[str], *version: str) -> set[str]:
-    """Upsert a batch so that each key keeps its highest version; returns the periods touched."""
-    return merge(table, batch, lambda rows: latest(rows, keys, *version))

@@ -36,12 +36,15 @@ class Workspace:
         grain: the period, 'month' or 'day', in which slot tables are stored and rewritten. Choose
             'day' where a month of rows is too much to rewrite for one correction, and keep the
             choice for the life of the workspace.
+        sites_as_known: whether the models read the point-in-time site table, which holds no
+            revision that came after a forecast was due, in place of the current site values.
     """
 
     spark: SparkSession
     base: str
     landing_folder: str | None = None
     grain: str = "month"
+    sites_as_known: bool = False
 
     def __post_init__(self):
         if self.grain not in GRAINS:

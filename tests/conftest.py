@@ -25,6 +25,7 @@ def spark():
         .config("spark.driver.extraJavaOptions", QUICK_START)
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.python.unix.domain.socket.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # A zone whose clocks jump on 2023-03-12, to catch any time that passes through it.
@@ -76,7 +77,7 @@ def stopped_before(monkeypatch):
                     if len(passed) >= after:
                         raise InterruptedError("stopped for the test")
                     passed.append(journal)
-            add(journal, *entry)
+            return add(journal, *entry)
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
             patch.setattr(Journal, "add", add_or_die)

@@ -33,6 +33,11 @@ def upcoming(folder: str, market) -> pd.DataFrame:
     return run_sql(folder, statement).to_pandas()
 
 
+def lines_under(folder: Path) -> list[str]:
+    """The lines of all files that an outside reader finds in a folder."""
+    return [line for file in folder.rglob("part-*") for line in file.read_text().splitlines()]
+
+
 def assert_beats_todays_price(rows: pd.DataFrame, forecast: str) -> None:
     assert rows.cleared.count() >= 900
     assert (rows[forecast] - rows.cleared).abs().mean() < (rows.today - rows.cleared).abs().mean()
@@ -51,7 +56,7 @@ def test_forecasts_are_accurate_and_a_rerun_doubles_nothing(spark, tables, tmp_p
     stored = publish.forecast_table(workspace).read()
     again = forecast_dam(workspace, HISTORY_AS_OF)
     assert_same(publish.forecast_table(workspace).read(), stored)
-    assert_same(publish.daily_sheets(workspace, "dam_forecast").read(), again)
+    assert_same(publish.daily_sheets(workspace, "dam_forecast").read(again.schema), again)
 
     dam = again.toArrow().to_pandas()
     dam_slots, rtm_slots = upcoming(tables, DAM), upcoming(tables, RTM)
@@ -65,7 +70,7 @@ def test_forecasts_are_accurate_and_a_rerun_doubles_nothing(spark, tables, tmp_p
 
     for name, rows, series in (("dam", dam, 3), ("dir", calls, 1)):
         is_whole = rows.zone_id.value_counts() == 96
-        assert publish.document_folder(workspace, name).read().count() == series * is_whole.sum()
+        assert len(lines_under(tmp_path / "outbox/documents" / name)) == series * is_whole.sum()
         held_back = workspace.table(f"reports/{name}_held_back").read()
         assert held_back.count() == series * (~is_whole).sum()
     unmatched = workspace.table("reports/dir_without_dam").read().toPandas()
@@ -75,24 +80,27 @@ def test_forecasts_are_accurate_and_a_rerun_doubles_nothing(spark, tables, tmp_p
 def test_reports_resume_after_their_last_day(spark, tables, tmp_path, stopped_before):
     workspace = Workspace(spark, str(tmp_path), tables)
     earlier = extend_direction_report(workspace, HISTORY_AS_OF - timedelta(2))
+    sheets = tmp_path / "outbox/sheets/dir_accuracy"
+    march = set(sheets.glob("period=202303/*.csv"))
     report = extend_direction_report(workspace, HISTORY_AS_OF)
+    assert set(sheets.glob("period=202303/*.csv")) == march
+    assert sum(line[0].isdigit() for line in lines_under(sheets)) == report.count()
     assert 0 < earlier.count() < report.count()
     assert_same(report, run_sql(tables, accuracy_sql.DIRECTION_ACCURACY_REPORT))
 
-    with stopped_before("outbox/sheets/dam_accuracy"):
+    with stopped_before("runs/dam_accuracy_exports"):
         extend_dam_report(workspace, HISTORY_AS_OF)
     report = extend_dam_report(workspace, HISTORY_AS_OF)
     assert_same(report, run_sql(tables, accuracy_sql.DAM_ACCURACY_REPORT), tolerance=0.010001)
     assert not workspace.table("reports/dam_incomplete_days").read().isEmpty()
-    standing = workspace.table("outbox/sheets/dam_accuracy").paths()
-    text = "".join(sheet.read_text() for path in standing for sheet in Path(path).glob("*.csv"))
+    text = "\n".join(lines_under(tmp_path / "outbox/sheets/dam_accuracy"))
     assert text.startswith("zone_id,report_date,mae,")
     assert len(re.findall(r"^\d+,\d\d-\d\d-\d{4},", text, re.MULTILINE)) == report.count()
 
 
 def test_a_stopped_day_resumes_at_the_failed_job(spark, small_tables, tmp_path, stopped_before):
     workspace = Workspace(spark, str(tmp_path), small_tables)
-    with stopped_before("outbox/documents/dam"):
+    with stopped_before("forecasts/dam_documents"):
         daily.run_day(workspace, FEEDS_AS_OF)
     rows = daily.run_day(workspace, FEEDS_AS_OF).toArrow().to_pandas()
 
@@ -103,14 +111,18 @@ def test_a_stopped_day_resumes_at_the_failed_job(spark, small_tables, tmp_path,
     assert not rows.duplicated(["zone_id", "slot_ts"]).any()
     assert rows.slot_ts.max().date() > HISTORY_AS_OF + timedelta(1)
     assert (rows.rtm_forecast.isna() == rows.dir_forecast.isna()).all()
-    assert publish.daily_sheets(workspace, "dam_forecast").read().count() == len(rows)
+    sheet_lines = lines_under(tmp_path / "outbox/sheets/dam_forecast")
+    assert sum(line[0].isdigit() for line in sheet_lines) == len(rows)
+    documents = lines_under(tmp_path / "outbox/documents/dam")
+    assert len(documents) == len(set(documents)) == 3 * (rows.zone_id.value_counts() == 96).sum()
 
 
-def test_a_zone_too_large_for_one_task_gets_a_distributed_fit(spark, small_tables, tmp_path):
+def test_zone_models_are_saved_with_their_features(spark, small_tables, tmp_path):
     workspace = Workspace(spark, str(tmp_path), small_tables)
-    rows = evaluate_zone_models(workspace, HISTORY_AS_OF, task_values=1000)
+    rows = evaluate_zone_models(workspace, HISTORY_AS_OF)
     assert rows.where("prediction > 0").count() == 8 * 96
-    assert workspace.location("models/dam/large_zones").names() == ["1"]
+    (model,) = workspace.table("models/dam/zones").read().collect()
+    assert model.zone_id == 1 and len(model.features) == 10 and model.nodes
     assert workspace.table("reports/dam_short_zones").read().count() == 3
 
 

@@ -1,5 +1,6 @@
 """The model queries return the right rows, and beat repeating today's price on held-out days."""
 
+from dataclasses import asdict
 from datetime import date, timedelta
 
 import numpy as np
@@ -7,14 +8,18 @@ import pandas as pd
 import pytest
 
 from quarterwatt import DAM, RTM, Workspace
-from quarterwatt.jobs.train import Training, forecast_model
+from quarterwatt.jobs.matrices import feature_columns, training_matrix
+from quarterwatt.jobs.monitoring import report_drift
+from quarterwatt.jobs.train import Training, forecast_model, holdout_report
 from quarterwatt.plans import matrices_sql, models
 from quarterwatt.plans.accuracy_sql import ACTUAL_DIRECTIONS
 from quarterwatt.plans.inputs import HISTORY_AS_OF
+from quarterwatt.session import in_parallel
 from quarterwatt.sinks.files import Journal
 from tests.compare import run_sql
 
 KEY = ["zone_id", "slot_ts"]
+MARKETS = pytest.mark.parametrize("market", [DAM, RTM], ids=["dam", "rtm"])
 ALIGNED = {DAM: matrices_sql.ALIGNED_DAM_INPUTS, RTM: matrices_sql.ALIGNED_RTM_INPUTS}
 
 
@@ -58,12 +63,19 @@ def assert_beats_todays_price(rows: pd.DataFrame) -> None:
     assert (rows.prediction - rows.target).abs().mean() < (rows.today - rows.target).abs().mean()
 
 
-@pytest.mark.parametrize("market", [DAM, RTM], ids=["dam", "rtm"])
-def test_training_selects_tunes_evaluates_and_saves(spark, tables, tmp_path, market):
-    workspace = Workspace(spark, str(tmp_path), tables)
-    with Training(workspace, market, HISTORY_AS_OF) as training:
-        predictions = training.run()
-    rows = matched(predictions, labelled_rows(tables, market).query("part == 'evaluated'"))
+@pytest.fixture(scope="module")
+def trained(spark, tables, tmp_path_factory) -> dict:
+    """Each market's finished training with its held-out predictions, in one workspace."""
+    workspace = Workspace(spark, str(tmp_path_factory.mktemp("trained")), tables)
+    jobs = [Training(workspace, market, HISTORY_AS_OF) for market in (DAM, RTM)]
+    return {job.market: (job, rows) for job, rows in zip(jobs, in_parallel(*(j.run for j in jobs)))}
+
+
+@MARKETS
+def test_training_selects_tunes_evaluates_and_saves(tables, trained, market):
+    training, predictions = trained[market]
+    workspace, labelled = training.workspace, labelled_rows(tables, market)
+    rows = matched(predictions, labelled.query("part == 'evaluated'"))
     assert_beats_todays_price(rows)
     assert ((rows.prediction <= 9000) | (rows.prediction == 10000)).all()
 
@@ -79,14 +91,74 @@ def test_training_selects_tunes_evaluates_and_saves(spark, tables, tmp_path, mar
     trials = training.trials().toPandas()
     assert list(trials.trial) == list(range(1, 51))
     assert list(trials.index[trials.is_best]) == [trials.valid_mape.idxmin()]
+    valid = pd.concat(
+        zone[zone.day.between(*zone.day.iloc[[int(len(zone) * s) for s in (0.7, 0.85)]], "left")]
+        for _, zone in labelled.groupby("zone_id")
+    ).query("target != 0")
+    repeating = 100 * (valid.today / valid.target - 1).abs().mean()
+    assert curve.valid_mape.min() < repeating and trials.valid_mape.min() < repeating
+
+    best = trials[trials.is_best].drop(columns=["trial", "valid_mape", "is_best"]).iloc[0].to_dict()
     saved = Journal(workspace.location(f"models/{market.name}/settings")).last()
-    assert saved["min_gain"] == trials.min_gain[trials.is_best].item()
-
+    assert best.items() <= saved["settings"].items()
     model = forecast_model(workspace, market).load()
+    assert asdict(model.settings) == saved["settings"] | {"n_trees": saved["round"]}
     assert model.features == list(ranking.feature[:10])
-    assert len(model.bounds) == (2 if market.has_band else 0)
-    report = workspace.table(f"reports/{market.name}_holdout_mape").read().toPandas()
-    assert set(report.zone_id) == set(rows.zone_id)
+    assert len(model.outputs) == (3 if market.has_band else 1)
+
+
+@MARKETS
+def test_the_holdout_report_follows_from_the_stored_predictions(trained, market):
+    training, predictions = trained[market]
+    report = holdout_report(training.workspace, market, HISTORY_AS_OF).collect()
+    rows = predictions.toArrow().to_pandas().sort_values("slot_ts")
+    rows["day"] = rows.slot_ts.dt.date
+    rows["error"] = (rows.prediction - rows.target).abs() / rows.target.abs().clip(2.0**-52)
+    assert sum(line.slots for line in report) == len(rows)
+    for line in report:
+        zone = rows[rows.zone_id == line.zone_id]
+        day = zone[zone.day == line.delivery_day]
+        assert (line.targets, line.predictions) == (list(day.target), list(day.prediction))
+        expected = 100 * day.error.mean(), 100 * zone.error.mean()
+        assert (line.day_mape, line.overall_mape) == pytest.approx(expected, rel=1e-9, abs=0.00501)
+        assert line.recent == ((zone.day.max() - line.delivery_day).days < market.holdout_days)
+
+
+def test_the_tuned_bounds_improve_from_stage_to_stage_and_are_saved(trained, dam_rows):
+    workspace = trained[DAM][0].workspace
+    known = dam_rows[dam_rows.day < HISTORY_AS_OF]
+    stages = Training(workspace, DAM, HISTORY_AS_OF).tuned_band()
+    rows = matched(stages, known.assign(slot_ts=known.slot_ts - timedelta(1)))
+    for quantile, outputs in ((0.1, rows.lower_stages), (0.9, rows.upper_stages)):
+        constant = np.full(len(rows), rows.target.quantile(quantile))
+        misses = rows.target.to_numpy() - np.vstack([constant, np.stack(outputs).T])
+        losses = np.maximum(quantile * misses, (quantile - 1) * misses).mean(axis=1)
+        assert (np.diff(losses[1:]) < 0).all() and losses[-1] < 0.9 * losses[0]
+        assert (misses[-1] < 0).mean() == pytest.approx(quantile, abs=0.06)
+    journal = Journal(workspace.location("models/dam/settings"))
+    model = forecast_model(workspace, DAM).load()
+    assert len(journal) == 1 and asdict(model.settings) == journal.last()["settings"]
+    assert {model.outputs["raw_upper"]["tree"][-1].as_py()} == set(rows.n_trees)
+
+
+def test_drift_is_measured_on_the_matrices_that_training_stored(tables, trained):
+    workspace = trained[DAM][0].workspace
+    report = report_drift(workspace, HISTORY_AS_OF).toPandas().set_index(["market", "feature"])
+    assert len(report) == 2 * 606
+    for market in (DAM, RTM):
+        stored = workspace.table(f"features/{market.name}_matrix")
+        assert stored.version == 1 and len(stored.folders()) > 1
+        matrix = stored.read().toArrow().to_pandas().sort_values(KEY)
+        parts = labelled_rows(tables, market).part.to_numpy()
+        for feature in feature_columns(training_matrix(workspace, market, HISTORY_AS_OF)):
+            train, recent = (np.sort(matrix[feature][parts == p]) for p in ("train", "evaluated"))
+            outside = ((recent < train[0] - 1e-6) | (recent > train[-1] + 1e-6)).sum()
+            cuts = np.concatenate([train, recent]).round(6)
+            shares = [x.round(6).searchsorted(cuts, "right") / len(x) for x in (train, recent)]
+            *exact, distance = report.loc[market.name, feature]
+            expected = [len(train), len(recent), train.mean(), recent.mean(), outside]
+            assert exact == pytest.approx(expected, rel=1e-9, abs=1e-6)
+            assert distance == pytest.approx(np.abs(np.subtract(*shares)).max(), abs=0.01)
 
 
 def test_the_band_covers_most_held_out_prices_and_is_narrow(spark, tables, dam_rows):
@@ -140,6 +212,8 @@ def test_directions_are_called_better_than_by_chance(spark, tables, dam_rows):
         models.per_zone_models,
         models.walk_forward_backtest,
         models.direction_backtest,
+        models.holdout_mape_report,
+        models.feature_drift_report,
     ],
 )
 def test_without_history_there_are_no_rows(spark, empty_tables, query):
@@ -148,6 +222,7 @@ def test_without_history_there_are_no_rows(spark, empty_tables, query):
 
 def test_without_history_training_saves_nothing(workspace):
     training = Training(workspace, DAM, HISTORY_AS_OF)
-    for step in (training.learning_curve, training.ranking, training.trials, training.run):
+    studies = training.learning_curve, training.ranking, training.trials
+    for step in (*studies, training.run, training.tuned_band):
         assert step().isEmpty()
     assert not forecast_model(workspace, DAM).exists()

@@ -9,9 +9,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from quarterwatt.models import boosting, in_task, per_zone, selection
-from quarterwatt.models.model import ModelStore, feature_values
-from quarterwatt.models.settings import PATIENCE, UNTUNED, Settings, best_round
+from quarterwatt.models import boosting, per_zone, selection, trees
+from quarterwatt.models.model import ModelStore, PriceModel
+from quarterwatt.models.settings import UNTUNED, Settings
+from quarterwatt.operators.splits import split_by_fraction
 from quarterwatt.sinks.files import materialize
 from tests.compare import assert_same
 from tests.landing import slots
@@ -35,19 +36,38 @@ def rows(spark):
 
 @pytest.fixture(scope="module")
 def tuning(rows):
-    return selection.TuningRows.of(rows.select("*", feature_values(FEATURES)), FEATURES)
+    return selection.TuningRows.of(rows)
+
+
+@pytest.fixture(scope="module")
+def split(rows):
+    return materialize(split_by_fraction(rows, ["zone_id"]))
 
 
 @pytest.fixture(scope="module")
 def banded(rows):
-    return boosting.with_band(boosting.fit(rows, FEATURES, replace(SMALL, linear_start=True)), rows)
+    settings = replace(SMALL, n_trees=30, linear_start=True)
+    return boosting.fit(rows, FEATURES, settings, boosting.POINT_AND_BAND)
+
 
+def one_tree(spark, values: np.ndarray, target: np.ndarray, **settings) -> pa.Table:
+    """The nodes of a single unshrunk tree."""
+    table = pd.DataFrame(values, columns=list("abc")).assign(target=target, zone_id=1)
+    table["slot_ts"] = slots(datetime(2023, 1, 1), len(table))
+    plan = replace(SMALL, n_trees=1, learning_rate=1.0, **settings)
+    return boosting.fit(spark.createDataFrame(pa.table(table)), "abc", plan).outputs["raw_point"]
 
-def test_a_stump_takes_the_best_split_that_leaves_enough_rows():
+
+def valid_mape(model: PriceModel, split) -> float:
+    scored = model.score(split.where("split = 'valid'"))
+    return scored.selectExpr("100 * avg(abs(raw_point / target - 1))").first()[0]
+
+
+def test_a_stump_takes_the_best_split_that_leaves_enough_rows(spark):
     random = np.random.default_rng(1)
     values = random.integers(0, 12, (300, 3)).astype(float)
     target = 100 * (values[:, 1] > 10) + values[:, 2] + random.random(300)
-    ((_, prediction),) = in_task.boost(values, target, replace(SMALL, n_trees=1, max_depth=1))
+    prediction = trees.predict(one_tree(spark, values, target, max_depth=1), values)
 
     sides = [values[:, column] <= edge for column in range(3) for edge in range(12)]
     errors = [
@@ -58,55 +78,70 @@ def test_a_stump_takes_the_best_split_that_leaves_enough_rows():
     assert ((target - prediction) ** 2).sum() == pytest.approx(min(errors))
 
 
-def test_listed_nodes_predict_what_boosting_did():
-    random = np.random.default_rng(3)
-    values, target = random.integers(0, 50, (2000, 3)).astype(float), random.random(2000)
-    settings = replace(SMALL, max_depth=15, min_leaf_rows=5, feature_fraction=0.5, row_fraction=0.5)
-    *_, (_, prediction) = in_task.boost(values, target, settings)
-    predict = in_task.predictor(in_task.fit(values, target, settings, weight=0.25, first_tree=7))
-    np.testing.assert_allclose(predict(values), prediction / 4)
-
-
-def test_deep_trees_respect_depth_leaf_size_and_gain():
+def test_deep_trees_respect_depth_leaf_size_and_gain(spark):
     random = np.random.default_rng(2)
-    values, target = random.random((2000, 3)), random.random(2000)
-    settings = replace(SMALL, n_trees=1, max_depth=6)
-    ((tree, prediction),) = in_task.boost(values, target, settings)
-    assert max(tree) < 2**7
+    values, target = random.random((2000, 3)), 1000 * random.random(2000)
+    nodes = one_tree(spark, values, target, max_depth=6)
+    depths = {0: 0}
+    for node in nodes.to_pylist():
+        if node["feature"] != trees.LEAF:
+            depths |= dict.fromkeys([node["left"], node["left"] + 1], depths[node["node"]] + 1)
+    assert max(depths.values()) == 6
+    prediction = trees.predict(nodes, values)
     for leaf in np.unique(prediction):
         assert (prediction == leaf).sum() >= 50
         assert target[prediction == leaf].mean() == pytest.approx(leaf)
-    assert len(in_task.fit(values, target, replace(settings, min_gain=1.0))) == 1
+    assert len(one_tree(spark, values, target, max_depth=6, min_gain=1e9)) == 2
 
 
-def test_boosting_stops_ten_rounds_after_the_best_and_keeps_that_model(tuning, workspace):
-    train, valid = (tuning.rows.where(F.col("split") == part) for part in ("train", "valid"))
+def test_boosting_stops_ten_rounds_after_the_best_and_keeps_that_model(tuning, split, workspace):
     settings = replace(SMALL, n_trees=1000, learning_rate=0.9)
-    fitted = boosting.fit_early_stopping(train, valid, FEATURES, settings, leg_rounds=8)
-    best = best_round(fitted.valid_mape)
-    assert best > 8 and len(fitted.valid_mape) == best + PATIENCE
+    (fitted,) = tuning.fit(FEATURES, [settings])
+    best = int(np.argmin(fitted.valid_mape)) + 1
+    assert best > 8 and len(fitted.valid_mape) == best + trees.PATIENCE
     assert (np.diff(fitted.train_rmse) <= 0).all()
 
     store = ModelStore(workspace.location("model"))
-    store.save(fitted.model)
-    model, miss = store.load(), F.col("raw_point") - F.col("target")
-    mape = model.score(valid).agg(100 * F.avg(F.abs(miss / F.col("target")))).first()[0]
-    rmse = model.score(train).agg(F.sqrt(F.avg(miss**2))).first()[0]
-    assert (mape, rmse) == pytest.approx((fitted.valid_mape[best - 1], fitted.train_rmse[best - 1]))
+    store.save(PriceModel(FEATURES, settings, {"raw_point": fitted.nodes}))
+    model = store.load()
+    misses = model.score(split.where("split = 'train'")).selectExpr("raw_point - target AS miss")
+    errors = valid_mape(model, split), misses.selectExpr("sqrt(avg(miss * miss))").first()[0]
+    assert errors == pytest.approx((fitted.valid_mape[best - 1], fitted.train_rmse[best - 1]))
 
     ranking = selection.rank_features(store.split_counts(), None).orderBy("feature_rank").collect()
     assert ranking[0].feature == "level"
     assert ranking[-1] == ("constant", 0, 4, False, False)
-    assert sum(row.splits for row in ranking) == (model.trees.model.totalNumNodes - best) / 2
+    assert sum(row.splits for row in ranking) == (len(fitted.nodes) - 1 - best) / 2
+
+
+def test_a_refit_is_the_model_of_its_trial_and_every_tree_is_shrunk(tuning, split):
+    slow = Settings(60, 5, 0.01, 100, 255, feature_fraction=0.7, row_fraction=0.6)
+    candidates = [slow, SMALL, replace(SMALL, min_leaf_rows=9000)]
+    trial, *_ = trials = selection.search(tuning, FEATURES, candidates)
+    assert selection.best_trial(trials).number == 2
+    model = boosting.fit(split.where("split = 'train'"), FEATURES, trial.final_settings)
+    assert model.settings == slow and round(valid_mape(model, split), 2) == trial.valid_mape
+    leaves = model.outputs["raw_point"].to_pandas().query("tree > 0 and feature < 0")
+    assert leaves.tree.nunique() == 60 and leaves.value.abs().max() < 0.01 * 1000
+
 
+def test_models_depend_neither_on_tasks_nor_on_jobs_nor_on_checkpoints(tuning, monkeypatch):
+    plans = [replace(SMALL, max_depth=4, row_fraction=0.5), replace(SMALL, quantile=0.9)]
+    rows = materialize(tuning.rows(FEATURES))
+    whole = boosting.boost(rows, plans, tasks=1)
+    monkeypatch.setattr(trees, "_QUESTION_CELLS", 600)
+    monkeypatch.setattr(boosting, "_CELLS_PER_JOB", 3000)
+    monkeypatch.setattr(boosting, "_TREES_PER_CACHING", 1)
+    monkeypatch.setattr(boosting, "_CACHINGS_PER_CHECKPOINT", 3)
+    for one, many in zip(whole, boosting.boost(rows, plans, tasks=9)):
+        assert one.nodes == many.nodes and one.valid_mape == pytest.approx(many.valid_mape)
 
-def test_trials_in_tasks_agree_with_distributed_trials(tuning):
-    candidates = [replace(SMALL, learning_rate=0.05), SMALL, replace(SMALL, min_leaf_rows=9000)]
-    in_tasks = selection.search(tuning, candidates)
-    distributed = selection.search(tuning, candidates, task_values=0)
-    assert selection.best_trial(in_tasks).number == selection.best_trial(distributed).number == 2
-    for ours, theirs in zip(in_tasks, distributed):
-        assert ours.valid_mape == pytest.approx(theirs.valid_mape, rel=0.1)
+
+def test_tuning_never_looks_at_test_rows(tuning, split):
+    is_test = F.col("split") == "test"
+    changed = {c: F.when(is_test, -7.0).otherwise(F.col(c)) for c in ("target", "level")}
+    spoilt = split.withColumns(changed)
+    assert selection.TuningRows.of(spoilt).fit(FEATURES, [SMALL]) == tuning.fit(FEATURES, [SMALL])
 
 
 def test_drawn_settings_are_distinct_and_in_range():
@@ -120,10 +155,9 @@ def test_drawn_settings_are_distinct_and_in_range():
         assert 0.3 <= settings.feature_fraction <= 1 and 0.3 <= settings.row_fraction <= 1
 
 
-@pytest.mark.parametrize("task_values", [0, in_task.MAX_VALUES])
-def test_a_tuned_model_scores_the_same_after_loading(rows, workspace, task_values):
+def test_a_tuned_model_scores_the_same_after_loading(rows, workspace):
     store = ModelStore(workspace.location("model"))
-    scored = store.save(selection.fit_tuned(rows, FEATURES, SMALL, task_values)).score(rows)
+    scored = store.save(boosting.fit(rows, FEATURES, SMALL)).score(rows)
     assert_same(store.load().score(rows), scored)
     assert scored.agg(F.avg(F.abs(F.col("raw_point") - F.col("target")))).first()[0] < 70
     assert store.split_counts().orderBy(F.desc("splits")).first().feature == "level"
@@ -132,9 +166,9 @@ def test_a_tuned_model_scores_the_same_after_loading(rows, workspace, task_value
 @pytest.mark.parametrize("size", [1, 3])
 def test_a_handful_of_rows_still_gives_a_model(rows, size):
     few = materialize(rows.limit(size))
-    untuned = boosting.with_band(boosting.fit(few, FEATURES, replace(UNTUNED, n_trees=2)), few)
-    for model in (untuned, selection.fit_tuned(few, FEATURES, SMALL)):
-        outputs = model.score(rows).select("raw_point", *model.bounds).toPandas()
+    untuned = boosting.fit(few, FEATURES, replace(UNTUNED, n_trees=2), boosting.POINT_AND_BAND)
+    for model in (untuned, boosting.fit(few, FEATURES, SMALL)):
+        outputs = model.score(rows).select(*model.outputs).toPandas()
         assert np.isfinite(outputs.to_numpy()).all()
 
 
@@ -161,8 +195,8 @@ def test_a_stopped_save_leaves_the_earlier_model_usable(banded, workspace, stopp
     store = ModelStore(workspace.location("model"))
     store.save(banded)
     with stopped_before("model"):
-        store.save(replace(banded, bounds={}))
-    assert list(store.load().bounds) == ["raw_lower", "raw_upper"]
+        store.save(banded.in_stages([1]))
+    assert list(store.load().outputs) == ["raw_point", "raw_lower", "raw_upper"]
 
 
 def test_a_zone_model_depends_on_no_other_zone(rows):
@@ -172,3 +206,10 @@ def test_a_zone_model_depends_on_no_other_zone(rows):
         per_zone.score_zones(rows, materialize(alone), FEATURES),
         per_zone.score_zones(rows.where("zone_id = 1"), together, FEATURES),
     )
+
+
+def test_a_zone_model_is_the_pooled_model_of_its_rows(rows):
+    (zone,) = per_zone.fit_zones(rows, FEATURES, SMALL).where("zone_id = 2").collect()
+    pooled = boosting.fit(rows.where("zone_id = 2"), FEATURES, SMALL).outputs["raw_point"]
+    assert zone.features == FEATURES
+    assert [node.asDict() for node in zone.nodes] == pooled.to_pylist()

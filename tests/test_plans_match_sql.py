@@ -7,6 +7,8 @@ import pytest
 from quarterwatt.plans import (
     accuracy,
     accuracy_sql,
+    exports,
+    exports_sql,
     market,
     market_sql,
     matrices,
@@ -29,6 +31,7 @@ SQL_MODULES = {
     matrices: matrices_sql,
     publishing: publishing_sql,
     accuracy: accuracy_sql,
+    exports: exports_sql,
     streams: streams_sql,
 }
 CASES = [
@@ -39,7 +42,7 @@ CASES = [
 ]
 
 # Means that lie on a half may be rounded either way, depending on the order of their sums.
-ROUNDED_TO_CENTS = (accuracy.dam_accuracy_report, accuracy.recent_mape)
+ROUNDED_TO_CENTS = (accuracy.dam_accuracy_report, accuracy.recent_mape, exports.current_sheets)
 
 
 @pytest.mark.parametrize("landing", ["tables", "awkward_tables", "empty_tables"])

@@ -7,6 +7,7 @@ import pytest
 
 from quarterwatt.jobs.publish import daily_sheets
 from quarterwatt.sinks.files import Journal, scratch_folder, shared_folder
+from quarterwatt.sinks.keyed import WRITES_PER_MERGE, KeyedTable
 
 MARCH, APRIL = datetime(2023, 3, 12, 2, 30), datetime(2023, 4, 1)
 
@@ -82,6 +83,37 @@ def test_sheets_have_a_header_local_times_and_one_day_each(workspace, rows):
     ]
 
 
+def test_an_export_holds_only_its_current_edition(workspace, rows):
+    sheets, schema = daily_sheets(workspace, "test"), rows().schema
+    sheets.overwrite(rows((1, MARCH, 1.0), (2, APRIL, 2.0)))
+    assert values(sheets.replace_periods(rows((2, APRIL, 3.0))).read(schema)) == [1.0, 3.0]
+    assert values(sheets.replace_periods(rows(), ["20230312"]).read(schema)) == [3.0]
+    assert values(sheets.overwrite(rows((1, MARCH, 4.0))).read(schema)) == [4.0]
+    assert len(list(Path(sheets.location.path).rglob("*.csv"))) == 1
+
+
+def test_small_upserts_are_merged_and_freed_without_touching_a_large_write(workspace, rows):
+    table = workspace.table("keyed", by="slot_ts")
+    keyed = KeyedTable(table, ["id", "slot_ts"], ["x"])
+    keyed.upsert(rows(*((n, APRIL, n / 1e6) for n in range(20_000))))
+    (large,) = table.folders()["202304"]
+    for version in range(1, 3 * WRITES_PER_MERGE):
+        keyed.upsert(rows((version % 2, APRIL, float(version))).coalesce(1))
+    writes, folder = table.folders()["202304"], Path(table.location.path)
+    assert writes[0] == large and len(writes) <= WRITES_PER_MERGE
+    assert len(list(folder.glob("0*"))) <= 2 * WRITES_PER_MERGE
+    assert len(list(folder.glob("_journal/*.json"))) <= 2 * WRITES_PER_MERGE < table.version
+    assert keyed.read().count() == 20_000 and values(keyed.read().where("id < 2")) == [22.0, 23.0]
+
+
+def test_a_writer_frees_no_write_of_an_earlier_run(workspace, table, rows):
+    later = workspace.table("prices", by="slot_ts")
+    for _ in range(7):
+        later.overwrite(rows((1, MARCH, 5.0)).coalesce(1)).free_own_writes()
+    versions = [int(Path(path).name[:8]) for path in later.superseded()]
+    assert versions == [1, 4, 5, 6, 7]
+
+
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = scratch_folder(spark), scratch_folder(spark)
     assert first.path != second.path

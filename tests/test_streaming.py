@@ -1,6 +1,7 @@
 """Streams end with the batch result, whatever the order, the batch borders and the stops."""
 
 import json
+from datetime import timedelta
 from pathlib import Path
 
 import numpy as np
@@ -45,7 +46,7 @@ def test_shuffled_batches_and_a_stop_give_the_batch_result(
     result = follow(workspace)
     deliver(1)
     deliver(2)
-    with stopped_before(result.location.path):
+    with stopped_before(getattr(result, "table", result).location.path):
         follow(workspace, Pace(files_per_batch=1))
     rows = follow(workspace, Pace(files_per_batch=1)).read()
 
@@ -54,6 +55,27 @@ def test_shuffled_batches_and_a_stop_give_the_batch_result(
     assert_same(rows.select(stored), expected.select(stored))
 
 
+@pytest.mark.parametrize(
+    "follow", [prices.follow_directions, prices.follow_daily_stats, prices.follow_newest_features]
+)
+def test_a_one_row_batch_writes_no_more_as_zones_and_history_grow(spark, tmp_path, follow):
+    def rows_written(size: int) -> int:
+        workspace = Workspace(spark, str(tmp_path / str(size)))
+        times = slots(TODAY - timedelta(size - 1), size * 96)
+        keys = [(z, market, t) for z in range(size) for market in ("dam", "rtm") for t in times]
+        history = [(number, *key, 1.0, 1.0, 1.0, 1.0) for number, key in enumerate(keys)]
+        land(workspace.landing.folder, HISTORY, history)
+        follow(workspace)
+        stored = Path(workspace.base, "streams")
+        before = set(stored.rglob("*.parquet"))
+        land(workspace.landing.folder, HISTORY, [(len(keys), 0, "dam", TODAY, 2.0, 1.0, 1.0, 1.0)])
+        follow(workspace)
+        written = set(stored.rglob("*.parquet")) - before
+        return sum(pq.read_metadata(file).num_rows for file in written)
+
+    assert 2 <= rows_written(10) == rows_written(1) <= 97
+
+
 def test_a_document_appears_is_revised_and_is_withdrawn(workspace):
     workspace = Workspace(workspace.spark, workspace.base, grain="day")
     folder = document_folder(workspace, "dam_streamed")
@@ -62,7 +84,7 @@ def test_a_document_appears_is_revised_and_is_withdrawn(workspace):
         rows = [(number, 1, "dam", slot, price, None, None) for number, slot, price in scores]
         land(workspace.landing.folder, "model_scores", rows)
         forecasts.follow_scores(workspace)
-        files = [file for path in folder.paths() for file in Path(path).glob("*.json")]
+        files = Path(folder.location.path).rglob("*.json")
         return [json.loads(line) for file in files for line in file.read_text().splitlines()]
 
     *earlier, last = slots(TODAY, 96)
