@@ -84,6 +84,20 @@ def features_after_changes(stored: DataFrame, rows: DataFrame, changed: DataFram
     )
 
 
+def periods_to_read(sizes: DataFrame, changed: DataFrame) -> set[str]:
+    """The periods that hold the changed series' anchors and all that follows them.
+
+    Both frames have a series and a ``period``; ``sizes`` also has the series' ``rows`` in it.
+    """
+    firsts = changed.groupBy(*SERIES).agg(F.min("period").alias("first_changed"))
+    earlier_rows = F.when(F.col("period") < F.col("first_changed"), F.col("rows")).otherwise(0)
+    backwards = Window.partitionBy(*SERIES).orderBy(F.desc("period"))
+    in_between = (F.sum(earlier_rows).over(backwards) - earlier_rows).alias("in_between")
+    needed = sizes.join(firsts, list(SERIES)).select("period", in_between)
+    needed = needed.where(F.col("in_between") <= LONGEST_LEAD + WARM_UP_ROWS)
+    return {period for (period,) in needed.select("period").distinct().collect()}
+
+
 def period_digests(rows: DataFrame, period: Column) -> DataFrame:
     """Per series and calendar period, all that the series' newest features need from it."""
     timed = F.sort_array(F.collect_list(F.struct("slot_ts", "mcp")))

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterwatt.features.incremental import features_after_changes, price_features
+from quarterwatt.features.incremental import features_after_changes, periods_to_read, price_features
 from quarterwatt.functions.prices import bid_spread
-from quarterwatt.markets import MEASURES, SERIES_SLOT
+from quarterwatt.markets import MEASURES, SERIES, SERIES_SLOT
 from quarterwatt.session import in_parallel
-from quarterwatt.sinks.files import materialize
+from quarterwatt.sinks.files import materialize, materialized
 from quarterwatt.sinks.table import Table
 from quarterwatt.sources.landing import distinct_responses
 from quarterwatt.sources.market_feed import newest_by_stated_slot, unpack
@@ -52,15 +52,33 @@ def merge_corrections(workspace: Workspace) -> DataFrame:
 
 
 def refresh_price_features(workspace: Workspace) -> DataFrame:
-    """Build the price feature table, or update it for what was merged since it was last written."""
+    """Build the price feature table, or update it for what was merged since it was last written.
+
+    A small table of each series' rows per period tells how far back an update has to read.
+    """
     prices = corrected_prices(workspace)
     features = workspace.table("features/prices", by="slot_ts")
-    version, reflected = prices.version, features.note("price_version")
-    rows = complete_rows(prices.read()).select(*SERIES_SLOT, "mcp")
-    if reflected is None:
-        features.overwrite(price_features(rows), price_version=version)
+    sizes = workspace.table("features/price_counts", by="slot_ts")
+    version, reflected = prices.version, features.note("price_version", 0)
+    period = features.period.alias("period")
+
+    def rows_in(periods: set[str] | None) -> DataFrame:
+        return complete_rows(prices.read(periods)).select(*SERIES_SLOT, "mcp")
+
+    def count_rows() -> None:
+        periods = prices.changed_since(sizes.note("price_version", 0))
+        groups = rows_in(periods).groupBy(*SERIES, period)
+        counts = groups.agg(F.min("slot_ts").alias("slot_ts"), F.count("*").alias("rows"))
+        sizes.replace_periods(counts.drop("period"), periods, price_version=version)
+
+    if not reflected:
+        built = price_features(rows_in(None))
+        in_parallel(count_rows, lambda: features.overwrite(built, price_version=version))
     elif reflected < version:
+        count_rows()
         changed = prices.read(after_version=reflected).where(F.col("changed_in") > reflected)
-        fresh = materialize(features_after_changes(features.read(), rows, changed))
-        features.replace_groups(fresh, fresh.select(*SERIES_SLOT), price_version=version)
+        periods = periods_to_read(sizes.read().select("*", period), changed.select("*", period))
+        fresh = features_after_changes(features.read(periods), rows_in(periods), changed)
+        with materialized(fresh) as rows:
+            features.replace_groups(rows, rows.select(*SERIES_SLOT), price_version=version)
     return features.read()

@@ -41,7 +41,7 @@ def ingest_market(workspace: Workspace, market: Market) -> Table:
     landed = workspace.landing.read("market_feed").where(F.col("market") == market.name)
     table, _ = in_parallel(
         lambda: seed_prices(workspace, market),
-        lambda: raw.append_unseen(distinct_responses(landed), ["response_id"]),
+        lambda: _take_in(landed, raw),
     )
     pending = raw.read(after_version=table.note("raw_version", 0))
     if pending.isEmpty():
@@ -125,3 +125,14 @@ def price_history(workspace: Workspace) -> DataFrame:
         for name, table in tables.items()
     )
     return dam.unionByName(rtm)
+
+
+def _take_in(landed: DataFrame, raw: Table) -> None:
+    """Copy unseen responses. Ids are compared first, so that older files' bodies are not read."""
+    if raw.exists():
+        unseen = landed.select("response_id").join(raw.read(), "response_id", "left_anti")
+        (first_unseen,) = unseen.agg(F.min("response_id")).first()
+        if first_unseen is None:
+            return
+        landed = landed.where(F.col("response_id") >= first_unseen)
+    raw.append_unseen(distinct_responses(landed), ["response_id"])

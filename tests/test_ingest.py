@@ -15,6 +15,7 @@ from quarterwatt.jobs.ingest_sites import ingest_sites, site_table
 from quarterwatt.markets import SERIES_SLOT
 from quarterwatt.operators.columns import as_lists
 from quarterwatt.plans import market_sql, sites_sql
+from quarterwatt.sinks.table import Table
 from quarterwatt.sources.market_history import complete_rows
 from quarterwatt.sources.sites import SiteCatalog, SiteColumns
 from tests.compare import assert_same, run_sql
@@ -98,7 +99,9 @@ def test_one_failing_feed_does_not_stop_the_others(spark, small_tables, tmp_path
     assert_same(ingest_all(workspace).drop("rows_before"), expected)
 
 
-def test_refreshed_features_equal_a_rebuild_and_spare_older_periods(workspace, stopped_before):
+def test_refreshed_features_equal_a_rebuild_and_spare_older_periods(
+    workspace, stopped_before, monkeypatch
+):
     folder = workspace.landing.folder
     gap = TODAY - timedelta(19, hours=23)
     times = [slot for slot in slots(TODAY - timedelta(70), 70 * 96) if slot != gap]
@@ -116,5 +119,14 @@ def test_refreshed_features_equal_a_rebuild_and_spare_older_periods(workspace, s
     assert merge_corrections(workspace).where("outcome != 'kept'").isEmpty()
 
     rebuilt = price_features(complete_rows(merged.read()).select(*SERIES_SLOT, "mcp"))
+    read, periods_read = Table.read, set()
+
+    def noting_read(table, periods=None, after_version=0):
+        if table.location in (features.location, merged.location) and features.version == 1:
+            periods_read.update(table.changed_since(after_version) if periods is None else periods)
+        return read(table, periods, after_version)
+
+    monkeypatch.setattr(Table, "read", noting_read)
     assert_same(refresh_price_features(workspace), rebuilt)
+    assert periods_read == {"202303", "202304"}
     assert (features.folders()["202302"], merged.folders()["202303"]) == (february, march)
