@@ -3,7 +3,9 @@
 Documents with equal sets are first reduced to one. Candidates that hang together form a family,
 and a family's sets meet in one task, so a set travels once however many candidates it has. A family
 too large for that is confirmed in overlapping blocks. Its members that then lie outside its largest
-group are compared with all the others, block against block, so no link is lost to a cap.
+group, the strays, are compared with all the others, block against block, so no link is lost to a
+cap. Where strays are many, as among pages that only share boilerplate, the family is first split
+by an exact filter, so that just the documents that could be linked are compared.
 """
 
 from collections.abc import Iterator
@@ -13,7 +15,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterwatt.llm.arrays import from_binary, owners_of, scramble, segment_sums, to_binary
@@ -87,7 +89,8 @@ def near_duplicate_groups(
         signed = signed.withColumn("original", original)
 
         originals = signed.where("doc_id = original AND n_shingles > 0")
-        members = hold(_families(originals, trees, threshold))
+        with materialized(scan_trees(originals, trees)) as scanned:
+            members = hold(_families(candidate_pairs(scanned, originals, trees, threshold)))
         sets = texts.join(broadcast_if_small(members), "doc_id")
         sets = with_text_results(sets, list_shingles, "weight long, shingles binary").drop("text")
         roots = hold(_confirmed(hold(materialized(sets)), Fraction(str(threshold)), block_shingles))
@@ -108,11 +111,10 @@ def drop_near_duplicates(
 
 
 @contextmanager
-def _families(signed: DataFrame, trees: int, threshold: float) -> Iterator[DataFrame]:
+def _families(candidates: DataFrame) -> Iterator[DataFrame]:
     """Each ``doc_id`` that has a candidate, with the ``family`` that candidates connect it to."""
     with (
-        materialized(scan_trees(signed, trees)) as scanned,
-        connected_components(candidate_pairs(scanned, signed, trees, threshold)) as roots,
+        connected_components(candidates) as roots,
         materialized(roots.union(roots.select("root", "root").distinct())) as members,
     ):
         yield members.toDF("doc_id", "family")
@@ -125,6 +127,15 @@ def _confirmed(sets: DataFrame, threshold: Fraction, block_shingles: int) -> Ite
     def blocks_for(weight: Column) -> Column:
         return F.ceil(weight / block_shingles).cast("int")
 
+    def with_strays(members: DataFrame) -> DataFrame:
+        weights = members.groupBy("family", "root").agg(F.sum("weight").alias("weight"))
+        families = weights.groupBy("family").agg(
+            F.max(F.struct("weight", "root")).root.alias("largest"),
+            blocks_for(F.sum("weight")).alias("blocks"),
+            blocks_for(F.sum("weight") - F.max("weight")).alias("stray_blocks"),
+        )
+        return families.where("stray_blocks > 0")
+
     with ExitStack() as scratch:
         hold = scratch.enter_context
         large = sets.groupBy("family").agg(blocks_for(F.sum("weight")).alias("blocks"))
@@ -140,19 +151,50 @@ def _confirmed(sets: DataFrame, threshold: Fraction, block_shingles: int) -> Ite
 
         is_node = F.col("doc_id") == F.col("node")
         grouped = sized.where("blocks > 1").join(broadcast_if_small(roots), is_node, "left")
-        grouped = grouped.withColumn("root", F.coalesce("root", "doc_id"))
-        weights = grouped.groupBy("family", "root").agg(F.sum("weight").alias("weight"))
-        divided = weights.groupBy("family").agg(
-            F.max(F.struct("weight", "root")).root.alias("largest"),
-            blocks_for(F.sum("weight") - F.max("weight")).alias("stray_blocks"),
-        )
-        divided = hold(materialized(divided.where("stray_blocks > 0")))
-        if not divided.isEmpty():
+        grouped = grouped.withColumn("root", F.coalesce("root", "doc_id")).drop("blocks")
+        divided = hold(materialized(with_strays(grouped)))
+        (most_stray_blocks,) = divided.agg(F.max("stray_blocks")).first()
+        if most_stray_blocks:
+            if most_stray_blocks > 1:
+                unsettled = grouped.join(divided, "family", "left_semi")
+                narrowed = hold(_by_rare_shingles(unsettled, threshold))
+                grouped = grouped.drop("family").join(broadcast_if_small(narrowed), "doc_id")
+                divided = hold(materialized(with_strays(grouped)))
             tiles = _stray_tiles(grouped.join(broadcast_if_small(divided), "family"))
             roots = hold(connected_components(roots.union(_links(tiles, threshold))))
         yield roots
 
 
+@contextmanager
+def _by_rare_shingles(sets: DataFrame, threshold: Fraction) -> Iterator[DataFrame]:
+    """Smaller families that still hold every link (Chaudhuri, Ganti and Kaushik 2006).
+
+    A set may lack only so many of its shingles in a set that it is linked with. So the rarest
+    shingle that the two share is among that many rarest, plus one, of each.
+    """
+
+    def unpack(batches: Batches) -> Batches:
+        for batch in batches:
+            shingles, offsets = from_binary(batch["shingles"], np.int64)
+            owners = batch.drop_columns("shingles").take(owners_of(offsets))
+            yield owners.append_column("shingle", shingles)
+
+    key, size = ["family", "shingle"], F.col("weight") - _SET_OVERHEAD
+    entries = sets.select("family", "doc_id", "weight", "shingles").mapInArrow(
+        unpack, "family long, doc_id long, weight long, shingle long"
+    )
+    rarer = F.dense_rank().over(Window.partitionBy("doc_id").orderBy("count", "shingle")) - 1
+    is_rare = (size - F.col("rarer")) * threshold.denominator >= size * threshold.numerator
+    # Stored before they are joined back, the aggregates leave Spark free to split hot shingles.
+    with ExitStack() as scratch:
+        hold = scratch.enter_context
+        counted = entries.join(hold(materialized(entries.groupBy(key).count())), key)
+        rare = counted.withColumn("rarer", rarer).where(is_rare & (F.col("count") > 1))
+        rare = hold(materialized(rare.select(*key, "doc_id")))
+        firsts = hold(materialized(rare.groupBy(key).agg(F.min("doc_id").alias("first"))))
+        yield hold(_families(rare.join(firsts, key).select("doc_id", "first")))
+
+
 def _stray_tiles(members: DataFrame) -> DataFrame:
     """A tile for each block of a family's strays and each block of all its members."""
     blocks, stray_blocks = F.col("blocks").cast("long"), F.col("stray_blocks")
