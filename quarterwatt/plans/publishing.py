@@ -62,4 +62,4 @@ def _forecasts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _published(workspace: Workspace, name: str, candidates: DataFrame) -> DataFrame:
-    return hour_blocks(publish.Publisher(workspace, name).publish(candidates))
+    return hour_blocks(publish.Publisher(workspace, name).publish(candidates).read())
