@@ -251,7 +251,8 @@ def _without_windows(rows: pa.Table, words: Words, starts: np.ndarray, window: i
     cut_sizes = np.minimum(word_bytes[ends], bounds[owner + 1]) - cut_from
     kept_bounds = bounds - offsets_of(cut_sizes)[span_offsets]
     kept = to_binary(np.delete(data, ranges(cut_from, cut_sizes)), kept_bounds)
-    texts = pc.if_else(rows["text"].is_valid(), kept.cast(rows["text"].type), None)
+    unless_null = pa.array(np.arange(len(rows)), mask=rows["text"].is_null().to_numpy())
+    texts = kept.cast(rows["text"].type).take(unless_null)
 
     spans = pa.record_batch({"start": firsts - words.offsets[owner], "length": ends - firsts})
     spans = pa.ListArray.from_arrays(span_offsets, spans.to_struct_array())
