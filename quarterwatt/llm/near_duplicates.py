@@ -147,7 +147,8 @@ def _confirmed(sets: DataFrame, threshold: Fraction, block_shingles: int) -> Ite
         second = F.when(draw < F.col("blocks"), draw).otherwise(home)
         places = F.array_distinct(F.array(home, second))
         blocks = sized.withColumns({"tile": F.explode(places), "asks": F.lit(True)})
-        roots = hold(connected_components(_links(blocks, threshold)))
+        # Unless the links are stored, each task needs a second Python worker to shrink them.
+        roots = hold(connected_components(hold(materialized(_links(blocks, threshold)))))
 
         is_node = F.col("doc_id") == F.col("node")
         grouped = sized.where("blocks > 1").join(broadcast_if_small(roots), is_node, "left")
@@ -161,7 +162,8 @@ def _confirmed(sets: DataFrame, threshold: Fraction, block_shingles: int) -> Ite
                 grouped = grouped.drop("family").join(broadcast_if_small(narrowed), "doc_id")
                 divided = hold(materialized(with_strays(grouped)))
             tiles = _stray_tiles(grouped.join(broadcast_if_small(divided), "family"))
-            roots = hold(connected_components(roots.union(_links(tiles, threshold))))
+            links = hold(materialized(_links(tiles, threshold)))
+            roots = hold(connected_components(roots.union(links)))
         yield roots
 
 
