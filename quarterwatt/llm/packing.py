@@ -9,9 +9,7 @@ sample of the corpus, so no source or group of copies makes one large.
 """
 
 import heapq
-import os
-from collections.abc import Callable, Iterator, Sequence
-from itertools import batched
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 from typing import NamedTuple
 
@@ -22,7 +20,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quarterwatt.llm.arrays import from_binary, offsets_of, ranges, to_binary
+from quarterwatt.llm.encoding import StretchEncoder
 from quarterwatt.llm.frames import (
+    CHUNK_BYTES,
     Batches,
     corpus_bytes,
     deal,
@@ -38,9 +38,6 @@ SEQUENCE_TOKENS = 4096
 ATTENTION_COST = 1 / (6 * 2048)
 SHARD_BYTES = 8 << 20
 
-_STRETCHES_AT_ONCE = 256
-# White space after another character ends a stretch, so no stretch contains this.
-_SEPARATOR = "\x00 \x01"
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long,"
     " cost double, ids binary"
@@ -84,8 +81,9 @@ def pack_documents(
     shards = part_count(corpus_bytes(docs), shard_bytes)
 
     def tokenize(batches: Batches) -> Batches:
-        cache = StretchCache(_encoder(specification))
+        cache = None
         for chunk in text_chunks(batches):
+            cache = cache or StretchCache(StretchEncoder(specification))
             ids, offsets = cache.ids(chunk["text"])
             ended = np.insert(ids, offsets[1:], end_id).astype(shuffled_type)
             packed = to_binary(ended, offsets + np.arange(len(offsets)))
@@ -98,7 +96,7 @@ def pack_documents(
         placed = np.array(list(balance(sizes.tolist(), capacity, attention_cost)))
         document, start, length, sequence, offset = placed.T
         moved = ids[ranges(offsets[document] + start, length)].astype("<u4")
-        return pa.table(
+        pieces = pa.table(
             {
                 "doc_id": rows["doc_id"].take(document),
                 "start": start,
@@ -110,6 +108,7 @@ def pack_documents(
                 "ids": to_binary(moved, offsets_of(length)),
             }
         )
+        return pa.Table.from_batches(pieces.to_batches(part_count(CHUNK_BYTES, 4 * capacity)))
 
     tokens = (
         in_small_batches(docs)
@@ -167,23 +166,3 @@ def balance(sizes: Sequence[int], capacity: int, attention_cost: float) -> Itera
             heapq.heappush(roomiest, (length - room, cost, sequence))
         if length < -negated_size:
             heapq.heappush(waiting, (negated_size + length, document, start + length))
-
-
-def _encoder(specification: str) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray]]:
-    """Encode many stretches per call, told apart by a token; offsets would cost twice as much."""
-    # Spark gives each task one core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(specification)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    tokenizer.add_special_tokens([_SEPARATOR])
-    separator_id = tokenizer.token_to_id(_SEPARATOR)
-
-    def encode(stretches: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        joined = [_SEPARATOR.join([*some, ""]) for some in batched(stretches, _STRETCHES_AT_ONCE)]
-        encodings = tokenizer.encode_batch_fast(joined, add_special_tokens=False)
-        ids = np.concatenate([np.array(encoding.ids, np.int32) for encoding in encodings])
-        ends = np.flatnonzero(ids == separator_id)
-        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
-
-    return encode

@@ -35,7 +35,9 @@ def cut_stretches(texts: pa.Array) -> Words:
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[bounds] = True
     stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
-    is_cut[stops[_IS_ASCII_LETTER[data[stops - 1]]]] = True
+    last, lead = data.take(stops - 1, mode="clip"), data.take(stops - 2, mode="clip")
+    # Characters that begin with C3 are letters, but for the multiplication and division signs.
+    is_cut[stops[_IS_ASCII_LETTER[last] | (lead == 0xC3) & (last != 0x97) & (last != 0xB7)]] = True
 
     is_space = np.frombuffer(data.tobytes().translate(_SPACES), bool)
     runs = np.flatnonzero(is_space[1:] > is_space[:-1]) + 1
