@@ -48,7 +48,7 @@ def approximate_top_k(
         target_recall: the recall against brute force that every shard must reach when at most
             ``CALIBRATION_ROWS`` of its rows serve as queries. All rows are indexed.
     """
-    non_zero = F.exists("embedding", lambda component: component != 0)
+    non_zero = (F.array_max("embedding") != 0) | (F.array_min("embedding") != 0)
     index = partial(PrefixForest, k=k, trees=trees, target_recall=target_recall)
     queries, rows = queries.where(non_zero), rows.where(non_zero)
     return search_shards(queries, rows, k, index, "double", shard_rows)
@@ -67,6 +67,7 @@ class PrefixForest:
         scaled = vectors / np.abs(vectors).max()
         squares = (scaled**2).sum(axis=1)
         strings = self._strings(np.column_stack([scaled, np.sqrt(squares.max() - squares)])).ravel()
+        self.rough_vectors = (scaled / np.sqrt(squares.max())).astype(np.float32)
         order = strings.argsort()
         self.strings, self.rows = strings[order], (order // trees).astype(np.int32)
         self.wanted = min(_CANDIDATES_PER_RESULT * k, len(ids))
@@ -78,6 +79,7 @@ class PrefixForest:
             offered = self.candidates(queries[start : start + _VECTORS_AT_ONCE])
             for place, is_candidate in enumerate(offered, start):
                 rows = np.flatnonzero(is_candidate & (self.ids != query_ids[place]))
+                rows = self._contenders(rows, queries[place])
                 scores = np.einsum("rc,c->r", self.vectors[rows], queries[place])
                 best = np.lexsort((self.ids[rows], -scores))[: self.k]
                 found.append((np.full(len(best), place), self.ids[rows[best]], scores[best]))
@@ -101,11 +103,22 @@ class PrefixForest:
             self._offer(offered, query, lower, low[query, tree])
             self._offer(offered, query, high[query, tree], higher)
             low[query, tree], high[query, tree] = lower, higher
-            is_short[is_short] = np.count_nonzero(offered[is_short], axis=1) < self.wanted
+            # Counting with repeats is cheap, and tells which queries cannot have enough yet.
+            for place in np.flatnonzero(is_short & ((high - low).sum(axis=1) >= self.wanted)):
+                is_short[place] = np.count_nonzero(offered[place]) < self.wanted
             if not is_short.any():
                 break
         return offered
 
+    def _contenders(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+        """The candidates that single precision, with its worst error, cannot rule out."""
+        if len(rows) <= self.k:
+            return rows
+        query = (query / np.abs(query).max()).astype(np.float32)
+        scores = self.rough_vectors.take(rows, axis=0) @ query
+        slack = 2 * (len(query) + 2) * np.finfo(np.float32).eps * np.linalg.norm(query)
+        return rows[scores >= np.partition(scores, -self.k)[-self.k] - slack]
+
     def _calibrate(self, target_recall: float) -> None:
         """Want more candidates until they hold enough of the probe rows' true neighbours."""
         size = len(self.ids)

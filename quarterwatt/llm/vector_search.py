@@ -24,10 +24,11 @@ Search = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.nda
 _INDEXED = -1
 
 
-def is_finite(vector: Column | str) -> Column:
-    """Whether a vector has components and all are finite numbers."""
-    finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x.cast("double")) < float("inf")))
-    return (F.size(vector) > 0) & finite
+def is_finite(vector: str) -> Column:
+    """True if a vector has components and all are finite numbers; otherwise false or null."""
+    # NaN is the greatest double, and a search that fails gives null if any component is null.
+    doubles = F.col(vector).cast("array<double>")
+    return (F.array_max(doubles) < np.inf) & ~F.array_contains(doubles, -np.inf)
 
 
 def search_shards(
