@@ -26,6 +26,7 @@ MAX_PERIOD = 100_000
 MAX_SOURCES = 10_000
 
 _STRIPE_BYTES = 32 << 20
+_STRIPES_PER_BAND = 128
 
 Weights = Mapping[str | None, float]
 
@@ -159,21 +160,28 @@ def _with_bytes_before(
 ) -> DataFrame:
     """Add the bytes that come before each document in its shuffled source.
 
-    A source is hashed into stripes of bounded size, and running sums are taken over the stripes'
-    totals and within each stripe. So no task sees more than a stripe of even the largest source.
+    A source is hashed into stripes of bounded size, and those are grouped into bands. Running sums
+    are taken over a source's bands, a band's stripes and a stripe's documents, so that no task sees
+    much of even the largest source.
     """
     stripe_bytes = min(_STRIPE_BYTES, sum(sizes.values()) / (16 * task_count(docs.sparkSession)))
     stripes = _by_source({source: part_count(size, stripe_bytes) for source, size in sizes.items()})
     draw = F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), "text"), F.lit(seed))
     # Stripes are ranges of the draw, so the order does not depend on how many there are.
     number = F.floor((draw / 2.0**64 + 0.5) * stripes).alias("number")
-    stripe = spare_name(docs, "stripe")
-    rows = docs.withColumn(stripe, F.struct(_source().alias("source"), number))
-
-    earlier = Window.partitionBy(F.col(stripe).source).orderBy(F.col(stripe).number)
-    starts = rows.groupBy(stripe).agg(F.sum(_bytes()).alias(name))
-    starts = starts.withColumn(name, F.sum(name).over(earlier) - F.col(name))
-    within = Window.partitionBy(stripe).orderBy(draw, "text")
-    within = within.rowsBetween(Window.unboundedPreceding, 0)
-    before = F.col(name) + F.sum(_bytes()).over(within) - _bytes()
-    return rows.join(starts, stripe).withColumn(name, before).drop(stripe)
+    stripe, order, size = (spare_name(docs, column) for column in ("stripe", "order", "size"))
+    own_stripe = F.struct(_source().alias("source"), number)
+    rows = docs.withColumns({stripe: own_stripe, order: draw, size: _bytes()})
+
+    def sum_before(group: Column | str, *by: Column | str) -> Column:
+        window = Window.partitionBy(group).orderBy(*by).rowsBetween(Window.unboundedPreceding, 0)
+        return F.sum(size).over(window) - F.col(size)
+
+    band = F.col(stripe).withField("number", F.floor(F.col(stripe).number / _STRIPES_PER_BAND))
+    totals = rows.groupBy(stripe).agg(F.sum(size).alias(size)).withColumn("band", band)
+    bands = totals.groupBy("band").agg(F.sum(size).alias(size))
+    bands = bands.select("band", sum_before("band.source", "band").alias(name))
+    start = F.col(name) + sum_before("band", stripe)
+    starts = totals.join(bands, "band").select(stripe, start.alias(name))
+    before = F.col(name) + sum_before(stripe, order, size)
+    return rows.join(starts, stripe).withColumn(name, before).drop(stripe, order, size)
