@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterwatt.llm.arrays import bounded_slices, ranges
+from quarterwatt.llm.arrays import bounded_slices, offsets_of, ranges, reuse_freed_memory
 from quarterwatt.llm.vector_search import SHARD_ROWS, search_shards
 
 TREES = 192
@@ -24,6 +24,8 @@ TARGET_RECALL = 0.96
 CALIBRATION_ROWS = 64
 
 _STRING_BITS = 32
+# Prefixes that leave out this many bits or more are found in a table instead of by bisection.
+_UNLISTED_BITS = 19
 _CANDIDATES_PER_RESULT = 8
 _VECTORS_AT_ONCE = 256
 _ENTRIES_AT_ONCE = 2_000_000
@@ -60,6 +62,7 @@ class PrefixForest:
     def __init__(
         self, ids: np.ndarray, vectors: np.ndarray, k: int, trees: int, target_recall: float
     ):
+        reuse_freed_memory()
         self.ids, self.vectors, self.k = ids, vectors, k
         shape = vectors.shape[1] + 1, trees * _STRING_BITS
         self.planes = np.random.default_rng(0).standard_normal(shape, np.float32)
@@ -70,6 +73,8 @@ class PrefixForest:
         self.rough_vectors = (scaled / np.sqrt(squares.max())).astype(np.float32)
         order = strings.argsort()
         self.strings, self.rows = strings[order], (order // trees).astype(np.int32)
+        short_prefixes = trees << (_STRING_BITS - _UNLISTED_BITS)
+        self.starts = offsets_of(np.bincount(strings >> _UNLISTED_BITS, minlength=short_prefixes))
         self.wanted = min(_CANDIDATES_PER_RESULT * k, len(ids))
         self._calibrate(target_recall)
 
@@ -90,7 +95,7 @@ class PrefixForest:
         scaled = queries / np.abs(queries).max(axis=1, keepdims=True)
         strings = self._strings(np.pad(scaled, [(0, 0), (0, 1)]))
         # The longest prefix is shared with one of the two strings around the query's own place.
-        low = self.strings.searchsorted(strings)
+        low = self.strings.searchsorted(strings.T).T
         around = self.strings.take([low - 1, low], mode="clip")
         unmatched_bits = np.frexp((around ^ strings).min(axis=0))[1]
 
@@ -99,7 +104,11 @@ class PrefixForest:
         for dropped in range(unmatched_bits.min(), _STRING_BITS + 1):
             tree, query = np.nonzero((is_short[:, None] & (unmatched_bits <= dropped)).T)
             prefixes = strings[query, tree] >> dropped << dropped
-            lower, higher = self.strings.searchsorted([prefixes, prefixes + (1 << dropped)])
+            ends = np.array([prefixes, prefixes + (1 << dropped)])
+            if dropped >= _UNLISTED_BITS:
+                lower, higher = self.starts[ends >> _UNLISTED_BITS]
+            else:
+                lower, higher = self.strings.searchsorted(ends)
             self._offer(offered, query, lower, low[query, tree])
             self._offer(offered, query, high[query, tree], higher)
             low[query, tree], high[query, tree] = lower, higher
