@@ -15,7 +15,7 @@ _M_TRIM_THRESHOLD, _M_MMAP_THRESHOLD = -1, -3
 
 
 def reuse_freed_memory() -> None:
-    """Have this worker keep up to 256 MB of freed arrays for the next ones.
+    """Have this worker keep up to 160 MB of freed arrays for the next ones.
 
     By default each large temporary array is mapped and unmapped, and on virtual machines the page
     faults can cost several times as much as the arithmetic.
@@ -23,7 +23,7 @@ def reuse_freed_memory() -> None:
     if platform.libc_ver()[0] == "glibc":
         mallopt = ctypes.CDLL(None).mallopt
         mallopt(_M_MMAP_THRESHOLD, 32 << 20)
-        mallopt(_M_TRIM_THRESHOLD, 256 << 20)
+        mallopt(_M_TRIM_THRESHOLD, 160 << 20)
         pa.set_memory_pool(pa.system_memory_pool())
 
 

@@ -43,7 +43,7 @@ from quarterwatt.llm.frames import (
 from quarterwatt.llm.words import Words
 
 WINDOW_WORDS = 50
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 4 << 20
 
 _QUESTIONS = "bucket int, sender int, keys binary, first_ids binary"
 _ANSWERS = "sender int, bucket int, length int, size int, bits binary"
