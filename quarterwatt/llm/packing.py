@@ -114,7 +114,7 @@ def pack_documents(
         in_small_batches(docs)
         .select(F.col("doc_id").cast("long"), "text")
         .mapInArrow(tokenize, "doc_id long, ids binary")
-        .withColumn("shard", hash_part(F.coalesce("doc_id", F.xxhash64("ids")), shards))
+        .withColumn("shard", hash_part(F.xxhash64("doc_id", "ids"), shards))
     )
     return deal(tokens, "shard", shards).groupBy("shard").applyInArrow(pack_shard, _PIECES)
 

@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarterwatt.llm.arrays import (
@@ -32,6 +33,7 @@ from quarterwatt.llm.arrays import (
     segment_sums,
     to_binary,
 )
+from quarterwatt.llm.exchange import FAN_OUT, LAST_ID, QUESTIONS, Exchange, answer_bits
 from quarterwatt.llm.frames import (
     corpus_bytes,
     deal,
@@ -45,10 +47,7 @@ from quarterwatt.llm.words import Words
 WINDOW_WORDS = 50
 BLOCK_BYTES = 4 << 20
 
-_QUESTIONS = "bucket int, sender int, keys binary, first_ids binary"
-_ANSWERS = "sender int, bucket int, length int, size int, bits binary"
 _RESULTS = "n_words long, n_removed long, removed_spans array<struct<start: long, length: long>>"
-_LAST_ID = np.iinfo(np.int64).max
 
 
 def remove_repeats(
@@ -56,6 +55,7 @@ def remove_repeats(
     window: int = WINDOW_WORDS,
     first_length: int | None = None,
     block_bytes: int = BLOCK_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Cut from ``text`` every word in a run of ``window`` words that a smaller ``doc_id`` has too.
 
@@ -70,7 +70,7 @@ def remove_repeats(
     Args:
         first_length: the length at which doubling starts; by default a quarter of the window.
         block_bytes: about how much text a task holds at once, at 30 bytes of memory for each.
-            Raise it with the corpus, to keep many fingerprints in each shuffled row.
+        fan_out: the most rows over which a block spreads its fingerprints of one level.
     """
     lengths = doubling_lengths(first_length or part_count(window, 4), window)
     cores = docs.sparkSession.sparkContext.defaultParallelism
@@ -78,12 +78,17 @@ def remove_repeats(
     results = StructType.fromDDL(_RESULTS)
     docs = in_small_batches(docs).drop(*results.names)
     block = spare_name(docs, "block")
-    # Every level reads this same exchange, which Spark therefore runs once.
-    blocks = deal(docs.withColumn(block, hash_part("doc_id", parts)), block, parts).groupBy(block)
-
-    answers = _count_level(blocks, None, lengths, lengths[0], parts)
-    for length in lengths[1:]:
-        answers = answers.union(_count_level(blocks, answers, lengths, length, parts))
+    # The text takes part in the hash so that a null or repeated id does not fill one block.
+    numbered = docs.withColumn(block, hash_part(F.xxhash64("doc_id", "text"), parts))
+    # Every level reads this same shuffle, which Spark therefore runs once.
+    blocks = deal(numbered, block, parts).groupBy(block)
+
+    answers = so_far = None
+    for levels in range(1, len(lengths) + 1):
+        exchange = Exchange.among(parts, fan_out, by_id=levels == len(lengths))
+        latest = _count_level(blocks, so_far, lengths[:levels], exchange)
+        answers = latest if answers is None else answers.union(latest)
+        so_far = deal(answers, "sender", parts).groupBy("sender")
 
     def cut(rows: pa.Table, heard: pa.Table) -> pa.Table:
         reuse_freed_memory()
@@ -93,8 +98,7 @@ def remove_repeats(
         is_late = level.answered(heard)[level.places] | (level.ids > level.first_ids[level.places])
         return _without_windows(rows, words, level.starts[is_late], window)
 
-    paired = blocks.cogroup(deal(answers, "sender", parts).groupBy("sender"))
-    return paired.applyInArrow(cut, StructType([*docs.schema, *results]))
+    return blocks.cogroup(so_far).applyInArrow(cut, StructType([*docs.schema, *results]))
 
 
 def doubling_lengths(first: int, window: int) -> list[int]:
@@ -142,9 +146,7 @@ class _Level:
 
     def answered(self, heard: pa.Table) -> np.ndarray:
         """The bit that came back for each distinct window."""
-        heard = heard.filter(pc.equal(heard["length"], self.length)).sort_by("bucket")
-        packed, offsets = from_binary(heard["bits"])
-        return np.unpackbits(packed).view(bool)[ranges(8 * offsets[:-1], heard["size"].to_numpy())]
+        return answer_bits(heard.filter(pc.equal(heard["length"], self.length)))
 
     def doubled(self, length: int, heard: pa.Table, word_ids, words_left) -> "_Level":
         """The windows of the next length whose halves both occur in more than one document."""
@@ -162,7 +164,7 @@ class _Level:
 
 def _climb(words: Words, rows: pa.Table, heard: pa.Table | None, lengths: Sequence[int]) -> _Level:
     """A block's candidates of the last of ``lengths``, given the answers for the shorter ones."""
-    ids = rows["doc_id"].cast(pa.int64()).fill_null(_LAST_ID).to_numpy()
+    ids = rows["doc_id"].cast(pa.int64()).fill_null(LAST_ID).to_numpy()
     word_ids, hashes = np.repeat(ids, words.counts), words.hashes()
     words_left = np.repeat(words.offsets[1:], words.counts) - np.arange(len(hashes))
     half = 1
@@ -179,59 +181,22 @@ def _climb(words: Words, rows: pa.Table, heard: pa.Table | None, lengths: Sequen
 
 
 def _count_level(
-    blocks: GroupedData, answers: DataFrame | None, lengths: Sequence[int], length: int, parts: int
+    blocks: GroupedData, answers: GroupedData | None, lengths: Sequence[int], exchange: Exchange
 ) -> DataFrame:
-    """One bit per distinct candidate of each block, telling whether another block has it too.
-
-    At the last level the bit tells whether another block has it under a smaller id.
-    """
-    is_last = length == lengths[-1]
+    """The exchange's answers for each block's distinct candidates of the last of ``lengths``."""
 
     def ask(rows: pa.Table, heard: pa.Table | None) -> pa.Table:
         reuse_freed_memory()
-        level = _climb(Words.of(rows["text"]), rows, heard, lengths[: lengths.index(length) + 1])
-        buckets = ((level.fingerprints >> 32) * parts >> 32).astype(np.int32)
-        offsets = run_offsets(buckets)
-        keys = level.checks if is_last else level.fingerprints.astype(np.uint32)
-        return pa.table(
-            {
-                "bucket": buckets[offsets[:-1]],
-                "sender": pa.repeat(rows.columns[-1][0], len(offsets) - 1),
-                "keys": to_binary(keys, offsets),
-                "first_ids": to_binary(level.first_ids, offsets * is_last),
-            }
-        )
-
-    def answer(asked: pa.Table) -> pa.Table:
-        keys, offsets = from_binary(asked["keys"], np.uint64 if is_last else np.uint32)
-        places = pc.dictionary_encode(pa.array(keys)).indices.to_numpy()
-        if is_last:
-            ids, _ = from_binary(asked["first_ids"], np.int64)
-            smallest = np.full(len(keys), _LAST_ID)
-            np.minimum.at(smallest, places, ids)
-            bits = smallest[places] < ids
-        else:
-            bits = np.bincount(places)[places] > 1
-        sizes = np.diff(offsets)
-        byte_offsets = offsets_of((sizes + 7) // 8)
-        padded = np.zeros(8 * byte_offsets[-1], bool)
-        padded[ranges(8 * byte_offsets[:-1], sizes)] = bits
-        return pa.table(
-            {
-                "sender": asked["sender"],
-                "bucket": asked["bucket"],
-                "length": np.full(len(asked), length, np.int32),
-                "size": sizes.astype(np.int32),
-                "bits": to_binary(np.packbits(padded), byte_offsets),
-            }
-        )
+        level = _climb(Words.of(rows["text"]), rows, heard, lengths)
+        keys = level.checks if exchange.by_id else level.fingerprints
+        block = rows.columns[-1][0].as_py()
+        return exchange.questions(block, level.fingerprints, keys, level.first_ids)
 
     if answers is None:
-        questions = blocks.applyInArrow(lambda rows: ask(rows, None), _QUESTIONS)
+        questions = blocks.applyInArrow(lambda rows: ask(rows, None), QUESTIONS)
     else:
-        heard = deal(answers, "sender", parts).groupBy("sender")
-        questions = blocks.cogroup(heard).applyInArrow(ask, _QUESTIONS)
-    return deal(questions, "bucket", parts).groupBy("bucket").applyInArrow(answer, _ANSWERS)
+        questions = blocks.cogroup(answers).applyInArrow(ask, QUESTIONS)
+    return exchange.answers(questions).withColumn("length", F.lit(lengths[-1]))
 
 
 def _without_windows(rows: pa.Table, words: Words, starts: np.ndarray, window: int) -> pa.Table:

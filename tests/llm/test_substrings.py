@@ -67,6 +67,14 @@ def test_a_passage_in_every_document_stays_in_the_first_and_texts_move_once(spar
     assert plan.count("FileScan") == 1
 
 
+def test_relayed_fingerprints_and_a_crowded_id_give_the_same_cuts(spark):
+    choose = random.Random(1)
+    ids = [*range(100), *[None] * 50, *[40] * 50]
+    rows = [(doc_id, " ".join(choose.choices("abc", k=choose.randrange(30)))) for doc_id in ids]
+    result = remove_repeats(frame(spark, rows), 7, block_bytes=1000, fan_out=5)
+    assert in_order(found(result)) == in_order(brute_force(rows, 7))
+
+
 def test_a_block_may_arrive_in_several_batches(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
