@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegralType
 
+from quarterwatt.llm.routing import ROUNDING_SLACK
 from quarterwatt.llm.vector_search import SHARD_ROWS, best_pairs, search_shards
 
 LEAF_POINTS = 64
@@ -21,7 +22,6 @@ LEAF_POINTS = 64
 # Each level's covering radius is this much smaller than the one above (Beygelzimer et al. 2006).
 _BASE = 1.3
 _FEWEST_IN_SUBTREE = 16
-_ROUNDING_SLACK = 1e-9
 
 
 def exact_top_k(
@@ -144,4 +144,4 @@ def _cover(vectors: np.ndarray, radius: float) -> list[np.ndarray]:
 
 def _bound(asking: Node, held: Node) -> float:
     reach = (asking.norm + asking.radius) * (held.norm + held.radius)
-    return asking.centre @ held.centre + reach * (1 + _ROUNDING_SLACK) - asking.norm * held.norm
+    return asking.centre @ held.centre + reach * (1 + ROUNDING_SLACK) - asking.norm * held.norm

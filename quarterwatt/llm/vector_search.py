@@ -1,7 +1,8 @@
 """Top-k search over shards, which both vector indexes share.
 
-Rows are hashed into shards of bounded size. A task indexes a shard once and streams the blocks of
-queries through it, and each query's best rows of all shards are merged.
+Near rows share shards of bounded size, and a query goes to the shards that may hold its results. A
+task indexes a shard once and streams the blocks of queries through it, and each query's best rows
+of all its shards are merged.
 """
 
 from collections.abc import Callable
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quarterwatt.llm.arrays import ranges, run_offsets
 from quarterwatt.llm.frames import Batches, deal, groups, hash_part, part_count
+from quarterwatt.llm.routing import Routing
 
 SHARD_ROWS = 8192
 BLOCK_QUERIES = 4096
@@ -52,11 +54,9 @@ def search_shards(
         )
         for frame in (queries, rows)
     )
-    shards = part_count(rows.count(), shard_rows)
-    blocks = part_count(queries.count(), BLOCK_QUERIES)
-    every_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
-    asked = queries.withColumns({"shard": every_shard, "block": hash_part("vec_id", blocks)})
-    indexed = rows.withColumns({"shard": hash_part("vec_id", shards), "block": F.lit(_INDEXED)})
+    routing, blocks = Routing.of(rows, shard_rows), part_count(queries.count(), BLOCK_QUERIES)
+    asked = routing.sent(queries, k).withColumn("block", hash_part("vec_id", blocks))
+    indexed = routing.placed(rows).withColumn("block", F.lit(_INDEXED))
 
     def search_all(batches: Batches) -> Batches:
         indexed_key = search = None
@@ -72,7 +72,7 @@ def search_shards(
 
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        deal(indexed.unionByName(asked), "shard", shards)
+        deal(indexed.unionByName(asked), "shard", routing.shards)
         .sortWithinPartitions("shard", "width", "block", "vec_id")
         .mapInArrow(search_all, f"query_id long, vec_id long, score {number_type}")
         .select("query_id", F.dense_rank().over(best_first).alias("rank"), "vec_id", "score")

@@ -5,6 +5,7 @@ import pytest
 
 from quarterwatt.llm.cover_tree import DualTreeSearch, build_cover_tree, exact_top_k
 from quarterwatt.llm.prefix_forest import PrefixForest, approximate_top_k
+from quarterwatt.llm.routing import Routing
 from quarterwatt.llm.vector_search import recall
 from tests.llm.corpora import frame, with_extras
 
@@ -44,6 +45,24 @@ def test_exact_search_matches_brute_force(spark, shape):
     assert sorted(map(tuple, found.collect())) == brute_force(vectors, 10, 5)
 
 
+def test_queries_skip_most_shards_of_clustered_vectors_and_lose_no_result(spark):
+    vectors = clustered(6000, 32)
+    rows = vector_frame(spark, vectors)
+    routing = Routing.of(rows, shard_rows=100, sample_rows=500)
+    homes = dict(routing.placed(rows).select("vec_id", "shard").collect())
+    sent = routing.sent(rows.where("vec_id % 10 = 0"), k=5).select("vec_id", "shard").collect()
+    assert len(sent) == len(set(sent)) < 0.15 * 600 * routing.shards
+    assert {(query, homes[row]) for query, _, row, _ in brute_force(vectors, 10, 5)} <= set(sent)
+
+
+def test_a_crowd_of_copies_is_spread_over_shards_of_equal_size(spark):
+    vectors = clustered(6000, 8)
+    vectors[::3] = vectors[0]
+    rows = vector_frame(spark, vectors)
+    sizes = dict(Routing.of(rows, shard_rows=500).placed(rows).groupBy("shard").count().collect())
+    assert sorted(sizes) == list(range(12)) and max(sizes.values()) < 600
+
+
 def test_every_node_covers_its_points_and_children_divide_them():
     vectors = clustered(2000, 8)
     pending = [build_cover_tree(vectors)]
