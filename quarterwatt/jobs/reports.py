@@ -9,6 +9,7 @@ from quarterwatt.forecasting.accuracy import daily_errors, incomplete_days, join
 from quarterwatt.forecasting.directions import daily_matches
 from quarterwatt.functions.prices import direction
 from quarterwatt.functions.slots import day_of, format_day, parse_day
+from quarterwatt.jobs.forecast_archive import ForecastArchive
 from quarterwatt.jobs.ingest_markets import ingest_market
 from quarterwatt.markets import DAM, RTM, ZONE_SLOT
 from quarterwatt.session import in_parallel
@@ -35,12 +36,14 @@ def extend_dam_report(workspace: Workspace, as_of: date) -> DataFrame:
 
     Days that cannot be graded are listed in 'reports/dam_incomplete_days'.
     """
-    records = forecast_feed.dam_point_records(workspace.landing.read("forecast_feed"))
-    due = records.where(day_of() <= as_of + timedelta(DAM_REPORT_REACH_DAYS))
-    prices, forecasts = in_parallel(
-        lambda: ingest_market(workspace, DAM),
-        lambda: materialize(forecast_feed.standing_forecasts(_unreported(workspace, "dam", due))),
-    )
+
+    def due_forecasts() -> DataFrame:
+        archive = ForecastArchive(workspace, "dam", forecast_feed.dam_point_records, "record_id")
+        records = _unreported(workspace, "dam", archive)
+        due = records.where(day_of() <= as_of + timedelta(DAM_REPORT_REACH_DAYS))
+        return materialize(forecast_feed.standing_forecasts(due))
+
+    prices, forecasts = in_parallel(lambda: ingest_market(workspace, DAM), due_forecasts)
     actuals = cleared_prices(prices.read(prices.periods_of(forecasts)))
     days = daily_errors(slot_errors(forecasts, actuals)).where("complete")
     figures = [F.round(name, 2).alias(name) for name in DAM_FIGURES]
@@ -54,12 +57,15 @@ def extend_dam_report(workspace: Workspace, as_of: date) -> DataFrame:
 
 def extend_direction_report(workspace: Workspace, as_of: date) -> DataFrame:
     """Refresh both markets, append the finished days with any call and return the whole report."""
-    records = forecast_feed.direction_records(workspace.landing.read("forecast_feed"))
-    due = records.where(day_of() < as_of)
+
+    def due_calls() -> DataFrame:
+        parse = forecast_feed.direction_records
+        archive = ForecastArchive(workspace, "dir", parse, "revision", "record_id")
+        due = _unreported(workspace, "dir", archive).where(day_of() < as_of)
+        return materialize(forecast_feed.standing_calls(due))
+
     dam, rtm, calls = in_parallel(
-        lambda: ingest_market(workspace, DAM),
-        lambda: ingest_market(workspace, RTM),
-        lambda: materialize(forecast_feed.standing_calls(_unreported(workspace, "dir", due))),
+        lambda: ingest_market(workspace, DAM), lambda: ingest_market(workspace, RTM), due_calls
     )
     periods = dam.periods_of(calls)
     prices = join_slots(
@@ -75,18 +81,17 @@ def with_sheet_dates(report: DataFrame) -> DataFrame:
     return report.withColumn("report_date", format_day("report_date"))
 
 
-def _unreported(workspace: Workspace, name: str, records: DataFrame) -> DataFrame:
+def _unreported(workspace: Workspace, name: str, archive: ForecastArchive) -> DataFrame:
     """The records of days after all that their zone has in the log or the report."""
     log = workspace.landing.read("report_log").where(F.col("report") == name)
     reported = log.select("zone_id", parse_day("report_date").alias("report_date"))
     report = report_table(workspace, name)
     if report.exists():
         reported = reported.unionByName(report.read().select(reported.columns))
-    last_days = reported.groupBy("zone_id").agg(F.max("report_date").alias("last_reported"))
-    is_new = F.col("last_reported").isNull() | (day_of() > F.col("last_reported"))
+    last_days = reported.groupBy("zone_id").agg(F.max("report_date").alias("last_day"))
     # Once stored, the zones' days have a known size; if it is small, records are not shuffled here.
-    joined = records.join(materialize(last_days), "zone_id", "left")
-    return joined.where(is_new).select(records.columns)
+    stored_days, _ = in_parallel(lambda: materialize(last_days), archive.take_in)
+    return archive.after(stored_days)
 
 
 def _extend(workspace: Workspace, name: str, days: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarterwatt.sinks.files import Location
 
@@ -76,6 +77,17 @@ class Landing:
             reader = reader.schema(SCHEMAS[name])
         return reader.parquet(self.location(name).path)
 
+    def files(self, name: str) -> DataFrame:
+        """An input's files, unread: ``path``, ``length`` and when ``modified``, in milliseconds."""
+        path = self.location(name).path
+        listing = self.spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+        return listing.select("path", "length", F.unix_millis("modificationTime").alias("modified"))
+
+    def read_since(self, name: str, modified: int) -> DataFrame:
+        """The rows of the files modified at that time or later; the others are not opened."""
+        since = F.timestamp_millis(F.lit(modified))
+        return self.read(name).where(F.col("_metadata.file_modification_time") >= since)
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """An input as a stream of its files."""
         reader = self.spark.readStream.schema(SCHEMAS[name])
