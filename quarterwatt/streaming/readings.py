@@ -17,7 +17,8 @@ _SITE_ROWS = "site_id bigint, feature string, slot_ts timestamp_ntz, run_id bigi
 def follow_site_feed(workspace: Workspace, pace: Pace = CATCH_UP) -> Table:
     """Keep the current site forecasts, cutting over whenever a batch is completed or revised."""
     stream = Stream(workspace, "site_feed", pace)
-    current = stream.table("current", by="slot_ts")
+    # Stored by day, so that a cut-over rewrites little besides the slots that it replaces.
+    current = stream.table("current", by="slot_ts", grain="day")
     archive = SiteArchive(workspace, "streamed_site_responses")
     no_rows = workspace.spark.createDataFrame([], _SITE_ROWS)
 

@@ -45,9 +45,9 @@ class Stream:
         """A landed input as a stream."""
         return self.workspace.landing.stream(name, self.pace.files_per_batch)
 
-    def table(self, name: str, by: str | None = None) -> Table:
+    def table(self, name: str, by: str | None = None, grain: str | None = None) -> Table:
         """One of the stream's tables."""
-        return self.workspace.table(f"streams/{self.name}/{name}", by)
+        return self.workspace.table(f"streams/{self.name}/{name}", by, grain)
 
     def keyed(self, name: str, by: str | None, keys: Sequence[str], *version: str) -> KeyedTable:
         """One of the stream's tables, with a current row for each key."""
