@@ -133,7 +133,7 @@ def multilingual(spark):
 
 
 def test_languages_are_identified_for_unseen_and_odd_documents(spark, multilingual):
-    odd = frame(spark, [*ODD_ROWS, (9200, "bada " * 1000 + "Kilo " * 500_000)])
+    odd = frame(spark, [*ODD_ROWS, (9200, "bada " * 1000 + "Kilo " * 500_000), (9300, "日本語")])
     unlabelled = odd.withColumn("lang", F.when(F.col("doc_id") < 9003, "blank"))
     filters = fit_language_filters(multilingual.where("doc_id < 200").union(unlabelled))
     assert filters.languages == list(ALPHABETS)
@@ -143,7 +143,9 @@ def test_languages_are_identified_for_unseen_and_odd_documents(spark, multilingu
     assert all(rows[n].lang_pred == rows[n].lang and rows[n].score > 0.8 for n in range(200, 300))
     undetermined = {row.doc_id: row.score for row in rows.values() if row.lang_pred == "und"}
     assert undetermined == dict.fromkeys([9000, 9001, 9002, 9004, 9005], 0)
-    assert [rows[n].lang_pred for n in (9003, 9006, 9100, None, 9200)] == ["aa"] * 4 + ["bb"]
+    assert [rows[n].lang_pred for n in (9003, 9300, 9100, None, 9200)] == ["aa"] * 4 + ["bb"]
+    # This text is no tie: its "iß" is an n-gram of the third language.
+    assert rows[9006].lang_pred == "cc" and 0 == rows[9300].score < rows[9006].score < 0.1
 
 
 def test_a_crowded_filter_does_not_win_by_false_positives(spark, multilingual):
