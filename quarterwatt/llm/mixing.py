@@ -5,28 +5,37 @@ a source with weight w is released at slot floor(k / w) and due before slot ceil
 slot takes the released block with the earliest deadline. Then no source is ever a whole block ahead
 of or behind its share, so every stretch of the stream has the target mix (Baruah et al. 1996).
 
-The schedule repeats, so only one period is worked out, whose length does not depend on the data.
-A block's slot follows from its number by arithmetic, and nothing is sorted globally.
+Weights are not rounded. Tasks work out the schedule in ranges of bounded size, documents are joined
+to their block's slot, and nothing is sorted globally.
 """
 
-import heapq
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from quarterwatt.llm.frames import part_count, spare_name, task_count
+from quarterwatt.llm.frames import Batches, deal, part_count, spare_name, task_count
+from quarterwatt.llm.pfair import Schedule, linked_ranges
 
 BLOCK_BYTES = 8192
-MAX_PERIOD = 100_000
 MAX_SOURCES = 10_000
 
 _STRIPE_BYTES = 32 << 20
 _STRIPES_PER_BAND = 128
+_RANGE_BLOCKS = 16_384
+# A range hands on up to one block of each source, which must stay a small part of its work.
+_RANGE_BLOCKS_PER_SOURCE = 64
+_RANGES = pa.schema(
+    {"number": "int32", "start": "int64", "stop": "int64", "waiting": pa.list_(pa.int32())}
+)
+_TURNS = pa.schema(
+    {"source": "string", "weight": "double"}
+    | dict.fromkeys(["block", "release", "deadline", "slot"], "int64")
+)
 
 Weights = Mapping[str | None, float]
 
@@ -54,38 +63,43 @@ def mix_sources(
     ``release``, ``deadline`` and ``slot``, and the document's ``position`` in the stream, in bytes.
     ``selected`` marks the slots before the first source runs out, in which the mix is exact.
 
-    Weights are rounded down to multiples of 1 / ``MAX_PERIOD`` unless they are simple fractions.
+    Weights are scaled to add up to one over the sources that have rows. However small its weight,
+    a source is less than one block off its share of the selected slots.
     A source without weight gets nulls and is not selected. A null source is a source of its own,
     under the key None. A document weighs its text's bytes plus one, so null and empty texts take
     part, and a long one takes up as many blocks as it fills. Repeated rows and null ids each get
     a position of their own.
 
     Raises:
-        ValueError: if a weight is negative, or there are more than ``MAX_SOURCES`` sources.
+        ValueError: if a weight is negative or so small that positions overflow 64 bits, or there
+            are more than ``MAX_SOURCES`` sources.
     """
     sizes = _source_bytes(docs)
     shares = _whole_shares({source: weights.get(source, 0) for source in sizes})
-    period = sum(shares.values())
-    slots = dict(zip(shares, pfair_period(list(shares.values()))))
-    ends = [divmod(part_count(sizes[source], block_bytes), shares[source]) for source in shares]
-    horizon = min((n * period + own[k] for (n, k), own in zip(ends, slots.values())), default=0)
-
-    before, turn = spare_name(docs, "before"), spare_name(docs, "turn")
+    # Each source gets one block more than it has, whose slot says when it runs out.
+    blocks = [part_count(sizes[source], block_bytes) + 1 for source in shares]
+    schedule = Schedule(list(shares.values()), blocks)
+    if schedule.end * block_bytes >= 2**63:
+        raise ValueError("a weight is so small that its source's positions overflow 64 bits")
+    ranges = _ranges(docs.sparkSession, schedule)
+
+    before, name = spare_name(docs, "before"), spare_name(docs, "turn")
     rows = _with_bytes_before(docs, before, sizes, seed)
-    block, share = F.expr(f"{before} div {block_bytes}"), _by_source(shares)
-    turns = F.broadcast(_turns(docs, slots).select(F.struct("*").alias(turn)))
-    is_turn = _source().eqNullSafe(F.col(turn).source) & (block % share == F.col(turn).number)
-    slot = _floor_div(block, share) * period + F.col(turn).slot
+    block, turn = F.expr(f"{before} div {block_bytes}"), F.col(name)
+    turns = _turns(docs.sparkSession, schedule, ranges, list(shares))
+    # Spark would size the turns by their few ranges, and broadcast them however many they are.
+    turns = turns.select(F.struct("*").alias(name)).hint("shuffle_hash")
+    is_turn = _source().eqNullSafe(turn.source) & (block == turn.block)
     placed = {
-        "target_weight": F.coalesce(share / max(period, 1), F.lit(0.0)),
+        "target_weight": F.coalesce(turn.weight, F.lit(0.0)),
         "block": block,
-        "release": _floor_div(block * period, share),
-        "deadline": _floor_div((block + 1) * period + share - 1, share),
-        "slot": slot,
-        "position": slot * block_bytes + F.col(before) % block_bytes,
-        "selected": F.coalesce(slot < horizon, F.lit(False)),
+        "release": turn.release,
+        "deadline": turn.deadline,
+        "slot": turn.slot,
+        "position": turn.slot * block_bytes + F.col(before) % block_bytes,
+        "selected": F.coalesce(turn.slot < _horizon(schedule, ranges), F.lit(False)),
     }
-    return rows.join(turns, is_turn, "left").withColumns(placed).drop(before, turn)
+    return rows.join(turns, is_turn, "left").withColumns(placed).drop(before, name)
 
 
 def pfair_period(shares: Sequence[int]) -> list[list[int]]:
@@ -93,17 +107,9 @@ def pfair_period(shares: Sequence[int]) -> list[list[int]]:
 
     Equal deadlines go to the source that is listed first.
     """
-    period = sum(shares)
     slots = [[] for _ in shares]
-    unreleased, released = [(0, source) for source in range(len(shares))], []
-    for slot in range(period):
-        while unreleased and unreleased[0][0] <= slot:
-            _, source = heapq.heappop(unreleased)
-            deadline = -(-(len(slots[source]) + 1) * period // shares[source])
-            heapq.heappush(released, (deadline, source))
-        _, source = heapq.heappop(released)
+    for source, *_, slot in Schedule(shares, shares).run(0, sum(shares)):
         slots[source].append(slot)
-        heapq.heappush(unreleased, (len(slots[source]) * period // shares[source], source))
     return slots
 
 
@@ -115,10 +121,6 @@ def _bytes() -> Column:
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
 
 
-def _floor_div(numerator: Column, denominator: Column) -> Column:
-    return F.call_function("div", numerator, denominator)
-
-
 def _by_source(numbers: Mapping[str | None, int]) -> Column:
     """Each row's number, or null if its source has none."""
     named = {source: number for source, number in numbers.items() if source is not None}
@@ -135,24 +137,51 @@ def _source_bytes(docs: DataFrame) -> dict[str | None, int]:
 
 
 def _whole_shares(weights: Weights) -> dict[str | None, int]:
-    """Positive whole numbers in proportion to the weights, adding up to at most ``MAX_PERIOD``."""
+    """Whole numbers in exact proportion to the positive weights."""
     if any(weight < 0 for weight in weights.values()):
         raise ValueError("weights must not be negative")
     exact = {source: Fraction(str(weight)) for source, weight in weights.items() if weight}
-    total = sum(exact.values())
-    period = min(math.lcm(*((weight / total).denominator for weight in exact.values())), MAX_PERIOD)
-    shares = {source: int(weight / total * period) for source, weight in exact.items()}
-    return {source: share for source, share in shares.items() if share}
-
-
-def _turns(docs: DataFrame, slots: Mapping[str | None, list[int]]) -> DataFrame:
-    """One period as rows, of which there are at most ``MAX_PERIOD``."""
-    columns = {
-        "source": pa.array([source for source, own in slots.items() for _ in own], pa.string()),
-        "number": pa.array([n for own in slots.values() for n in range(len(own))], pa.int64()),
-        "slot": np.array([slot for own in slots.values() for slot in own], np.int64),
-    }
-    return docs.sparkSession.createDataFrame(pa.table(columns))
+    scale = math.lcm(*(weight.denominator for weight in exact.values()))
+    return {source: int(weight * scale) for source, weight in exact.items()}
+
+
+def _ranges(spark: SparkSession, schedule: Schedule) -> list[tuple]:
+    """The arguments of ``Schedule.run`` for consecutive ranges that hold all blocks."""
+    size = max(_RANGE_BLOCKS, _RANGE_BLOCKS_PER_SOURCE * len(schedule.shares))
+    count = part_count(sum(schedule.blocks), size)
+    numbers = spark.sparkContext.parallelize(range(count), min(count, task_count(spark)))
+    return list(linked_ranges(numbers.map(lambda number: schedule.trial(number, size)).collect()))
+
+
+def _horizon(schedule: Schedule, ranges: Sequence[tuple]) -> int:
+    """The first slot that goes to the last block of a source."""
+    for start, stop, waiting in reversed(ranges):
+        if all(n < count for n, count in zip(schedule.taken(start, waiting), schedule.blocks)):
+            for source, block, *_, slot in schedule.run(start, stop, waiting):
+                if block + 1 == schedule.blocks[source]:
+                    return slot
+    return 0
+
+
+def _turns(
+    spark: SparkSession, schedule: Schedule, ranges: Sequence[tuple], sources: Sequence[str | None]
+) -> DataFrame:
+    """One row for every block but the last of its source."""
+    weights = [share / schedule.period for share in schedule.shares]
+
+    def place(batches: Batches) -> Batches:
+        for own in (row for batch in batches for row in batch.to_pylist()):
+            turns = [
+                (sources[source], weights[source], block, *slots)
+                for source, block, *slots in schedule.run(own["start"], own["stop"], own["waiting"])
+                if block + 1 < schedule.blocks[source]
+            ]
+            if turns:
+                yield pa.record_batch(list(zip(*turns)), schema=_TURNS)
+
+    table = pa.table([range(len(ranges)), *zip(*ranges)], schema=_RANGES)
+    dealt = deal(spark.createDataFrame(table), "number", len(ranges))
+    return dealt.mapInArrow(place, from_arrow_schema(_TURNS))
 
 
 def _with_bytes_before(

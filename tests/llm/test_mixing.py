@@ -41,6 +41,41 @@ def test_the_stream_keeps_its_weights_until_a_source_runs_out(spark):
     assert in_order(mix_sources(docs.repartition(5), weights, 20).collect()) == in_order(rows)
 
 
+def test_a_source_with_a_tiny_weight_gets_its_share(spark):
+    rows = [(n, "x" * 9_999, "ab"[n % 3 > 0]) for n in range(150)]
+    rows += [(150 + n, "x", "tiny") for n in range(4)]
+    docs = frame(spark, rows, SCHEMA)
+    weights = tempered_weights(docs)
+    assert weights["tiny"] < 1e-5
+    mixed = mix_sources(docs, weights, block_bytes=2).drop("text").collect()
+
+    assert [row.selected for row in mixed if row.source == "tiny"] == [True] * 4
+    assert len({row.slot for row in mixed}) == len(mixed) == len(rows)
+    for row in mixed:
+        assert row.target_weight == pytest.approx(weights[row.source], rel=1e-12, abs=0)
+        assert row.release <= row.slot < row.deadline
+        assert row.release == pytest.approx(row.block / weights[row.source], abs=1)
+
+
+def test_a_mix_of_many_ranges_is_the_repeated_period(spark):
+    shares, counts = {"a": 9_001, "b": 5_003, "c": 997, "d": 2}, [30_000, 14_000, 4_000, 20]
+    sources = [source for source, count in zip(shares, counts) for _ in range(count)]
+    docs = frame(spark, [(n, "", source) for n, source in enumerate(sources)], SCHEMA)
+    mixed = mix_sources(docs, shares, block_bytes=1).where("selected").toPandas()
+
+    periods = sum(shares.values()) * np.arange(11)[:, None]
+    slots = [(periods + own).ravel() for own in pfair_period(list(shares.values()))]
+    horizon = min(own[count] for own, count in zip(slots, counts))
+    for source, own in zip(shares, slots):
+        assert sorted(mixed.slot[mixed.source == source]) == own[own < horizon].tolist()
+
+
+def test_weights_whose_positions_overflow_are_refused(spark):
+    docs = frame(spark, [(1, "x", "a"), (2, "x", "b")], SCHEMA)
+    with pytest.raises(ValueError, match="overflow"):
+        mix_sources(docs, {"a": 1, "b": 1e-30})
+
+
 def test_odd_rows_get_positions_of_their_own(spark):
     choose = random.Random(0)
     rows = [(n, "x" * choose.randrange(50), choose.choice("ab")) for n in range(200)]
