@@ -9,16 +9,17 @@ because a fit makes hundreds of short passes, and planning a query would take lo
 import logging
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, replace
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterwatt.functions.prices import LOWER_QUANTILE, UPPER_QUANTILE
@@ -27,6 +28,7 @@ from quarterwatt.models import trees
 from quarterwatt.models.model import VALUES, LinearStart, PriceModel, feature_values
 from quarterwatt.models.settings import Settings
 from quarterwatt.operators.sampling import lowest_hashes
+from quarterwatt.session import small_frame
 from quarterwatt.sinks.files import shared_folder
 
 log = logging.getLogger(__name__)
@@ -94,15 +96,51 @@ def boost(rows: DataFrame, plans: Sequence[Settings], tasks: int | None = None)
     shared_folder(rows.sparkSession)
     with closing(_RunningOutputs(blocks, boosters)) as running:
         while active := [booster for booster in boosters if not booster.is_done]:
-            _run_pass(running.of(active), active)
+            _run_pass(running.of(active), active, _add_up)
     log.info("boosted for %s rounds", ", ".join(str(len(b.train_rmse)) for b in boosters))
     return [Boosted(b.nodes(edges), b.best_round, b.train_rmse, b.valid_mape) for b in boosters]
 
 
+def boost_zones(rows: DataFrame, sizes: Mapping[int, int], plan: Settings) -> list[pa.Table]:
+    """The nodes of one model for each zone of ``sizes``, which counts the zones' rows.
+
+    Rows have a zone, a slot, ``feature_values`` and a ``target``. A zone is hashed into blocks of
+    bounded size, which answer for its model alone.
+    """
+    spark, layout, count = rows.sparkSession, [], 0
+    for model, (zone, size) in enumerate(sizes.items()):
+        parts = math.ceil(size / _FEWEST_ROWS_PER_TASK)
+        layout.append({"zone_id": zone, "model": model, "size": size, "at": count, "parts": parts})
+        count += parts
+    zones = small_frame(spark, layout, "zone_id long, model int, size long, at int, parts int")
+    rows = rows.join(F.broadcast(zones), "zone_id").withColumn("key", F.xxhash64(*ZONE_SLOT))
+    edges, targets = _binning_by_model(rows)
+    width = len(edges[0])
+    boosters = [trees.Booster(n, plan.plain(), width, own) for n, own in enumerate(targets)]
+
+    def code(table: pa.Table) -> Iterator[dict]:
+        parts = table["part"].to_numpy()
+        for own in (table.filter(parts == number) for number in np.unique(parts)):
+            model, values = own["model"][0].as_py(), trees.as_matrix(own[VALUES])
+            others = own["target"].to_numpy(), own["key"].to_numpy(), np.zeros(len(own), bool)
+            yield trees.make_block(values, edges[model], *others) | {"model": model}
+
+    tasks = _task_count(sum(sizes.values()), width + 1, spark.sparkContext.defaultParallelism)
+    part = (F.col("at") + F.pmod("key", "parts")).cast("int").alias("part")
+    dealt = rows.select("model", part, "key", VALUES, "target").repartitionById(tasks, "part")
+    blocks = _partition_tables(dealt).flatMap(code)
+    shared_folder(spark)
+    with closing(_RunningOutputs(blocks, boosters)) as running:
+        while active := [booster for booster in boosters if not booster.is_done]:
+            _run_pass(running.of(active), active, _add_up_by_model)
+    return [booster.nodes(own) for booster, own in zip(boosters, edges)]
+
+
 class _RunningOutputs:
     """Cached blocks with each model's outputs, cached anew once enough trees have been added.
 
     The cache keeps its lineage, which is cut by reliable checkpoints, so lost blocks recover.
+    A block that names a ``model`` has the outputs of that one only.
     """
 
     def __init__(self, blocks: RDD, boosters: Sequence[trees.Booster]):
@@ -118,7 +156,8 @@ class _RunningOutputs:
 
         def catch_up(pair: tuple[dict, dict]) -> tuple[dict, dict]:
             block, outputs = pair
-            return block, {n: trees.predicted(block, outputs[n], own) for n, own in added.items()}
+            models = (n for n in added if block.get("model", n) == n)
+            return block, {n: trees.predicted(block, outputs[n], added[n]) for n in models}
 
         current = self._cached[0].map(catch_up)
         if sum(map(len, added.values())) >= _TREES_PER_CACHING:
@@ -138,11 +177,11 @@ class _RunningOutputs:
             pairs.checkpoint()
 
 
-def _run_pass(pairs: RDD, boosters: Sequence[trees.Booster]) -> None:
+def _run_pass(pairs: RDD, boosters: Sequence[trees.Booster], add_up: Callable) -> None:
     by_number = {booster.number: booster for booster in boosters}
     decisions = {number: defaultdict(list) for number in by_number}
     for questions in _in_jobs([question for b in boosters for question in b.questions()]):
-        errors, *totals = _add_up(pairs, questions)
+        errors, *totals = add_up(pairs, questions)
         for question, total in zip(questions, totals):
             decided = by_number[question.model].decide(question, total)
             decisions[question.model][question.tree.number] += decided
@@ -170,8 +209,30 @@ def _add_up(pairs: RDD, questions: Sequence[trees.Question]) -> list[np.ndarray]
         errors = np.array([trees.errors(block, own) for own in outputs.values()])
         return [errors, *trees.answers(block, outputs, questions)]
 
-    levels = max(math.ceil(math.log(pairs.getNumPartitions(), _FAN_IN)), 1)
-    return pairs.map(answer_all).treeReduce(lambda a, b: list(map(np.add, a, b)), levels)
+    return _reduced(pairs.map(answer_all), lambda a, b: list(map(np.add, a, b)))
+
+
+def _add_up_by_model(pairs: RDD, questions: Sequence[trees.Question]) -> list[np.ndarray]:
+    """Like ``_add_up``, for blocks that each belong to one model."""
+    asked = {model: list(own) for model, own in groupby(questions, lambda question: question.model)}
+
+    def answer_own(pair: tuple[dict, dict]) -> dict[int, list[np.ndarray]]:
+        block, outputs = pair
+        return {
+            n: [trees.errors(block, own), *trees.answers(block, outputs, asked.get(n, []))]
+            for n, own in outputs.items()
+        }
+
+    def merge(a: dict, b: dict) -> dict:
+        return a | {n: list(map(np.add, a[n], own)) if n in a else own for n, own in b.items()}
+
+    totals = [own for _, own in sorted(_reduced(pairs.map(answer_own), merge).items())]
+    return [np.array([own[0] for own in totals]), *(total for own in totals for total in own[1:])]
+
+
+def _reduced(parts: RDD, merge: Callable):
+    levels = max(math.ceil(math.log(parts.getNumPartitions(), _FAN_IN)), 1)
+    return parts.treeReduce(merge, levels)
 
 
 def _task_count(count: int, values_per_row: int, cores: int) -> int:
@@ -179,7 +240,33 @@ def _task_count(count: int, values_per_row: int, cores: int) -> int:
     return max(math.ceil(count * values_per_row / _BLOCK_VALUES), worthwhile)
 
 
+def _binning_by_model(rows: DataFrame) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """The code edges and the targets of each model's ``BINNING_ROWS`` lowest keys."""
+
+    def summarize(sample: pa.Table) -> pa.Table:
+        edges = trees.code_edges(trees.as_matrix(sample[VALUES])).ravel()
+        targets = sample["target"].to_numpy().astype(float)
+        return pa.table({"model": sample["model"][:1], "edges": [edges], "targets": [targets]})
+
+    # Keys are spread evenly, so only a model's lowest ones need to meet, whatever its ``size``.
+    rows = rows.where((F.col("key") / 2.0**64 + 0.5) * F.col("size") <= 1.5 * BINNING_ROWS + 100)
+    rank = F.row_number().over(Window.partitionBy("model").orderBy("key"))
+    samples = rows.withColumn("rank", rank).where(F.col("rank") <= BINNING_ROWS).groupBy("model")
+    schema = "model int, edges array<double>, targets array<double>"
+    found = samples.applyInArrow(summarize, schema).toArrow().sort_by("model")
+    edges = [own.values.to_numpy().reshape(-1, trees.CODES - 1) for own in found["edges"]]
+    return edges, [own.values.to_numpy() for own in found["targets"]]
+
+
 def _coded_blocks(rows: DataFrame, edges: np.ndarray, tasks: int) -> RDD:
+    def code(part: pa.Table) -> dict:
+        others = (part[name].to_numpy() for name in ("target", "key", "is_valid"))
+        return trees.make_block(trees.as_matrix(part[VALUES]), edges, *others)
+
+    return _partition_tables(rows.repartition(tasks, "key")).map(code)
+
+
+def _partition_tables(rows: DataFrame) -> RDD:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if batches := list(batches):
             sink = pa.BufferOutputStream()
@@ -187,12 +274,8 @@ def _coded_blocks(rows: DataFrame, edges: np.ndarray, tasks: int) -> RDD:
                 writer.write_table(pa.Table.from_batches(batches))
             yield pa.record_batch({"rows": [sink.getvalue().to_pybytes()]})
 
-    def code(packed) -> dict:
-        part = pa.ipc.open_stream(packed.rows).read_all()
-        others = (part[name].to_numpy() for name in ("target", "key", "is_valid"))
-        return trees.make_block(trees.as_matrix(part[VALUES]), edges, *others)
-
-    return rows.repartition(tasks, "key").mapInArrow(pack, "rows binary").rdd.map(code)
+    packed = rows.mapInArrow(pack, "rows binary").rdd
+    return packed.map(lambda row: pa.ipc.open_stream(row.rows).read_all())
 
 
 def _fit_start(rows: DataFrame, features: Sequence[str]) -> LinearStart:

@@ -1,30 +1,30 @@
 """A model of its own for every zone.
 
-The learner is that of the pooled models. The calendar bounds a zone at 35,040 rows a year, so a
-zone is one block of rows, and all zones are fitted side by side in one stage.
+The learner and its passes are those of the pooled models. Each zone's rows are hashed into blocks,
+and Spark adds up their histograms by zone, tree, node, feature and bin.
 """
 
-from collections import defaultdict
 from collections.abc import Sequence
+from itertools import batched
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from quarterwatt.markets import ZONE_SLOT, Market
 from quarterwatt.models import trees
-from quarterwatt.models.boosting import BINNING_ROWS
+from quarterwatt.models.boosting import boost_zones
 from quarterwatt.models.model import VALUES, feature_values
 from quarterwatt.models.settings import Settings
-from quarterwatt.session import spread_by
+from quarterwatt.sinks.files import materialize
 
 SETTINGS = Settings(
     n_trees=50, max_depth=3, learning_rate=0.15, min_leaf_rows=50, max_bins=64, feature_fraction=0.5
 )
 
+# So many zones share their passes, which bounds the memory for growing trees and bin edges.
+_ZONES_AT_ONCE = 256
 _MODELS = pa.schema({"zone_id": pa.int64(), "nodes": pa.list_(pa.struct(trees.NODES))})
 
 
@@ -46,27 +46,13 @@ def fit_zones(
     train: DataFrame, features: Sequence[str], settings: Settings = SETTINGS
 ) -> DataFrame:
     """One row per zone with its model's tree ``nodes`` and ``features``."""
-    plain = settings.plain()
-
-    def fit(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("key")
-        values, target = trees.as_matrix(rows[VALUES]), rows["target"].to_numpy()
-        edges, none_valid = trees.code_edges(values[:BINNING_ROWS]), np.zeros(len(rows), bool)
-        block = trees.make_block(values, edges, target, rows["key"].to_numpy(), none_valid)
-        booster = trees.Booster(0, plain, len(edges), target[:BINNING_ROWS])
-        outputs, included = booster.start, 0
-        while not booster.is_done:
-            outputs = trees.predicted(block, outputs, booster.trees[included:])
-            included, decisions = len(booster.trees), defaultdict(list)
-            questions = list(booster.questions())
-            for question, totals in zip(questions, trees.answers(block, {0: outputs}, questions)):
-                decisions[question.tree.number] += booster.decide(question, totals)
-            booster.advance(trees.errors(block, outputs), decisions)
-        return pa.table([rows["zone_id"][:1], [booster.nodes(edges).to_pylist()]], schema=_MODELS)
-
-    key = F.xxhash64(*ZONE_SLOT).alias("key")
-    zones = spread_by(train.select("zone_id", key, "target", feature_values(features)), "zone_id")
-    models = zones.groupBy("zone_id").applyInArrow(fit, from_arrow_schema(_MODELS))
+    spark = train.sparkSession
+    rows = train.select(*ZONE_SLOT, "target", feature_values(features))
+    models = spark.createDataFrame(_MODELS.empty_table())
+    for sizes in map(dict, batched(rows.groupBy("zone_id").count().collect(), _ZONES_AT_ONCE)):
+        nodes = [own.to_pylist() for own in boost_zones(rows, sizes, settings)]
+        fitted = spark.createDataFrame(pa.table([list(sizes), nodes], schema=_MODELS))
+        models = models.union(materialize(fitted))
     return models.withColumn("features", F.lit(list(features)))
 
 

@@ -213,3 +213,27 @@ def test_a_zone_model_is_the_pooled_model_of_its_rows(rows):
     pooled = boosting.fit(rows.where("zone_id = 2"), FEATURES, SMALL).outputs["raw_point"]
     assert zone.features == FEATURES
     assert [node.asDict() for node in zone.nodes] == pooled.to_pylist()
+
+
+def test_a_long_zone_is_fitted_in_blocks_on_several_tasks(rows, monkeypatch):
+    whole = materialize(per_zone.fit_zones(rows, FEATURES, SMALL))
+    run_pass, tasks = boosting._run_pass, []
+
+    def watch(pairs, *others):
+        if not tasks:
+            blocks = pairs.keys().map(lambda block: (block["model"], block["train_rows"]))
+            tasks.extend(blocks.glom().collect())
+        run_pass(pairs, *others)
+
+    monkeypatch.setattr(boosting, "_run_pass", watch)
+    monkeypatch.setattr(boosting, "_FEWEST_ROWS_PER_TASK", 500)
+    monkeypatch.setattr(boosting, "_BLOCK_VALUES", 3000)
+    assert sorted(per_zone.fit_zones(rows, FEATURES, SMALL).collect()) == sorted(whole.collect())
+    assert sum(0 in dict(blocks) for blocks in tasks) > 1
+    assert sum(size for blocks in tasks for _, size in blocks) == rows.count()
+
+
+def test_zones_beyond_one_batch_are_fitted_too(rows, monkeypatch):
+    together = sorted(per_zone.fit_zones(rows, FEATURES, SMALL).collect())
+    monkeypatch.setattr(per_zone, "_ZONES_AT_ONCE", 1)
+    assert sorted(per_zone.fit_zones(rows, FEATURES, SMALL).collect()) == together
