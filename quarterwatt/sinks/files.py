@@ -1,6 +1,7 @@
 """Folders and small text files on any file system that Spark can write to."""
 
 import json
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -8,6 +9,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -67,6 +69,12 @@ class Location:
         if file_system.exists(path) or not file_system.rename(draft, path):
             raise FileExistsError(f"{self.path} was written by another job in the meantime")
 
+    def for_tasks(self) -> tuple[FileSystem, str]:
+        """This place as an Arrow file system and a path on it, through which tasks can reach it."""
+        file_system, path = self._resolve()
+        uri = file_system.makeQualified(path).toUri().toASCIIString()
+        return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
     def remove_own(self) -> None:
         """Remove a file or folder that the caller itself made in this run."""
         file_system, path = self._resolve()
