@@ -4,21 +4,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterwatt.llm.cover_tree import exact_top_k
+from quarterwatt.llm.importance import draw, fit_importance
 from quarterwatt.llm.language import fit_language_filters
 from quarterwatt.llm.mixing import mix_sources, tempered_weights
 from quarterwatt.llm.near_duplicates import near_duplicate_groups
 from quarterwatt.llm.packing import pack_documents
 from quarterwatt.llm.prefix_forest import approximate_top_k
 from quarterwatt.llm.quality import fit_quality
+from quarterwatt.llm.spelling import group_variants, word_occurrences
 from quarterwatt.llm.stretches import tokenizer_file
 from quarterwatt.llm.substrings import remove_repeats
 from quarterwatt.llm.token_counts import count_tokens
+from quarterwatt.llm.token_files import read_documents, write_token_files
 from quarterwatt.llm.toxicity import fit_toxicity
 from quarterwatt.llm.vector_search import is_finite
+from quarterwatt.sinks.files import scratch_folder
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
+END_OF_STORED_DOCUMENT = 1
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -99,6 +104,27 @@ def top_inner_products(spark: SparkSession, folder: str) -> DataFrame:
     return exact_top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
+def importance_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the ranks of the quarter drawn."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = fit_importance(docs, read_table(spark, folder, "benchmark"))
+    drawn = draw(model.weigh(docs).drop("text"), seed=7)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every repeated word of seven letters or more, with the commoner spelling it stands for."""
+    return group_variants(word_occurrences(read_table(spark, folder, "documents")))
+
+
+def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document lies in Arrow files of token sequences, as read back, with a checksum."""
+    docs, files = read_table(spark, folder, "documents"), scratch_folder(spark).path
+    write_token_files(docs, files, tokenizer_file(PACKING_TOKENIZER), END_OF_STORED_DOCUMENT)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return read_documents(spark, files).select("doc_id", "start", "n_tokens", checksum)
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
