@@ -3,9 +3,11 @@
 There is one Bloom filter per language, and all use the same hash functions. They are stored side
 by side, a bit per language in every slot, so the AND of an n-gram's slots is the mask of all
 languages that contain it. A text goes to the language whose bit is set most often, after taking
-off the hits that its filter would give by chance.
+off the hits that its filter would give by chance. The filters are sized from the counted n-grams,
+so that chance stays small however large a language is.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
@@ -29,9 +31,14 @@ from quarterwatt.llm.words import LETTERS, Words
 from quarterwatt.sinks.files import materialized
 
 UNDETERMINED = "und"
-FILTER_SLOTS = 1 << 22
+FALSE_POSITIVE_RATE = 0.01
 MAX_LANGUAGES = 256
+# Every task holds the filters.
+MAX_FILTER_BYTES = 512 << 20
 
+_FEWEST_SLOTS = 1 << 22
+# A filter that claims more n-grams than this by chance can tell nothing any more.
+_SATURATED = 0.95
 _GRAM_BYTES = (3, 4, 5)
 _PROBES = 3
 # A language contains an n-gram if it uses it at least this often, relative to the language that
@@ -59,7 +66,7 @@ class LanguageFilters:
 
         Texts are read whole and each row is judged on its own. Ties go to the first language in
         name order. A null text, a text without a letter, and any text if no language was learned,
-        is 'und' with score 0.
+        is 'und' with score 0. Input columns of both names are replaced, and no rows give no rows.
         """
         return with_text_results(docs, self._predict, "lang_pred string, score double")
 
@@ -80,18 +87,29 @@ class LanguageFilters:
         shares = np.full((len(self.languages) + 1, len(texts)), -1.0)
         for language, chance in enumerate(self.false_positive_rates):
             found = segment_sums(hits[language][places], words.offsets) / asked
-            shares[language] = ((found - chance) / max(1 - chance, 1e-9)).clip(0, 1)
+            shares[language] = ((found - chance) / (1 - chance)).clip(0, 1)
         has_letter = np.asarray(pc.match_substring_regex(texts, r"\p{L}").fill_null(False))
         shares[:-1, ~has_letter] = -np.inf
         names = pa.array([*self.languages, UNDETERMINED])
         return names.take(shares.argmax(axis=0)), shares.max(axis=0).clip(0)
 
 
-def fit_language_filters(docs: DataFrame, slot_count: int = FILTER_SLOTS) -> LanguageFilters:
+def fit_language_filters(
+    docs: DataFrame,
+    false_positive_rate: float = FALSE_POSITIVE_RATE,
+    min_uses: int = 1,
+    slot_count: int | None = None,
+) -> LanguageFilters:
     """Count the n-grams of all texts with a non-null ``lang``, and fill the filters from them.
 
+    Args:
+        false_positive_rate: the highest rate that the largest language's filter may have.
+        min_uses: how often a language must use an n-gram to contain it.
+        slot_count: a size for the filters, in place of the one that the rate calls for.
+
     Raises:
-        ValueError: if there are more than ``MAX_LANGUAGES`` languages.
+        ValueError: if there are more than ``MAX_LANGUAGES`` languages, if the rate needs more than
+            ``MAX_FILTER_BYTES``, or if a filter of the given size would fill up.
     """
     counted = (
         in_small_batches(docs)
@@ -100,14 +118,20 @@ def fit_language_filters(docs: DataFrame, slot_count: int = FILTER_SLOTS) -> Lan
         .mapInArrow(summed(_count_grams, "lang", "gram"), "lang string, gram long, uses long")
         .groupBy("lang", "gram")
         .agg(F.sum("uses").alias("uses"))
+        .where(F.col("uses") >= min_uses)
     )
     with materialized(counted) as counts:
-        totals = dict(counts.groupBy("lang").sum("uses").limit(MAX_LANGUAGES + 1).collect())
+        sizes = counts.groupBy("lang").agg(F.sum("uses"), F.count("*")).take(MAX_LANGUAGES + 1)
+        totals = {language: uses for language, uses, _ in sizes}
         if len(totals) > MAX_LANGUAGES:
             raise ValueError(f"the filters take at most {MAX_LANGUAGES} languages")
         if not totals:
             return LanguageFilters([], np.zeros((1, 1), np.uint8), np.zeros(0))
-        languages = sorted(totals)
+        languages, slot_bytes = sorted(totals), (len(totals) + 7) // 8
+        most_grams = max(grams for *_, grams in sizes)
+        slot_count = slot_count or _slots_for(most_grams, false_positive_rate)
+        if slot_count * slot_bytes > MAX_FILTER_BYTES:
+            raise ValueError(f"{most_grams} n-grams need a higher false_positive_rate or min_uses")
         number = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
         rate = F.col("uses") / F.lit([float(totals[name]) for name in languages])[number]
         contained = (
@@ -117,7 +141,7 @@ def fit_language_filters(docs: DataFrame, slot_count: int = FILTER_SLOTS) -> Lan
         )
 
         def insert(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-            slots = np.zeros((slot_count, (len(languages) + 7) // 8), np.uint8)
+            slots = np.zeros((slot_count, slot_bytes), np.uint8)
             for batch in batches:
                 byte, bit = np.divmod(batch["language"].to_numpy(), 8)
                 for slot in _probe(batch["gram"].to_numpy().view(np.uint64), slot_count):
@@ -126,9 +150,17 @@ def fit_language_filters(docs: DataFrame, slot_count: int = FILTER_SLOTS) -> Lan
 
         slots = reduce_arrays(contained.select("gram", "language"), insert, np.bitwise_or)
     filled = np.array([_bit(slots, language).mean() for language in range(len(languages))])
+    if filled.max() ** _PROBES > _SATURATED:
+        raise ValueError(f"the filter of {languages[filled.argmax()]} is full")
     return LanguageFilters(languages, slots, filled**_PROBES)
 
 
+def _slots_for(grams: int, false_positive_rate: float) -> int:
+    """The size at which that many n-grams fill a filter no further than the rate allows."""
+    fill = false_positive_rate ** (1 / _PROBES)
+    return max(math.ceil(-_PROBES * grams / math.log1p(-fill)), _FEWEST_SLOTS)
+
+
 def _words(texts: pa.Array) -> Words:
     words = Words.of(pc.utf8_lower(texts), LETTERS)
     return replace(words, data=_BLANKED[words.data])

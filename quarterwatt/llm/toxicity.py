@@ -20,8 +20,6 @@ from quarterwatt.llm.frames import Batches, text_chunks, with_text_results
 from quarterwatt.llm.words import LETTERS_AND_DIGITS, Words
 from quarterwatt.sinks.files import materialized
 
-MAX_FEATURES = 4096
-
 _STEM_BYTES = (4, 5, 6, 7, 8)
 _NO_FEATURE = 0
 # Rates are per this many words, and every text counts as that much longer than it is.
@@ -45,7 +43,8 @@ class ToxicityModel:
         """Add the expected ``severity``, the median ``grade``, and whether that is ``toxic``.
 
         A grade above 0 is toxic. Texts are read whole and each row is scored on its own, whatever
-        its id. A null or empty text scores like one without any suspicious word.
+        its id. A null or empty text scores like one without any suspicious word. Input columns of
+        these three names are replaced, and no rows give no rows.
         """
         return with_text_results(docs, self._predict, "severity double, grade int, toxic boolean")
 
@@ -58,17 +57,13 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    grade: str = "toxic",
-    max_examples: int = MAX_EXAMPLES,
-    max_features: int = MAX_FEATURES,
+    docs: DataFrame, labels: DataFrame, grade: str = "toxic", max_examples: int = MAX_EXAMPLES
 ) -> ToxicityModel:
     """Learn from the integer column ``grade`` of ``labels``, in which 0 means harmless.
 
-    At most ``max_examples`` labelled documents are used. Spark finds the ``max_features`` words
-    and stems that point most clearly to high grades, and only their rates are collected. Given
-    one grade only, the model always predicts it; given no labels, it always predicts 0.
+    At most ``max_examples`` labelled documents are used, and nothing else bounds the fit. Spark
+    finds all their words and stems that point to high grades, and only the rates of those are
+    collected. Given one grade only, the model always predicts it; given no labels, always 0.
     """
     with materialized(labelled_sample(docs, labels, grade, max_examples)) as sample:
         sizes = dict(sample.groupBy("label").count().collect()) or {0: 0}
@@ -76,7 +71,7 @@ def fit_toxicity(
         if len(grades) == 1:
             return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), grades, np.zeros(0))
         mean = float(np.average(list(sizes), weights=list(sizes.values())))
-        features, evidence = _telling_features(sample, mean, max(sizes), max_features)
+        features, evidence = _telling_features(sample, mean, max(sizes))
 
         def sparse_rows(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
             rows, columns, rates = _feature_rates(texts, features)
@@ -123,9 +118,7 @@ def _feature_rates(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, .
     return rows, columns, rates.astype(np.float32)
 
 
-def _telling_features(
-    sample: DataFrame, mean: float, highest: int, limit: int
-) -> tuple[np.ndarray, np.ndarray]:
+def _telling_features(sample: DataFrame, mean: float, highest: int) -> tuple[np.ndarray, ...]:
     """Features with their evidence: how far from the mean to the highest grade their texts lie."""
 
     def tally(batches: Batches) -> Batches:
@@ -147,9 +140,8 @@ def _telling_features(
         .groupBy("feature")
         .agg(evidence.alias("evidence"))
         .where(F.col("evidence") >= _LEAST_EVIDENCE)
-        .orderBy(F.desc("evidence"), "feature")
-        .limit(limit)
         .toArrow()
+        .sort_by("feature")
     )
     return found["feature"].to_numpy(), found["evidence"].to_numpy()
 

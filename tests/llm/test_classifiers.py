@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from quarterwatt.llm import language
 from quarterwatt.llm.fitting import labelled_sample, sigmoid
 from quarterwatt.llm.language import fit_language_filters
 from quarterwatt.llm.quality import fit_quality, fit_temperature
@@ -75,6 +76,17 @@ def test_toxic_documents_of_the_tables_are_found_without_their_labels(spark, lar
     assert rows.toxic[rows.truth].mean() > 0.95 and rows.toxic[~rows.truth].mean() < 0.005
 
 
+def test_every_telling_feature_is_kept_however_many_there_are(spark):
+    # Made-up insults: each toxic text has twenty of its own, and comes three times.
+    insults = [" ".join(f"{20 * text + word:04d}" for word in range(20)) for text in range(300)]
+    labelled = [(text, 1) for text in insults * 3] + [("so it goes", 0)] * 9000
+    known = frame(spark, [(n, *row) for n, row in enumerate(labelled)], "a long, b string, c int")
+    known = known.toDF("doc_id", "text", "level")
+    model = fit_toxicity(known, known, "level")
+    assert len(model.features) == 2 * 6000
+    assert model.score(known).where("grade != level").isEmpty()
+
+
 def test_the_labelled_sample_is_bounded_and_independent_of_row_order(graded):
     samples = [labelled_sample(d, d, "level", 50) for d in (graded, graded.orderBy("text"))]
     first, second = (sorted(sample.collect()) for sample in samples)
@@ -158,6 +170,27 @@ def test_a_crowded_filter_does_not_win_by_false_positives(spark, multilingual):
     assert filters.identify(frame(spark, [(1, mixed)])).first().lang_pred == "bb"
 
 
+def test_the_filters_grow_with_the_largest_language_or_are_refused(spark, monkeypatch):
+    choose = random.Random(5)
+    texts = [" ".join(invented_words(choose, n, "cfhjpqtvwxz")) for n in (30_000, 40)]
+    rows = [(0, texts[0], "large"), (1, "bada gobi", "small"), (2, texts[1], None)]
+    docs = frame(spark, rows, "doc_id long, text string, lang string")
+    monkeypatch.setattr(language, "_FEWEST_SLOTS", 64)
+    filters = fit_language_filters(docs)
+    padded = [f" {word} " for word in texts[0].split()]
+    grams = {w[at : at + n] for w in padded for n in (3, 4, 5) for at in range(len(w) - n + 1)}
+    assert len(filters.slots) / len(grams) == pytest.approx(12.36, abs=0.01)
+    assert filters.false_positive_rates.max() == pytest.approx(0.01, rel=0.05)
+    assert filters.identify(docs).orderBy("doc_id").toPandas().lang_pred[2] == "large"
+
+    with pytest.raises(ValueError, match="the filter of large is full"):
+        fit_language_filters(docs, slot_count=8192)
+    monkeypatch.setattr(language, "MAX_FILTER_BYTES", 100_000)
+    with pytest.raises(ValueError, match="min_uses"):
+        fit_language_filters(docs)
+    assert len(fit_language_filters(docs, min_uses=10).slots) < 100_000
+
+
 def test_more_than_eight_languages_fit_the_filters(spark):
     rows = [(n, f"{c}a{c}o {c}i{c}", c) for n, c in enumerate("bcdfghjklmn")]
     docs = frame(spark, rows, "doc_id long, text string, lang string")
