@@ -35,13 +35,18 @@ def spare_name(frame: DataFrame, name: str) -> str:
     return name
 
 
-def set_aside(frame: DataFrame, *used: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+def set_aside(frame: DataFrame, *used: str) -> tuple[DataFrame, Callable[..., DataFrame]]:
     """Hide all but the ``used`` columns from an operator, so that its results replace none of them.
 
-    Returns the renamed frame, and a function that gives a result the original columns again.
+    Returns the renamed frame, and a function that gives a result the original columns again,
+    followed by those of its own that are named.
     """
     names = [name if name in used else f"aside_{n}" for n, name in enumerate(frame.columns)]
-    return frame.toDF(*names), lambda result: result.select(names).toDF(*frame.columns)
+
+    def restore(result: DataFrame, *added: str) -> DataFrame:
+        return result.select(*names, *added).toDF(*frame.columns, *added)
+
+    return frame.toDF(*names), restore
 
 
 def task_count(spark: SparkSession) -> int:

@@ -40,7 +40,7 @@ from quarterwatt.llm.frames import (
     hash_part,
     in_small_batches,
     part_count,
-    spare_name,
+    set_aside,
 )
 from quarterwatt.llm.words import Words
 
@@ -65,7 +65,8 @@ def remove_repeats(
     ``removed_spans``, counted in words from 0.
 
     A null text stays null and has no words. Rows with equal ids never remove from each other, and
-    a null id counts as larger than all others.
+    a null id counts as larger than all others. Input columns named like the three results are
+    replaced, all others pass through, and no rows give no rows.
 
     Args:
         first_length: the length at which doubling starts; by default a quarter of the window.
@@ -76,12 +77,11 @@ def remove_repeats(
     cores = docs.sparkSession.sparkContext.defaultParallelism
     parts = max(part_count(corpus_bytes(docs), block_bytes), cores)
     results = StructType.fromDDL(_RESULTS)
-    docs = in_small_batches(docs).drop(*results.names)
-    block = spare_name(docs, "block")
+    docs, restore = set_aside(in_small_batches(docs).drop(*results.names), "doc_id", "text")
     # The text takes part in the hash so that a null or repeated id does not fill one block.
-    numbered = docs.withColumn(block, hash_part(F.xxhash64("doc_id", "text"), parts))
+    numbered = docs.withColumn("block", hash_part(F.xxhash64("doc_id", "text"), parts))
     # Every level reads this same shuffle, which Spark therefore runs once.
-    blocks = deal(numbered, block, parts).groupBy(block)
+    blocks = deal(numbered, "block", parts).groupBy("block")
 
     answers = so_far = None
     for levels in range(1, len(lengths) + 1):
@@ -92,13 +92,14 @@ def remove_repeats(
 
     def cut(rows: pa.Table, heard: pa.Table) -> pa.Table:
         reuse_freed_memory()
-        rows = rows.drop_columns(block)
+        rows = rows.drop_columns("block")
         words = Words.of(rows["text"])
         level = _climb(words, rows, heard, lengths)
         is_late = level.answered(heard)[level.places] | (level.ids > level.first_ids[level.places])
         return _without_windows(rows, words, level.starts[is_late], window)
 
-    return blocks.cogroup(so_far).applyInArrow(cut, StructType([*docs.schema, *results]))
+    shortened = blocks.cogroup(so_far).applyInArrow(cut, StructType([*docs.schema, *results]))
+    return restore(shortened, *results.names)
 
 
 def doubling_lengths(first: int, window: int) -> list[int]:

@@ -91,3 +91,9 @@ def test_lengths_double_up_to_the_window():
     assert doubling_lengths(4, 13) == [4, 8, 13]
     with pytest.raises(ValueError, match="first length"):
         doubling_lengths(14, 13)
+
+
+def test_columns_with_dots_in_their_names_pass_through(spark):
+    docs = with_extras(frame(spark, [(1, "so it goes"), (2, "so it goes on")]), "meta.url")
+    rows = remove_repeats(docs, window=3).select("text", "`meta.url`").collect()
+    assert sorted(rows) == [("on", "extra"), ("so it goes", "extra")]
