@@ -1,35 +1,38 @@
 """Boosting any number of models side by side, in shared passes over partitioned rows.
 
-The rows are coded once into cached blocks that carry every model's running output. A pass maps
-each block to counts and sums by model, tree, node, feature and bin, and Spark adds those up. So no
-task holds more than a block, and what is collected does not grow with the rows. Blocks are an RDD
-because a fit makes hundreds of short passes, and planning a query would take longer than one.
+The rows are coded once into cached blocks that carry their models' running outputs. A pass is a job
+of two stages: each task sums the histograms of all its blocks, and a shuffle by model, tree and
+nodes brings them to the tasks that choose the splits. Only those choices are collected. Blocks are
+an RDD because planning a query would take longer than a short pass.
+
+Every share of the rows costs a histogram of its own. So where there are more tasks than the rows
+can keep busy, the models are divided into teams as well, and a task has one share and one team.
 """
 
 import logging
 import math
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import pickle
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, replace
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterwatt.functions.prices import LOWER_QUANTILE, UPPER_QUANTILE
 from quarterwatt.markets import ZONE_SLOT
-from quarterwatt.models import trees
+from quarterwatt.models.growth import Booster
+from quarterwatt.models.lineage import Lineage
 from quarterwatt.models.model import VALUES, LinearStart, PriceModel, feature_values
+from quarterwatt.models.questions import BLOCK_ROWS, Question, added, narrowed, predicted, tallies
 from quarterwatt.models.settings import Settings
+from quarterwatt.models.trees import NODES, Tree, as_matrix, code_edges, coded
 from quarterwatt.operators.sampling import lowest_hashes
-from quarterwatt.session import small_frame
-from quarterwatt.sinks.files import shared_folder
 
 log = logging.getLogger(__name__)
 
@@ -38,38 +41,51 @@ POINT = {"raw_point": None}
 BAND_QUANTILES = {"raw_lower": LOWER_QUANTILE, "raw_upper": UPPER_QUANTILE}
 POINT_AND_BAND = POINT | BAND_QUANTILES
 
-# Bin edges and the starting constant come from this many training rows, chosen by their key's hash.
+# Bin edges, and the start of a quantile, come from this many training rows with the lowest hashes.
 BINNING_ROWS = 10_000
+# A task is worth starting for this many additions to a histogram.
+TASK_WORK = 4_000_000
+
+_BLOCK_VALUES = 16_000_000
+_FEWEST_SHARE_ROWS = 2 * BLOCK_ROWS
+_MOST_SHARE_VALUES = 250_000_000
+_CELLS_PER_JOB = 8_000_000
+_CELLS_PER_REDUCER = 500_000
+_TREES_PER_CACHING = 48
 
-_BLOCK_VALUES = 4_000_000
-_FEWEST_ROWS_PER_TASK = 8_000
-_CELLS_PER_JOB = 4_000_000
-_FAN_IN = 8
-_TREES_PER_CACHING = 12
-_CACHINGS_PER_CHECKPOINT = 25
+_Job = list[tuple[int, Question]]
 
 
 @dataclass(frozen=True)
 class Boosted:
-    """A model's nodes as of its best round, and its errors after every round that was run."""
+    """A model's ``node_table`` as of its best round, and its errors after every round run."""
 
-    nodes: pa.Table
+    details: pa.Table
     best_round: int
     train_rmse: list[float]
     valid_mape: list[float]
 
+    @property
+    def nodes(self) -> pa.Table:
+        """What scoring needs of the nodes."""
+        return self.details.select(NODES.names)
+
 
 def fit(
     rows: DataFrame,
     features: Sequence[str],
     settings: Settings,
     outputs: Mapping[str, float | None] = POINT,
+    **n_trees: int,
 ) -> PriceModel:
-    """Grow exactly ``settings.n_trees`` trees for each output, to predict ``target``."""
+    """Predict ``target`` with ``settings.n_trees`` trees per output, or the number given for it."""
     start = _fit_start(rows, features) if settings.linear_start else LinearStart()
     left_over = (F.col("target") - start.value()).alias("target")
     examples = rows.select(*ZONE_SLOT, feature_values(features), left_over)
-    plans = [replace(settings, quantile=quantile) for quantile in outputs.values()]
+    plans = [
+        replace(settings, quantile=quantile, n_trees=n_trees.get(name, settings.n_trees))
+        for name, quantile in outputs.items()
+    ]
     grown = boost(examples.withColumn("is_valid", F.lit(False)), plans)
     nodes = {name: boosted.nodes for name, boosted in zip(outputs, grown)}
     return PriceModel(list(features), settings, nodes, start)
@@ -80,202 +96,153 @@ def boost(rows: DataFrame, plans: Sequence[Settings], tasks: int | None = None)
 
     Rows have a zone, a slot, ``feature_values`` and a ``target``, which is not zero if they are
     valid rows. A model depends neither on the other plans nor on the number of ``tasks``, which by
-    default follows from the size of the rows.
+    default follows from the amount of work.
     """
-    rows = rows.select(F.xxhash64(*ZONE_SLOT).alias("key"), VALUES, "target", "is_valid")
-    count, train_count = rows.selectExpr("count(*)", "count_if(NOT is_valid)").first()
+    rows = rows.select(row_key(), VALUES, "target", "is_valid")
+    targets = rows.agg(*target_summary(F.expr("if(is_valid, NULL, target)"))).first()
     train = rows.where("NOT is_valid")
-    sample = lowest_hashes(train, F.col("key"), BINNING_ROWS, train_count).toArrow()
-    edges = trees.code_edges(trees.as_matrix(sample[VALUES]))
-    boosters = [
-        trees.Booster(number, plan.plain(), len(edges), sample["target"].to_numpy())
-        for number, plan in enumerate(plans)
-    ]
+    sample = lowest_hashes(train, F.col("key"), BINNING_ROWS, targets.train_rows).toArrow()
+    edges, some_targets = code_edges(as_matrix(sample[VALUES])), sample["target"].to_numpy()
+    boosters = [Booster(plan.plain(), len(edges), targets, some_targets) for plan in plans]
+
+    work = targets.train_rows * sum(booster.work_per_row for booster in boosters)
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    blocks = _coded_blocks(rows, edges, tasks or _task_count(count, len(edges) + len(plans), cores))
-    shared_folder(rows.sparkSession)
-    with closing(_RunningOutputs(blocks, boosters)) as running:
-        while active := [booster for booster in boosters if not booster.is_done]:
-            _run_pass(running.of(active), active, _add_up)
-    log.info("boosted for %s rounds", ", ".join(str(len(b.train_rmse)) for b in boosters))
+    tasks = tasks or min(math.ceil(work / TASK_WORK), cores)
+    shares = max(
+        min(math.ceil(targets.rows / _FEWEST_SHARE_ROWS), tasks),
+        math.ceil(tasks / len(plans)),
+        math.ceil(targets.rows * (len(edges) + len(plans)) / _MOST_SHARE_VALUES),
+    )
+    teams = _teams(boosters, max(tasks // shares, 1))
+    with closing(Lineage(rows.sparkSession, _coded_blocks(rows, edges, shares, teams))) as lineage:
+        cached_trees, passes = dict.fromkeys(range(len(plans)), 0), 0
+        while active := {n: booster for n, booster in enumerate(boosters) if not booster.is_done}:
+            newer = {n: booster.measured[cached_trees[n] :] for n, booster in active.items()}
+            pairs, passes = _caught_up(lineage.newest(), newer), passes + 1
+            if sum(map(len, newer.values())) >= _TREES_PER_CACHING:
+                cached_trees = {n: len(booster.measured) for n, booster in active.items()}
+                lineage.extend(pairs)
+            _run_pass(pairs, active, len(teams))
+    rounds = ", ".join(str(len(booster.train_rmse)) for booster in boosters)
+    log.info("boosted for %s rounds in %d passes", rounds, passes)
     return [Boosted(b.nodes(edges), b.best_round, b.train_rmse, b.valid_mape) for b in boosters]
 
 
-def boost_zones(rows: DataFrame, sizes: Mapping[int, int], plan: Settings) -> list[pa.Table]:
-    """The nodes of one model for each zone of ``sizes``, which counts the zones' rows.
-
-    Rows have a zone, a slot, ``feature_values`` and a ``target``. A zone is hashed into blocks of
-    bounded size, which answer for its model alone.
-    """
-    spark, layout, count = rows.sparkSession, [], 0
-    for model, (zone, size) in enumerate(sizes.items()):
-        parts = math.ceil(size / _FEWEST_ROWS_PER_TASK)
-        layout.append({"zone_id": zone, "model": model, "size": size, "at": count, "parts": parts})
-        count += parts
-    zones = small_frame(spark, layout, "zone_id long, model int, size long, at int, parts int")
-    rows = rows.join(F.broadcast(zones), "zone_id").withColumn("key", F.xxhash64(*ZONE_SLOT))
-    edges, targets = _binning_by_model(rows)
-    width = len(edges[0])
-    boosters = [trees.Booster(n, plan.plain(), width, own) for n, own in enumerate(targets)]
-
-    def code(table: pa.Table) -> Iterator[dict]:
-        parts = table["part"].to_numpy()
-        for own in (table.filter(parts == number) for number in np.unique(parts)):
-            model, values = own["model"][0].as_py(), trees.as_matrix(own[VALUES])
-            others = own["target"].to_numpy(), own["key"].to_numpy(), np.zeros(len(own), bool)
-            yield trees.make_block(values, edges[model], *others) | {"model": model}
-
-    tasks = _task_count(sum(sizes.values()), width + 1, spark.sparkContext.defaultParallelism)
-    part = (F.col("at") + F.pmod("key", "parts")).cast("int").alias("part")
-    dealt = rows.select("model", part, "key", VALUES, "target").repartitionById(tasks, "part")
-    blocks = _partition_tables(dealt).flatMap(code)
-    shared_folder(spark)
-    with closing(_RunningOutputs(blocks, boosters)) as running:
-        while active := [booster for booster in boosters if not booster.is_done]:
-            _run_pass(running.of(active), active, _add_up_by_model)
-    return [booster.nodes(own) for booster, own in zip(boosters, edges)]
-
-
-class _RunningOutputs:
-    """Cached blocks with each model's outputs, cached anew once enough trees have been added.
-
-    The cache keeps its lineage, which is cut by reliable checkpoints, so lost blocks recover.
-    A block that names a ``model`` has the outputs of that one only.
-    """
-
-    def __init__(self, blocks: RDD, boosters: Sequence[trees.Booster]):
-        starts = {booster.number: booster.start for booster in boosters}
-        self._included, self._cachings, self._cached = dict.fromkeys(starts, 0), 0, []
-        self._cache(blocks.map(lambda block: (block, starts)))
-
-    def of(self, boosters: Sequence[trees.Booster]) -> RDD:
-        """Pairs of a block and its outputs by model, after all the boosters' finished trees."""
-        while len(self._cached) > 1:
-            self._cached.pop(0).unpersist()
-        added = {b.number: b.trees[self._included[b.number] :] for b in boosters}
-
-        def catch_up(pair: tuple[dict, dict]) -> tuple[dict, dict]:
-            block, outputs = pair
-            models = (n for n in added if block.get("model", n) == n)
-            return block, {n: trees.predicted(block, outputs[n], added[n]) for n in models}
-
-        current = self._cached[0].map(catch_up)
-        if sum(map(len, added.values())) >= _TREES_PER_CACHING:
-            self._included = {booster.number: len(booster.trees) for booster in boosters}
-            self._cache(current)
-        return current
-
-    def close(self) -> None:
-        """Free the cache."""
-        for cached in self._cached:
-            cached.unpersist()
-
-    def _cache(self, pairs: RDD) -> None:
-        self._cached.append(pairs.persist(StorageLevel.MEMORY_AND_DISK))
-        self._cachings += 1
-        if self._cachings % _CACHINGS_PER_CHECKPOINT == 0:
-            pairs.checkpoint()
-
-
-def _run_pass(pairs: RDD, boosters: Sequence[trees.Booster], add_up: Callable) -> None:
-    by_number = {booster.number: booster for booster in boosters}
-    decisions = {number: defaultdict(list) for number in by_number}
-    for questions in _in_jobs([question for b in boosters for question in b.questions()]):
-        errors, *totals = add_up(pairs, questions)
-        for question, total in zip(questions, totals):
-            decided = by_number[question.model].decide(question, total)
-            decisions[question.model][question.tree.number] += decided
-    for booster, own_errors in zip(boosters, errors):
-        booster.advance(own_errors, decisions[booster.number])
-
-
-def _in_jobs(questions: Sequence[trees.Question]) -> Iterator[list[trees.Question]]:
-    """The questions in groups whose answers are of bounded size; one group at least."""
-    group, cells = [], 0
-    for question in questions:
-        if cells >= _CELLS_PER_JOB:
-            yield group
-            group, cells = [], 0
-        group.append(question)
-        cells += math.prod(question.shape)
-    yield group
-
-
-def _add_up(pairs: RDD, questions: Sequence[trees.Question]) -> list[np.ndarray]:
-    """Over all blocks, the errors of every model and then the answer to each question."""
-
-    def answer_all(pair: tuple[dict, dict]) -> list[np.ndarray]:
-        block, outputs = pair
-        errors = np.array([trees.errors(block, own) for own in outputs.values()])
-        return [errors, *trees.answers(block, outputs, questions)]
-
-    return _reduced(pairs.map(answer_all), lambda a, b: list(map(np.add, a, b)))
-
-
-def _add_up_by_model(pairs: RDD, questions: Sequence[trees.Question]) -> list[np.ndarray]:
-    """Like ``_add_up``, for blocks that each belong to one model."""
-    asked = {model: list(own) for model, own in groupby(questions, lambda question: question.model)}
-
-    def answer_own(pair: tuple[dict, dict]) -> dict[int, list[np.ndarray]]:
-        block, outputs = pair
-        return {
-            n: [trees.errors(block, own), *trees.answers(block, outputs, asked.get(n, []))]
-            for n, own in outputs.items()
-        }
-
-    def merge(a: dict, b: dict) -> dict:
-        return a | {n: list(map(np.add, a[n], own)) if n in a else own for n, own in b.items()}
+def row_key() -> Column:
+    """The hash by which a row is placed and sampled."""
+    return F.xxhash64(*ZONE_SLOT).alias("key")
 
-    totals = [own for _, own in sorted(_reduced(pairs.map(answer_own), merge).items())]
-    return [np.array([own[0] for own in totals]), *(total for own in totals for total in own[1:])]
 
-
-def _reduced(parts: RDD, merge: Callable):
-    levels = max(math.ceil(math.log(parts.getNumPartitions(), _FAN_IN)), 1)
-    return parts.treeReduce(merge, levels)
-
-
-def _task_count(count: int, values_per_row: int, cores: int) -> int:
-    worthwhile = min(math.ceil(count / _FEWEST_ROWS_PER_TASK), cores)
-    return max(math.ceil(count * values_per_row / _BLOCK_VALUES), worthwhile)
+def target_summary(target: Column) -> list[Column]:
+    """The aggregates that a ``Booster`` starts from. Decimals add up alike in any order."""
+    return [
+        F.count("*").alias("rows"),
+        F.count(target).alias("train_rows"),
+        F.avg(target.try_cast("decimal(28, 10)")).cast("double").alias("mean"),
+        (F.max(target) - F.min(target)).alias("spread"),
+    ]
 
 
-def _binning_by_model(rows: DataFrame) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """The code edges and the targets of each model's ``BINNING_ROWS`` lowest keys."""
+def _teams(boosters: Sequence[Booster], count: int) -> list[dict[int, float]]:
+    """The models' numbers with their starts, in teams that have about the same work."""
+    teams, loads = [{} for _ in range(count)], np.zeros(count)
+    for number, booster in sorted(enumerate(boosters), key=lambda own: -own[1].work_per_row):
+        teams[loads.argmin()][number] = booster.start
+        loads[loads.argmin()] += booster.work_per_row
+    return teams
 
-    def summarize(sample: pa.Table) -> pa.Table:
-        edges = trees.code_edges(trees.as_matrix(sample[VALUES])).ravel()
-        targets = sample["target"].to_numpy().astype(float)
-        return pa.table({"model": sample["model"][:1], "edges": [edges], "targets": [targets]})
 
-    # Keys are spread evenly, so only a model's lowest ones need to meet, whatever its ``size``.
-    rows = rows.where((F.col("key") / 2.0**64 + 0.5) * F.col("size") <= 1.5 * BINNING_ROWS + 100)
-    rank = F.row_number().over(Window.partitionBy("model").orderBy("key"))
-    samples = rows.withColumn("rank", rank).where(F.col("rank") <= BINNING_ROWS).groupBy("model")
-    schema = "model int, edges array<double>, targets array<double>"
-    found = samples.applyInArrow(summarize, schema).toArrow().sort_by("model")
-    edges = [own.values.to_numpy().reshape(-1, trees.CODES - 1) for own in found["edges"]]
-    return edges, [own.values.to_numpy() for own in found["targets"]]
+def _coded_blocks(rows: DataFrame, edges: np.ndarray, shares: int, teams: list[dict]) -> RDD:
+    """Pairs of a block and the outputs of a team's models, a partition for each share and team."""
+    size = min(BLOCK_ROWS, math.ceil(_BLOCK_VALUES / (len(edges) + max(map(len, teams)))))
 
+    def pack(pieces: list[tuple], is_valid: bool, team: int) -> pa.RecordBatch:
+        codes, target, keys = (np.concatenate(own, axis=-1) for own in zip(*pieces))
+        block = {"codes": codes, "target": target, "keys": keys, "is_valid": is_valid}
+        return pa.record_batch({"pair": [pickle.dumps((block, teams[team]))]})
 
-def _coded_blocks(rows: DataFrame, edges: np.ndarray, tasks: int) -> RDD:
-    def code(part: pa.Table) -> dict:
-        others = (part[name].to_numpy() for name in ("target", "key", "is_valid"))
-        return trees.make_block(trees.as_matrix(part[VALUES]), edges, *others)
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[tuple, list] = {}
+        for some in (one[at : at + size] for one in batches for at in range(0, len(one), size)):
+            for is_valid in some["is_valid"].unique().to_pylist():
+                own = some.filter(np.asarray(some["is_valid"]) == is_valid)
+                kind = is_valid, own["team"][0].as_py()
+                if sum(len(keys) for *_, keys in held.get(kind, [])) + len(own) > size:
+                    yield pack(held.pop(kind), *kind)
+                codes, keys = coded(as_matrix(own[VALUES]), edges), own["key"].to_numpy()
+                piece = codes, own["target"].to_numpy().astype(float), keys.astype(np.uint32)
+                held.setdefault(kind, []).append(piece)
+        yield from (pack(pieces, *kind) for kind, pieces in held.items())
 
-    return _partition_tables(rows.repartition(tasks, "key")).map(code)
+    copies = rows.withColumn("team", F.explode(F.lit(list(range(len(teams))))))
+    task = F.pmod("key", F.lit(shares)).cast("int") * len(teams) + F.col("team")
+    packed = copies.repartitionById(shares * len(teams), task).mapInArrow(code, "pair binary")
+    return packed.rdd.map(lambda row: pickle.loads(row.pair))
 
 
-def _partition_tables(rows: DataFrame) -> RDD:
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if batches := list(batches):
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, batches[0].schema) as writer:
-                writer.write_table(pa.Table.from_batches(batches))
-            yield pa.record_batch({"rows": [sink.getvalue().to_pybytes()]})
+def _caught_up(pairs: RDD, newer: Mapping[int, Sequence[Tree]]) -> RDD:
+    """The pairs with only these models' outputs, after some more trees of each."""
 
-    packed = rows.mapInArrow(pack, "rows binary").rdd
-    return packed.map(lambda row: pa.ipc.open_stream(row.rows).read_all())
+    def catch_up(pair: tuple[dict, dict]) -> tuple[dict, dict]:
+        block, outputs = pair
+        return block, {n: predicted(block, outputs[n], newer[n]) for n in outputs if n in newer}
+
+    return pairs.map(catch_up)
+
+
+def _run_pass(pairs: RDD, boosters: Mapping[int, Booster], teams: int) -> None:
+    asked = [(n, question) for n, booster in boosters.items() for question in booster.questions()]
+    decisions = {model: [] for model in boosters}
+    for job in _in_jobs(asked, _CELLS_PER_JOB * teams):
+        cells = sum(question.cells for _, question in job) * pairs.getNumPartitions() / teams
+        reducers = min(math.ceil(cells / _CELLS_PER_REDUCER), len(job), pairs.getNumPartitions())
+        pending = {model: boosters[model].pending for model in dict(job)}
+        for (model, _), decision in zip(job, _decided(pairs, pending, job, reducers), strict=True):
+            decisions[model].append(decision)
+    for model, booster in boosters.items():
+        booster.advance(decisions[model])
+
+
+def _in_jobs(asked: _Job, limit: int) -> Iterator[_Job]:
+    """The questions in groups whose tallies are of bounded size."""
+    job, cells = [], 0
+    for model, question in asked:
+        if cells >= limit:
+            yield job
+            job, cells = [], 0
+        job.append((model, question))
+        cells += question.cells
+    yield job
+
+
+def _decided(pairs: RDD, pending: Mapping[int, Sequence[Tree]], job: _Job, reducers: int) -> list:
+    """The decision on each question, in order."""
+    by_model = {model: {} for model in pending}
+    for number, (model, question) in enumerate(job):
+        by_model[model][number] = question
+
+    def totals(numbered: Iterator[tuple]) -> Iterator[tuple]:
+        sums = {}
+        for number, tally in numbered:
+            sums[number] = added(sums[number], tally) if number in sums else tally
+        return (sums.popitem() for _ in range(len(sums)))
+
+    def tally_blocks(own_pairs: Iterator[tuple[dict, dict]]) -> Iterator[tuple]:
+        numbered = (
+            tally
+            for block, outputs in own_pairs
+            for model in outputs.keys() & pending.keys()
+            for tally in tallies(block, outputs[model], pending[model], by_model[model])
+        )
+        return ((number, narrowed(total)) for number, total in totals(numbered))
+
+    def decide(numbered: Iterator[tuple]) -> Iterator[tuple]:
+        return ((number, job[number][1].decide(total)) for number, total in totals(numbered))
+
+    decisions = pairs.mapPartitions(tally_blocks).partitionBy(reducers, int).mapPartitions(decide)
+    found = decisions.collectAsMap()
+    decisions.cleanShuffleDependencies()
+    return [found[number] for number in range(len(job))]
 
 
 def _fit_start(rows: DataFrame, features: Sequence[str]) -> LinearStart:

@@ -1,31 +1,42 @@
-"""A model of its own for every zone.
+"""A model of its own for every zone, grown wholly on the executors.
 
-The learner and its passes are those of the pooled models. Each zone's rows are hashed into blocks,
-and Spark adds up their histograms by zone, tree, node, feature and bin.
+The learner is that of the pooled models. Each zone's rows are hashed into blocks of bounded size,
+and every block carries a copy of its zone's growing model. In a pass, Spark adds up the blocks'
+histograms by zone and question, decides there, and sends the decisions back to the zone's blocks,
+which stay where they are. So the number of scans and jobs does not depend on the number of zones.
 """
 
-from collections.abc import Sequence
-from itertools import batched
+import math
+from collections.abc import Iterator, Sequence
+from contextlib import closing
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import RDD
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from quarterwatt.markets import ZONE_SLOT, Market
-from quarterwatt.models import trees
-from quarterwatt.models.boosting import boost_zones
+from quarterwatt.markets import Market
+from quarterwatt.models.boosting import BINNING_ROWS, row_key, target_summary
+from quarterwatt.models.growth import Booster
+from quarterwatt.models.lineage import Lineage
 from quarterwatt.models.model import VALUES, feature_values
+from quarterwatt.models.questions import added, narrowed, predicted, tallies
 from quarterwatt.models.settings import Settings
+from quarterwatt.models.trees import NODES, as_matrix, code_edges, coded, predict
 from quarterwatt.sinks.files import materialize
 
 SETTINGS = Settings(
     n_trees=50, max_depth=3, learning_rate=0.15, min_leaf_rows=50, max_bins=64, feature_fraction=0.5
 )
 
-# So many zones share their passes, which bounds the memory for growing trees and bin edges.
-_ZONES_AT_ONCE = 256
-_MODELS = pa.schema({"zone_id": pa.int64(), "nodes": pa.list_(pa.struct(trees.NODES))})
+_BLOCK_ROWS = 8_000
+_FEWEST_TASK_ROWS = 40_000
+_MOST_TASK_ROWS = 1_000_000
+_MODELS = (
+    "zone_id bigint, nodes array<struct<tree int, node int, feature int, left int, value double>>"
+)
 
 
 def zone_features(market: Market) -> list[str]:
@@ -46,13 +57,21 @@ def fit_zones(
     train: DataFrame, features: Sequence[str], settings: Settings = SETTINGS
 ) -> DataFrame:
     """One row per zone with its model's tree ``nodes`` and ``features``."""
-    spark = train.sparkSession
-    rows = train.select(*ZONE_SLOT, "target", feature_values(features))
-    models = spark.createDataFrame(_MODELS.empty_table())
-    for sizes in map(dict, batched(rows.groupBy("zone_id").count().collect(), _ZONES_AT_ONCE)):
-        nodes = [own.to_pylist() for own in boost_zones(rows, sizes, settings)]
-        fitted = spark.createDataFrame(pa.table([list(sizes), nodes], schema=_MODELS))
-        models = models.union(materialize(fitted))
+    spark, count = train.sparkSession, train.count()
+    busy = min(math.ceil(count / _FEWEST_TASK_ROWS), spark.sparkContext.defaultParallelism)
+    tasks = max(math.ceil(count / _MOST_TASK_ROWS), busy, 1)
+    rows = train.select("zone_id", row_key(), "target", feature_values(features))
+
+    def export(item: tuple[tuple, dict]) -> Iterator[tuple]:
+        (zone, part), block = item
+        if part == 0:
+            yield zone, block["booster"].nodes(block["edges"]).select(NODES.names).to_pylist()
+
+    with closing(Lineage(spark, _zone_blocks(rows, settings).partitionBy(tasks))) as lineage:
+        blocks = lineage.newest()
+        while blocks.filter(lambda item: not item[1]["booster"].is_done).count():
+            blocks = lineage.extend(_run_pass(lineage.newest()))
+        models = materialize(spark.createDataFrame(blocks.flatMap(export), _MODELS))
     return models.withColumn("features", F.lit(list(features)))
 
 
@@ -63,10 +82,72 @@ def score_zones(rows: DataFrame, models: DataFrame, features: Sequence[str]) ->
         if not (len(zone_rows) and len(zone_models)):
             return zone_rows.slice(0, 0).append_column("raw_point", pa.array([], pa.float64()))
         nodes = pa.Table.from_struct_array(zone_models["nodes"][0].values)
-        predictions = trees.predict(nodes, trees.as_matrix(zone_rows[VALUES]))
+        predictions = predict(nodes, as_matrix(zone_rows[VALUES]))
         return zone_rows.append_column("raw_point", [predictions])
 
     packed = rows.select("*", feature_values(features))
     matching = models.where(F.col("features") == F.lit(list(features))).groupBy("zone_id")
     schema = StructType([*packed.schema, StructField("raw_point", DoubleType())])
     return packed.groupBy("zone_id").cogroup(matching).applyInArrow(score, schema).drop(VALUES)
+
+
+def _zone_blocks(rows: DataFrame, settings: Settings) -> RDD:
+    """Coded blocks by zone and part, each with its zone's ``booster`` and number of ``parts``."""
+    plan, parts = settings.plain(), F.ceil(F.col("rows") / _BLOCK_ROWS)
+    zones = rows.groupBy("zone_id").agg(*target_summary(F.col("target")))
+    zones = materialize(zones.withColumn("parts", parts))
+    sized = rows.join(zones.select("zone_id", "rows", "parts"), "zone_id")
+    low_key = F.pmod("key", F.lit(2**32)).cast("double")
+    flat = F.flatten(F.collect_list(F.concat(F.array("target", low_key), VALUES)))
+
+    # Keys are spread evenly, so only a zone's lowest ones need to meet, whatever its size.
+    low = sized.where((F.col("key") / 2.0**64 + 0.5) * F.col("rows") <= 1.5 * BINNING_ROWS + 100)
+    ranked = low.withColumn("rank", F.rank().over(Window.partitionBy("zone_id").orderBy("key")))
+    samples = ranked.where(F.col("rank") <= BINNING_ROWS).groupBy("zone_id")
+    samples = samples.agg(flat.alias("sample"), F.max(F.size(VALUES)).alias("width"))
+    pieces = sized.groupBy("zone_id", F.pmod("key", "parts").alias("part")).agg(flat.alias("own"))
+
+    def code(row: Row) -> tuple[tuple, dict]:
+        own, sample = (np.reshape(values, (-1, 2 + row.width)) for values in (row.own, row.sample))
+        edges, booster = code_edges(sample[:, 2:]), Booster(plan, row.width, row, sample[:, 0])
+        return (row.zone_id, row.part), {
+            "codes": coded(own[:, 2:], edges),
+            "target": own[:, 0].copy(),
+            "keys": own[:, 1].astype(np.uint32),
+            "is_valid": False,
+            "outputs": booster.start,
+            "booster": booster,
+            "parts": row.parts,
+            "edges": None if row.part else edges,
+        }
+
+    return pieces.join(zones.join(samples, "zone_id"), "zone_id").rdd.map(code)
+
+
+def _run_pass(blocks: RDD) -> RDD:
+    """The blocks after one more pass, partitioned as before."""
+
+    def answer(item: tuple[tuple, dict]) -> Iterator[tuple]:
+        (zone, _), block = item
+        booster = block["booster"]
+        asked = {} if booster.is_done else dict(enumerate(booster.questions()))
+        for number, tally in tallies(block, block["outputs"], booster.pending, asked):
+            yield (zone, block["parts"], number), (asked[number], narrowed(tally))
+
+    def decide(item: tuple[tuple, tuple]) -> list[tuple]:
+        (zone, parts, number), (question, total) = item
+        decision = number, question.decide(total)
+        return [((zone, part), decision) for part in range(parts)]
+
+    def advance(group: tuple) -> dict:
+        (block,), decisions = group[0], dict(group[1])
+        booster = block["booster"]
+        known = len(booster.measured)
+        if decisions:
+            booster.advance([decisions[number] for number in range(len(decisions))])
+        outputs = predicted(block, block["outputs"], booster.measured[known:])
+        return block | {"outputs": outputs}
+
+    tasks = blocks.getNumPartitions()
+    totals = blocks.flatMap(answer).reduceByKey(lambda a, b: (a[0], added(a[1], b[1])), tasks)
+    return blocks.cogroup(totals.flatMap(decide).partitionBy(tasks), tasks).mapValues(advance)

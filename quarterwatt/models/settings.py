@@ -19,6 +19,12 @@ class Settings:
         feature_fraction: the share of the features that a tree may choose from.
         row_fraction: the share of the rows that a tree is fitted on.
         min_gain: by how much a split must lower the sum of the squared gradients.
+        l1: by how much a node's summed error is shrunk towards zero before it is corrected.
+        l2: how many rows without an error are imagined in every node.
+        max_leaves: the most leaves of a tree, which spends them on the splits that gain most.
+        redraw_rounds: how many consecutive trees share one sample of the rows.
+        overlap: whether a tree starts before the earlier ones are finished. Without that, every
+            split is chosen on exact errors, at the price of a pass for each level of each tree.
         linear_start: whether the trees correct a linear fit. Averaging several past prices takes
             trees many rounds to learn, so this gives a good model from few trees.
         quantile: the quantile of the target to predict; by default its mean.
@@ -33,6 +39,11 @@ class Settings:
     feature_fraction: float = 1.0
     row_fraction: float = 1.0
     min_gain: float = 0.0
+    l1: float = 0.0
+    l2: float = 0.0
+    max_leaves: int = 10_000
+    redraw_rounds: int = 1
+    overlap: bool = True
     linear_start: bool = False
     quantile: float | None = None
     seed: int = 0

@@ -1,33 +1,22 @@
-"""The two halves of histogram boosting: what a block of rows adds up, and what is decided from it.
+"""Regression trees on coded features, and the table of nodes in which finished models are kept.
 
-A ``Booster`` never sees a row. It asks ``Question``s, every block of rows answers them with counts
-and sums per node, feature and bin, and the booster reads splits and leaf values from the totals.
-Sums are whole numbers and random choices depend on a row's key alone, so the trees are the same
-however the rows are divided.
-
-A pass over the rows is costly, so consecutive trees grow staggered: in each pass one tree starts,
-every open tree gains a level, and the oldest gets its leaf values from the errors that all earlier
-trees leave. That makes it one pass per tree, not one per level. For the mean, a tree chooses its
-splits as if the unfinished trees before it already corrected what their nodes show so far.
-
-This module is shipped to the executors by value, and so imports nothing from the library.
+Like ``questions`` and ``growth``, this module is shipped to the executors by value.
 """
 
-import math
+import heapq
 import sys
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
-from itertools import groupby
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
-# Boosting stops once this many rounds have not lowered the validation error.
-PATIENCE = 10
 # Feature values are coded by this many quantiles, which each model merges into its own bins.
 CODES = 2048
+# Codes are spread over all 16-bit numbers, so that a division makes any number of even bins.
+CODE_RANGE = 1 << 16
+CODE_STEP = CODE_RANGE // CODES
 LEAF = -1
 # A row goes to the child ``left`` if its feature is at most ``value``, and otherwise to the next
 # node. A leaf adds its ``value`` to the output. Tree 0 is one leaf, the constant to start from.
@@ -35,10 +24,16 @@ NODES = pa.schema(
     {"tree": "int32", "node": "int32", "feature": "int32", "left": "int32", "value": "double"}
 )
 
-_UNIT = 2.0**-10
-_ERROR_BINS = 512
-_ERROR_BINS_PER_LOG = 20
-_QUESTION_CELLS = 1 << 20
+_NODE = np.dtype(
+    [
+        *((name, np.float64) for name in ("residual", "output", "gain")),
+        ("node_rows", np.int64),
+        *((name, np.int32) for name in ("feature", "split_no")),
+        *((name, np.uint16) for name in ("cut", "depth")),
+    ]
+)
+# The children of this many splits have numbers that fit into a byte.
+_SWEPT_SPLITS = 127
 
 
 def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -51,220 +46,133 @@ def code_edges(sample: np.ndarray) -> np.ndarray:
     return np.sort(sample.T)[:, np.arange(1, CODES) * len(sample) // CODES]
 
 
-def make_block(values, edges, target, keys, is_valid) -> dict:
-    """Rows as ``answers`` takes them: coded, and with the training rows first."""
-    order = is_valid.argsort(kind="stable")
-    codes = np.empty(values.shape, np.int16)
-    for feature, own in enumerate(edges):
-        codes[:, feature] = own.searchsorted(values[order, feature])
-    keys, train_rows = keys[order].view(np.uint64), int((~is_valid).sum())
-    return {"codes": codes, "target": target[order], "keys": keys, "train_rows": train_rows}
+def coded(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """The codes of a matrix of feature values, with one row for each feature."""
+    codes = [own.searchsorted(column).astype(np.uint16) for own, column in zip(edges, values.T)]
+    return np.stack(codes) * CODE_STEP
 
 
-@dataclass
-class Tree:
-    """A tree on coded features. A leaf is its own left child, and no code exceeds its cut."""
+def merit(rows: np.ndarray, residual: np.ndarray, settings) -> np.ndarray:
+    """By how much nodes lower the penalised squared error if they correct their residual."""
+    return _shrunk(residual, settings) ** 2 / np.maximum(rows + settings.l2, 1)
 
-    number: int
-    columns: np.ndarray
-    draw: np.uint64
-    depth: int = 0
-    open_nodes: list[int] = field(default_factory=lambda: [0])
-    feature: list[int] = field(default_factory=lambda: [0])
-    cut: list[int] = field(default_factory=lambda: [CODES])
-    left: list[int] = field(default_factory=lambda: [0])
-    value: list[float] = field(default_factory=lambda: [0.0])
 
-    def reach(self, codes: np.ndarray) -> np.ndarray:
-        """The leaf of each row."""
-        feature, cut, left = np.array([self.feature, self.cut, self.left])
-        nodes, starts = np.zeros(len(codes), np.intp), np.arange(0, codes.size, codes.shape[1])
-        for _ in range(self.depth):
-            nodes = left.take(nodes) + (codes.take(starts + feature.take(nodes)) > cut.take(nodes))
-        return nodes
+def output(rows: np.ndarray, residual: np.ndarray, settings) -> np.ndarray:
+    """What nodes add to the mean, after both penalties and the learning rate."""
+    return settings.learning_rate * _shrunk(residual, settings) / np.maximum(rows + settings.l2, 1)
+
+
+def leaves(rows: np.ndarray, depth: int) -> np.ndarray:
+    """New nodes that hold these numbers of rows."""
+    nodes = np.zeros(len(rows), _NODE)
+    nodes["feature"], nodes["node_rows"], nodes["depth"] = LEAF, rows, depth
+    return nodes
 
 
 @dataclass(frozen=True)
-class Question:
-    """A request for counts and sums of that ``shape``, for some ``nodes`` of a model's tree."""
-
-    model: int
-    tree: Tree
-    unfinished_before: Sequence[Tree]
-    nodes: Sequence[int]
-    shape: tuple[int, int, int]
-    row_fraction: float
-    quantile: float | None
-
-
-def predicted(block: dict, outputs: np.ndarray | float, trees: Sequence[Tree]) -> np.ndarray:
-    """A model's outputs for a block, after adding more trees."""
-    added = (np.take(tree.value, tree.reach(block["codes"])) for tree in trees)
-    return sum(added, outputs + np.zeros(len(block["codes"])))
-
-
-def errors(block: dict, outputs: np.ndarray) -> np.ndarray:
-    """The sums of squared training errors and of relative validation errors, and both counts."""
-    train, valid = np.split(block["target"] - outputs, [block["train_rows"]])
-    relative = np.abs(valid / block["target"][len(train) :])
-    return np.array([(train**2).sum(), relative.sum(), len(train), len(valid)])
-
-
-def answers(block: dict, outputs: dict, questions: Sequence[Question]) -> Iterator[np.ndarray]:
-    """A block's counts and sums: of gradients by feature bin, or for leaves of errors by size."""
-    codes = block["codes"][: block["train_rows"]]
-    for model, own in groupby(questions, lambda question: question.model):
-        expected, counted, reached = outputs[model][: len(codes)], 0, {}
-        for question in own:
-            for tree in [*question.unfinished_before[counted:], question.tree]:
-                if tree.number not in reached:
-                    reached = {tree.number: tree.reach(codes)}
-                if tree is not question.tree:
-                    expected = expected + np.take(tree.value, reached[tree.number])
-            counted = len(question.unfinished_before)
-            yield _answer(block, expected, reached[question.tree.number], question)
-
-
-def _answer(block: dict, outputs: np.ndarray, leaves: np.ndarray, question: Question) -> np.ndarray:
-    tree, (_, width, bins) = question.tree, question.shape
-    draws = block["keys"][: block["train_rows"]] * tree.draw >> 40
-    places = np.full(len(tree.left), -1)
-    places[question.nodes] = np.arange(len(question.nodes))
-    places = places.take(leaves)
-    rows = np.flatnonzero((places >= 0) & (draws < int(question.row_fraction * 2**24)))
-    places = places.take(rows)
-
-    amounts = block["target"].take(rows) - outputs.take(rows)
-    if tree.open_nodes:
-        if question.quantile:
-            amounts = question.quantile - (amounts <= 0)
-        cells = block["codes"].take(rows, axis=0).T[tree.columns] * np.intp(bins) // CODES
-        cells += np.arange(width)[:, None] * bins
-    else:
-        sizes = np.arcsinh(amounts) * _ERROR_BINS_PER_LOG
-        cells = np.rint(sizes + bins // 2).clip(0, bins - 1).astype(np.intp)
-    cells += places * (width * bins)
-    size, units = math.prod(question.shape), np.tile(np.rint(amounts / _UNIT), width)
-    totals = [np.bincount(cells.ravel(), weights, size) for weights in (None, units)]
-    return np.array(totals, float).reshape(2, *question.shape)
-
-
-class Booster:
-    """One model as it grows from the constant ``start``.
+class Tree:
+    """The tree of one round.
 
     Attributes:
-        trees: the finished trees, every one shrunk by the learning rate.
-        train_rmse: the error on the training rows after each tree.
-        valid_mape: the percentage error on the validation rows, if there are any.
+        columns: the features that it may split on.
+        draw: the factor that scrambles the rows' keys, whose lowest share is its sample.
+        nodes: its nodes level by level, so that split n has the children 2n + 1 and 2n + 2.
     """
 
-    def __init__(self, number: int, settings, width: int, targets: np.ndarray):
-        self.number, self.settings, self.width = number, settings, width
-        quantile = settings.quantile
-        self.start = float(np.quantile(targets, quantile) if quantile else np.sort(targets).mean())
-        self.trees, self.train_rmse, self.valid_mape = [], [], []
-        self._growing = [self._sapling(1)]
+    number: int
+    columns: np.ndarray
+    draw: int
+    nodes: np.ndarray
 
     @property
-    def best_round(self) -> int:
-        """The earliest round with the lowest validation error; without one, the last round."""
-        return int(np.argmin(self.valid_mape)) + 1 if self.valid_mape else len(self.train_rmse)
+    def is_split(self) -> np.ndarray:
+        """Whether each node has children."""
+        return self.nodes["feature"] != LEAF
 
     @property
-    def is_done(self) -> bool:
-        """Whether all rounds are run, or the validation error has stopped falling."""
-        return len(self.train_rmse) == min(self.settings.n_trees, self.best_round + PATIENCE)
-
-    def questions(self) -> Iterator[Question]:
-        """What the next pass must find out."""
-        settings = self.settings
-        for place, tree in enumerate(self._growing):
-            earlier, sampling = self._growing[:place], (settings.row_fraction, settings.quantile)
-            if tree.open_nodes:
-                nodes, shape = tree.open_nodes, (len(tree.columns), settings.max_bins)
-            elif not earlier:
-                nodes = [node for node, left in enumerate(tree.left) if node == left]
-                shape = 1, _ERROR_BINS if settings.quantile else 1
-            else:
-                continue
-            step = max(_QUESTION_CELLS // math.prod(shape), 1)
-            for some in (nodes[start : start + step] for start in range(0, len(nodes), step)):
-                yield Question(self.number, tree, earlier, some, (len(some), *shape), *sampling)
-
-    def decide(self, question: Question, totals: np.ndarray) -> list[tuple]:
-        """From the totals of all blocks, the nodes' best splits or the leaves' values."""
-        if question.tree.open_nodes:
-            return self._best_splits(question, *totals.cumsum(axis=-1))
-        counts, sums = totals[:, :, 0]
-        running = counts.cumsum(axis=1)
-        bins = (running >= (question.quantile or 1) * running[:, -1:]).argmax(axis=1)
-        chosen = np.arange(len(bins)), bins
-        steps = self.settings.learning_rate * _UNIT * sums[chosen] / np.maximum(counts[chosen], 1)
-        return list(zip(question.nodes, steps.tolist()))
-
-    def advance(self, error_totals: np.ndarray, decisions: dict[int, list[tuple]]) -> None:
-        """End a pass, given its total ``errors`` and what was decided for each tree number."""
-        squared, relative, train_rows, valid_rows = error_totals.tolist()
-        if len(self.train_rmse) < len(self.trees):
-            self.train_rmse.append(math.sqrt(squared / train_rows))
-            if valid_rows:
-                self.valid_mape.append(100 * relative / valid_rows)
-        for tree in list(self._growing):
-            if tree.open_nodes:
-                self._split(tree, decisions[tree.number])
-            elif tree.number in decisions:
-                for leaf, step in decisions[tree.number]:
-                    tree.value[leaf] = step
-                self.trees.append(self._growing.pop(0))
-        if (started := len(self.trees) + len(self._growing)) < self.settings.n_trees:
-            self._growing.append(self._sapling(started + 1))
-
-    def nodes(self, edges: np.ndarray) -> pa.Table:
-        """The ``NODES`` of the model as of its best round."""
-        rows = [(0, 0, LEAF, 0, self.start)]
-        for tree in self.trees[: self.best_round]:
-            for node, (feature, cut, left) in enumerate(zip(tree.feature, tree.cut, tree.left)):
-                if left == node:
-                    rows.append((tree.number, node, LEAF, node, tree.value[node]))
-                else:
-                    rows.append((tree.number, node, feature, left, edges[feature, cut]))
-        return pa.table(list(zip(*rows)), schema=NODES)
-
-    def _sapling(self, number: int) -> Tree:
-        random = np.random.default_rng([self.settings.seed, number])
-        count = math.ceil(round(self.width * self.settings.feature_fraction, 9))
-        columns = np.sort(random.permutation(self.width)[:count])
-        return Tree(number, columns, random.integers(2**64, dtype=np.uint64) | np.uint64(1))
-
-    def _best_splits(self, question: Question, counts: np.ndarray, sums: np.ndarray) -> list[tuple]:
-        settings, sizes = self.settings, counts[:, :1, -1:]
-        others = sizes - counts
-        allowed = np.minimum(counts, others) >= settings.min_leaf_rows
-        excess = _UNIT * (sums - counts * (sums[:, :1, -1:] / np.maximum(sizes, 1)))
-        gains = excess**2 * sizes / np.where(allowed, counts * others, np.inf)
-        splits = []
-        for place, best in enumerate(gains.reshape(len(gains), -1).argmax(axis=1).tolist()):
-            column, last_bin = divmod(best, settings.max_bins)
-            cell = place, column, last_bin
-            if gains[cell] > settings.min_gain:
-                cut = math.ceil((last_bin + 1) * CODES / settings.max_bins) - 1
-                feature = int(question.tree.columns[column])
-                sides = (counts[cell], sums[cell]), (others[cell], sums[place, 0, -1] - sums[cell])
-                splits.append((question.nodes[place], feature, cut, sides))
-        return splits
-
-    def _split(self, tree: Tree, splits: list[tuple]) -> None:
-        rate = 0 if self.settings.quantile else self.settings.learning_rate
-        tree.open_nodes, tree.depth = [], tree.depth + bool(splits)
-        for node, feature, cut, sides in splits:
-            tree.feature[node], tree.cut[node], tree.left[node] = feature, cut, len(tree.left)
-            for size, total in sides:
-                if size >= 2 * self.settings.min_leaf_rows and tree.depth < self.settings.max_depth:
-                    tree.open_nodes.append(len(tree.left))
-                tree.feature.append(0)
-                tree.cut.append(CODES)
-                tree.value.append(float(rate * _UNIT * total / size))
-                tree.left.append(len(tree.left))
+    def left(self) -> np.ndarray:
+        """Each node's first child; for a leaf, itself."""
+        return np.where(self.is_split, 2 * self.is_split.cumsum() - 1, np.arange(len(self.nodes)))
+
+    def with_nodes(self, nodes: np.ndarray) -> "Tree":
+        """The tree of the same round with other nodes."""
+        return Tree(self.number, self.columns, self.draw, nodes)
+
+    def reach(self, codes: np.ndarray) -> np.ndarray:
+        """The leaf of each row.
+
+        The first splits each sweep over all rows. That is arithmetic on bytes, and several times
+        faster than looking up every row's own split, which is left for the depths of large trees.
+        """
+        feature, cut, is_split = self.nodes["feature"], self.nodes["cut"], self.is_split
+        splits, reached = np.flatnonzero(is_split), np.zeros(codes.shape[1], np.uint8)
+        for number, node in enumerate(splits[:_SWEPT_SPLITS].tolist()):
+            steps = (codes[feature[node]] > cut[node]).view(np.uint8)
+            steps += 2 * number + 1 - node
+            steps *= (reached == node).view(np.uint8)
+            reached += steps
+        reached = reached.astype(np.intp)
+        if len(splits) > _SWEPT_SPLITS:
+            left, starts = self.left, feature.astype(np.intp) * len(reached)
+            rows = np.flatnonzero(is_split.take(reached))
+            while len(rows):
+                at = reached.take(rows)
+                at = left.take(at) + (codes.take(starts.take(at) + rows) > cut.take(at))
+                reached[rows] = at
+                rows = rows.compress(is_split.take(at))
+        return reached
+
+    def best_first(self, settings) -> tuple["Tree", np.ndarray]:
+        """The tree that is left if the leaf of greatest gain is always split next, within limits.
+
+        Also returns for each former node the new one in which its rows end or through which they
+        pass.
+        """
+        gains = np.where(self.is_split, self.nodes["gain"], -np.inf).tolist()
+        left, order, waiting = self.left.tolist(), [], [(-gains[0], 0)]
+        while -waiting[0][0] > settings.min_gain and len(waiting) < settings.max_leaves:
+            order.append(heapq.heappop(waiting)[1])
+            for child in (left[order[-1]], left[order[-1]] + 1):
+                heapq.heappush(waiting, (-gains[child], child))
+        nodes, heirs = self.nodes.copy(), np.arange(len(left))
+        nodes["split_no"] = 0
+        nodes["split_no"][order] = np.arange(1, len(order) + 1)
+        for undone in np.flatnonzero(self.is_split & (nodes["split_no"] == 0)).tolist():
+            heirs[left[undone] : left[undone] + 2] = heirs[undone]
+        nodes["feature"][nodes["split_no"] == 0] = LEAF
+        kept, heirs = np.unique(heirs, return_inverse=True)
+        return self.with_nodes(nodes[kept]), heirs
+
+    def measured(self, rows: np.ndarray, residuals: np.ndarray, settings) -> "Tree":
+        """The tree with all sums, outputs and gains that follow from those sums of its leaves."""
+        nodes, is_split, left = self.nodes.copy(), self.is_split, self.left
+        sums = nodes["node_rows"], nodes["residual"]
+        for total, of_leaves in zip(sums, (rows, residuals)):
+            total[~is_split] = of_leaves
+            for depth in reversed(range(nodes["depth"][-1])):
+                level = np.flatnonzero(is_split & (nodes["depth"] == depth))
+                total[level] = total[left[level]] + total[left[level] + 1]
+        merits, nodes["output"] = merit(*sums, settings), output(*sums, settings)
+        nodes["gain"][is_split] = merits[1::2] + merits[2::2] - merits[is_split]
+        return self.with_nodes(nodes)
+
+
+def node_table(trees: list[Tree], edges: np.ndarray) -> pa.Table:
+    """The ``NODES`` of trees, followed by what else is known about each node."""
+    nodes = np.concatenate([tree.nodes for tree in trees], dtype=_NODE)
+    values, is_split = nodes["output"].copy(), nodes["feature"] != LEAF
+    values[is_split] = edges[nodes["feature"][is_split], nodes["cut"][is_split] // CODE_STEP]
+    columns = {
+        "tree": np.repeat([tree.number for tree in trees], [len(tree.nodes) for tree in trees]),
+        "node": np.concatenate([np.arange(len(tree.nodes)) for tree in trees]),
+        "feature": nodes["feature"].copy(),
+        "left": np.concatenate([tree.left for tree in trees]),
+        "value": values,
+    }
+    table = pa.table(columns, NODES)
+    for name in ("split_no", "node_rows", "residual", "output", "gain"):
+        table = table.append_column(name, [nodes[name].copy()])
+    return table
 
 
 def predict(nodes: pa.Table, values: np.ndarray) -> np.ndarray:
@@ -280,4 +188,8 @@ def predict(nodes: pa.Table, values: np.ndarray) -> np.ndarray:
     return total
 
 
+def _shrunk(residual: np.ndarray, settings) -> np.ndarray:
+    return residual - residual.clip(-settings.l1, settings.l1)
+
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

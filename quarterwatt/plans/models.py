@@ -76,7 +76,13 @@ def boosting_early_stopping(spark: SparkSession, folder: str) -> DataFrame:
 
 def hyperparameter_search(spark: SparkSession, folder: str) -> DataFrame:
     """Fifty settings of the day-ahead model with their validation errors, the best one marked."""
-    return Training(Workspace.scratch(spark, folder), DAM, HISTORY_AS_OF).trials()
+    trials = Training(Workspace.scratch(spark, folder), DAM, HISTORY_AS_OF).trials()
+    return trials.drop("l1", "l2", "max_leaves", "redraw_rounds")
+
+
+def penalised_tree_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The trees that won a search over all twelve settings, node by node, for an audit."""
+    return Training(Workspace.scratch(spark, folder), DAM, HISTORY_AS_OF).best_trees()
 
 
 def quantile_band_model(spark: SparkSession, folder: str, as_of: date = HISTORY_AS_OF) -> DataFrame:

@@ -9,11 +9,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from quarterwatt.models import boosting, per_zone, selection, trees
+from quarterwatt.models import boosting, growth, lineage, per_zone, selection, trees
 from quarterwatt.models.model import ModelStore, PriceModel
 from quarterwatt.models.settings import UNTUNED, Settings
 from quarterwatt.operators.splits import split_by_fraction
-from quarterwatt.sinks.files import materialize
+from quarterwatt.sinks.files import Location, materialize
 from tests.compare import assert_same
 from tests.landing import slots
 
@@ -98,7 +98,7 @@ def test_boosting_stops_ten_rounds_after_the_best_and_keeps_that_model(tuning, s
     settings = replace(SMALL, n_trees=1000, learning_rate=0.9)
     (fitted,) = tuning.fit(FEATURES, [settings])
     best = int(np.argmin(fitted.valid_mape)) + 1
-    assert best > 8 and len(fitted.valid_mape) == best + trees.PATIENCE
+    assert best > 8 and len(fitted.valid_mape) == best + growth.PATIENCE
     assert (np.diff(fitted.train_rmse) <= 0).all()
 
     store = ModelStore(workspace.location("model"))
@@ -129,12 +129,14 @@ def test_models_depend_neither_on_tasks_nor_on_jobs_nor_on_checkpoints(tuning, m
     plans = [replace(SMALL, max_depth=4, row_fraction=0.5), replace(SMALL, quantile=0.9)]
     rows = materialize(tuning.rows(FEATURES))
     whole = boosting.boost(rows, plans, tasks=1)
-    monkeypatch.setattr(trees, "_QUESTION_CELLS", 600)
+    monkeypatch.setattr(growth, "_QUESTION_CELLS", 600)
     monkeypatch.setattr(boosting, "_CELLS_PER_JOB", 3000)
     monkeypatch.setattr(boosting, "_TREES_PER_CACHING", 1)
-    monkeypatch.setattr(boosting, "_CACHINGS_PER_CHECKPOINT", 3)
-    for one, many in zip(whole, boosting.boost(rows, plans, tasks=9)):
-        assert one.nodes == many.nodes and one.valid_mape == pytest.approx(many.valid_mape)
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 300)
+    monkeypatch.setattr(lineage, "STATES_PER_CHECKPOINT", 3)
+    assert boosting.boost(rows, plans, tasks=4) == whole
+    checkpoints = Location(rows.sparkSession, rows.sparkSession.sparkContext.getCheckpointDir())
+    assert checkpoints.names("rdd-*") == []
 
 
 def test_tuning_never_looks_at_test_rows(tuning, split):
@@ -153,6 +155,10 @@ def test_drawn_settings_are_distinct_and_in_range():
         assert 3 <= settings.max_depth <= 15 and 200 <= settings.max_bins <= 300
         assert 0.01 <= settings.learning_rate <= 0.3 and 0 <= settings.min_gain <= 15
         assert 0.3 <= settings.feature_fraction <= 1 and 0.3 <= settings.row_fraction <= 1
+    for name, values in {"l1": range(0, 101, 5), "l2": range(0, 101, 5)}.items():
+        assert {getattr(settings, name) for settings in drawn} == set(values)
+    assert {settings.redraw_rounds for settings in drawn} == set(range(1, 8))
+    assert {settings.max_leaves for settings in drawn} <= set(range(50, 10001, 50))
 
 
 def test_a_tuned_model_scores_the_same_after_loading(rows, workspace):
@@ -217,23 +223,29 @@ def test_a_zone_model_is_the_pooled_model_of_its_rows(rows):
 
 def test_a_long_zone_is_fitted_in_blocks_on_several_tasks(rows, monkeypatch):
     whole = materialize(per_zone.fit_zones(rows, FEATURES, SMALL))
-    run_pass, tasks = boosting._run_pass, []
+    run_pass, tasks = per_zone._run_pass, []
 
-    def watch(pairs, *others):
+    def watch(blocks):
         if not tasks:
-            blocks = pairs.keys().map(lambda block: (block["model"], block["train_rows"]))
-            tasks.extend(blocks.glom().collect())
-        run_pass(pairs, *others)
+            sizes = blocks.map(lambda item: (item[0][0], len(item[1]["target"])))
+            tasks.extend(sizes.glom().collect())
+        return run_pass(blocks)
 
-    monkeypatch.setattr(boosting, "_run_pass", watch)
-    monkeypatch.setattr(boosting, "_FEWEST_ROWS_PER_TASK", 500)
-    monkeypatch.setattr(boosting, "_BLOCK_VALUES", 3000)
+    monkeypatch.setattr(per_zone, "_run_pass", watch)
+    monkeypatch.setattr(per_zone, "_BLOCK_ROWS", 500)
+    monkeypatch.setattr(per_zone, "_MOST_TASK_ROWS", 2000)
     assert sorted(per_zone.fit_zones(rows, FEATURES, SMALL).collect()) == sorted(whole.collect())
-    assert sum(0 in dict(blocks) for blocks in tasks) > 1
+    assert sum(1 in dict(blocks) for blocks in tasks) > 1
     assert sum(size for blocks in tasks for _, size in blocks) == rows.count()
 
 
-def test_zones_beyond_one_batch_are_fitted_too(rows, monkeypatch):
-    together = sorted(per_zone.fit_zones(rows, FEATURES, SMALL).collect())
-    monkeypatch.setattr(per_zone, "_ZONES_AT_ONCE", 1)
-    assert sorted(per_zone.fit_zones(rows, FEATURES, SMALL).collect()) == together
+def test_a_thousand_zones_take_no_more_jobs_than_ten(spark, rows):
+    def jobs(zones: int) -> int:
+        spread = rows.withColumn("zone_id", F.monotonically_increasing_id() % zones)
+        spread, settings = materialize(spread), replace(SMALL, n_trees=2, min_leaf_rows=1)
+        spark.sparkContext.setJobGroup(f"{zones} zones", "")
+        assert per_zone.fit_zones(spread, FEATURES, settings).count() == zones
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{zones} zones"))
+
+    assert jobs(1000) <= jobs(10)
