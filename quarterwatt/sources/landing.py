@@ -1,9 +1,11 @@
 """The landing folder: one Parquet file or folder, NAME.parquet, for each input."""
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from quarterwatt.sinks.files import Location
 
@@ -52,6 +54,11 @@ SCHEMAS = {
     ),
     "events": "event_id bigint, ts timestamp_ntz, event_type string, value double",
 }
+# An input that is optional, and whose last column is too.
+INTERVALS = (
+    "kind string, period_name string, start_ts timestamp_ntz, end_ts timestamp_ntz,"
+    " price_cap double"
+)
 
 
 def distinct_responses(feed: DataFrame) -> DataFrame:
@@ -61,10 +68,14 @@ def distinct_responses(feed: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Landing:
-    """The folder into which feeds and earlier history are delivered. It is only ever read."""
+    """The folder into which feeds and earlier history are delivered. It is only ever read.
+
+    With ``fetched_by``, ``read`` leaves out the responses that were fetched after that time.
+    """
 
     spark: SparkSession
     folder: str
+    fetched_by: datetime | None = None
 
     def location(self, name: str) -> Location:
         """An input's file or folder."""
@@ -72,10 +83,10 @@ class Landing:
 
     def read(self, name: str) -> DataFrame:
         """An input as it stands."""
-        reader = self.spark.read
-        if name in SCHEMAS:
-            reader = reader.schema(SCHEMAS[name])
-        return reader.parquet(self.location(name).path)
+        rows = self._read(name)
+        if self.fetched_by and "fetched_at" in rows.columns:
+            return rows.where(f"fetched_at <= TIMESTAMP_NTZ '{self.fetched_by}'")
+        return rows
 
     def files(self, name: str) -> DataFrame:
         """An input's files, unread: ``path``, ``length`` and when ``modified``, in milliseconds."""
@@ -90,8 +101,17 @@ class Landing:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """An input as a stream of its files."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        reader = self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return self._stream(name, reader)
+
+    def _read(self, name: str) -> DataFrame:
+        reader = self.spark.read
+        if name in SCHEMAS:
+            reader = reader.schema(SCHEMAS[name])
+        return reader.parquet(self.location(name).path)
+
+    def _stream(self, name: str, reader: DataStreamReader) -> DataFrame:
         # A file stream takes a single file only if it is named by a glob pattern.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        return reader.schema(SCHEMAS[name]).parquet(f"{self.folder}/{{{name}.parquet}}")

@@ -1,6 +1,7 @@
 """The folder layout through which the jobs hand over to each other."""
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from quarterwatt.functions.slots import day_of
 from quarterwatt.sinks.files import Location, scratch_folder
 from quarterwatt.sinks.table import Table
+from quarterwatt.sources.json_landing import JsonLanding
 from quarterwatt.sources.landing import Landing
 
 GRAINS = ("month", "day")
@@ -38,6 +40,8 @@ class Workspace:
             choice for the life of the workspace.
         sites_as_known: whether the models read the point-in-time site table, which holds no
             revision that came after a forecast was due, in place of the current site values.
+        json_feeds: a folder of JSON files from which all jobs take the three feeds.
+        fetched_by: a time; batch jobs then see only the responses that were fetched by then.
     """
 
     spark: SparkSession
@@ -45,6 +49,8 @@ class Workspace:
     landing_folder: str | None = None
     grain: str = "month"
     sites_as_known: bool = False
+    json_feeds: str | None = None
+    fetched_by: datetime | None = None
 
     def __post_init__(self):
         if self.grain not in GRAINS:
@@ -58,7 +64,10 @@ class Workspace:
     @property
     def landing(self) -> Landing:
         """The inputs."""
-        return Landing(self.spark, self.landing_folder or self.location("landing").path)
+        folder = self.landing_folder or self.location("landing").path
+        if self.json_feeds:
+            return JsonLanding(self.spark, folder, self.fetched_by, json_folder=self.json_feeds)
+        return Landing(self.spark, folder, self.fetched_by)
 
     def location(self, name: str) -> Location:
         """A file or folder under the base, such as 'models/dam'."""
