@@ -3,16 +3,22 @@
 An upsert only appends its rows, and reading keeps each key's highest version. Once a period has
 gathered several writes, the newest ones are merged; an older write joins them only when they have
 grown to its size. So a row is rewritten a logarithmic number of times in all.
+
+Reading some groups puts plain filters on the scan. If the table is sorted by the groups' columns,
+only the pages that hold those groups are decoded, however many others the period has.
 """
 
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 from itertools import accumulate
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterwatt.functions.slots import day_of
 from quarterwatt.operators.versions import latest
 from quarterwatt.session import cached
 from quarterwatt.sinks.table import Table
@@ -20,27 +26,40 @@ from quarterwatt.sinks.table import Table
 WRITES_PER_MERGE = 8
 # The most group keys that are broadcast; more are joined by shuffling, with the same result.
 MAX_BROADCAST_GROUPS = 200_000
+# The most groups that a filter names one by one. Of more it names the range of each column.
+MAX_LISTED_GROUPS = 32
+# Parquet scans take filters on dates but not on wall-clock times. So a table that is sorted by slot
+# stores each slot's day under this name, by which groups can be named.
+SLOT_DAY = "slot_day"
 
 _WRITTEN_IN, _IS_REMOVED = "written_in", "is_removed"
 
 
 @dataclass(frozen=True)
 class Touched:
-    """The groups of rows, such as a zone's days, that a batch changes, and their periods."""
+    """The groups of rows, such as a zone's days, that a batch changes, and their periods.
+
+    Every group lies in one of the ``boxes``, which have a lowest and a highest value for each part
+    of the key. A lowest value of None lets nulls in too.
+    """
 
     group: Sequence[str]
     keys: DataFrame
     periods: Collection[str] | None
+    boxes: Collection[tuple[tuple, ...]]
 
     def among(self, rows: DataFrame, group: Sequence[str] | None = None) -> DataFrame:
         """The rows of these groups; ``group`` finds a row's group, if its columns differ."""
-        is_touched = _group_key(group or self.group) == F.col("touched")
-        return rows.join(self.keys, is_touched, "left_semi")
+        group = group or self.group
+        in_boxes = (reduce(and_, map(_within, group, box)) for box in self.boxes)
+        near = rows.where(reduce(or_, in_boxes, F.lit(False)))
+        return near.join(self.keys, _group_key(group) == F.col("touched"), "left_semi")
 
     def throughout(self, parts: int) -> "Touched":
         """The groups that the first parts of the key name, such as zones, over all periods."""
         wider = _group_key([f"touched.part_{n}" for n in range(parts)]).alias("touched")
-        return Touched(self.group[:parts], self.keys.select(wider), None)
+        boxes = {box[:parts] for box in self.boxes}
+        return Touched(self.group[:parts], self.keys.select(wider), None, boxes)
 
 
 @dataclass(frozen=True)
@@ -66,15 +85,15 @@ class KeyedTable:
         rows = touched.among(rows, group) if touched else rows
         if any(len(writes) > 1 for writes in self.table.folders().values()):
             rows = self._current(rows)
-        if self.version:
-            return rows
-        return rows.where(~F.col(_IS_REMOVED)).drop(_WRITTEN_IN, _IS_REMOVED)
+        if not self.version:
+            rows = rows.where(~F.col(_IS_REMOVED))
+        return rows.drop(_WRITTEN_IN, _IS_REMOVED, SLOT_DAY)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Add rows, which count unless a higher version is stored; returns them as stored."""
         self._compact()
         before = self.table.version
-        return self.table.append(self._current(rows)).read(after_version=before)
+        return self._append(self._current(rows)).read(after_version=before)
 
     @contextmanager
     def touched_by(self, rows: DataFrame, *group: str) -> Iterator[Touched]:
@@ -82,9 +101,9 @@ class KeyedTable:
         keys = rows.select(_group_key(group).alias("touched"), self.table.period.alias("period"))
         with cached(keys.distinct()) as keys:
             counts = dict(keys.groupBy("period").count().collect())
-            is_small = sum(counts.values()) <= MAX_BROADCAST_GROUPS
-            keys = keys.select("touched")
-            yield Touched(group, F.broadcast(keys) if is_small else keys, list(counts))
+            total, keys = sum(counts.values()), keys.select("touched")
+            hinted = F.broadcast(keys) if total <= MAX_BROADCAST_GROUPS else keys
+            yield Touched(group, hinted, list(counts), _boxes(keys.select("touched.*"), total))
 
     def replace(
         self, rows: DataFrame, touched: Touched, group: Sequence[str] | None = None
@@ -97,7 +116,12 @@ class KeyedTable:
             gone = self.read(touched, group).select(key).subtract(rows.select(key))
             removals = gone.select("key.*", F.lit(True).alias(_IS_REMOVED))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        self.table.append(changes.withColumn(_WRITTEN_IN, F.lit(self.table.version + 1)))
+        with cached(rows):
+            self._append(changes.withColumn(_WRITTEN_IN, F.lit(self.table.version + 1)))
+
+    def _append(self, rows: DataFrame) -> Table:
+        has_slots = "slot_ts" in self.table.sorted_by
+        return self.table.append(rows.withColumn(SLOT_DAY, day_of()) if has_slots else rows)
 
     def _current(self, rows: DataFrame) -> DataFrame:
         return latest(rows, self.keys, *(self.version or [_WRITTEN_IN]))
@@ -114,6 +138,21 @@ class KeyedTable:
             self.table.rewrite(due, self._current).free_own_writes()
 
 
+def _boxes(keys: DataFrame, count: int) -> list[tuple[tuple, ...]]:
+    if count <= MAX_LISTED_GROUPS:
+        return [tuple(zip(key, key)) for key in keys.collect()]
+    lowest = (F.when(F.every(F.col(part).isNotNull()), F.min(part)) for part in keys.columns)
+    ends = keys.agg(F.struct(*lowest), F.struct(*map(F.max, keys.columns))).first()
+    return [tuple(zip(*ends))]
+
+
+def _within(part: str, ends: tuple) -> Column:
+    value, (lowest, highest) = F.expr(part), ends
+    if lowest is None:
+        return value.isNull() if highest is None else value.isNull() | (value <= highest)
+    return value == lowest if lowest == highest else value.between(lowest, highest)
+
+
 def _group_key(group: Sequence[str]) -> Column:
     # Structs compare their null fields as equal, and a null names a group like any other value.
     return F.struct(*(F.expr(part).alias(f"part_{n}") for n, part in enumerate(group)))

@@ -22,6 +22,8 @@ _ONLY_PERIOD = "all"
 _NOTHING_STORED = {"version": 0, "folders": {}, "notes": {}}
 # Readers of this many earlier versions are left undisturbed when a writer frees its old writes.
 KEPT_VERSIONS = 4
+# Parquet's page index lets a filter on the sorting columns skip all but a few pages of this size.
+SORTED_PAGE_ROWS = 512
 
 
 @dataclass(frozen=True, eq=False)
@@ -36,12 +38,14 @@ class Table:
         period: text that names a row's period, the unit in which rows are replaced and skipped.
         file_format: the format of a new table. The journal records it, so readers need not know.
         rebalance: whether to shuffle rows into few files per period.
+        sorted_by: columns by whose ranges each write is divided into files and small pages.
     """
 
     location: Location
     period: Column | None = None
     file_format: str = "parquet"
     rebalance: bool = True
+    sorted_by: Sequence[str] = ()
     _own_files: dict[str, Location] = field(default_factory=dict, init=False, repr=False)
 
     @property
@@ -138,6 +142,12 @@ class Table:
         """Put what ``merge`` makes of some of the ``folders`` in their place."""
         return self._write(merge(self._load(self._state(), folders)), folders, {})
 
+    def restore(self, version: int) -> "Table":
+        """Make the rows and notes of an earlier version current again, without copying any."""
+        if version != (current := self.version):
+            self._journal.add(self._journal.entry(version) | {"version": current + 1}, current + 1)
+        return self
+
     @property
     def _journal(self) -> Journal:
         return Journal(self.location / "_journal")
@@ -178,14 +188,18 @@ class Table:
 
     def _write_files(self, rows: DataFrame, folder: str, file_format: str) -> dict[str, str]:
         target = self.location / folder
+        options = {"parquet.page.row.count.limit": SORTED_PAGE_ROWS} if self.sorted_by else {}
         if self.period is None:
-            rows.write.save(target.path, file_format)
+            ordered = rows.orderBy(*self.sorted_by) if self.sorted_by else rows
+            ordered.write.save(target.path, file_format, **options)
             return {_ONLY_PERIOD: folder}
         by_period = rows.withColumn(_PERIOD, self.period)
-        if self.rebalance:
+        if self.sorted_by:
+            by_period = by_period.orderBy(_PERIOD, *self.sorted_by)
+        elif self.rebalance:
             # This merges small periods into few files and splits large ones over many tasks.
             by_period = by_period.hint("rebalance", _PERIOD)
-        by_period.write.partitionBy(_PERIOD).save(target.path, file_format)
+        by_period.write.partitionBy(_PERIOD).save(target.path, file_format, **options)
         return {
             unquote(name.removeprefix(f"{_PERIOD}=")): f"{folder}/{name}"
             for name in target.names(f"{_PERIOD}=*")

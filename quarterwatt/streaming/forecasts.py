@@ -11,11 +11,14 @@ from quarterwatt.jobs.publish import Publisher, with_delivery_day
 from quarterwatt.markets import DAM, ZONE_DAY, ZONE_SLOT
 from quarterwatt.operators.columns import without_nan
 from quarterwatt.session import in_parallel
-from quarterwatt.sinks.keyed import KeyedTable
+from quarterwatt.sinks.keyed import SLOT_DAY, KeyedTable
 from quarterwatt.sources.forecast_feed import dam_point_records, direction_records
-from quarterwatt.streaming.upserts import CATCH_UP, SLOT_DAY, Pace, Stream
+from quarterwatt.streaming.upserts import CATCH_UP, Pace, Stream
 from quarterwatt.workspace import Workspace
 
+# A streamed document that changes is rewritten with those of its day and this many zone ids.
+ZONES_PER_FOLDER = 32
+
 
 def follow_direction_calls(workspace: Workspace, pace: Pace = CATCH_UP) -> KeyedTable:
     """Keep the highest revision of every published directional call."""
@@ -64,7 +67,7 @@ def follow_scores(workspace: Workspace, pace: Pace = CATCH_UP) -> KeyedTable:
     stream = Stream(workspace, "scores", pace)
     scores = stream.keyed("scores", "slot_ts", ZONE_SLOT, "score_id")
     standing = stream.keyed("published", "delivery_day", ZONE_DAY)
-    publisher = Publisher(workspace, "dam_streamed")
+    publisher = Publisher(workspace, "dam_streamed", ZONES_PER_FOLDER)
     rows = without_nan(stream.source("model_scores")).where(F.col("market") == DAM.name)
 
     def apply(batch: DataFrame) -> None:

@@ -11,11 +11,11 @@ from quarterwatt.functions.slots import day_of
 from quarterwatt.markets import MARKETS, SERIES, SERIES_SLOT, ZONE_SLOT
 from quarterwatt.operators.columns import without_nan
 from quarterwatt.session import cached, in_parallel
-from quarterwatt.sinks.keyed import KeyedTable, Touched
+from quarterwatt.sinks.keyed import SLOT_DAY, KeyedTable, Touched
 from quarterwatt.sources import market_feed
 from quarterwatt.sources.landing import distinct_responses
 from quarterwatt.sources.market_history import complete_rows
-from quarterwatt.streaming.upserts import CATCH_UP, SLOT_DAY, Pace, Stream
+from quarterwatt.streaming.upserts import CATCH_UP, Pace, Stream
 from quarterwatt.workspace import Workspace
 
 
@@ -82,7 +82,8 @@ def follow_newest_features(workspace: Workspace, pace: Pace = CATCH_UP) -> Keyed
     stream = Stream(workspace, "newest_features", pace)
     digests = stream.keyed("digests", "period_start", [*SERIES, "period_start"])
     features = stream.keyed("features", None, SERIES)
-    period_start = "trunc(date(slot_ts), 'month')" if workspace.grain == "month" else SLOT_DAY
+    day = "date(slot_ts)"
+    period_start = f"trunc({day}, 'month')" if workspace.grain == "month" else day
 
     def update(current: DataFrame, touched: Touched) -> None:
         fresh = period_digests(complete_rows(current), F.expr(period_start))

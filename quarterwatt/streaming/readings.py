@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from quarterwatt.functions.numbers import is_finite
 from quarterwatt.functions.slots import slot_start
 from quarterwatt.jobs.ingest_sites import SiteArchive
-from quarterwatt.sinks.keyed import KeyedTable
+from quarterwatt.sinks.keyed import SLOT_DAY, KeyedTable
 from quarterwatt.sinks.table import Table
-from quarterwatt.streaming.upserts import CATCH_UP, SLOT_DAY, Pace, Stream
+from quarterwatt.streaming.upserts import CATCH_UP, Pace, Stream
 from quarterwatt.workspace import Workspace
 
 _SITE_ROWS = "site_id bigint, feature string, slot_ts timestamp_ntz, run_id bigint, reading double"
@@ -38,8 +38,9 @@ def follow_site_feed(workspace: Workspace, pace: Pace = CATCH_UP) -> Table:
 def follow_ticks(workspace: Workspace, pace: Pace = CATCH_UP) -> KeyedTable:
     """Keep the number and mean of each series' distinct readings per quarter hour."""
     stream = Stream(workspace, "ticks", pace)
-    ticks = stream.keyed("ticks", "ts", ["event_id", "event_type", "ts", "value"], "slot_ts")
     slots = stream.keyed("slots", "slot_ts", ["event_type", "slot_ts"])
+    reading = ["event_id", "event_type", "ts", "value"]
+    ticks = stream.keyed("ticks", "ts", reading, "slot_ts", sorted_by=slots.keys)
 
     def apply(batch: DataFrame) -> None:
         stored = ticks.upsert(batch.withColumn("slot_ts", slot_start("ts")))

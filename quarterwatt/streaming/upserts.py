@@ -6,10 +6,11 @@ again only for the zones and days that a batch touches.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
+from quarterwatt.sinks.files import Location
 from quarterwatt.sinks.keyed import KeyedTable
 from quarterwatt.sinks.table import Table
 from quarterwatt.workspace import Workspace
@@ -30,7 +31,6 @@ class Pace:
 
 
 CATCH_UP = Pace()
-SLOT_DAY = "date(slot_ts)"
 
 
 @dataclass(frozen=True)
@@ -41,6 +41,15 @@ class Stream:
     name: str
     pace: Pace = CATCH_UP
 
+    @property
+    def checkpoint(self) -> Location:
+        """Where Spark keeps the stream's offsets and state."""
+        return self.location("checkpoint")
+
+    def location(self, name: str) -> Location:
+        """One of the stream's folders."""
+        return self.workspace.location(f"streams/{self.name}/{name}")
+
     def source(self, name: str) -> DataFrame:
         """A landed input as a stream."""
         return self.workspace.landing.stream(name, self.pace.files_per_batch)
@@ -49,23 +58,28 @@ class Stream:
         """One of the stream's tables."""
         return self.workspace.table(f"streams/{self.name}/{name}", by, grain)
 
-    def keyed(self, name: str, by: str | None, keys: Sequence[str], *version: str) -> KeyedTable:
-        """One of the stream's tables, with a current row for each key."""
-        return KeyedTable(self.table(name, by), keys, version)
+    def keyed(
+        self, name: str, by: str | None, keys: Sequence[str], *version: str, sorted_by=None
+    ) -> KeyedTable:
+        """One of the stream's tables, with a current row for each key, by default in key order."""
+        return KeyedTable(replace(self.table(name, by), sorted_by=sorted_by or keys), keys, version)
 
     def follow[T: (Table, KeyedTable)](
         self, rows: DataFrame, apply: Callable[[DataFrame], object], result: T
     ) -> T:
         """Apply every micro-batch of ``rows``, resuming from the checkpoint; returns ``result``."""
-        checkpoint = self.workspace.location(f"streams/{self.name}/checkpoint")
+        self.run(rows, lambda batch, _: apply(batch))
+        if not result.exists():
+            apply(self.workspace.spark.createDataFrame([], rows.schema))
+        return result
+
+    def run(self, rows: DataFrame, apply: Callable[[DataFrame, int], object]) -> None:
+        """Hand each micro-batch of ``rows`` and its id to ``apply``, at the stream's pace."""
         interval = self.pace.interval
         query = (
-            rows.writeStream.foreachBatch(lambda batch, _: apply(batch))
-            .option("checkpointLocation", checkpoint.path)
+            rows.writeStream.foreachBatch(apply)
+            .option("checkpointLocation", self.checkpoint.path)
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
             .start()
         )
         query.awaitTermination()
-        if not result.exists():
-            apply(self.workspace.spark.createDataFrame([], rows.schema))
-        return result
