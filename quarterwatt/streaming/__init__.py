@@ -1,5 +1,6 @@
 """Tables kept current from streams of landed files.
 
-Rows count however late they come, so there are no watermarks, and state lives in stored tables
-instead of a state store that could never be trimmed.
+In most streams rows count however late they come, so their state lives in stored tables (see
+``upserts``). Those that must emit something once and for all use a watermark and Spark's state
+store instead, and keep late rows aside (see ``watermarks``).
 """

@@ -3,13 +3,14 @@
 import os
 import threading
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from quarterwatt import Workspace
-from quarterwatt.sinks.files import Journal
+from quarterwatt.sinks.files import Journal, Location
 from tests import landing
 
 # Small inputs spend their time on compiling, not on rows.
@@ -84,3 +85,23 @@ def stopped_before(monkeypatch):
             yield
 
     return stop
+
+
+@pytest.fixture
+def stopped_at_file(monkeypatch):
+    """A context in which a job dies just before it creates a small file at a matching path."""
+
+    @contextmanager
+    def stop(path_part: str, after: int = 0):
+        create, matches = Location.create_json, count()
+
+        def create_or_die(location, content):
+            if path_part in location.path and next(matches) >= after:
+                raise InterruptedError("stopped for the test")
+            create(location, content)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+            patch.setattr(Location, "create_json", create_or_die)
+            yield
+
+    return stop
