@@ -97,15 +97,20 @@ def with_cyclic(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return positioned.selectExpr(*rows.columns, *named(cyclic()))
 
 
-def with_holidays(rows: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Add the holiday on the day that each row forecasts, and its rank among the names that occur.
+def with_holiday_name(rows: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Add ``holiday_next_day``, the first by name of the holidays on the day that a row forecasts.
 
-    ``holidays`` is a long calendar. Its date range bounds the dates that are broadcast, and the
-    columns of its sheet bound the names.
+    ``holidays`` is a long calendar, whose date range bounds the dates that are broadcast.
     """
     forecast_day = F.date_add(day_of(), by_market(lambda market: market.horizon_days))
     first_names = holidays.groupBy("holiday_date").agg(F.min("holiday").alias("holiday_next_day"))
     labelled = rows.join(F.broadcast(first_names), forecast_day == F.col("holiday_date"), "left")
+    return labelled.drop("holiday_date")
+
+
+def with_holidays(rows: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Add the holiday's name and its rank among those that occur; the sheet bounds their number."""
+    labelled = with_holiday_name(rows, holidays)
     codes = labelled.agg(F.sort_array(F.collect_set("holiday_next_day")).alias("names")).select(
         F.posexplode("names").alias("holiday_code", "holiday_next_day")
     )
