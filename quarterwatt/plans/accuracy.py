@@ -10,6 +10,7 @@ from quarterwatt.forecasting.postprocess import current_scores
 from quarterwatt.functions.numbers import all_present
 from quarterwatt.functions.prices import snap_to_cap
 from quarterwatt.functions.slots import month_of
+from quarterwatt.jobs.regimes import report_periods
 from quarterwatt.jobs.reports import extend_dam_report, extend_direction_report
 from quarterwatt.markets import DAM, SERIES_SLOT
 from quarterwatt.operators.quantiles import approximate_quantiles
@@ -63,6 +64,11 @@ def accuracy_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return accuracy.error_rollup(dam_forecast_errors(spark, folder))
 
 
+def regime_period_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each series' prices and day-ahead errors per price-cap era, epidemic wave and holiday."""
+    return report_periods(Workspace.scratch(spark, folder))
+
+
 def band_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Month by month, how often the published 10-to-90 percent band held the cleared price."""
     bands = forecast_feed.dam_forecasts(landed(spark, folder, "forecast_feed"))

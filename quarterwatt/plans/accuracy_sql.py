@@ -8,6 +8,7 @@ from quarterwatt.plans.publishing_sql import (
     PUBLISHED_DIRECTIONS,
     PUBLISHED_RECORDS,
 )
+from quarterwatt.plans.series_sql import HOLIDAY_CALENDAR, REGIME_FEATURES
 
 _PARTS = ("morning", "day", "evening", "night")
 _DAY_PART = """
@@ -151,3 +152,24 @@ FROM (SELECT zone_id, revision, price = actual AS hit,
       JOIN ({ACTUAL_DIRECTIONS}) USING (zone_id, slot_ts) WHERE price IS NOT NULL)
 GROUP BY ALL
 """
+
+REGIME_PERIOD_REPORT = f"""
+WITH priced AS (
+    SELECT r.*, abs_error FROM ({REGIME_FEATURES}) r
+    LEFT JOIN (SELECT *, 'dam' AS market FROM ({DAM_FORECAST_ERRORS}))
+    USING (zone_id, market, slot_ts)
+),
+placed AS (
+    SELECT *, 'cap' AS kind, capping::VARCHAR AS period_name FROM priced
+    UNION ALL
+    SELECT *, 'wave', CASE WHEN first_wave = 1 THEN 'first_wave'
+                           WHEN second_wave = 1 THEN 'second_wave' ELSE 'none' END FROM priced
+    UNION ALL
+    SELECT DISTINCT priced.*, 'holiday', coalesce(holiday, 'none') FROM priced
+    LEFT JOIN ({HOLIDAY_CALENDAR}) ON slot_ts::DATE BETWEEN rtm_date AND holiday_date
+)
+SELECT zone_id, market, kind, period_name, count(*) AS slots, min(slot_ts) AS first_slot,
+       max(slot_ts) AS last_slot, avg(mcp) AS mean_mcp, count(*) FILTER (mcp >= capping) AS at_cap,
+       count(abs_error) AS graded, avg(abs_error) AS mae
+FROM placed GROUP BY ALL
+"""
