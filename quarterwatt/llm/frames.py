@@ -24,6 +24,7 @@ BROADCAST_ROWS = 1_000_000
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROW_OVERHEAD = 64
 _ARRAY_SLICES = 256
+_NARROW_ROWS_PER_TASK = 250_000
 _SUMMED_AT_ONCE = 1_000_000
 
 
@@ -60,6 +61,12 @@ def part_count(total: float, part_size: float) -> int:
     return max(math.ceil(total / part_size), 1)
 
 
+def sized_for(frame: DataFrame, rows: int) -> DataFrame:
+    """Give a frame's last stage no more tasks than that many narrow rows, or the cores, need."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.coalesce(max(part_count(rows, _NARROW_ROWS_PER_TASK), cores))
+
+
 def hash_part(column: Column | str, parts: Column | int) -> Column:
     """A number below ``parts`` that depends only on the value, so that retried tasks agree."""
     return F.pmod(F.xxhash64(column), F.lit(parts)).cast("int")

@@ -9,6 +9,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterwatt.llm.frames import sized_for
 from quarterwatt.llm.trie_frontier import one_edit_pairs
 from quarterwatt.sinks.files import materialize, materialized
 
@@ -28,9 +29,12 @@ def word_occurrences(
     Only A to Z are put in lower case. Texts are read whole, a null text has no words, repeated rows
     all count, and other columns are ignored.
     """
-    runs = F.regexp_extract_all("text", F.lit(f"{letters}{{{max(min_length, 1)},}}+"), 0)
+    runs = F.regexp_extract_all("text", F.lit(f"{letters}{{{max(min_length, 1)},}}"), 0)
     found = docs.select("doc_id", F.explode(runs).alias("word"))
-    return found.withColumn("word", F.translate("word", ascii_uppercase, ascii_lowercase))
+    # On ASCII words ``lower`` gives the same, several times faster.
+    lowered = F.when(F.octet_length("word") == F.length("word"), F.lower("word"))
+    by_letter = F.translate("word", ascii_uppercase, ascii_lowercase)
+    return found.withColumn("word", lowered.otherwise(by_letter))
 
 
 def group_variants(
@@ -58,9 +62,10 @@ def group_variants(
         .where(F.col("n") >= min_count)
     )
     with materialized(counted) as vocabulary:
-        words = materialize(_with_forms(vocabulary, one_edit_pairs(vocabulary), dominance))
+        size, pairs = vocabulary.count(), one_edit_pairs(vocabulary)
+        words = materialize(sized_for(_with_forms(vocabulary, pairs, dominance), size))
     root = F.coalesce("root", "word").alias("root")
-    rooted = words.join(_roots(words), "word", "left")
+    rooted = sized_for(words.join(_roots(words, size), "word", "left"), size)
     return rooted.select("word", "form", root, "n", "n_near", "form_n")
 
 
@@ -83,14 +88,15 @@ def _with_forms(vocabulary: DataFrame, pairs: DataFrame, dominance: float) -> Da
     )
 
 
-def _roots(words: DataFrame) -> DataFrame:
+def _roots(words: DataFrame, size: int) -> DataFrame:
     """The last form of each word that has one, by doubling the steps taken.
 
     Every step multiplies the count, so chains are short and a few doublings reach all their ends.
     """
     steps = words.where(F.col("form").isNotNull()).select("word", F.col("form").alias("root"))
     while True:
-        jumps = materialize(steps.join(steps.toDF("root", "further"), "root", "left"))
+        joined = steps.join(steps.toDF("root", "further"), "root", "left")
+        jumps = materialize(sized_for(joined, size))
         steps = jumps.select("word", F.coalesce("further", "root").alias("root"))
         if jumps.where(F.col("further").isNotNull()).isEmpty():
             return steps

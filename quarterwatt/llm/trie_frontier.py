@@ -22,6 +22,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterwatt.llm.frames import sized_for
 from quarterwatt.sinks.files import materialize, materialized
 
 # A node is the letters that lead to it, in the trie of one direction and one length of word.
@@ -34,13 +35,15 @@ def one_edit_pairs(words: DataFrame) -> DataFrame:
     ``words`` is a stored frame with a column ``word`` in which no value repeats; a null has no
     neighbour. The result is stored too, and has a ``word`` and its ``neighbour``.
     """
-    at_leaf = F.length("node") == F.col("size")
-    frontier, arrived = _roots(words), []
+    at_leaf = F.col("at_leaf")
+    frontier, count, arrived = _roots(words), 4 * words.count(), []
     with ExitStack() as levels:
-        while not arrived or not frontier.isEmpty():
-            states = levels.enter_context(materialized(_step(frontier, _edges(frontier))))
+        while count or not arrived:
+            edges = sized_for(_edges(frontier), count)
+            states = levels.enter_context(materialized(sized_for(_step(frontier, edges), count)))
             arrived.append(states.where(at_leaf))
             frontier = states.where(~at_leaf)
+            count = frontier.count()
         return materialize(_pairs(reduce(lambda one, other: one.union(other), arrived)))
 
 
@@ -74,7 +77,7 @@ def _step(frontier: DataFrame, edges: DataFrame) -> DataFrame:
     A word that is too long for its trie may skip a letter. Any other may replace one, but only by a
     smaller letter, since a pair need be found from one side only.
     """
-    label, rest, surplus = F.col("label"), _unread(), F.length("word") - F.col("size")
+    label, rest, surplus = F.col("label"), F.col("rest"), F.col("surplus")
     is_exact, edited_length = F.startswith(rest, label), F.length(label) + surplus
     ending = F.concat(label, F.substr(rest, edited_length + 1))
     before_edit = F.when(F.length(label) > 1, _shared_length(label, rest)).otherwise(0)
@@ -91,10 +94,11 @@ def _step(frontier: DataFrame, edges: DataFrame) -> DataFrame:
     left_over = F.when(is_inner, 0).otherwise(F.length("word") - position)
     edits = F.col("edits") + (~is_exact).cast("int") + left_over
     return (
-        frontier.join(edges, _NODE)
+        frontier.withColumns({"rest": _unread(), "surplus": F.length("word") - F.col("size")})
+        .join(edges, _NODE)
         .where((is_exact | is_one_edit) & (is_inner | (edits == 1)))
-        .withColumns({"node": node, "position": position, "edits": edits})
-        .drop("label", "endings")
+        .withColumns({"node": node, "position": position, "edits": edits, "at_leaf": ~is_inner})
+        .drop("rest", "surplus", "label", "endings")
     )
 
 
