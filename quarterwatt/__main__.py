@@ -13,8 +13,12 @@ from quarterwatt.jobs import (
     forecast,
     ingest,
     ingest_sites,
+    load_json,
     matrices,
     monitoring,
+    portable,
+    regimes,
+    replay,
     reports,
     sheets,
     train,
@@ -23,7 +27,7 @@ from quarterwatt.markets import MARKETS
 from quarterwatt.models.selection import N_FEATURES, N_TRIALS
 from quarterwatt.session import build_session
 from quarterwatt.sources.site_feed import UTC_OFFSET_MINUTES
-from quarterwatt.streaming import forecasts, prices, readings
+from quarterwatt.streaming import closed_slots, forecasts, prices, readings, responses
 from quarterwatt.streaming.upserts import Pace
 from quarterwatt.workspace import GRAINS, Workspace
 
@@ -35,9 +39,13 @@ DATED_JOBS = {
     "daily": daily.run_day,
     "export-sheets": sheets.export_sheets,
     "drift": monitoring.report_drift,
+    "bundle": portable.build_bundle,
+    "forest": portable.build_fan,
 }
 UNDATED_JOBS = {
     "ingest": ingest.ingest_all,
+    "load-json": load_json.load_json_feeds,
+    "report-periods": regimes.report_periods,
     "sites-as-known": ingest_sites.rebuild_point_in_time,
     "merge-corrections": corrections.merge_corrections,
     "refresh-features": corrections.refresh_price_features,
@@ -52,6 +60,8 @@ STREAMS = {
     "scores": forecasts.follow_scores,
     "site-feed": readings.follow_site_feed,
     "ticks": readings.follow_ticks,
+    "responses": responses.forward_responses,
+    "closed-slots": closed_slots.close_slots,
 }
 
 
@@ -61,6 +71,7 @@ def parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--base", required=True, help="the workspace folder")
     shared.add_argument("--landing", help="the folder of the inputs (default: BASE/landing)")
+    shared.add_argument("--json-feeds", help="take the three feeds from this folder of JSON files")
     shared.add_argument("--grain", choices=GRAINS, default="month", help="period of stored tables")
     shared.add_argument("--as-of", type=date.fromisoformat, default=today, help="default: today")
     shared.add_argument("--sites-as-known", action="store_true", help="use point-in-time weather")
@@ -75,6 +86,11 @@ def parser() -> argparse.ArgumentParser:
     training.add_argument("market", choices=MARKETS)
     training.add_argument("--trials", type=int, default=N_TRIALS, help="settings to try")
     training.add_argument("--features", type=int, default=N_FEATURES, help="features to select")
+    training.add_argument("--export", action="store_true", help="only tune; store the best trees")
+    fan = jobs.add_parser("fan", parents=[shared], help="Serve quantiles from the saved forest.")
+    fan.add_argument("--levels", type=float, nargs="+", default=portable.FAN_LEVELS)
+    missed = jobs.add_parser("replay", parents=[shared], help="Catch up on missed operating days.")
+    missed.add_argument("first", type=date.fromisoformat, help="the first day; --as-of is the last")
     stream = jobs.add_parser("stream", parents=[shared], help="Keep a table current from a stream.")
     stream.add_argument("stream", choices=STREAMS)
     stream.add_argument("--files-per-batch", type=int, help="default: all new files")
@@ -91,10 +107,15 @@ def run(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
     if options.job == "stream":
         pace = Pace(options.files_per_batch, options.interval)
         return STREAMS[options.stream](workspace, pace).read()
+    if options.job == "fan":
+        return portable.forecast_fan(workspace, options.as_of, options.levels)
+    if options.job == "replay":
+        return replay.replay_days(workspace, options.first, options.as_of)
     market = MARKETS[options.market]
     if options.job == "matrix":
         return matrices.training_matrix(workspace, market, options.as_of)
-    return train.Training(workspace, market, options.as_of, options.trials, options.features).run()
+    training = train.Training(workspace, market, options.as_of, options.trials, options.features)
+    return training.best_trees() if options.export else training.run()
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -103,7 +124,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("quarterwatt").setLevel(logging.INFO)
     layout = options.base, options.landing, options.grain, options.sites_as_known
-    run(Workspace(build_session(), *layout), options).show()
+    run(Workspace(build_session(), *layout, options.json_feeds), options).show()
 
 
 if __name__ == "__main__":

@@ -5,10 +5,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterwatt.jobs import studies
+from quarterwatt.jobs import portable, studies
 from quarterwatt.jobs.daily import run_day
 from quarterwatt.jobs.forecast import forecast_dam, forecast_direction
 from quarterwatt.jobs.monitoring import report_drift
+from quarterwatt.jobs.replay import replay_days
 from quarterwatt.jobs.train import Training, holdout_report
 from quarterwatt.markets import DAM, RTM
 from quarterwatt.plans.inputs import FEEDS_AS_OF, HISTORY_AS_OF
@@ -110,3 +111,22 @@ def walk_forward_backtest(
 def direction_backtest(spark: SparkSession, folder: str, as_of: date = HISTORY_AS_OF) -> DataFrame:
     """The directional product on ten held-out days: two models, their call and the outcome."""
     return studies.backtest_directions(Workspace.scratch(spark, folder), as_of)
+
+
+def portable_model_bundle(
+    spark: SparkSession, folder: str, as_of: date = HISTORY_AS_OF
+) -> DataFrame:
+    """Every matrix row as a saved bundle of fitted encoders and trees encodes and scores it."""
+    return portable.build_bundle(Workspace.scratch(spark, folder), as_of)
+
+
+def quantile_forest_fan(spark: SparkSession, folder: str, as_of: date = HISTORY_AS_OF) -> DataFrame:
+    """Seven quantiles of tomorrow's price on held-out days, and each row's leaves in the forest."""
+    return portable.build_fan(Workspace.scratch(spark, folder), as_of)
+
+
+def replay_and_grade_days(
+    spark: SparkSession, folder: str, first: date = HISTORY_AS_OF, last: date = FEEDS_AS_OF
+) -> DataFrame:
+    """The documents that some missed days would have published, graded against what cleared."""
+    return replay_days(Workspace.scratch(spark, folder), first, last)

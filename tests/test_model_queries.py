@@ -11,12 +11,14 @@ from quarterwatt import DAM, RTM, Workspace
 from quarterwatt.jobs.matrices import feature_columns, training_matrix
 from quarterwatt.jobs.monitoring import report_drift
 from quarterwatt.jobs.train import Training, forecast_model, holdout_report
+from quarterwatt.operators.splits import split_by_fraction
 from quarterwatt.plans import matrices_sql, models
 from quarterwatt.plans.accuracy_sql import ACTUAL_DIRECTIONS
 from quarterwatt.plans.inputs import HISTORY_AS_OF
 from quarterwatt.session import in_parallel
 from quarterwatt.sinks.files import Journal
 from tests.compare import run_sql
+from tests.test_penalised_trees import assert_best_first, walked
 
 KEY = ["zone_id", "slot_ts"]
 MARKETS = pytest.mark.parametrize("market", [DAM, RTM], ids=["dam", "rtm"])
@@ -124,6 +126,23 @@ def test_the_holdout_report_follows_from_the_stored_predictions(trained, market)
         assert line.recent == ((zone.day.max() - line.delivery_day).days < market.holdout_days)
 
 
+def test_the_exported_trees_reproduce_the_best_trial(trained):
+    training = trained[DAM][0]
+    workspace, nodes = training.workspace, training.best_trees().toPandas()
+    trials = workspace.table("models/dam/trials").read().toPandas()
+    (best,) = trials[trials.is_best][nodes.columns[9:]].itertuples(index=False)
+    assert len(trials) == 50 and len(best) == 13
+    assert set(nodes.iloc[:, 9:].itertuples(index=False)) == {best}
+    assert_best_first(nodes, best)
+
+    matrix = training_matrix(workspace, DAM, HISTORY_AS_OF)
+    used = matrix.select(*KEY, "target", *set(nodes.feature.dropna()))
+    rows = split_by_fraction(used, ["zone_id"]).toArrow().to_pandas()
+    train, valid = rows.query("split == 'train'"), rows.query("split == 'valid' and target != 0")
+    *_, (_, errors) = walked(nodes, valid, train.target.mean())
+    assert round(100 * np.abs(errors / valid.target).mean(), 2) == best.valid_mape
+
+
 def test_the_tuned_bounds_improve_from_stage_to_stage_and_are_saved(trained, dam_rows):
     workspace = trained[DAM][0].workspace
     known = dam_rows[dam_rows.day < HISTORY_AS_OF]
@@ -222,7 +241,7 @@ def test_without_history_there_are_no_rows(spark, empty_tables, query):
 
 def test_without_history_training_saves_nothing(workspace):
     training = Training(workspace, DAM, HISTORY_AS_OF)
-    studies = training.learning_curve, training.ranking, training.trials
+    studies = training.learning_curve, training.ranking, training.trials, training.best_trees
     for step in (*studies, training.run, training.tuned_band):
         assert step().isEmpty()
     assert not forecast_model(workspace, DAM).exists()
