@@ -40,8 +40,11 @@ from quarterwatt.sinks.files import Location, materialized
 SEQUENCE_TOKENS = 2048
 RANGE_BYTES = 32 << 20
 
+# Most of the time goes into words that a task has not seen yet, so tasks should not be short.
+_TOKENIZED_PER_TASK = 256 << 20
 _MARKS_PER_RANGE = 64
 _ROW_BYTES = 16
+_PLACE_OF_NULL = -(2**63)
 _FILES = "file string, documents long, tokens long, sequences long"
 
 
@@ -81,7 +84,7 @@ def write_token_files(
     highest_id = max(Tokenizer.from_str(specification).get_vocab_size() - 1, end_id, pad_id)
     id_type = np.min_scalar_type(highest_id)
     texts = in_small_batches(docs).select(F.col("doc_id").cast("long"), "text")
-    cuts = _range_cuts(texts, range_bytes)
+    size, cuts = _range_cuts(texts, range_bytes)
 
     def tokenize(batches: Batches) -> Batches:
         cache = None
@@ -89,7 +92,7 @@ def write_token_files(
             cache = cache or StretchCache(StretchEncoder(specification))
             ids, offsets = cache.ids(chunk["text"])
             ended = np.insert(ids, offsets[1:], end_id).astype(id_type)
-            places = chunk["doc_id"].fill_null(np.iinfo(np.int64).min).to_numpy()
+            places = chunk["doc_id"].fill_null(_PLACE_OF_NULL).to_numpy()
             yield pa.record_batch(
                 {
                     "range": cuts.searchsorted(places).astype(np.int32),
@@ -110,7 +113,8 @@ def write_token_files(
             sizes = {"documents": len(rows), "tokens": len(ids), "sequences": len(sequences)}
             yield pa.RecordBatch.from_pylist([{"file": name} | sizes])
 
-    tokens = texts.mapInArrow(tokenize, "range int, doc_id long, ids binary")
+    tasks = max(part_count(size, _TOKENIZED_PER_TASK), spark.sparkContext.defaultParallelism)
+    tokens = texts.coalesce(tasks).mapInArrow(tokenize, "range int, doc_id long, ids binary")
     ordered = deal(tokens, "range", len(cuts) + 1).sortWithinPartitions("range", "doc_id", "ids")
     firsts = {f"first_{unit}": total_before(f"{unit}s", "file") for unit in ("token", "sequence")}
     ordered.mapInArrow(write, _FILES).withColumns(firsts).write.parquet((target / MANIFEST).path)
@@ -152,8 +156,8 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return files.repartition(tasks).mapInArrow(read, schema)
 
 
-def _range_cuts(texts: DataFrame, range_bytes: int) -> np.ndarray:
-    """Rising ids, each the last of its range, with about ``range_bytes`` of text between them.
+def _range_cuts(texts: DataFrame, range_bytes: int) -> tuple[int, np.ndarray]:
+    """The rough size of all texts, and the last id of every range of about ``range_bytes``.
 
     A document leaves marks in proportion to its size, and every so many marks there is a cut. At
     most ``BROADCAST_ROWS`` cuts are collected; a range that is larger for that gets several files.
@@ -161,14 +165,15 @@ def _range_cuts(texts: DataFrame, range_bytes: int) -> np.ndarray:
     step = part_count(range_bytes, _MARKS_PER_RANGE)
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES
     count = ((size + F.pmod(F.xxhash64("doc_id"), F.lit(step))) / step).cast("int")
-    repeated = F.explode(F.array_repeat("doc_id", count)).alias("doc_id")
-    with materialized(texts.where(F.col("doc_id").isNotNull()).select(repeated)) as marks:
+    repeated = F.array_repeat(F.coalesce("doc_id", F.lit(_PLACE_OF_NULL)), count)
+    with materialized(texts.select(F.explode(repeated).alias("doc_id"))) as marks:
         total = marks.count()
         spacing = max(_MARKS_PER_RANGE, part_count(total, BROADCAST_ROWS))
         if total <= spacing:
-            return np.zeros(0, np.int64)
+            return total * step, np.zeros(0, np.int64)
         numbered = with_row_numbers(marks, [F.asc("doc_id")], "mark", total)
-        return np.unique(numbered.where(F.col("mark") % spacing == 0).toArrow()["doc_id"])
+        cuts = numbered.where(F.col("mark") % spacing == 0).toArrow()["doc_id"]
+        return total * step, np.unique(cuts)
 
 
 def _files(batches: Batches, limit: int) -> Iterator[tuple[str, pa.Table]]:
