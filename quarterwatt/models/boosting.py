@@ -9,16 +9,19 @@ Every share of the rows costs a histogram of its own. So where there are more ta
 can keep busy, the models are divided into teams as well, and a task has one share and one team.
 """
 
+import gc
 import logging
 import math
 import pickle
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, replace
+from functools import cache
+from itertools import groupby, zip_longest
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD
+from pyspark import RDD, cloudpickle
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -31,7 +34,7 @@ from quarterwatt.models.lineage import Lineage
 from quarterwatt.models.model import VALUES, LinearStart, PriceModel, feature_values
 from quarterwatt.models.questions import BLOCK_ROWS, Question, added, narrowed, predicted, tallies
 from quarterwatt.models.settings import Settings
-from quarterwatt.models.trees import NODES, Tree, as_matrix, code_edges, coded
+from quarterwatt.models.trees import NODES, Tree, as_matrix, code_edges, code_type, coded
 from quarterwatt.operators.sampling import lowest_hashes
 
 log = logging.getLogger(__name__)
@@ -50,7 +53,8 @@ _BLOCK_VALUES = 16_000_000
 _FEWEST_SHARE_ROWS = 2 * BLOCK_ROWS
 _MOST_SHARE_VALUES = 250_000_000
 _CELLS_PER_JOB = 8_000_000
-_CELLS_PER_REDUCER = 500_000
+_CELLS_PER_REDUCER = 1_000_000
+_FEWEST_MODULE_OBJECTS = 10_000
 _TREES_PER_CACHING = 48
 
 _Job = list[tuple[int, Question]]
@@ -114,7 +118,8 @@ def boost(rows: DataFrame, plans: Sequence[Settings], tasks: int | None = None)
         math.ceil(targets.rows * (len(edges) + len(plans)) / _MOST_SHARE_VALUES),
     )
     teams = _teams(boosters, max(tasks // shares, 1))
-    with closing(Lineage(rows.sparkSession, _coded_blocks(rows, edges, shares, teams))) as lineage:
+    blocks = _coded_blocks(rows, edges, code_type(plan.max_bins for plan in plans), shares, teams)
+    with closing(Lineage(rows.sparkSession, blocks)) as lineage:
         cached_trees, passes = dict.fromkeys(range(len(plans)), 0), 0
         while active := {n: booster for n, booster in enumerate(boosters) if not booster.is_done}:
             newer = {n: booster.measured[cached_trees[n] :] for n, booster in active.items()}
@@ -122,7 +127,7 @@ def boost(rows: DataFrame, plans: Sequence[Settings], tasks: int | None = None)
             if sum(map(len, newer.values())) >= _TREES_PER_CACHING:
                 cached_trees = {n: len(booster.measured) for n, booster in active.items()}
                 lineage.extend(pairs)
-            _run_pass(pairs, active, len(teams))
+            _run_pass(pairs, active, teams)
     rounds = ", ".join(str(len(booster.train_rmse)) for booster in boosters)
     log.info("boosted for %s rounds in %d passes", rounds, passes)
     return [Boosted(b.nodes(edges), b.best_round, b.train_rmse, b.valid_mape) for b in boosters]
@@ -152,14 +157,16 @@ def _teams(boosters: Sequence[Booster], count: int) -> list[dict[int, float]]:
     return teams
 
 
-def _coded_blocks(rows: DataFrame, edges: np.ndarray, shares: int, teams: list[dict]) -> RDD:
+def _coded_blocks(
+    rows: DataFrame, edges: np.ndarray, dtype: type, shares: int, teams: list[dict]
+) -> RDD:
     """Pairs of a block and the outputs of a team's models, a partition for each share and team."""
     size = min(BLOCK_ROWS, math.ceil(_BLOCK_VALUES / (len(edges) + max(map(len, teams)))))
 
     def pack(pieces: list[tuple], is_valid: bool, team: int) -> pa.RecordBatch:
         codes, target, keys = (np.concatenate(own, axis=-1) for own in zip(*pieces))
         block = {"codes": codes, "target": target, "keys": keys, "is_valid": is_valid}
-        return pa.record_batch({"pair": [pickle.dumps((block, teams[team]))]})
+        return pa.record_batch({"pair": [pickle.dumps((block | {"team": team}, teams[team]))]})
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[tuple, list] = {}
@@ -169,7 +176,7 @@ def _coded_blocks(rows: DataFrame, edges: np.ndarray, shares: int, teams: list[d
                 kind = is_valid, own["team"][0].as_py()
                 if sum(len(keys) for *_, keys in held.get(kind, [])) + len(own) > size:
                     yield pack(held.pop(kind), *kind)
-                codes, keys = coded(as_matrix(own[VALUES]), edges), own["key"].to_numpy()
+                codes, keys = coded(as_matrix(own[VALUES]), edges, dtype), own["key"].to_numpy()
                 piece = codes, own["target"].to_numpy().astype(float), keys.astype(np.uint32)
                 held.setdefault(kind, []).append(piece)
         yield from (pack(pieces, *kind) for kind, pieces in held.items())
@@ -190,24 +197,24 @@ def _caught_up(pairs: RDD, newer: Mapping[int, Sequence[Tree]]) -> RDD:
     return pairs.map(catch_up)
 
 
-def _run_pass(pairs: RDD, boosters: Mapping[int, Booster], teams: int) -> None:
-    asked = [(n, question) for n, booster in boosters.items() for question in booster.questions()]
+def _run_pass(pairs: RDD, boosters: Mapping[int, Booster], teams: list[dict]) -> None:
+    asked = (
+        [(n, question) for n in team if n in boosters for question in boosters[n].questions()]
+        for team in teams
+    )
     decisions = {model: [] for model in boosters}
-    for job in _in_jobs(asked, _CELLS_PER_JOB * teams):
-        cells = sum(question.cells for _, question in job) * pairs.getNumPartitions() / teams
-        reducers = min(math.ceil(cells / _CELLS_PER_REDUCER), len(job), pairs.getNumPartitions())
-        pending = {model: boosters[model].pending for model in dict(job)}
-        for (model, _), decision in zip(job, _decided(pairs, pending, job, reducers), strict=True):
-            decisions[model].append(decision)
+    for jobs in zip_longest(*map(_in_jobs, asked), fillvalue=[]):
+        for (team, number), decision in sorted(_decided(pairs, boosters, jobs).items()):
+            decisions[jobs[team][number][0]].append(decision)
     for model, booster in boosters.items():
         booster.advance(decisions[model])
 
 
-def _in_jobs(asked: _Job, limit: int) -> Iterator[_Job]:
-    """The questions in groups whose tallies are of bounded size."""
+def _in_jobs(asked: _Job) -> Iterator[_Job]:
+    """A team's questions in groups whose tallies are of bounded size."""
     job, cells = [], 0
     for model, question in asked:
-        if cells >= limit:
+        if cells >= _CELLS_PER_JOB:
             yield job
             job, cells = [], 0
         job.append((model, question))
@@ -215,34 +222,47 @@ def _in_jobs(asked: _Job, limit: int) -> Iterator[_Job]:
     yield job
 
 
-def _decided(pairs: RDD, pending: Mapping[int, Sequence[Tree]], job: _Job, reducers: int) -> list:
-    """The decision on each question, in order."""
-    by_model = {model: {} for model in pending}
-    for number, (model, question) in enumerate(job):
-        by_model[model][number] = question
+def _decided(pairs: RDD, boosters: Mapping[int, Booster], jobs: Sequence[_Job]) -> dict:
+    """The decisions on a job of each team, by team and number of the question."""
+    teams, tasks = len(jobs), pairs.getNumPartitions()
+    # Pickled apart, so that a task unpacks only what its own team asks.
+    packed = [cloudpickle.dumps((job, {n: boosters[n].pending for n in dict(job)})) for job in jobs]
 
-    def totals(numbered: Iterator[tuple]) -> Iterator[tuple]:
+    def totals(keyed: Iterator[tuple]) -> Iterator[tuple]:
+        # A worker collects garbage after every task, and would look through all loaded modules.
+        if len(gc.get_objects()) > _FEWEST_MODULE_OBJECTS > gc.get_freeze_count():
+            gc.freeze()
         sums = {}
-        for number, tally in numbered:
-            sums[number] = added(sums[number], tally) if number in sums else tally
+        for key, tally in keyed:
+            sums[key] = added(sums[key], tally) if key in sums else tally
         return (sums.popitem() for _ in range(len(sums)))
 
     def tally_blocks(own_pairs: Iterator[tuple[dict, dict]]) -> Iterator[tuple]:
-        numbered = (
-            tally
-            for block, outputs in own_pairs
-            for model in outputs.keys() & pending.keys()
-            for tally in tallies(block, outputs[model], pending[model], by_model[model])
-        )
-        return ((number, narrowed(total)) for number, total in totals(numbered))
-
-    def decide(numbered: Iterator[tuple]) -> Iterator[tuple]:
-        return ((number, job[number][1].decide(total)) for number, total in totals(numbered))
-
-    decisions = pairs.mapPartitions(tally_blocks).partitionBy(reducers, int).mapPartitions(decide)
+        unpacked = cache(pickle.loads)
+        for block, outputs in own_pairs:
+            job, pending = unpacked(packed[block["team"]])
+            for model, own in groupby(enumerate(job), lambda numbered: numbered[1][0]):
+                questions = {number: question for number, (_, question) in own}
+                for number, tally in tallies(block, outputs[model], pending[model], questions):
+                    yield (block["team"], number), tally
+
+    def decide(keyed: Iterator[tuple]) -> Iterator[tuple]:
+        unpacked = cache(pickle.loads)
+        for (team, number), total in totals(keyed):
+            job, _ = unpacked(packed[team])
+            yield (team, number), job[number][1].decide(total)
+
+    cells = sum(question.cells for job in jobs for _, question in job) * tasks / teams
+    reducers = min(math.ceil(cells / _CELLS_PER_REDUCER), sum(map(len, jobs)), tasks)
+    decisions = (
+        pairs.mapPartitions(lambda own: totals(tally_blocks(own)))
+        .mapValues(narrowed)
+        .partitionBy(reducers, lambda key: key[0] + key[1] * teams)
+        .mapPartitions(decide)
+    )
     found = decisions.collectAsMap()
     decisions.cleanShuffleDependencies()
-    return [found[number] for number in range(len(job))]
+    return found
 
 
 def _fit_start(rows: DataFrame, features: Sequence[str]) -> LinearStart:

@@ -17,7 +17,7 @@ from types import SimpleNamespace
 import numpy as np
 from pyspark import cloudpickle
 
-from quarterwatt.models.trees import CODE_RANGE, Tree, leaves, merit, output
+from quarterwatt.models.trees import CODE_RANGE, Tree, dropped_bits, leaves, merit, output
 
 Tally = Sequence[np.ndarray]
 
@@ -73,19 +73,21 @@ class SplitQuestion:
     def tally(self, block: dict, errors: np.ndarray, reached: list[np.ndarray]) -> Tally:
         """The counts and gradient sums of the sampled rows by feature, node and bin."""
         (tree,), bins, quantile = self.trees, self.settings.max_bins, self.settings.quantile
-        starts = np.full(len(tree.nodes), -1)
-        starts[self.nodes] = np.arange(len(self.nodes)) * bins
-        starts = starts.take(reached[0])
-        rows = np.flatnonzero((starts >= 0) & _is_sampled(block, tree, self.settings))
-        starts, gradients = starts.take(rows), errors.take(rows)
+        size, codes = len(self.nodes) * bins, block["codes"]
+        starts = np.full(len(tree.nodes), size, np.min_scalar_type(size))
+        starts[self.nodes] = np.arange(0, size, bins)
+        starts = _taken(starts, reached[0])
+        is_used = (starts < size) & _is_sampled(block, tree, self.settings)
+        rows = None if is_used.all() else np.flatnonzero(is_used)
+        starts, gradients = _taken(starts, rows), _taken(errors, rows)
         gradients = quantile - (gradients <= 0) if quantile else gradients
         weights = np.rint(gradients * (1 / self.unit)).clip(-GRADIENT_STEPS, GRADIENT_STEPS)
         weights += 2.0**_ONE_ROW_BITS
 
-        packed = np.empty((len(tree.columns), len(self.nodes) * bins), np.int64)
+        packed = np.empty((len(tree.columns), size), np.int64)
+        width = self._bin_width >> dropped_bits(codes.dtype)
         for own, column in zip(packed, tree.columns):
-            cells = starts + block["codes"][column].take(rows) // self._bin_width
-            own[:] = np.bincount(cells, weights, len(own))
+            own[:] = np.bincount(starts + _taken(codes[column], rows) // width, weights, size)
         counts = packed + (1 << _ONE_ROW_BITS - 1) >> _ONE_ROW_BITS
         return counts, packed - (counts << _ONE_ROW_BITS)
 
@@ -146,11 +148,11 @@ class MeanQuestion:
         for tree, nodes in zip(self.trees, reached):
             size, numbers = _leaf_count(tree), _leaf_numbers(tree, nodes)
             rows = np.flatnonzero(_is_sampled(block, tree, self.settings))
-            own = numbers.take(rows)
+            own = _taken(numbers, rows)
             totals.append(np.bincount(own, minlength=size))
             totals += [np.bincount(own, part.take(rows), size).astype(np.int64) for part in parts]
             for other_size, others in earlier:
-                pairs = others.take(rows) * size + own
+                pairs = _taken(others, rows) * np.uint32(size) + own
                 totals.append(np.bincount(pairs, minlength=other_size * size).reshape(-1, size))
             earlier.append((size, numbers))
         return totals
@@ -187,7 +189,7 @@ class QuantileQuestion:
         bins, totals = np.rint(sizes).clip(0, _ERROR_BINS - 1).astype(np.intp), []
         for tree, nodes in zip(self.trees, reached):
             rows = np.flatnonzero(_is_sampled(block, tree, self.settings))
-            cells = (_leaf_numbers(tree, nodes) * _ERROR_BINS + bins).take(rows)
+            cells = (_leaf_numbers(tree, nodes) * np.uint32(_ERROR_BINS) + bins).take(rows)
             for weights in (None, np.rint(errors.take(rows) * _ERROR_UNITS[0])):
                 total = np.bincount(cells, weights, _leaf_count(tree) * _ERROR_BINS)
                 totals.append(total.astype(np.int64).reshape(-1, _ERROR_BINS))
@@ -211,8 +213,8 @@ Question = ErrorQuestion | SplitQuestion | MeanQuestion | QuantileQuestion
 
 def predicted(block: dict, outputs: np.ndarray | float, trees: Sequence[Tree]) -> np.ndarray:
     """A model's outputs for a block, after adding more trees."""
-    added = (tree.nodes["output"].take(tree.reach(block["codes"])) for tree in trees)
-    return sum(added, outputs)
+    steps = (_taken(tree.nodes["output"], tree.reach(block["codes"])) for tree in trees)
+    return sum(steps, outputs)
 
 
 def tallies(
@@ -230,7 +232,7 @@ def tallies(
             tree = waiting.pop(0)
             nodes = reached.pop(tree.number, None)
             nodes = tree.reach(block["codes"]) if nodes is None else nodes
-            errors -= tree.nodes["output"].take(nodes)
+            errors -= _taken(tree.nodes["output"], nodes)
         for tree in question.trees:
             if tree.number not in reached:
                 reached[tree.number] = tree.reach(block["codes"])
@@ -250,6 +252,11 @@ def narrowed(tally: Tally) -> Tally:
     ]
 
 
+def _taken(values: np.ndarray, places: np.ndarray | None) -> np.ndarray:
+    """The values at places that are known to exist, and so need no check; None stands for all."""
+    return values if places is None else values.take(places, mode="wrap")
+
+
 def _is_sampled(block: dict, tree: Tree, settings: SimpleNamespace) -> np.ndarray:
     return block["keys"] * tree.draw <= int(settings.row_fraction * (2**32 - 1))
 
@@ -259,7 +266,8 @@ def _leaf_count(tree: Tree) -> int:
 
 
 def _leaf_numbers(tree: Tree, nodes: np.ndarray) -> np.ndarray:
-    return ((~tree.is_split).cumsum() - 1).take(nodes)
+    numbers = (~tree.is_split).cumsum() - 1
+    return _taken(numbers.astype(np.min_scalar_type(len(numbers))), nodes)
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

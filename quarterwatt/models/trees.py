@@ -5,6 +5,7 @@ Like ``questions`` and ``growth``, this module is shipped to the executors by va
 
 import heapq
 import sys
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -46,10 +47,20 @@ def code_edges(sample: np.ndarray) -> np.ndarray:
     return np.sort(sample.T)[:, np.arange(1, CODES) * len(sample) // CODES]
 
 
-def coded(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
+def code_type(bin_counts: Iterable[int]) -> type:
+    """The type of codes for models with these numbers of bins: their high byte, if that will do."""
+    return np.uint8 if all(bins > 1 and 256 % bins == 0 for bins in bin_counts) else np.uint16
+
+
+def dropped_bits(dtype: np.dtype | type) -> int:
+    """How many low bits the codes of that type lack."""
+    return 16 - 8 * np.dtype(dtype).itemsize
+
+
+def coded(values: np.ndarray, edges: np.ndarray, dtype: type = np.uint16) -> np.ndarray:
     """The codes of a matrix of feature values, with one row for each feature."""
     codes = [own.searchsorted(column).astype(np.uint16) for own, column in zip(edges, values.T)]
-    return np.stack(codes) * CODE_STEP
+    return (np.stack(codes) * CODE_STEP >> dropped_bits(dtype)).astype(dtype)
 
 
 def merit(rows: np.ndarray, residual: np.ndarray, settings) -> np.ndarray:
@@ -104,7 +115,8 @@ class Tree:
         The first splits each sweep over all rows. That is arithmetic on bytes, and several times
         faster than looking up every row's own split, which is left for the depths of large trees.
         """
-        feature, cut, is_split = self.nodes["feature"], self.nodes["cut"], self.is_split
+        feature, is_split = self.nodes["feature"], self.is_split
+        cut = (self.nodes["cut"] >> dropped_bits(codes.dtype)).astype(codes.dtype)
         splits, reached = np.flatnonzero(is_split), np.zeros(codes.shape[1], np.uint8)
         for number, node in enumerate(splits[:_SWEPT_SPLITS].tolist()):
             steps = (codes[feature[node]] > cut[node]).view(np.uint8)
