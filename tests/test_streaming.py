@@ -2,6 +2,7 @@
 
 import json
 from datetime import timedelta
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -11,10 +12,11 @@ import pytest
 from quarterwatt import Workspace
 from quarterwatt.jobs.publish import document_folder
 from quarterwatt.plans import streams_sql as sql
+from quarterwatt.sinks.table import SORTED_PAGE_ROWS
 from quarterwatt.streaming import forecasts, prices, readings
 from quarterwatt.streaming.upserts import Pace
 from tests.compare import assert_same, run_sql
-from tests.landing import TODAY, land, land_table, slots
+from tests.landing import TODAY, land, land_table, slots, write_empty
 
 HISTORY, PUBLISHED = "market_history", "forecast_feed"
 STREAMS = [
@@ -76,6 +78,67 @@ def test_a_one_row_batch_writes_no_more_as_zones_and_history_grow(spark, tmp_pat
     assert 2 <= rows_written(10) == rows_written(1) <= 97
 
 
+def rows_scanned(spark, action) -> int:
+    """How many rows all tasks read from files while an action runs."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first, context.dagScheduler().nextStageId())
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
+GROWING = {
+    HISTORY: lambda zone, market, slot: (zone, market, slot, 1.0, 1.0, 1.0, 1.0),
+    "model_scores": lambda zone, market, slot: (zone, market, slot, 1.0, None, None),
+    "events": lambda zone, market, slot: (slot, f"{market} {zone}", 1.0),
+}
+
+
+@pytest.mark.parametrize(
+    ("follow", "name"),
+    [
+        (prices.follow_directions, HISTORY),
+        (prices.follow_daily_stats, HISTORY),
+        (prices.follow_newest_features, HISTORY),
+        (forecasts.follow_dam_accuracy, HISTORY),
+        (forecasts.follow_scores, "model_scores"),
+        (readings.follow_ticks, "events"),
+    ],
+)
+def test_a_one_row_batch_reads_no_more_as_zones_and_history_grow(
+    spark, small_tables, tmp_path, follow, name
+):
+    def rows_read(zones: int, days: int) -> int:
+        base = tmp_path / str(zones)
+        workspace = Workspace(spark, str(base), write_empty(base / "in", Path(small_tables)))
+        times = slots(TODAY - timedelta(days - 1), days * 96)
+        keys = product(range(zones), ("dam", "rtm"), times)
+        rows = [(number, *GROWING[name](*key)) for number, key in enumerate(keys)]
+        land(workspace.landing.folder, name, rows)
+        follow(workspace)
+        land(workspace.landing.folder, name, [(len(rows), *GROWING[name](1, "dam", TODAY))])
+        return rows_scanned(spark, lambda: follow(workspace))
+
+    few, many = rows_read(zones=3, days=4), rows_read(zones=30, days=40)
+    # With a hundred times the rows, the touched ones may lie on other pages. A digest of the
+    # newest features covers its series' month, which is longer too.
+    month = TODAY.day * 96 * (follow is prices.follow_newest_features)
+    assert 0 < few and many <= few + month + 4 * SORTED_PAGE_ROWS
+
+
+def test_a_revised_document_rewrites_only_its_own_range_of_zones(workspace):
+    day = list(product((1, 1000), slots(TODAY, 96)))
+    scores = [(n, zone, "dam", slot, 50.0, None, None) for n, (zone, slot) in enumerate(day)]
+    folder, files = Path(document_folder(workspace, "dam_streamed").location.path), []
+    for batch in (scores, [(len(day), 1, "dam", TODAY, 60.0, None, None)]):
+        land(workspace.landing.folder, "model_scores", batch)
+        forecasts.follow_scores(workspace)
+        files.append(set(folder.rglob("*.json")))
+    (untouched,) = files[0] & files[1]
+    assert len(files[1]) == 2 and json.loads(untouched.read_text())["zone_id"] == 1000
+
+
 def test_a_document_appears_is_revised_and_is_withdrawn(workspace):
     workspace = Workspace(workspace.spark, workspace.base, grain="day")
     folder = document_folder(workspace, "dam_streamed")
