@@ -65,6 +65,19 @@ class Booster:
         self._open_nodes: dict[int, np.ndarray] = {}
         self._start_wave()
 
+    @classmethod
+    def restored(cls, state: dict) -> "Booster":
+        """The booster that gave this ``state``."""
+        booster, growing = cls.__new__(cls), [Tree(**tree) for tree in state["_growing"]]
+        vars(booster).update(state, trees=[Tree(**tree) for tree in state["trees"]])
+        booster._growing = {tree.number: tree for tree in growing}
+        return booster
+
+    def state(self) -> dict:
+        """The booster as plain data, which can be stored without shipping its code each time."""
+        trees, growing = (list(map(vars, own)) for own in (self.trees, self._growing.values()))
+        return vars(self) | {"trees": trees, "_growing": growing}
+
     @property
     def best_round(self) -> int:
         """The earliest round with the lowest validation error; without one, the last round."""

@@ -65,11 +65,12 @@ def fit_zones(
     def export(item: tuple[tuple, dict]) -> Iterator[tuple]:
         (zone, part), block = item
         if part == 0:
-            yield zone, block["booster"].nodes(block["edges"]).select(NODES.names).to_pylist()
+            nodes = Booster.restored(block["booster"]).nodes(block["edges"])
+            yield zone, nodes.select(NODES.names).to_pylist()
 
     with closing(Lineage(spark, _zone_blocks(rows, settings).partitionBy(tasks))) as lineage:
         blocks = lineage.newest()
-        while blocks.filter(lambda item: not item[1]["booster"].is_done).count():
+        while blocks.filter(lambda item: not Booster.restored(item[1]["booster"]).is_done).count():
             blocks = lineage.extend(_run_pass(lineage.newest()))
         models = materialize(spark.createDataFrame(blocks.flatMap(export), _MODELS))
     return models.withColumn("features", F.lit(list(features)))
@@ -116,7 +117,7 @@ def _zone_blocks(rows: DataFrame, settings: Settings) -> RDD:
             "keys": own[:, 1].astype(np.uint32),
             "is_valid": False,
             "outputs": booster.start,
-            "booster": booster,
+            "booster": booster.state(),
             "parts": row.parts,
             "edges": None if row.part else edges,
         }
@@ -129,7 +130,7 @@ def _run_pass(blocks: RDD) -> RDD:
 
     def answer(item: tuple[tuple, dict]) -> Iterator[tuple]:
         (zone, _), block = item
-        booster = block["booster"]
+        booster = Booster.restored(block["booster"])
         asked = {} if booster.is_done else dict(enumerate(booster.questions()))
         for number, tally in tallies(block, block["outputs"], booster.pending, asked):
             yield (zone, block["parts"], number), (asked[number], narrowed(tally))
@@ -141,12 +142,12 @@ def _run_pass(blocks: RDD) -> RDD:
 
     def advance(group: tuple) -> dict:
         (block,), decisions = group[0], dict(group[1])
-        booster = block["booster"]
+        booster = Booster.restored(block["booster"])
         known = len(booster.measured)
         if decisions:
             booster.advance([decisions[number] for number in range(len(decisions))])
         outputs = predicted(block, block["outputs"], booster.measured[known:])
-        return block | {"outputs": outputs}
+        return block | {"booster": booster.state(), "outputs": outputs}
 
     tasks = blocks.getNumPartitions()
     totals = blocks.flatMap(answer).reduceByKey(lambda a, b: (a[0], added(a[1], b[1])), tasks)

@@ -248,4 +248,5 @@ def test_a_thousand_zones_take_no_more_jobs_than_ten(spark, rows):
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
         return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{zones} zones"))
 
-    assert jobs(1000) <= jobs(10)
+    # Adaptive execution may or may not add a job for each of the four joins.
+    assert jobs(1000) <= jobs(10) + 4

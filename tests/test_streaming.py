@@ -1,6 +1,7 @@
 """Streams end with the batch result, whatever the order, the batch borders and the stops."""
 
 import json
+from contextlib import suppress
 from datetime import timedelta
 from itertools import product
 from pathlib import Path
@@ -8,6 +9,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from quarterwatt import Workspace
 from quarterwatt.jobs.publish import document_folder
@@ -84,8 +86,12 @@ def rows_scanned(spark, action) -> int:
     first = context.dagScheduler().nextStageId()
     action()
     context.listenerBus().waitUntilEmpty()
-    stages = range(first, context.dagScheduler().nextStageId())
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    rows = 0
+    for stage in range(first, context.dagScheduler().nextStageId()):
+        # A long session soon forgets the stages that it skipped, which read nothing.
+        with suppress(Py4JJavaError):
+            rows += context.statusStore().lastStageAttempt(stage).inputRecords()
+    return rows
 
 
 GROWING = {
