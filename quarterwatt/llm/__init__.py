@@ -2,7 +2,8 @@
 
 Text operators take a frame with ``doc_id`` and ``text``. Unless their docstring says otherwise
 they return the same rows with their results added; a result replaces an input column of the same
-name, and all other columns pass through. Nothing else in the library imports this package.
+name, and all other columns pass through. Given no rows, every operator returns no rows with its
+usual columns. Nothing else in the library imports this package.
 """
 
 import sys
