@@ -5,21 +5,30 @@ a source with weight w is released at slot floor(k / w) and due before slot ceil
 slot takes the released block with the earliest deadline. Then no source is ever a whole block ahead
 of or behind its share, so every stretch of the stream has the target mix (Baruah et al. 1996).
 
-Weights are not rounded. Tasks work out the schedule in ranges of bounded size, documents are joined
-to their block's slot, and nothing is sorted globally.
+Weights are not rounded. Tasks stream through a bounded number of ranges of the schedule, documents
+are joined to their block's slot, and nothing is sorted globally.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from quarterwatt.llm.frames import Batches, deal, part_count, spare_name, task_count
+from quarterwatt.llm.frames import (
+    Batches,
+    broadcast_if_small,
+    deal,
+    part_count,
+    spare_name,
+    task_count,
+)
 from quarterwatt.llm.pfair import Schedule, linked_ranges
+from quarterwatt.sinks.files import materialize
 
 BLOCK_BYTES = 8192
 MAX_SOURCES = 10_000
@@ -29,6 +38,9 @@ _STRIPES_PER_BAND = 128
 _RANGE_BLOCKS = 16_384
 # A range hands on up to one block of each source, which must stay a small part of its work.
 _RANGE_BLOCKS_PER_SOURCE = 64
+# Ranges grow longer rather than pass these bounds on their number and on all that they hand on.
+_MAX_RANGES = 4096
+_MAX_HANDED_ON = 2_000_000
 _RANGES = pa.schema(
     {"number": "int32", "start": "int64", "stop": "int64", "waiting": pa.list_(pa.int32())}
 )
@@ -68,7 +80,7 @@ def mix_sources(
     A source without weight gets nulls and is not selected. A null source is a source of its own,
     under the key None. A document weighs its text's bytes plus one, so null and empty texts take
     part, and a long one takes up as many blocks as it fills. Repeated rows and null ids each get
-    a position of their own.
+    a position of their own. Input columns named like a result are replaced; no rows give no rows.
 
     Raises:
         ValueError: if a weight is negative or so small that positions overflow 64 bits, or there
@@ -82,6 +94,7 @@ def mix_sources(
     if schedule.end * block_bytes >= 2**63:
         raise ValueError("a weight is so small that its source's positions overflow 64 bits")
     ranges = _ranges(docs.sparkSession, schedule)
+    horizon = _horizon(docs.sparkSession, schedule, ranges)
 
     before, name = spare_name(docs, "before"), spare_name(docs, "turn")
     rows = _with_bytes_before(docs, before, sizes, seed)
@@ -97,11 +110,46 @@ def mix_sources(
         "deadline": turn.deadline,
         "slot": turn.slot,
         "position": turn.slot * block_bytes + F.col(before) % block_bytes,
-        "selected": F.coalesce(turn.slot < _horizon(schedule, ranges), F.lit(False)),
+        "selected": F.coalesce(turn.slot < horizon, F.lit(False)),
     }
     return rows.join(turns, is_turn, "left").withColumns(placed).drop(before, name)
 
 
+def select_mix(
+    docs: DataFrame, weights: Weights, block_bytes: int = BLOCK_BYTES, seed: int = 0
+) -> DataFrame:
+    """The rows that ``mix_sources`` selects, with their columns as they are and no text shuffled.
+
+    A source is taken in order, so its last selected row, found among narrow rows, gives a filter.
+    Rows that are equal in source, size and id (or text, without an id) stay if one of them does.
+    """
+    own = F.struct(_draw(seed).alias("draw"), _bytes().alias("size"))
+    inputs = docs.select("doc_id", "source", "text", own.alias("own"))
+    selected = mix_sources(inputs, weights, block_bytes, seed).where("selected")
+    last = dict(selected.groupBy(_source()).agg(F.max("own")).collect())
+    draw, size = (_by_source({source: row[n] for source, row in last.items()}) for n in range(2))
+    return docs.where((_draw(seed) < draw) | ((_draw(seed) == draw) & (_bytes() <= size)))
+
+
+def with_progress(
+    docs: DataFrame, name: str = "progress", block_bytes: int = BLOCK_BYTES, seed: int = 0
+) -> DataFrame:
+    """Add how far, from 0 to below 1, each row lies in the stream that uses up all sources at once.
+
+    Every stretch of that stream has the mix of the whole frame, so for the rows of ``select_mix``
+    it has the target weights. Rows that stay together there share their place here. An input column
+    of that name is replaced, and no rows give no rows.
+    """
+    own = F.xxhash64(_source(), _draw(seed), _bytes())
+    key, first = spare_name(docs, f"{name}_key"), spare_name(docs, f"{name}_position")
+    inputs = docs.select("doc_id", "source", "text", own.alias(key))
+    mixed = mix_sources(inputs, _source_bytes(docs), block_bytes, seed)
+    places = materialize(mixed.groupBy(key).agg(F.min("position").alias(first)))
+    end = (places.agg(F.max(first)).first()[0] or 0) + 1
+    placed = docs.join(broadcast_if_small(places), own == F.col(key), "left")
+    return placed.withColumn(name, F.col(first) / end).drop(key, first)
+
+
 def pfair_period(shares: Sequence[int]) -> list[list[int]]:
     """The slots of each source's blocks in one period of ``sum(shares)`` slots.
 
@@ -121,6 +169,10 @@ def _bytes() -> Column:
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
 
 
+def _draw(seed: int) -> Column:
+    return F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), "text"), F.lit(seed))
+
+
 def _by_source(numbers: Mapping[str | None, int]) -> Column:
     """Each row's number, or null if its source has none."""
     named = {source: number for source, number in numbers.items() if source is not None}
@@ -147,19 +199,25 @@ def _whole_shares(weights: Weights) -> dict[str | None, int]:
 
 def _ranges(spark: SparkSession, schedule: Schedule) -> list[tuple]:
     """The arguments of ``Schedule.run`` for consecutive ranges that hold all blocks."""
-    size = max(_RANGE_BLOCKS, _RANGE_BLOCKS_PER_SOURCE * len(schedule.shares))
-    count = part_count(sum(schedule.blocks), size)
+    blocks, sources = sum(schedule.blocks), max(len(schedule.shares), 1)
+    most = min(_MAX_RANGES, _MAX_HANDED_ON // sources)
+    size = max(_RANGE_BLOCKS, _RANGE_BLOCKS_PER_SOURCE * sources, part_count(blocks, most))
+    count = part_count(blocks, size)
     numbers = spark.sparkContext.parallelize(range(count), min(count, task_count(spark)))
     return list(linked_ranges(numbers.map(lambda number: schedule.trial(number, size)).collect()))
 
 
-def _horizon(schedule: Schedule, ranges: Sequence[tuple]) -> int:
+def _horizon(spark: SparkSession, schedule: Schedule, ranges: Sequence[tuple]) -> int:
     """The first slot that goes to the last block of a source."""
+
+    def first_in(own: tuple) -> int:
+        turns = schedule.run(*own)
+        return next((slot for n, block, *_, slot in turns if block + 1 == schedule.blocks[n]), 0)
+
     for start, stop, waiting in reversed(ranges):
         if all(n < count for n, count in zip(schedule.taken(start, waiting), schedule.blocks)):
-            for source, block, *_, slot in schedule.run(start, stop, waiting):
-                if block + 1 == schedule.blocks[source]:
-                    return slot
+            holding = spark.sparkContext.parallelize([(start, stop, waiting)], 1)
+            return holding.map(first_in).collect()[0]
     return 0
 
 
@@ -171,13 +229,13 @@ def _turns(
 
     def place(batches: Batches) -> Batches:
         for own in (row for batch in batches for row in batch.to_pylist()):
-            turns = [
+            turns = (
                 (sources[source], weights[source], block, *slots)
                 for source, block, *slots in schedule.run(own["start"], own["stop"], own["waiting"])
                 if block + 1 < schedule.blocks[source]
-            ]
-            if turns:
-                yield pa.record_batch(list(zip(*turns)), schema=_TURNS)
+            )
+            for some in batched(turns, _RANGE_BLOCKS):
+                yield pa.record_batch(list(zip(*some)), schema=_TURNS)
 
     table = pa.table([range(len(ranges)), *zip(*ranges)], schema=_RANGES)
     dealt = deal(spark.createDataFrame(table), "number", len(ranges))
@@ -195,7 +253,7 @@ def _with_bytes_before(
     """
     stripe_bytes = min(_STRIPE_BYTES, sum(sizes.values()) / (16 * task_count(docs.sparkSession)))
     stripes = _by_source({source: part_count(size, stripe_bytes) for source, size in sizes.items()})
-    draw = F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), "text"), F.lit(seed))
+    draw = _draw(seed)
     # Stripes are ranges of the draw, so the order does not depend on how many there are.
     number = F.floor((draw / 2.0**64 + 0.5) * stripes).alias("number")
     stripe, order, size = (spare_name(docs, column) for column in ("stripe", "order", "size"))

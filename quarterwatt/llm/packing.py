@@ -5,7 +5,8 @@ can differ a lot in time, and the slowest sets the pace of a training step. Docu
 taken longest first, and each goes to the cheapest sequence that still has room for it.
 
 Documents are hashed into shards of bounded size that are packed side by side. Each shard is a fair
-sample of the corpus, so no source or group of copies makes one large.
+sample of the corpus, so no source or group of copies makes one large. Documents that come as a
+stream are cut into consecutive shards instead, and the sequence ids then follow that stream.
 """
 
 import heapq
@@ -38,6 +39,7 @@ SEQUENCE_TOKENS = 4096
 ATTENTION_COST = 1 / (6 * 2048)
 SHARD_BYTES = 8 << 20
 
+_SEQUENCE_IDS_PER_SHARD = 1 << 32
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long,"
     " cost double, ids binary"
@@ -61,6 +63,7 @@ def pack_documents(
     capacity: int = SEQUENCE_TOKENS,
     attention_cost: float = ATTENTION_COST,
     shard_bytes: int = SHARD_BYTES,
+    progress: str | None = None,
 ) -> DataFrame:
     """One row for each piece of a document's ids, which are its text's tokens and then ``end_id``.
 
@@ -69,16 +72,24 @@ def pack_documents(
     32-bit integers. Every sequence but the last of each shard has exactly ``capacity`` tokens.
 
     A null or empty text is just ``end_id``, and a long one is cut. Equal lengths are taken in id
-    order. Every row is packed, also one with a null or repeated id. Other columns are ignored.
+    order. Every row is packed, also one with a null or repeated id. Other columns are ignored, and
+    no rows give no pieces.
 
     Args:
         tokenizer_path: a file of the ``tokenizers`` library, whose tokens never run from a word
             into the white space, full stop or comma after it.
+        progress: a column that says which share of a stream's bytes, from 0 to 1, comes before each
+            row; null counts as 0. Sequence ids then rise from shard to shard along that stream.
     """
     specification = Path(tokenizer_path).read_text(encoding="utf-8")
     highest_id = max(Tokenizer.from_str(specification).get_vocab_size() - 1, end_id)
     shuffled_type = np.min_scalar_type(highest_id)
     shards = part_count(corpus_bytes(docs), shard_bytes)
+    if progress:
+        stretch = F.least(F.greatest(F.floor(docs[progress] * shards), F.lit(0)), F.lit(shards - 1))
+        shard_step, sequence_step = _SEQUENCE_IDS_PER_SHARD, 1
+    else:
+        stretch, shard_step, sequence_step = F.lit(None), 1, shards
 
     def tokenize(batches: Batches) -> Batches:
         cache = None
@@ -87,7 +98,7 @@ def pack_documents(
             ids, offsets = cache.ids(chunk["text"])
             ended = np.insert(ids, offsets[1:], end_id).astype(shuffled_type)
             packed = to_binary(ended, offsets + np.arange(len(offsets)))
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": packed})
+            yield chunk.drop_columns("text").append_column("ids", packed)
 
     def pack_shard(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
@@ -102,7 +113,7 @@ def pack_documents(
                 "start": start,
                 "length": length,
                 "doc_tokens": sizes[document],
-                "sequence_id": sequence * shards + rows["shard"][0].as_py(),
+                "sequence_id": sequence * sequence_step + rows["shard"][0].as_py() * shard_step,
                 "offset": offset,
                 "cost": length + attention_cost * length**2.0,
                 "ids": to_binary(moved, offsets_of(length)),
@@ -112,9 +123,9 @@ def pack_documents(
 
     tokens = (
         in_small_batches(docs)
-        .select(F.col("doc_id").cast("long"), "text")
-        .mapInArrow(tokenize, "doc_id long, ids binary")
-        .withColumn("shard", hash_part(F.xxhash64("doc_id", "ids"), shards))
+        .select(F.col("doc_id").cast("long"), "text", stretch.cast("int").alias("shard"))
+        .mapInArrow(tokenize, "doc_id long, shard int, ids binary")
+        .withColumn("shard", F.coalesce("shard", hash_part(F.xxhash64("doc_id", "ids"), shards)))
     )
     return deal(tokens, "shard", shards).groupBy("shard").applyInArrow(pack_shard, _PIECES)
 

@@ -1,13 +1,19 @@
 """Every prefix of a mix stays within one block of the target weights."""
 
+import math
 import random
+from fractions import Fraction
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from quarterwatt.llm.mixing import mix_sources, pfair_period, tempered_weights
+from quarterwatt.llm import mixing
+from quarterwatt.llm.mixing import mix_sources, pfair_period, select_mix, tempered_weights
+from quarterwatt.llm.packing import pack_documents
+from quarterwatt.llm.queries import PACKING_TOKENIZER
+from quarterwatt.llm.stretches import tokenizer_file
 from tests.llm.corpora import frame, in_order, with_extras
 
 SCHEMA = "doc_id long, text string, source string"
@@ -70,6 +76,62 @@ def test_a_mix_of_many_ranges_is_the_repeated_period(spark):
         assert sorted(mixed.slot[mixed.source == source]) == own[own < horizon].tolist()
 
 
+def plain_schedule(shares: dict, counts: dict) -> list:
+    """The source of each slot until one runs out, by looking at all sources in every slot."""
+    weights = {source: Fraction(share, sum(shares.values())) for source, share in shares.items()}
+    taken, stream = dict.fromkeys(shares, 0), []
+    while True:
+        released = [s for s in shares if math.floor(taken[s] / weights[s]) <= len(stream)]
+        source = min(released, key=lambda s: math.ceil((taken[s] + 1) / weights[s]))
+        if taken[source] == counts[source]:
+            return stream
+        taken[source] += 1
+        stream.append(source)
+
+
+def test_few_long_ranges_give_the_slots_of_a_plain_schedule(spark, monkeypatch):
+    shares, counts = {"a": 701, "b": 293, "c": 97}, {"a": 2_000, "b": 700, "c": 400}
+    collected, link = [], mixing.linked_ranges
+    monkeypatch.setattr(mixing, "_RANGE_BLOCKS", 50)
+    monkeypatch.setattr(mixing, "_MAX_RANGES", 4)
+    monkeypatch.setattr(mixing, "linked_ranges", lambda own: collected.extend(own) or link(own))
+    sources = [source for source, count in counts.items() for _ in range(count)]
+    docs = frame(spark, [(n, "", source) for n, source in enumerate(sources)], SCHEMA)
+    mixed = mix_sources(docs, shares, block_bytes=1).where("selected").select("slot", "source")
+    assert sorted(map(tuple, mixed.collect())) == list(enumerate(plain_schedule(shares, counts)))
+    assert len(collected) == 4
+
+
+def test_selecting_shuffles_nothing_and_keeps_the_selected_rows(spark):
+    choose, sources = random.Random(1), ["a", "a", "b", None, "unwanted"]
+    rows = [(n, "x" * choose.randrange(90) or None, choose.choice(sources)) for n in range(900)]
+    docs = with_extras(frame(spark, rows, SCHEMA), "own", "selected", "draw")
+    weights = {"a": 1, "b": 2, None: 1}
+    kept = select_mix(docs, weights, block_bytes=128)
+    expected = mix_sources(docs, weights, block_bytes=128).where("selected").collect()
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(row.doc_id for row in expected)
+    assert kept.columns == docs.columns and 200 < len(expected) < 600
+    plans = [own._jdf.queryExecution().sparkPlan().toString() for own in (docs, kept)]
+    assert plans[0].count("Exchange") == plans[1].count("Exchange") and "Join" not in plans[1]
+
+
+def test_prefixes_of_the_packed_sequences_follow_the_weights(spark):
+    sources = ["hot"] * 4000 + ["rare"] * 600 + [None] * 1400
+    weights = {"hot": 5, "rare": 2, None: 3}
+    docs = frame(spark, [(n, "one two", source) for n, source in enumerate(sources)], SCHEMA)
+    stream = mixing.with_progress(select_mix(docs, weights, block_bytes=8), block_bytes=8)
+    tokenizer = tokenizer_file(PACKING_TOKENIZER)
+    packed = pack_documents(stream, tokenizer, 2, 30, shard_bytes=10_000, progress="progress")
+    pieces = packed.where("start = 0").toPandas().sort_values("sequence_id")
+
+    shard_ends = np.flatnonzero(np.diff(pieces.sequence_id) > 1)
+    assert len(shard_ends) >= 20 and len(pieces) >= 3000
+    for source, weight in weights.items():
+        taken = np.cumsum([sources[n] == source for n in pieces.doc_id])[shard_ends]
+        # One block for the selection, and one for the order within it.
+        assert np.abs(taken - weight / 10 * (shard_ends + 1)).max() < 2
+
+
 def test_weights_whose_positions_overflow_are_refused(spark):
     docs = frame(spark, [(1, "x", "a"), (2, "x", "b")], SCHEMA)
     with pytest.raises(ValueError, match="overflow"):
