@@ -2,7 +2,7 @@
 
 Toxic documents go, one document of each group of near duplicates stays, passages that an earlier
 document has are cut, the sources are brought to their target weights, and what is left is packed.
-Every stage but the last returns the columns of ``documents``.
+Every stage but the last returns the columns of ``documents``, and any others as they came.
 """
 
 from contextlib import ExitStack
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterwatt.llm.frames import set_aside
-from quarterwatt.llm.mixing import mix_sources, tempered_weights
+from quarterwatt.llm.mixing import select_mix, tempered_weights, with_progress
 from quarterwatt.llm.near_duplicates import drop_near_duplicates
 from quarterwatt.llm.packing import pack_documents
 from quarterwatt.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER, read_table
@@ -25,6 +25,7 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """Drop the rows that a model of the folder's ``labels`` grades as toxic.
 
     Each row is judged on its whole text alone; a null or empty one has nothing against it.
+    Extra columns stay as they are, whatever their names, and no rows give no rows.
     """
     model = fit_toxicity(docs, read_table(spark, sf_dir, "labels"))
     inputs, restore = set_aside(docs, "text")
@@ -35,6 +36,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Keep the smallest id of each group that is linked by 5-word shingles at a similarity of 0.8.
 
     Rows without words or id all stay, and rows that repeat an id stay or go together.
+    Extra columns stay as they are, whatever their names, and no rows give no rows.
     """
     return drop_near_duplicates(docs)
 
@@ -43,6 +45,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut passages of 50 words or more that a smaller id has too, and correct ``n_chars``.
 
     A document that loses all its words goes. All other rows stay, also those with a null text.
+    Extra columns stay as they are, whatever their names, and no rows give no rows.
     """
     inputs, restore = set_aside(docs, "doc_id", "text", "n_chars")
     cut = remove_repeats(inputs).where("n_removed = 0 OR n_removed < n_words")
@@ -53,18 +56,22 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the stream in which sources weigh as the square root of their size, while all last.
 
-    A null source is a source of its own; null texts and repeated rows take part like any other.
+    A null source is a source of its own, null texts take part, and repeated rows stay or go
+    together. Extra columns stay as they are, whatever their names, and no rows give no rows.
     """
-    inputs, restore = set_aside(docs, "doc_id", "text", "source")
-    return restore(mix_sources(inputs, tempered_weights(inputs)).where("selected"))
+    return select_mix(docs, tempered_weights(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of all rows with their token ids, placed in sequences of 4096 tokens.
 
-    A null or empty text is just the end token. Columns other than id and text are ignored.
+    Sequence ids follow the interleaved stream, shard by shard, so every shard has the sources' mix.
+    A null or empty text is just the end token. Columns other than id, text and source are ignored,
+    and no rows give no pieces.
     """
-    return pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT)
+    stream = with_progress(docs.select("doc_id", "text", "source"))
+    tokenizer = tokenizer_file(PACKING_TOKENIZER)
+    return pack_documents(stream, tokenizer, END_OF_DOCUMENT, progress="progress")
 
 
 STAGES = [
