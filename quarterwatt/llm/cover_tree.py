@@ -32,7 +32,8 @@ def exact_top_k(
     Both frames have ``vec_id`` and ``embedding``; other columns are ignored. Integer vectors get
     exact long scores, which must fit 64 bits, and others doubles. Ties go to the smaller id, and a
     query never finds its own id. Null ids and vectors that are null, empty or not wholly finite
-    take no part. Only vectors of one length are compared, and repeated rows count once.
+    take no part. Only vectors of one length are compared, and repeated rows count once. Without
+    rows or queries there are no results.
     """
     components = [frame.schema["embedding"].dataType.elementType for frame in (queries, rows)]
     is_whole = all(isinstance(component, IntegralType) for component in components)

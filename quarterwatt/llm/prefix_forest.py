@@ -44,7 +44,8 @@ def approximate_top_k(
     Both frames have ``vec_id`` and ``embedding``; other columns are ignored. The score is the inner
     product in double precision, ties go to the smaller id, and a query never finds its own id.
     Null ids and vectors that are null, empty, zero or not wholly finite take no part. Only vectors
-    of one length are compared, and repeated rows count once.
+    of one length are compared, and repeated rows count once. Without rows or queries there are no
+    results.
 
     Args:
         target_recall: the recall against brute force that every shard must reach when at most

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from quarterwatt.llm import mixing
+from quarterwatt.llm import frames, mixing
 from quarterwatt.llm.mixing import mix_sources, pfair_period, select_mix, tempered_weights
 from quarterwatt.llm.packing import pack_documents
 from quarterwatt.llm.queries import PACKING_TOKENIZER
@@ -115,7 +115,11 @@ def test_selecting_shuffles_nothing_and_keeps_the_selected_rows(spark):
     assert plans[0].count("Exchange") == plans[1].count("Exchange") and "Join" not in plans[1]
 
 
-def test_prefixes_of_the_packed_sequences_follow_the_weights(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, frames.BROADCAST_ROWS])
+def test_prefixes_of_the_packed_sequences_follow_the_weights(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", broadcast_rows)
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     sources = ["hot"] * 4000 + ["rare"] * 600 + [None] * 1400
     weights = {"hot": 5, "rare": 2, None: 3}
     docs = frame(spark, [(n, "one two", source) for n, source in enumerate(sources)], SCHEMA)
