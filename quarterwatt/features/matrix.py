@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quarterwatt.features import calendar, prices, weather
 from quarterwatt.features.prices import EWMA_SPANS, LAGS, WARM_UP_ROWS
+from quarterwatt.features.regimes import with_capping
 from quarterwatt.functions.numbers import all_present
 from quarterwatt.functions.slots import SLOTS_PER_DAY, day_of, midnight, shift_days
 from quarterwatt.markets import BID_SPREAD, MARKETS, ZONE, ZONE_SLOT, Market, suffixed_inputs
@@ -63,9 +64,18 @@ class MarketInputs:
         site_values: the wide site table.
         market: the market to forecast.
         as_of: today; a market that does not clear ahead is used only up to the day before.
+        intervals: a table of intervals whose ``price_cap`` overrides the exchange's known caps.
+            Caps travel with the site values, so they cost the price rows no join of their own.
     """
 
-    def __init__(self, history: DataFrame, site_values: DataFrame, market: Market, as_of: date):
+    def __init__(
+        self,
+        history: DataFrame,
+        site_values: DataFrame,
+        market: Market,
+        as_of: date,
+        intervals: DataFrame | None = None,
+    ):
         self.market = market
         self.sites = SiteColumns.of(site_values)
         self._weather = self.sites.of_kind(WEATHER).groups
@@ -73,7 +83,8 @@ class MarketInputs:
         self._price_bundle = Bundle("prices", [c for names in self._inputs.values() for c in names])
         self._site_bundle = Bundle("sites", self.sites.names)
         self._prices = self._paired_prices(history, as_of)
-        self._site_values = self._complete_site_values(site_values)
+        self._site_values = self._complete_site_values(site_values, intervals)
+        self._capping = calendar.price_cap() if intervals is None else _unchanged(["capping"])
         lead = market.horizon_days * SLOTS_PER_DAY
         self._blocks = Blocks(ZONE, back=WARM_UP_ROWS, ahead=lead, size=EWMA_BLOCK_ROWS)
         self._stored_positions: DataFrame | None = None
@@ -129,7 +140,7 @@ class MarketInputs:
         blocks, inputs = self._blocks, self._inputs.items()
         return [
             *self.aligned_families,
-            Family(calendar.price_cap()),
+            Family(self._capping),
             Family(calendar.calendar(), "calendar"),
             *(Family(prices.lags(self._price_bundle, c), f"lags_{m}") for m, c in inputs),
             *(Family(prices.day_and_hour_stats(blocks, c), f"stats_{m}") for m, c in inputs),
@@ -211,10 +222,14 @@ class MarketInputs:
         spreads = {f"{BID_SPREAD}_{name}": f"pb_{name} - sb_{name}" for name in MARKETS}
         return with_expressions(both_markets(history.withColumn("slot_ts", slot)), spreads)
 
-    def _complete_site_values(self, site_values: DataFrame) -> DataFrame:
+    def _complete_site_values(
+        self, site_values: DataFrame, intervals: DataFrame | None
+    ) -> DataFrame:
         complete = site_values.dropna(subset=[f"`{name}`" for name in self.sites.names])
         bundled = complete.selectExpr("slot_ts", *named(self._site_bundle.packing))
         moved = bundled.withColumn("slot_ts", shift_days("slot_ts", -self.market.site_offset_days))
+        if intervals is not None:
+            moved = with_capping(moved, intervals)
         is_small = site_values.count() * len(self.sites.names) <= MAX_BROADCAST_VALUES
         return F.broadcast(moved) if is_small else moved
 

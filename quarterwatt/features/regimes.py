@@ -7,7 +7,7 @@ gaps. An interval without a name holds no period; it only says that its kind exi
 
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterwatt.features.calendar import EARLIER_CAPS, EPIDEMIC_WAVES, price_cap
@@ -62,10 +62,22 @@ def periods_of_slots(slots: DataFrame, intervals: DataFrame) -> DataFrame:
         .groupBy("slot_ts")
         .agg(
             F.flatten(F.collect_list(periods)).alias("periods"),
-            F.coalesce(F.min("price_cap"), F.expr(price_cap()["capping"])).alias("capping"),
+            _or_known(F.min("price_cap")).alias("capping"),
         )
     )
 
 
+def with_capping(slots: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Add to a table of distinct ``slot_ts`` the ``capping`` that ``periods_of_slots`` defines."""
+    setting = intervals.select("start_ts", "end_ts", "price_cap").dropna(subset="price_cap")
+    held = join_intervals(slots.select("slot_ts"), "slot_ts", setting)
+    lowest = held.groupBy("slot_ts").agg(F.min("price_cap").alias("capping"))
+    return slots.join(lowest, "slot_ts", "left").withColumn("capping", _or_known(F.col("capping")))
+
+
+def _or_known(cap: Column) -> Column:
+    return F.coalesce(cap, F.expr(price_cap()["capping"]))
+
+
 def _day_after(day: date) -> datetime:
     return datetime.combine(day + timedelta(1), time())

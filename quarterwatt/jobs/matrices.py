@@ -8,16 +8,20 @@ from pyspark.sql import DataFrame
 from quarterwatt.features.matrix import MarketInputs
 from quarterwatt.jobs.ingest_markets import price_history, price_table
 from quarterwatt.jobs.ingest_sites import point_in_time_table, site_table, site_values
+from quarterwatt.jobs.regimes import landed_intervals
 from quarterwatt.markets import MARKETS, ZONE_SLOT, Market
 from quarterwatt.sources.sites import SITE_KINDS
 from quarterwatt.workspace import Workspace
 
 
 def model_inputs(workspace: Workspace, market: Market, as_of: date) -> MarketInputs:
-    """A market's inputs from the processed tables, or from the landed history before any ingest."""
+    """A market's inputs from the processed tables, or from the landed history before any ingest.
+
+    Price caps that the landed 'intervals' set take the place of the exchange's known ones.
+    """
     as_known = workspace.sites_as_known
     sites = point_in_time_table(workspace).read() if as_known else site_values(workspace)
-    return MarketInputs(price_history(workspace), sites, market, as_of)
+    return MarketInputs(price_history(workspace), sites, market, as_of, landed_intervals(workspace))
 
 
 def training_matrix(workspace: Workspace, market: Market, as_of: date) -> DataFrame:
@@ -44,5 +48,5 @@ def _input_versions(workspace: Workspace, as_of: date) -> list:
         tables.append(point_in_time_table(workspace))
     else:
         tables += [site_table(workspace, kind) for kind in SITE_KINDS]
-    landed = map(workspace.landing.location, ("market_history", "weather_history"))
+    landed = map(workspace.landing.location, ("market_history", "weather_history", "intervals"))
     return [str(as_of), *(table.version for table in tables), *(place.stamp() for place in landed)]

@@ -29,6 +29,12 @@ def interval_table(workspace: Workspace) -> Table:
     return workspace.table("processed/intervals")
 
 
+def landed_intervals(workspace: Workspace) -> DataFrame | None:
+    """The optional input 'intervals', if it has landed."""
+    landing = workspace.landing
+    return landing.read("intervals") if landing.location("intervals").exists() else None
+
+
 def report_periods(workspace: Workspace, intervals: DataFrame | None = None) -> DataFrame:
     """Report each series' prices and day-ahead errors per period of a table of intervals.
 
@@ -37,9 +43,9 @@ def report_periods(workspace: Workspace, intervals: DataFrame | None = None) ->
     prices that reach their cap, and ``graded`` the rows with a forecast, whose error is ``mae``.
     """
     landing, history = workspace.landing, price_history(workspace)
-    if intervals is None and landing.location("intervals").exists():
-        intervals = landing.read("intervals")
-    elif intervals is None:
+    if intervals is None:
+        intervals = landed_intervals(workspace)
+    if intervals is None:
         intervals = standard_intervals(long_calendar(landing.read("holidays")))
     stored = interval_table(workspace).overwrite(intervals.to(StructType.fromDDL(INTERVALS)))
 

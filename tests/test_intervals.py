@@ -2,12 +2,18 @@
 
 import random
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
 
+from quarterwatt import DAM, Workspace
+from quarterwatt.features.regimes import with_capping
+from quarterwatt.jobs.matrices import model_inputs
 from quarterwatt.jobs.regimes import interval_table, report_periods
 from quarterwatt.operators.intervals import join_intervals
+from quarterwatt.plans.inputs import HISTORY_AS_OF
 from quarterwatt.session import small_frame
+from quarterwatt.sources.landing import INTERVALS
 from tests.landing import SLOT, TODAY, land, land_table, record, slots
 
 
@@ -57,3 +63,39 @@ def test_a_landed_table_of_overlapping_intervals_is_reported(workspace):
         ("strike", "none"): (5, times[0], times[4], 2220.0, 1, 1, 30.0),
     }
     assert interval_table(workspace).read().count() == 4
+
+
+def test_without_intervals_the_known_caps_hold(spark):
+    times = [datetime(2022, 4, 2, 23, 45), datetime(2022, 4, 3), TODAY]
+    rows = small_frame(spark, [{"slot_ts": time} for time in times], "slot_ts timestamp_ntz")
+    capped = with_capping(rows, small_frame(spark, [], INTERVALS))
+    assert sorted(capped.collect()) == list(zip(times, [20000, 12000, 10000]))
+
+
+def test_landed_caps_reach_the_training_and_scoring_rows(spark, small_tables, tmp_path):
+    (tmp_path / "landing").mkdir()
+    for table in Path(small_tables).iterdir():
+        (tmp_path / "landing" / table.name).symlink_to(table)
+    workspace = Workspace(spark, str(tmp_path))
+
+    def caps() -> list[tuple]:
+        inputs = model_inputs(workspace, DAM, HISTORY_AS_OF)
+        with inputs.aligned_once():
+            scoring = inputs.scoring_rows(["capping"])
+            both = inputs.training_matrix(["capping"]).unionByName(scoring, True)
+            return sorted(both.select("zone_id", "slot_ts", "capping").collect())
+
+    known, start = caps(), TODAY - timedelta(3)
+    own = {
+        "kind": ["cap", "cap", "outage"],
+        "period_name": ["raised", "emergency", "north"],
+        "start_ts": [start, start + SLOT, None],
+        "end_ts": [None, start + 3 * SLOT, None],
+        "price_cap": pa.array([15000, 7000, None], pa.int32()),
+    }
+    land_table(workspace.landing.folder, "intervals", pa.table(own))
+    lowered = dict.fromkeys([start + SLOT, start + 2 * SLOT], 7000)
+    expected = [
+        (zone, slot, cap if slot < start else lowered.get(slot, 15000)) for zone, slot, cap in known
+    ]
+    assert caps() == expected and {7000, 10000, 15000} <= {cap for *_, cap in expected}
