@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegralType
 
-from quarterwatt.llm.routing import ROUNDING_SLACK
+from quarterwatt.llm.cells import ROUNDING_SLACK
 from quarterwatt.llm.vector_search import SHARD_ROWS, best_pairs, search_shards
 
 LEAF_POINTS = 64

@@ -1,159 +1,280 @@
 """Putting near vectors into the same shards, and sending a query only where its results can lie.
 
 Centres from a bounded sample divide the rows into cells, and Spark measures each cell's size and
-covering radius on all rows. The cells are laid end to end and cut into shards of equal size, so a
-crowded cell simply takes up more shards. The sample's rows are candidates themselves, so they tell
-a score that a query's k-th result must reach. No row within r of a centre c scores more than
-q.c + r|q|, and the query skips the cells where that is too little. This loses no result. Queries
-among vectors without structure skip nothing.
+covering radius on all rows. Cells that are still large are divided again, all of one level at once,
+so the number of cells grows with the rows. Each level is a stored table with one row per divided
+cell; only the single row of the first level is ever collected.
+
+The cells are laid end to end, each named by the number of rows before it, and cut into shards of
+equal size. A crowd that no centres can separate simply takes up more shards.
+
+A query first follows the nearest centres down, and learns from the samples on its way a score that
+its k-th result must reach. It then descends into every cell that may hold such a score (see
+``cells``). This loses no result. Queries among vectors without structure skip nothing.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from quarterwatt.llm.arrays import offsets_of
-from quarterwatt.llm.frames import part_count
-from quarterwatt.operators.sampling import lowest_hashes
+from quarterwatt.llm.cells import Split, far_apart, of_width
+from quarterwatt.llm.frames import Batches, broadcast_if_small, hash_part, part_count
+from quarterwatt.session import spread_by
+from quarterwatt.sinks.files import materialize
 
 SAMPLE_ROWS = 4096
-MAX_CELLS = 1024
-# Bounds are widened by this share of the largest possible score, which covers all rounding.
-ROUNDING_SLACK = 1e-9
+MAX_CHILDREN = 1024
+# Even levels need four for a trillion rows. The others are for crowds within crowds.
+MAX_LEVELS = 8
 
 _CELLS_PER_SHARD = 16
+_BLOCK_ROWS = 16_384
 _VECTORS_AT_ONCE = 512
+_HOME = "cell long, size long, is_split boolean"
+_VISIT = "assured double, cells array<long>, runs array<struct<first: int, last: int>>"
+
+# From a cell's split and some rows in that cell to new columns for those rows.
+Step = Callable[[Split, pa.RecordBatch], Sequence]
 
 
 @dataclass(frozen=True)
 class Routing:
-    """The cells of one frame of ``vec_id`` and finite ``embedding``.
+    """The tree of cells of one frame of ``vec_id`` and finite ``embedding``.
 
     Attributes:
-        sample: vectors of rows with different ids, all of the commonest length.
-        centres: the cells' centres. One more cell, the last, holds the vectors of other lengths.
-        radii: how far each cell's rows lie from its centre at most.
-        sizes: each cell's number of rows.
+        levels: the divided cells, from the whole frame downwards. A frame without rows has none.
         shards: the number of shards.
+        shard_size: how many rows a shard holds on average.
     """
 
-    sample: np.ndarray
-    centres: np.ndarray
-    radii: np.ndarray
-    sizes: np.ndarray
+    levels: Sequence["_Level"]
     shards: int
+    shard_size: int
 
     @classmethod
-    def of(cls, rows: DataFrame, shard_rows: int, sample_rows: int = SAMPLE_ROWS) -> "Routing":
-        """Choose centres among at most ``sample_rows`` rows, and measure the cells on all."""
-        total = rows.count()
+    def of(
+        cls,
+        rows: DataFrame,
+        shard_rows: int,
+        sample_rows: int = SAMPLE_ROWS,
+        max_children: int = MAX_CHILDREN,
+    ) -> "Routing":
+        """Choose each cell's centres among at most ``sample_rows`` rows, and measure on all."""
+        total, levels = rows.count(), []
+        crowded = _at_top(rows.select("vec_id", "embedding")).withColumn("size", F.lit(total))
+        while total:
+            if levels:
+                crowded = materialize(levels[-1].extend(crowded, _home, _HOME).where("is_split"))
+            drawn = _with_centres(crowded, shard_rows, sample_rows, max_children)
+            level = _Level.stored(drawn, is_top=not levels)
+            levels.append(level.measured(crowded, may_split=len(levels) + 1 < MAX_LEVELS))
+            if levels[-1].splits.where(F.array_contains("children.is_split", True)).isEmpty():
+                break
         shards = part_count(total, shard_rows)
-        drawn = lowest_hashes(rows, _draw(), sample_rows, total).toArrow()
-        once_each = np.unique(drawn["vec_id"].to_numpy(), return_index=True)[1]
-        lists = drawn["embedding"].take(once_each)
-        width = np.bincount(pc.list_value_length(lists).to_numpy(), minlength=1).argmax()
-        _, sample = _of_width(lists, width)
-        centres = _far_apart(sample, min(shards * _CELLS_PER_SHARD, MAX_CELLS))
-
-        located = rows.select(_located(centres).alias("located")).select("located.*")
-        cells = located.groupBy("cell").agg(F.max("distance"), F.count("*"))
-        radii, sizes = np.zeros(len(centres) + 1), np.zeros(len(centres) + 1, np.int64)
-        for cell, radius, size in cells.collect():
-            radii[cell], sizes[cell] = radius, size
-        return cls(sample, centres, radii, sizes, shards)
+        return cls(levels, shards, part_count(total, shards))
 
     def placed(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``shard``."""
-        cell = _located(self.centres).cell
-        start, size = (F.lit(numbers)[cell] for numbers in (offsets_of(self.sizes), self.sizes))
-        shard = F.call_function("div", start + F.pmod(_draw(), size), F.lit(self._shard_size))
-        return rows.withColumn("shard", shard.cast("int"))
+        if not self.levels:
+            return rows.withColumn("shard", F.lit(0))
+        place = F.col("cell") + F.pmod(_draw(), F.greatest("size", F.lit(1)))
+        shard = F.call_function("div", place, F.lit(self.shard_size)).cast("int")
+        return self._at_leaves(rows, _home, _HOME).select(*rows.columns, shard.alias("shard"))
 
     def sent(self, queries: DataFrame, k: int) -> DataFrame:
         """One copy of a query for each ``shard`` that may hold one of its k best rows."""
+        if not self.levels:
+            return queries.withColumn("shard", F.lit(0)).where(F.lit(False))
+        states, is_deep = queries.withColumn("assured", F.lit(-np.inf)), len(self.levels) > 1
+        if is_deep:
+            probed = self._at_leaves(states, partial(_probe, k=k), f"assured double, {_HOME}")
+            states = probed.select(states.columns)
+        states, reached = _at_top(states), []
+        for level in self.levels:
+            visits = level.extend(states, partial(_visit, k=k, shard_size=self.shard_size), _VISIT)
+            visits = visits if level is self.levels[-1] else materialize(visits)
+            reached.append(visits.select(*queries.columns, F.inline("runs")))
+            states = visits.select(*queries.columns, "assured", F.explode("cells").alias("cell"))
+        shard = F.explode(F.sequence("first", "last")).alias("shard")
+        copies = _together(reached).select(*queries.columns, shard)
+        # A shard can hold the end of one divided cell and the start of the next.
+        return copies.distinct() if is_deep else copies
 
-        @F.arrow_udf("array<struct<first: int, last: int>>")
-        def shard_runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for lists in _in_chunks(batches):
-                yield self._shard_runs(self._promising(lists, k))
-
-        runs = queries.withColumn("shard", F.explode(shard_runs("embedding")))
-        return runs.withColumn("shard", F.explode(F.sequence("shard.first", "shard.last")))
-
-    @property
-    def _shard_size(self) -> int:
-        return part_count(self.sizes.sum(), self.shards)
-
-    def _promising(self, lists: pa.Array, k: int) -> np.ndarray:
-        """For each query and cell, whether the cell has to be searched."""
-        fits, queries = _of_width(lists, self.centres.shape[1])
-        wanted = np.column_stack([np.tile(fits[:, None], len(self.centres)), ~fits])
-        # One of the k + 1 best sample rows may be the query's own.
-        if len(self.sample) > k:
-            assured = np.partition(queries @ self.sample.T, -k - 1)[:, [-k - 1]]
-            radii, lengths = self.radii[:-1], np.linalg.norm(self.centres, axis=1)
-            reach = radii + ROUNDING_SLACK * (lengths + radii).max()
-            bounds = queries @ self.centres.T + np.outer(np.linalg.norm(queries, axis=1), reach)
-            wanted[fits, :-1] = ~(bounds < assured)
-        return wanted & (self.sizes > 0)
-
-    def _shard_runs(self, wanted: np.ndarray) -> pa.Array:
-        """The shards of each query's cells, as runs that do not overlap."""
-        query, cell = np.nonzero(wanted)
-        starts = offsets_of(self.sizes)
-        first, last = np.array([starts[cell], starts[cell + 1] - 1]) // self._shard_size
-        follows = np.flatnonzero(query[1:] == query[:-1]) + 1
-        first[follows] = np.maximum(first[follows], last[follows - 1] + 1)
-        runs = pa.record_batch({"first": first.astype(np.int32), "last": last.astype(np.int32)})
-        offsets = query[first <= last].searchsorted(np.arange(len(wanted) + 1))
-        return pa.ListArray.from_arrays(offsets, runs.filter(first <= last).to_struct_array())
+    def _at_leaves(self, rows: DataFrame, step: Step, schema: str) -> DataFrame:
+        """Each row after a step on every level, until it is in a cell that is not divided."""
+        rows, arrived = _at_top(rows), []
+        for level in self.levels:
+            moved = level.extend(rows, step, schema)
+            moved = moved if level is self.levels[-1] else materialize(moved)
+            arrived.append(moved.where(~F.col("is_split")))
+            rows = moved.where("is_split")
+        return _together(arrived)
 
 
-def _draw() -> Column:
-    return F.xxhash64("vec_id", "embedding")
+@dataclass(frozen=True)
+class _Level:
+    """The stored ``splits`` of one level, and on the first level their only row as ``top``."""
+
+    splits: DataFrame
+    top: Split | None
+
+    @classmethod
+    def stored(cls, splits: DataFrame, is_top: bool) -> "_Level":
+        splits = materialize(splits)
+        return cls(splits, Split.from_row(splits.toArrow()) if is_top else None)
 
+    def measured(self, rows: DataFrame, may_split: bool) -> "_Level":
+        """This level with the ``children`` of its cells, as they result from all their rows.
 
-def _in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for lists in batches:
-        for start in range(0, len(lists), _VECTORS_AT_ONCE):
-            yield lists[start : start + _VECTORS_AT_ONCE]
+        A large child is to be divided again if it has clearly fewer rows than its parent or is much
+        narrower. Otherwise the centres have only peeled off outliers, and would do so again.
+        """
+        located = self.extend(rows, _locate, "child int, distance double", kept=["cell"])
+        children = (
+            located.groupBy("cell", "child")
+            .agg(F.max("distance").alias("radius"), F.count("*").alias("size"))
+            .groupBy("cell")
+            .agg(F.collect_list(F.struct("child", "radius", "size")).alias("children"))
+        )
 
+        def judged(child: Column) -> Column:
+            size, radius = child["size"], child["radius"]
+            is_large = (size > F.col("leaf_rows")) & (radius > 0)
+            is_progress = (size <= 0.75 * F.col("size")) | (radius <= 0.25 * F.col("extent"))
+            return child.withField("is_split", is_large & is_progress & F.lit(may_split))
 
-def _of_width(lists: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Which lists have that length, and those as the rows of a matrix of doubles."""
-    fits = pc.list_value_length(lists).to_numpy() == width
-    return fits, np.asarray(pc.list_flatten(lists.filter(fits)), float).reshape(fits.sum(), width)
+        splits = self.splits.join(children.hint("merge"), "cell")
+        splits = splits.withColumn("children", F.transform("children", judged))
+        return _Level.stored(splits, is_top=self.top is not None)
 
+    def extend(
+        self, rows: DataFrame, step: Step, schema: str, kept: Sequence[str] | None = None
+    ) -> DataFrame:
+        """Bring rows together with the split of their ``cell``, and set the columns of ``schema``.
 
-def _far_apart(sample: np.ndarray, limit: int) -> np.ndarray:
-    """Centres by farthest-first traversal (Gonzalez 1985), each listed after its nearest elder."""
-    if not len(sample):
-        return np.zeros((1, sample.shape[1]))
-    order, nearest = [0], np.zeros(len(sample), int)
-    gaps = np.linalg.norm(sample - sample[0], axis=1)
-    while len(order) < limit and gaps.max() > 0:
-        centre = gaps.argmax()
-        order.insert(order.index(nearest[centre]) + 1, centre)
-        distances = np.linalg.norm(sample - sample[centre], axis=1)
-        nearest[distances < gaps], gaps = centre, np.minimum(gaps, distances)
-    return sample[order]
+        Below the first level, a cell's rows are cut into blocks that each get a copy of the split.
+        """
+        added, top = StructType.fromDDL(schema), self.top
+        kept = kept or [name for name in rows.columns if name not in added.names]
+        fields = StructType([*rows.select(*kept).schema, *added]).toNullable()
+        arrow_fields = to_arrow_schema(fields)
 
+        def in_cell(split: Split, batches: Batches) -> Batches:
+            for batch in batches:
+                for start in range(0, len(batch), _VECTORS_AT_ONCE):
+                    chunk = batch[start : start + _VECTORS_AT_ONCE]
+                    columns = [*chunk.select(kept).columns, *step(split, chunk)]
+                    yield pa.record_batch(columns, arrow_fields)
+
+        def in_block(block: pa.Table, split: pa.Table) -> pa.Table:
+            batches = in_cell(Split.from_row(split), block.to_batches())
+            return pa.Table.from_batches(batches, arrow_fields)
+
+        if top is not None:
+            return rows.mapInArrow(partial(in_cell, top), fields)
+        counts = rows.groupBy("cell").agg(F.ceil(F.count("*") / _BLOCK_ROWS).alias("blocks"))
+        counts = broadcast_if_small(materialize(counts))
+        own_block = hash_part(_draw(), F.col("blocks"))
+        every_block = F.explode(F.sequence(F.lit(0), F.col("blocks").cast("int") - 1))
+
+        def by_block(frame: DataFrame, part: Column) -> GroupedData:
+            numbered = frame.join(counts, "cell").withColumn("part", part).drop("blocks")
+            return spread_by(numbered, "cell", "part").groupBy("cell", "part")
+
+        paired = by_block(rows, own_block).cogroup(by_block(self.splits, every_block))
+        return paired.applyInArrow(in_block, fields)
+
+
+def _with_centres(
+    rows: DataFrame, shard_rows: int, sample_rows: int, max_children: int
+) -> DataFrame:
+    """For each cell its sample, centres and extent, and up to which size a child stays undivided.
+
+    A cell that needs more than ``max_children`` gets few and coarse ones, which are all divided
+    again, so that the last cells are equally fine whatever the number of rows. If few centres would
+    leave most of its rows together, it gets as many as it may have.
+    """
+
+    def choose(drawn: pa.Table) -> pa.Table:
+        drawn = drawn.sort_by("draw")[:sample_rows]
+        once_each = np.unique(drawn["vec_id"].to_numpy(), return_index=True)[1]
+        lists, size = drawn["embedding"].take(once_each), drawn["size"][0].as_py()
+        width = np.bincount(pc.list_value_length(lists).to_numpy()).argmax()
+        sample = of_width(lists, width)[1]
+        needed, largest_share = part_count(size, shard_rows) * _CELLS_PER_SHARD, 1.0
+        if needed > max_children:
+            few = min(4 * part_count(needed, max_children), max_children)
+            centres, largest_share = far_apart(sample, few)
+            leaf_rows = part_count(shard_rows, _CELLS_PER_SHARD)
+        if largest_share > 0.5:
+            centres, leaf_rows = far_apart(sample, min(needed, max_children))[0], shard_rows
+        extent = np.linalg.norm(centres - centres[0], axis=1).max()
+        numbers = {"cell": drawn["cell"][0].as_py(), "size": size, "leaf_rows": leaf_rows}
+        vectors = {"sample": list(sample), "centres": list(centres)}
+        return pa.Table.from_pylist([numbers | {"width": width, "extent": extent} | vectors])
 
-def _located(centres: np.ndarray) -> Column:
-    """Each row's ``cell``, and its ``distance`` from that cell's centre."""
+    # Hashes are spread evenly, so those near a cell's lowest are a little more than its sample.
+    hashed = rows.select("cell", "size", "vec_id", "embedding", (_draw() / 2.0**64).alias("draw"))
+    lowest = materialize(hashed.groupBy("cell").agg(F.min("draw").alias("lowest")))
+    is_low = F.col("draw") - F.col("lowest") <= (1.5 * sample_rows + 100) / F.col("size")
+    drawn = hashed.join(broadcast_if_small(lowest), "cell").where(is_low).distinct()
+    numbers, vectors = "cell long, size long, leaf_rows long, width long", "array<array<double>>"
+    schema = f"{numbers}, extent double, sample {vectors}, centres {vectors}"
+    return spread_by(drawn, "cell").groupBy("cell").applyInArrow(choose, schema)
 
-    @F.arrow_udf("cell long, distance double")
-    def locate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in _in_chunks(batches):
-            fits, vectors = _of_width(lists, centres.shape[1])
-            cells, distances = np.full(len(lists), len(centres)), np.zeros(len(lists))
-            cells[fits] = ((centres**2).sum(axis=1) - 2 * vectors @ centres.T).argmin(axis=1)
-            distances[fits] = np.linalg.norm(vectors - centres[cells[fits]], axis=1)
-            yield pa.record_batch({"cell": cells, "distance": distances}).to_struct_array()
 
-    return locate("embedding")
+def _locate(split: Split, rows: pa.RecordBatch) -> Sequence:
+    return split.nearest(rows["embedding"])
+
+
+def _home(split: Split, rows: pa.RecordBatch) -> Sequence:
+    children, _ = split.nearest(rows["embedding"])
+    return split.starts[children], split.sizes[children], split.is_split[children]
+
+
+def _probe(split: Split, queries: pa.RecordBatch, k: int) -> Sequence:
+    return _assured(split, queries, k), *_home(split, queries)
+
+
+def _visit(split: Split, queries: pa.RecordBatch, k: int, shard_size: int) -> Sequence:
+    """The divided children that each query goes on to, and its runs of shards among the others."""
+    assured = _assured(split, queries, k)
+    wanted = split.promising(queries["embedding"], assured)
+    onward, child = np.nonzero(wanted & split.is_split)
+    cells = _per_query(onward, pa.array(split.starts[child]), len(queries))
+
+    query, child = np.nonzero(wanted & ~split.is_split)
+    first, last = np.array([split.starts[child], split.starts[child + 1] - 1]) // shard_size
+    follows = np.flatnonzero(query[1:] == query[:-1]) + 1
+    first[follows] = np.maximum(first[follows], last[follows - 1] + 1)
+    runs = pa.record_batch({"first": first.astype(np.int32), "last": last.astype(np.int32)})
+    runs = runs.filter(first <= last).to_struct_array()
+    return assured, cells, _per_query(query[first <= last], runs, len(queries))
+
+
+def _assured(split: Split, queries: pa.RecordBatch, k: int) -> np.ndarray:
+    return np.fmax(queries["assured"].to_numpy(), split.assured(queries["embedding"], k))
+
+
+def _per_query(owners: np.ndarray, values: pa.Array, queries: int) -> pa.Array:
+    return pa.ListArray.from_arrays(owners.searchsorted(np.arange(queries + 1)), values)
+
+
+def _at_top(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("cell", F.lit(0).cast("long"))
+
+
+def _together(frames: Sequence[DataFrame]) -> DataFrame:
+    return reduce(lambda rows, more: rows.unionByName(more), frames)
+
+
+def _draw() -> Column:
+    return F.xxhash64("vec_id", "embedding")
