@@ -26,6 +26,7 @@ class Split:
         radii: how far each child's rows lie from its centre at most.
         starts: how many rows lie before each child when all cells are laid end to end, and then
             where the last one ends.
+        lowest: the lowest hash among each child's rows, from which its own sample starts.
         is_split: whether each child is divided again.
     """
 
@@ -33,6 +34,7 @@ class Split:
     centres: np.ndarray
     radii: np.ndarray
     starts: np.ndarray
+    lowest: np.ndarray
     is_split: np.ndarray
 
     @classmethod
@@ -40,11 +42,13 @@ class Split:
         """The split that a stored row describes; its children are empty until they are measured."""
         width = row["width"][0].as_py()
         sample, centres = (of_width(row[key][0].values, width)[1] for key in ("sample", "centres"))
-        radii, sizes, is_split = (np.zeros(len(centres) + 1, kind) for kind in (float, int, bool))
+        kinds = float, np.int64, float, bool
+        radii, sizes, lowest, is_split = (np.zeros(len(centres) + 1, kind) for kind in kinds)
         for child in row["children"][0].as_py() if "children" in row.column_names else []:
             number = child.pop("child")
-            radii[number], sizes[number], is_split[number] = child.values()
-        return cls(sample, centres, radii, row["cell"][0].as_py() + offsets_of(sizes), is_split)
+            radii[number], sizes[number], lowest[number], is_split[number] = child.values()
+        starts = row["cell"][0].as_py() + offsets_of(sizes)
+        return cls(sample, centres, radii, starts, lowest, is_split)
 
     @property
     def sizes(self) -> np.ndarray:

@@ -38,7 +38,7 @@ MAX_LEVELS = 8
 _CELLS_PER_SHARD = 16
 _BLOCK_ROWS = 16_384
 _VECTORS_AT_ONCE = 512
-_HOME = "cell long, size long, is_split boolean"
+_HOME = "cell long, size long, lowest double, is_split boolean"
 _VISIT = "assured double, cells array<long>, runs array<struct<first: int, last: int>>"
 
 # From a cell's split and some rows in that cell to new columns for those rows.
@@ -68,8 +68,9 @@ class Routing:
         max_children: int = MAX_CHILDREN,
     ) -> "Routing":
         """Choose each cell's centres among at most ``sample_rows`` rows, and measure on all."""
-        total, levels = rows.count(), []
-        crowded = _at_top(rows.select("vec_id", "embedding")).withColumn("size", F.lit(total))
+        hashed = _at_top(rows.select("vec_id", "embedding", (_draw() / 2.0**64).alias("draw")))
+        total, lowest = hashed.agg(F.count("*"), F.min("draw")).first()
+        crowded, levels = hashed.withColumns({"size": F.lit(total), "lowest": F.lit(lowest)}), []
         while total:
             if levels:
                 crowded = materialize(levels[-1].extend(crowded, _home, _HOME).where("is_split"))
@@ -134,22 +135,28 @@ class _Level:
     def measured(self, rows: DataFrame, may_split: bool) -> "_Level":
         """This level with the ``children`` of its cells, as they result from all their rows.
 
-        A large child is to be divided again if it has clearly fewer rows than its parent or is much
-        narrower. Otherwise the centres have only peeled off outliers, and would do so again.
+        A large child is to be divided again if it has clearly fewer rows than its parent or is a
+        tight crowd. Otherwise the centres have only peeled off outliers, and would do so again.
         """
-        located = self.extend(rows, _locate, "child int, distance double", kept=["cell"])
+        located = self.extend(rows, _locate, "child int, distance double", kept=["cell", "draw"])
+        measures = {
+            "radius": F.max("distance"),
+            "size": F.count("*"),
+            "lowest": F.min("draw"),
+            "spread": F.avg("distance"),
+        }
         children = (
             located.groupBy("cell", "child")
-            .agg(F.max("distance").alias("radius"), F.count("*").alias("size"))
+            .agg(*(measure.alias(name) for name, measure in measures.items()))
             .groupBy("cell")
-            .agg(F.collect_list(F.struct("child", "radius", "size")).alias("children"))
+            .agg(F.collect_list(F.struct("child", *measures)).alias("children"))
         )
 
         def judged(child: Column) -> Column:
-            size, radius = child["size"], child["radius"]
-            is_large = (size > F.col("leaf_rows")) & (radius > 0)
-            is_progress = (size <= 0.75 * F.col("size")) | (radius <= 0.25 * F.col("extent"))
-            return child.withField("is_split", is_large & is_progress & F.lit(may_split))
+            size, is_tight = child["size"], child["spread"] <= 0.1 * F.col("extent")
+            is_large = (size > F.col("leaf_rows")) & (child["radius"] > 0)
+            is_split = is_large & ((size <= 0.75 * F.col("size")) | is_tight) & F.lit(may_split)
+            return child.dropFields("spread").withField("is_split", is_split)
 
         splits = self.splits.join(children.hint("merge"), "cell")
         splits = splits.withColumn("children", F.transform("children", judged))
@@ -222,10 +229,8 @@ def _with_centres(
         return pa.Table.from_pylist([numbers | {"width": width, "extent": extent} | vectors])
 
     # Hashes are spread evenly, so those near a cell's lowest are a little more than its sample.
-    hashed = rows.select("cell", "size", "vec_id", "embedding", (_draw() / 2.0**64).alias("draw"))
-    lowest = materialize(hashed.groupBy("cell").agg(F.min("draw").alias("lowest")))
     is_low = F.col("draw") - F.col("lowest") <= (1.5 * sample_rows + 100) / F.col("size")
-    drawn = hashed.join(broadcast_if_small(lowest), "cell").where(is_low).distinct()
+    drawn = rows.where(is_low).select("cell", "size", "vec_id", "embedding", "draw").distinct()
     numbers, vectors = "cell long, size long, leaf_rows long, width long", "array<array<double>>"
     schema = f"{numbers}, extent double, sample {vectors}, centres {vectors}"
     return spread_by(drawn, "cell").groupBy("cell").applyInArrow(choose, schema)
@@ -237,7 +242,7 @@ def _locate(split: Split, rows: pa.RecordBatch) -> Sequence:
 
 def _home(split: Split, rows: pa.RecordBatch) -> Sequence:
     children, _ = split.nearest(rows["embedding"])
-    return split.starts[children], split.sizes[children], split.is_split[children]
+    return [facts[children] for facts in (split.starts, split.sizes, split.lowest, split.is_split)]
 
 
 def _probe(split: Split, queries: pa.RecordBatch, k: int) -> Sequence:
