@@ -129,3 +129,28 @@ def test_broken_site_and_forecast_files_are_named_and_yield_nothing(fresh, capsy
     assert forecasts.records().count() == fresh.landing.read("forecast_feed").count() == 1
     reasons = [row.reason for row in sites.quarantine.read().orderBy("file_name").collect()]
     assert reasons == ["malformed", "malformed", "zero_length"] and sites.records().isEmpty()
+
+
+def test_files_are_found_and_read_without_an_index_on_the_driver(fresh):
+    folder = f"{fresh.json_feeds}/market_feed"
+    for name in (market_file(1), market_file(2), f"_drafts/{market_file(3)}", ".hidden.json"):
+        deliver(folder, name, BODY)
+    listed = fresh.landing.listing("market_feed")
+    opened = fresh.landing.opened("market_feed", listed)
+    assert listed.inputFiles() == opened.inputFiles() == []
+    assert sorted(opened.select("response_id", "body").collect()) == [(1, BODY), (2, BODY)]
+
+
+def test_tasks_read_files_as_the_json_source_does(fresh, monkeypatch):
+    good = json.dumps({"data": [{"record_id": 1, "zone_id": 1, "market": "dam"}]})
+    contents = [good, f"[{good}, {good}]", "﻿" + good, good + " again", good[:-4], " ", "7"]
+    for number, content in enumerate(contents):
+        deliver(fresh.json_feeds, f"forecast_feed/{number}.json", content)
+
+    def opened() -> list:
+        files = fresh.landing.opened("forecast_feed", fresh.landing.listing("forecast_feed"))
+        return files.select("file_name", "data", "file_fault").orderBy("file_name").collect()
+
+    by_tasks = opened()
+    monkeypatch.setattr(type(fresh.landing), "_for_tasks", lambda *_: None)
+    assert by_tasks == opened()
