@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pyarrow.orc as orc
 
-from quarterwatt import DAM, Workspace
+from quarterwatt import DAM, RTM, Workspace
 from quarterwatt.jobs.matrices import training_matrix
 from quarterwatt.plans.inputs import HISTORY_AS_OF, market_inputs
 
@@ -22,6 +22,10 @@ def test_the_day_ahead_matrix_keeps_the_zones_of_a_slot_together(spark, small_ta
     assert_stored_in_slot_order(spark, small_tables, tmp_path, DAM)
 
 
+def test_the_real_time_matrix_keeps_the_zones_of_a_slot_together(spark, small_tables, tmp_path):
+    assert_stored_in_slot_order(spark, small_tables, tmp_path, RTM)
+
+
 def test_more_history_gets_more_tasks_for_its_wide_rows(spark, small_tables, monkeypatch, capsys):
     size = Path(small_tables, "market_history.parquet").stat().st_size
     monkeypatch.setattr("quarterwatt.features.matrix.FILE_BYTES_PER_WIDE_TASK", size / 299.5)
