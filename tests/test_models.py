@@ -250,3 +250,17 @@ def test_a_thousand_zones_take_no_more_jobs_than_ten(spark, rows):
 
     # Adaptive execution may or may not add a job for each of the four joins.
     assert jobs(1000) <= jobs(10) + 4
+
+
+def test_rows_are_coded_before_they_are_shuffled(tuning, monkeypatch):
+    frame, shuffled = type(tuning.matrix), []
+    repartition = frame.repartitionById
+
+    def noted(rows, *placing):
+        shuffled.append(dict(rows.dtypes))
+        return repartition(rows, *placing)
+
+    monkeypatch.setattr(frame, "repartitionById", noted)
+    tuning.fit(FEATURES, [replace(SMALL, n_trees=1)])
+    (types,) = shuffled
+    assert types["codes"] == "binary" and "array<double>" not in types.values()
