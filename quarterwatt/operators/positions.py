@@ -13,10 +13,23 @@ from pyspark.sql import functions as F
 
 from quarterwatt.functions.numbers import all_present
 from quarterwatt.functions.slots import SLOTS_PER_DAY, day_of, quarter_of_day
+from quarterwatt.session import gather_by
+
+# The day of a row's slot, under the name by which ``gathered_by_day`` has partitioned the rows.
+GATHERED_DAY = "gathered_day"
 
 _HALF_DAY = SLOTS_PER_DAY // 2
 
 
+def gathered_by_day(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle each day of a series into one task, and add its ``GATHERED_DAY``.
+
+    While the rows keep that column, they need no other shuffle to be grouped by slot or day, or to
+    be numbered by a ``SeriesIndex``.
+    """
+    return gather_by(rows.withColumn(GATHERED_DAY, day_of()), *keys, GATHERED_DAY)
+
+
 class SeriesIndex:
     """The day index of the slot series in ``rows``.
 
@@ -34,8 +47,9 @@ class SeriesIndex:
         self, rows: DataFrame, keys: Sequence[str], maxima: Mapping[str, Column] | None = None
     ):
         self.keys = list(keys)
+        day = F.col(GATHERED_DAY) if GATHERED_DAY in rows.columns else day_of()
         # Stating the join's null checks here lets both of its sides share one upstream shuffle.
-        self._rows = rows.withColumns({"day": day_of(), "quarter": quarter_of_day()}).where(
+        self._rows = rows.withColumns({"day": day, "quarter": quarter_of_day()}).where(
             all_present([*keys, "slot_ts", "day"])
         )
         self.days = self._index_days(maxima or {})

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterwatt.features.matrix import MarketInputs
 from quarterwatt.markets import Market
 from quarterwatt.sources.landing import Landing
-from quarterwatt.sources.market_history import price_series
+from quarterwatt.sources.market_history import price_series_by_day
 
 # The queries' default dates: where the stored history stands, and how far the feeds run on.
 HISTORY_AS_OF = date(2023, 4, 21)
@@ -21,7 +21,7 @@ def landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def series_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The current, complete rows of every price series."""
-    return price_series(landed(spark, folder, "market_history"))
+    return price_series_by_day(landed(spark, folder, "market_history"))
 
 
 def market_inputs(spark: SparkSession, folder: str, market: Market, as_of: date) -> MarketInputs:

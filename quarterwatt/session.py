@@ -55,20 +55,23 @@ def task_count(frame: DataFrame, file_bytes: int | None = None) -> int:
     spark, files = frame.sparkSession, [] if frame.isStreaming else sorted(frame.inputFiles())
     some = files[:: len(files) // _MEASURED_FILES + 1]
     size = sum(Location(spark, unquote(file)).size() * len(files) / len(some) for file in some)
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
-    needed = math.ceil(size / (file_bytes or FILE_BYTES_PER_TASK))
-    return max(needed, configured, spark.sparkContext.defaultParallelism)
+    return max(math.ceil(size / (file_bytes or FILE_BYTES_PER_TASK)), _fewest_tasks(spark))
+
 
+def gather_by(frame: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by keys into partitions whose number grows with the input. Few may be merged."""
+    tasks = task_count(frame)
+    is_small = tasks == _fewest_tasks(frame.sparkSession)
+    return frame.repartition(*keys) if is_small else frame.repartition(tasks, *keys)
 
-def spread_by(frame: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle by keys into partitions that Spark will not merge.
+
+def spread_by(frame: DataFrame, *keys: str, file_bytes: int | None = None) -> DataFrame:
+    """Shuffle by keys into partitions that Spark will not merge, and more for a larger input.
 
     Adaptive execution sizes partitions by their bytes, which starves a stage of tasks if it does a
     lot of work per byte, such as parsing, unpacking lists or fitting models.
     """
-    spark = frame.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
-    return frame.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    return frame.repartition(task_count(frame, file_bytes), *keys)
 
 
 def in_parallel(*actions: Callable[[], Any]) -> list[Any]:
@@ -90,3 +93,8 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame
     finally:
         frame.unpersist()
+
+
+def _fewest_tasks(spark: SparkSession) -> int:
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
+    return max(configured, spark.sparkContext.defaultParallelism)

@@ -10,6 +10,7 @@ from quarterwatt.functions.prices import bid_spread
 from quarterwatt.functions.slots import format_day, shift_days, shift_slots
 from quarterwatt.markets import MARKETS, MEASURES, SERIES, SERIES_SLOT, ZONE_SLOT, Market
 from quarterwatt.operators.columns import without_nan
+from quarterwatt.operators.positions import GATHERED_DAY, gathered_by_day
 from quarterwatt.operators.versions import latest, latest_side_by_side
 
 FETCH_WINDOW_DAYS = 30
@@ -17,13 +18,12 @@ FETCH_WINDOW_DAYS = 30
 
 def current_prices(history: DataFrame) -> DataFrame:
     """The current measures of every zone, market and slot, missing ones included."""
-    rows = without_nan(history.select(*SERIES_SLOT, "row_id", *MEASURES))
-    return latest(rows, SERIES_SLOT, "row_id").drop("row_id")
+    return _current_by_day(history).drop(GATHERED_DAY)
 
 
-def complete_rows(prices: DataFrame) -> DataFrame:
+def complete_rows(prices: DataFrame, *kept: str) -> DataFrame:
     """Of current prices, the rows that have all four measures, with their bid spread."""
-    return prices.where(all_present(MEASURES)).select(*SERIES_SLOT, *MEASURES, bid_spread())
+    return prices.where(all_present(MEASURES)).select(*SERIES_SLOT, *MEASURES, bid_spread(), *kept)
 
 
 def price_series(history: DataFrame) -> DataFrame:
@@ -31,6 +31,11 @@ def price_series(history: DataFrame) -> DataFrame:
     return complete_rows(current_prices(history))
 
 
+def price_series_by_day(history: DataFrame) -> DataFrame:
+    """The ``price_series`` as ``gathered_by_day``, for features that number the rows."""
+    return complete_rows(_current_by_day(history), GATHERED_DAY)
+
+
 def market_prices(history: DataFrame, market: Market) -> DataFrame:
     """One market's current measures per zone and slot."""
     rows = history.where(F.col("market") == market.name).select(*ZONE_SLOT, "row_id", *MEASURES)
@@ -43,9 +48,13 @@ def cleared_prices(prices: DataFrame) -> DataFrame:
 
 
 def both_markets(history: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """The slots that have the measures in both markets, each measure suffixed with its market."""
+    """The slots that have the measures in both markets, each measure suffixed with its market.
+
+    A history that is ``gathered_by_day`` stays so.
+    """
     columns = {f"{name}_{market}": (market, name) for market in MARKETS for name in measures}
-    paired = latest_side_by_side(without_nan(history), ZONE_SLOT, "row_id", "market", columns)
+    keys = [*ZONE_SLOT, GATHERED_DAY] if GATHERED_DAY in history.columns else ZONE_SLOT
+    paired = latest_side_by_side(without_nan(history), keys, "row_id", "market", columns)
     return paired.where(all_present(columns))
 
 
@@ -80,3 +89,9 @@ def fetch_windows(history: DataFrame) -> DataFrame:
             }
         )
     )
+
+
+def _current_by_day(history: DataFrame) -> DataFrame:
+    # A slot rarely has several versions, so reducing before the shuffle would only spill the rows.
+    rows = gathered_by_day(without_nan(history.select(*SERIES_SLOT, "row_id", *MEASURES)), SERIES)
+    return latest(rows, [*SERIES_SLOT, GATHERED_DAY], "row_id").drop("row_id")
