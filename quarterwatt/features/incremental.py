@@ -15,7 +15,7 @@ from quarterwatt.functions.slots import day_of
 from quarterwatt.markets import SERIES, SERIES_SLOT
 from quarterwatt.operators.blocks import Blocks
 from quarterwatt.operators.columns import named, with_costly, with_expressions
-from quarterwatt.operators.positions import SeriesIndex
+from quarterwatt.operators.positions import SeriesIndex, gathered_by_day
 from quarterwatt.operators.smoothing import (
     EWMA_BLOCK_ROWS,
     decayed,
@@ -32,7 +32,7 @@ NEWEST_SPANS = {name: EWMA_SPANS[name] for name in ("ewma_1h", "ewma_1d", "ewma_
 def price_features(rows: DataFrame) -> DataFrame:
     """Add each series row's ``position`` and ``FEATURES``."""
     blocks = Blocks(SERIES, back=WARM_UP_ROWS, ahead=LONGEST_LEAD, size=EWMA_BLOCK_ROWS)
-    positioned = SeriesIndex(rows, SERIES).positioned()
+    positioned = SeriesIndex(gathered_by_day(rows, SERIES), SERIES).positioned()
     blocked = blocks.spread(positioned)
     blocked = with_ewma(blocked, positioned, blocks, "mcp", {"ewma_5d": EWMA_SPANS["ewma_5d"]})
     blocked = with_rolling_means(blocked, blocks, "mcp", {"mcp_mean_5d": ROLLING_LENGTHS["5d"]})

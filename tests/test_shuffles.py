@@ -5,7 +5,9 @@ from pathlib import Path
 
 import pytest
 
+from quarterwatt.features.incremental import price_features
 from quarterwatt.plans import series
+from quarterwatt.sources.landing import Landing
 
 
 @pytest.fixture
@@ -47,3 +49,10 @@ def assert_blocks_grow(query, large, tables, plan_of, monkeypatch) -> None:
 
 def test_smoothing_gets_more_tasks_for_more_history(large, small_tables, plan_of, monkeypatch):
     assert_blocks_grow(series.ewma_features, large, small_tables, plan_of, monkeypatch)
+
+
+def test_stored_prices_are_numbered_in_tasks_that_grow(large, small_tables, plan_of, monkeypatch):
+    def features(session, folder):
+        return price_features(Landing(session, folder).read("market_history"))
+
+    assert_blocks_grow(features, large, small_tables, plan_of, monkeypatch)
