@@ -56,3 +56,7 @@ def test_stored_prices_are_numbered_in_tasks_that_grow(large, small_tables, plan
         return price_features(Landing(session, folder).read("market_history"))
 
     assert_blocks_grow(features, large, small_tables, plan_of, monkeypatch)
+
+
+def test_lags_get_more_tasks_for_more_history(large, small_tables, plan_of, monkeypatch):
+    assert_blocks_grow(series.lag_features, large, small_tables, plan_of, monkeypatch)
