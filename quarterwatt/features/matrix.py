@@ -22,7 +22,7 @@ from quarterwatt.functions.slots import SLOTS_PER_DAY, day_of, midnight, shift_d
 from quarterwatt.markets import BID_SPREAD, MARKETS, ZONE, ZONE_SLOT, Market, suffixed_inputs
 from quarterwatt.operators.blocks import Blocks, Bundle
 from quarterwatt.operators.columns import Expressions, as_lists, named, with_expressions
-from quarterwatt.operators.positions import SeriesIndex
+from quarterwatt.operators.positions import SeriesIndex, gathered_by_day
 from quarterwatt.operators.smoothing import EWMA_BLOCK_ROWS, with_ewma, with_rolling_means
 from quarterwatt.session import task_count
 from quarterwatt.sinks.files import materialized
@@ -231,7 +231,8 @@ class MarketInputs:
             history = history.where(F.col("slot_ts") < midnight(as_of))
         slot = F.when(is_own, F.col("slot_ts")).otherwise(shift_days("slot_ts", 1))
         spreads = {f"{BID_SPREAD}_{name}": f"pb_{name} - sb_{name}" for name in MARKETS}
-        return with_expressions(both_markets(history.withColumn("slot_ts", slot)), spreads)
+        by_day = gathered_by_day(history.withColumn("slot_ts", slot), ZONE)
+        return with_expressions(both_markets(by_day), spreads)
 
     def _complete_site_values(
         self, site_values: DataFrame, intervals: DataFrame | None

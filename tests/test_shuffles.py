@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from quarterwatt.features.incremental import price_features
-from quarterwatt.plans import series
+from quarterwatt.plans import matrices, series
 from quarterwatt.sources.landing import Landing
 
 
@@ -60,3 +60,7 @@ def test_stored_prices_are_numbered_in_tasks_that_grow(large, small_tables, plan
 
 def test_lags_get_more_tasks_for_more_history(large, small_tables, plan_of, monkeypatch):
     assert_blocks_grow(series.lag_features, large, small_tables, plan_of, monkeypatch)
+
+
+def test_both_markets_are_paired_and_numbered_in_one_shuffle(large, small_tables, plan_of):
+    assert_gathered_once(plan_of(matrices.weather_features(large, small_tables)))
