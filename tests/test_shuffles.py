@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from quarterwatt.features.incremental import price_features
-from quarterwatt.plans import matrices, series
+from quarterwatt.plans import matrices, series, sites
 from quarterwatt.sources.landing import Landing
 
 
@@ -64,3 +64,10 @@ def test_lags_get_more_tasks_for_more_history(large, small_tables, plan_of, monk
 
 def test_both_markets_are_paired_and_numbered_in_one_shuffle(large, small_tables, plan_of):
     assert_gathered_once(plan_of(matrices.weather_features(large, small_tables)))
+
+
+def test_more_runs_are_unpacked_in_more_tasks(large, small_tables, plan_of, monkeypatch):
+    size = bytes_for(300, small_tables, "site_feed")
+    monkeypatch.setattr("quarterwatt.sources.site_feed.FILE_BYTES_PER_GRID_TASK", size)
+    plan = plan_of(sites.site_grid_interpolation(large, small_tables))
+    assert int(re.search(r"kind#\d+, (\d+)\), REPARTITION_BY_NUM", plan)[1]) >= 300
