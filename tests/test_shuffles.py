@@ -5,8 +5,11 @@ from pathlib import Path
 
 import pytest
 
+from quarterwatt import RTM
 from quarterwatt.features.incremental import price_features
-from quarterwatt.plans import matrices, series, sites
+from quarterwatt.plans import market, matrices, series, sites
+from quarterwatt.plans.inputs import HISTORY_AS_OF, landed, market_inputs
+from quarterwatt.sources import market_history
 from quarterwatt.sources.landing import Landing
 
 
@@ -71,3 +74,8 @@ def test_more_runs_are_unpacked_in_more_tasks(large, small_tables, plan_of, monk
     monkeypatch.setattr("quarterwatt.sources.site_feed.FILE_BYTES_PER_GRID_TASK", size)
     plan = plan_of(sites.site_grid_interpolation(large, small_tables))
     assert int(re.search(r"kind#\d+, (\d+)\), REPARTITION_BY_NUM", plan)[1]) >= 300
+
+
+def test_real_time_scoring_rows_gather_the_history_once(large, small_tables, plan_of):
+    inputs = market_inputs(large, small_tables, RTM, HISTORY_AS_OF)
+    assert_gathered_once(plan_of(inputs.scoring_rows(["ewma_1d"])))
