@@ -79,3 +79,8 @@ def test_more_runs_are_unpacked_in_more_tasks(large, small_tables, plan_of, monk
 def test_real_time_scoring_rows_gather_the_history_once(large, small_tables, plan_of):
     inputs = market_inputs(large, small_tables, RTM, HISTORY_AS_OF)
     assert_gathered_once(plan_of(inputs.scoring_rows(["ewma_1d"])))
+
+
+def test_current_prices_are_chosen_within_gathered_days(large, small_tables, plan_of):
+    history = landed(large, small_tables, "market_history")
+    assert_gathered_once(plan_of(market_history.current_prices(history)))
