@@ -84,3 +84,7 @@ def test_real_time_scoring_rows_gather_the_history_once(large, small_tables, pla
 def test_current_prices_are_chosen_within_gathered_days(large, small_tables, plan_of):
     history = landed(large, small_tables, "market_history")
     assert_gathered_once(plan_of(market_history.current_prices(history)))
+
+
+def test_means_get_more_tasks_for_more_history(large, small_tables, plan_of, monkeypatch):
+    assert_blocks_grow(series.rolling_mean_features, large, small_tables, plan_of, monkeypatch)
