@@ -88,3 +88,7 @@ def test_current_prices_are_chosen_within_gathered_days(large, small_tables, pla
 
 def test_means_get_more_tasks_for_more_history(large, small_tables, plan_of, monkeypatch):
     assert_blocks_grow(series.rolling_mean_features, large, small_tables, plan_of, monkeypatch)
+
+
+def test_gap_fills_get_more_tasks_for_more_history(large, small_tables, plan_of, monkeypatch):
+    assert_blocks_grow(market.market_gap_fill, large, small_tables, plan_of, monkeypatch)
