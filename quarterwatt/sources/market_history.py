@@ -61,8 +61,8 @@ def both_markets(history: DataFrame, measures: Sequence[str] = MEASURES) -> Data
 def compact(history: DataFrame) -> DataFrame:
     """Each slot's current row, its number of ``versions`` and whether its price was ``revised``."""
     return (
-        without_nan(history)
-        .groupBy(*SERIES_SLOT)
+        gathered_by_day(without_nan(history), SERIES)
+        .groupBy(*SERIES_SLOT, GATHERED_DAY)
         .agg(
             F.max("row_id").alias("row_id"),
             *(F.max_by(name, "row_id").alias(name) for name in MEASURES),

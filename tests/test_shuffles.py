@@ -92,3 +92,8 @@ def test_means_get_more_tasks_for_more_history(large, small_tables, plan_of, mon
 
 def test_gap_fills_get_more_tasks_for_more_history(large, small_tables, plan_of, monkeypatch):
     assert_blocks_grow(market.market_gap_fill, large, small_tables, plan_of, monkeypatch)
+
+
+def test_the_history_is_compacted_within_gathered_days(large, small_tables, plan_of):
+    history = landed(large, small_tables, "market_history")
+    assert_gathered_once(plan_of(market_history.compact(history)))
