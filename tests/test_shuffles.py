@@ -97,3 +97,7 @@ def test_gap_fills_get_more_tasks_for_more_history(large, small_tables, plan_of,
 def test_the_history_is_compacted_within_gathered_days(large, small_tables, plan_of):
     history = landed(large, small_tables, "market_history")
     assert_gathered_once(plan_of(market_history.compact(history)))
+
+
+def test_targets_get_more_tasks_for_more_history(large, small_tables, plan_of, monkeypatch):
+    assert_blocks_grow(series.lead_targets, large, small_tables, plan_of, monkeypatch)
