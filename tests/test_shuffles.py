@@ -101,3 +101,13 @@ def test_the_history_is_compacted_within_gathered_days(large, small_tables, plan
 
 def test_targets_get_more_tasks_for_more_history(large, small_tables, plan_of, monkeypatch):
     assert_blocks_grow(series.lead_targets, large, small_tables, plan_of, monkeypatch)
+
+
+def shuffled_to_blocks(plan: str) -> str:
+    """The step that hands its rows to the shuffle by block."""
+    return re.search(r"block#\d+L, \d+\), REPARTITION_BY_NUM.*\n(.*)", plan)[1]
+
+
+def test_the_bid_spread_does_not_travel_to_the_blocks(large, small_tables, plan_of):
+    carried = shuffled_to_blocks(plan_of(series.lag_features(large, small_tables)))
+    assert "sb#" in carried and "diff_sb_pb" not in carried
