@@ -111,3 +111,25 @@ def shuffled_to_blocks(plan: str) -> str:
 def test_the_bid_spread_does_not_travel_to_the_blocks(large, small_tables, plan_of):
     carried = shuffled_to_blocks(plan_of(series.lag_features(large, small_tables)))
     assert "sb#" in carried and "diff_sb_pb" not in carried
+
+
+def assert_only_prices_are_gathered(plan: str) -> None:
+    """Volumes and bids are read to tell complete rows, but never chosen among versions."""
+    assert "max_by(mcp" in plan
+    assert not re.search(r"max_by\((clearedvolume|pb|sb)#", plan)
+
+
+def test_means_shuffle_only_prices(large, small_tables, plan_of):
+    assert_only_prices_are_gathered(plan_of(series.rolling_mean_features(large, small_tables)))
+
+
+def test_a_price_without_its_bids_hides_the_earlier_version(spark):
+    rows = [(1, 0, 1.0), (2, 0, None), (3, 15, None), (4, 15, 1.0), (5, 30, float("nan"))]
+    history = spark.createDataFrame(rows, "row_id bigint, minute int, sb double").selectExpr(
+        "*",
+        "1L AS zone_id",
+        "'dam' AS market",
+        "make_timestamp_ntz(2023, 1, 1, 0, minute, 0) AS slot_ts",
+        *(f"double(row_id) AS {name}" for name in ("mcp", "clearedvolume", "pb")),
+    )
+    assert [row.mcp for row in market_history.clearing_series_by_day(history).collect()] == [4.0]
