@@ -133,3 +133,7 @@ def test_a_price_without_its_bids_hides_the_earlier_version(spark):
         *(f"double(row_id) AS {name}" for name in ("mcp", "clearedvolume", "pb")),
     )
     assert [row.mcp for row in market_history.clearing_series_by_day(history).collect()] == [4.0]
+
+
+def test_targets_shuffle_only_prices(large, small_tables, plan_of):
+    assert_only_prices_are_gathered(plan_of(series.lead_targets(large, small_tables)))
