@@ -7,6 +7,8 @@ import pytest
 
 from quarterwatt import RTM
 from quarterwatt.features.incremental import price_features
+from quarterwatt.operators.blocks import Blocks
+from quarterwatt.operators.gaps import fill_gaps
 from quarterwatt.plans import market, matrices, series, sites
 from quarterwatt.plans.inputs import HISTORY_AS_OF, landed, market_inputs
 from quarterwatt.sources import market_history
@@ -137,3 +139,17 @@ def test_a_price_without_its_bids_hides_the_earlier_version(spark):
 
 def test_targets_shuffle_only_prices(large, small_tables, plan_of):
     assert_only_prices_are_gathered(plan_of(series.lead_targets(large, small_tables)))
+
+
+def test_only_the_ends_of_days_go_to_blocks_when_gaps_are_filled(spark, monkeypatch):
+    kept = [n for n in range(500) if n not in (5, 6, 95, 96) and not 190 < n < 400 or n == 300]
+    rows = spark.createDataFrame([(n,) for n in kept], "n int").selectExpr(
+        "1 AS zone_id",
+        "TIMESTAMP_NTZ '2023-01-01' + n * INTERVAL 15 MINUTES AS slot_ts",
+        "double(n) AS mcp",
+    )
+    cut, sent = Blocks.cut, []
+    monkeypatch.setattr(Blocks, "cut", lambda own, some: sent.append(some) or cut(own, some))
+    filled = fill_gaps(rows, ["zone_id"], ["mcp"]).orderBy("slot_ts").collect()
+    assert [(row.mcp, row.filled) for row in filled] == [(n, n not in kept) for n in range(500)]
+    assert [some.count() for some in sent] == [9]
