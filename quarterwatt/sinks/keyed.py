@@ -10,7 +10,7 @@ only the pages that hold those groups are decoded, however many others the perio
 
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import accumulate
 from operator import and_, or_
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from quarterwatt.functions.slots import day_of
 from quarterwatt.operators.versions import latest
 from quarterwatt.session import cached
-from quarterwatt.sinks.table import Table
+from quarterwatt.sinks.table import RANGED_PERIOD, Table
 
 WRITES_PER_MERGE = 8
 # The most group keys that are broadcast; more are joined by shuffling, with the same result.
@@ -40,13 +40,15 @@ class Touched:
     """The groups of rows, such as a zone's days, that a batch changes, and their periods.
 
     Every group lies in one of the ``boxes``, which have a lowest and a highest value for each part
-    of the key. A lowest value of None lets nulls in too.
+    of the key. A lowest value of None lets nulls in too. The ``whole_folders`` of the changed table
+    hold no rows of other groups.
     """
 
     group: Sequence[str]
     keys: DataFrame
     periods: Collection[str] | None
     boxes: Collection[tuple[tuple, ...]]
+    whole_folders: Collection[str] = ()
 
     def among(self, rows: DataFrame, group: Sequence[str] | None = None) -> DataFrame:
         """The rows of these groups; ``group`` finds a row's group, if its columns differ."""
@@ -81,10 +83,19 @@ class KeyedTable:
 
     def read(self, touched: Touched | None = None, group: Sequence[str] | None = None) -> DataFrame:
         """The current rows, optionally only of the touched groups."""
-        rows = self.table.read(touched and touched.periods)
-        rows = touched.among(rows, group) if touched else rows
-        if any(len(writes) > 1 for writes in self.table.folders().values()):
-            rows = self._current(rows)
+        folders, periods = self.table.folders(), touched and touched.periods
+        # Where a period's only write is the batch itself, there is nothing to pick or to reduce.
+        fresh = {p for p, own in folders.items() if touched and own[0] in touched.whole_folders}
+        fresh = {period for period in fresh if len(folders[period]) == 1}
+        if fresh and fresh == set(periods):
+            rows = self.table.read(fresh)
+        else:
+            rows = self.table.read(set(periods) - fresh if fresh else periods)
+            rows = touched.among(rows, group) if touched else rows
+            if any(len(writes) > 1 for writes in folders.values()):
+                rows = self._current(rows)
+            if fresh:
+                rows = rows.unionByName(self.table.read(fresh))
         if not self.version:
             rows = rows.where(~F.col(_IS_REMOVED))
         return rows.drop(_WRITTEN_IN, _IS_REMOVED, SLOT_DAY)
@@ -92,9 +103,20 @@ class KeyedTable:
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Add rows, which count unless a higher version is stored; returns them as stored."""
         self._compact()
-        before = self.table.version
+        before, order = self.table.version, self.table.sorted_by
+        if self.table.period is not None and order and set(order) <= set(self.keys):
+            # A key rarely has several versions in a batch, so one shuffle reduces and orders them.
+            rows = self.table.in_ranges(rows, order)
         return self._append(self._current(rows)).read(after_version=before)
 
+    @contextmanager
+    def upserted(self, rows: DataFrame, *group: str) -> Iterator[Touched]:
+        """Upsert rows, and give the groups that are ``touched_by`` them."""
+        with self.touched_by(self.upsert(rows), *group) as touched:
+            folders = self.table.folders()
+            written = {folders[period][-1] for period in touched.periods if period in folders}
+            yield replace(touched, whole_folders=written)
+
     @contextmanager
     def touched_by(self, rows: DataFrame, *group: str) -> Iterator[Touched]:
         """The groups, named by SQL expressions, in which some rows of this table fall."""
@@ -124,7 +146,8 @@ class KeyedTable:
         return self.table.append(rows.withColumn(SLOT_DAY, day_of()) if has_slots else rows)
 
     def _current(self, rows: DataFrame) -> DataFrame:
-        return latest(rows, self.keys, *(self.version or [_WRITTEN_IN]))
+        keys = [RANGED_PERIOD, *self.keys] if RANGED_PERIOD in rows.columns else self.keys
+        return latest(rows, keys, *(self.version or [_WRITTEN_IN]))
 
     def _compact(self) -> None:
         due = []

@@ -6,6 +6,7 @@ that now make up the table. Nothing is changed in place, and a frame that was re
 valid until a long-running writer frees its own old writes. A table takes one writer at a time.
 """
 
+import math
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -24,6 +25,9 @@ _NOTHING_STORED = {"version": 0, "folders": {}, "notes": {}}
 KEPT_VERSIONS = 4
 # Parquet's page index lets a filter on the sorting columns skip all but a few pages of this size.
 SORTED_PAGE_ROWS = 512
+# A row's period, under the name by which ``Table.in_ranges`` has partitioned the rows.
+RANGED_PERIOD = "ranged_period"
+ROWS_PER_RANGE = 400_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -98,6 +102,16 @@ class Table:
             return {_ONLY_PERIOD}
         return {row[0] for row in rows.select(self.period).distinct().collect()}
 
+    def in_ranges(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Shuffle rows into ranges of periods and keys, a task for every ``ROWS_PER_RANGE``.
+
+        While the rows keep their ``RANGED_PERIOD``, they need no other shuffle to be grouped by it
+        and the keys, or to be written.
+        """
+        tasks = max(math.ceil(rows.count() / ROWS_PER_RANGE), 1)
+        by_period = rows.withColumn(RANGED_PERIOD, self.period)
+        return by_period.repartitionByRange(tasks, RANGED_PERIOD, *keys)
+
     def read(self, periods: Collection[str] | None = None, after_version: int = 0) -> DataFrame:
         """The current rows, optionally only of some periods or of writes after a version."""
         state = self._state()
@@ -182,7 +196,7 @@ class Table:
         entry = {
             "version": version,
             "format": file_format,
-            "schema": rows.schema.jsonValue(),
+            "schema": rows.drop(RANGED_PERIOD).schema.jsonValue(),
             "folders": folders,
             "notes": {**state["notes"], **notes},
         }
@@ -199,7 +213,9 @@ class Table:
             ordered.write.save(target.path, file_format, **options)
             return {_ONLY_PERIOD: folder}
         by_period = rows.withColumn(_PERIOD, self.period)
-        if self.sorted_by:
+        if RANGED_PERIOD in rows.columns:
+            by_period = by_period.drop(RANGED_PERIOD).sortWithinPartitions(_PERIOD, *self.sorted_by)
+        elif self.sorted_by:
             by_period = by_period.orderBy(_PERIOD, *self.sorted_by)
         elif self.rebalance:
             # This merges small periods into few files and splits large ones over many tasks.

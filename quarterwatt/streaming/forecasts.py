@@ -45,7 +45,7 @@ def follow_dam_accuracy(workspace: Workspace, pace: Pace = CATCH_UP) -> KeyedTab
     )
 
     def apply(batch: DataFrame) -> None:
-        with sides.touched_by(sides.upsert(batch), "zone_id", SLOT_DAY) as touched:
+        with sides.upserted(batch, "zone_id", SLOT_DAY) as touched:
             priced = sides.read(touched).where(F.col("price").isNotNull())
             forecast, actual = (
                 priced.where(F.col("side") == side).select(*ZONE_SLOT, F.col("price").alias(side))
@@ -71,7 +71,7 @@ def follow_scores(workspace: Workspace, pace: Pace = CATCH_UP) -> KeyedTable:
     rows = without_nan(stream.source("model_scores")).where(F.col("market") == DAM.name)
 
     def apply(batch: DataFrame) -> None:
-        with scores.touched_by(scores.upsert(batch), "zone_id", SLOT_DAY) as touched:
+        with scores.upserted(batch, "zone_id", SLOT_DAY) as touched:
             current = with_delivery_day(scores.read(touched))
             forecasts = current.withColumn("forecast", point_forecast("raw_point"))
             days = forecasts.groupBy(*ZONE_DAY).agg(

@@ -107,7 +107,7 @@ def _follow_history(
     current = stream.keyed("current", "slot_ts", SERIES_SLOT, "row_id")
 
     def apply(batch: DataFrame) -> None:
-        with current.touched_by(current.upsert(batch), *group) as touched:
+        with current.upserted(batch, *group) as touched:
             update(current.read(touched), touched)
 
     return stream.follow(without_nan(rows), apply, result)

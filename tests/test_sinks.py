@@ -1,8 +1,10 @@
 """Stored tables, sheets and scratch folders."""
 
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from quarterwatt.jobs.publish import daily_sheets
@@ -118,3 +120,25 @@ def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = scratch_folder(spark), scratch_folder(spark)
     assert first.path != second.path
     assert first.path.startswith(shared_folder(spark).path)
+
+
+def test_a_large_upsert_is_reduced_and_ordered_in_ranges(workspace, rows, monkeypatch):
+    monkeypatch.setattr("quarterwatt.sinks.table.ROWS_PER_RANGE", 100)
+    table = replace(workspace.table("keyed", by="slot_ts"), sorted_by=["id", "slot_ts"])
+    keyed = KeyedTable(table, table.sorted_by, ["x"])
+    stored = keyed.upsert(rows(*((n % 200, APRIL, float(n)) for n in range(400))))
+    assert values(keyed.read()) == list(range(200, 400))
+    assert keyed.read().columns == rows().columns
+    files = sorted(Path(table.location.path).rglob("*.parquet"))
+    assert len(files) == len(stored.inputFiles()) == 4
+    assert [n for file in files for n in pq.read_table(file)["id"].to_pylist()] == list(range(200))
+
+
+def test_periods_that_a_batch_starts_are_read_without_a_join(workspace, rows, capsys):
+    keyed = KeyedTable(workspace.table("keyed", by="slot_ts"), ["id", "slot_ts"], ["x"])
+    with keyed.upserted(rows((1, MARCH, 1.0), (2, MARCH, 2.0)), "id") as touched:
+        keyed.read(touched).explain()
+        assert "Join" not in capsys.readouterr().out
+        assert values(keyed.read(touched)) == [1.0, 2.0]
+    with keyed.upserted(rows((1, MARCH, 3.0), (3, APRIL, 4.0)), "id") as touched:
+        assert values(keyed.read(touched)) == [3.0, 4.0]
