@@ -23,6 +23,7 @@ from quarterwatt.operators.smoothing import (
     with_ewma,
     with_rolling_means,
 )
+from quarterwatt.session import gather_by
 from quarterwatt.sinks.files import materialize
 
 FEATURES = ("mcp_lag_1d", "mcp_lag_5d", "mcp_mean_5d", "daily_mean_mcp", "ewma_5d", "target")
@@ -101,7 +102,10 @@ def periods_to_read(sizes: DataFrame, changed: DataFrame) -> set[str]:
 def period_digests(rows: DataFrame, period: Column) -> DataFrame:
     """Per series and calendar period, all that the series' newest features need from it."""
     timed = F.sort_array(F.collect_list(F.struct("slot_ts", "mcp")))
-    periods = rows.groupBy(*SERIES, period).agg(
+    # Lists are collected by sorting a task's rows, so the tasks must grow in number with the rows.
+    prices = rows.select(*SERIES_SLOT, "mcp", period.alias("period"))
+    periods = gather_by(prices, *SERIES, "period").groupBy(*SERIES, "period")
+    periods = periods.agg(
         F.max("slot_ts").alias("slot_ts"), F.count("*").alias("rows"), timed["mcp"].alias("prices")
     )
     sums = {

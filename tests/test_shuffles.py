@@ -4,9 +4,10 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarterwatt import RTM
-from quarterwatt.features.incremental import price_features
+from quarterwatt.features.incremental import period_digests, price_features
 from quarterwatt.operators.blocks import Blocks
 from quarterwatt.operators.gaps import fill_gaps
 from quarterwatt.plans import market, matrices, series, sites
@@ -153,3 +154,12 @@ def test_only_the_ends_of_days_go_to_blocks_when_gaps_are_filled(spark, monkeypa
     filled = fill_gaps(rows, ["zone_id"], ["mcp"]).orderBy("slot_ts").collect()
     assert [(row.mcp, row.filled) for row in filled] == [(n, n not in kept) for n in range(500)]
     assert [some.count() for some in sent] == [9]
+
+
+def test_more_prices_are_digested_in_more_tasks(large, small_tables, plan_of, monkeypatch):
+    size = bytes_for(300, small_tables, "market_history")
+    monkeypatch.setattr("quarterwatt.session.FILE_BYTES_PER_TASK", size)
+    history = landed(large, small_tables, "market_history")
+    plan = plan_of(period_digests(history, F.trunc("slot_ts", "month")))
+    assert plan.count("Exchange") == 1 and ", 300), REPARTITION_BY_NUM" in plan
+    assert plan.rindex("collect_list") < plan.index("Exchange")
