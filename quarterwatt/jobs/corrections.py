@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from quarterwatt.features.incremental import features_after_changes, periods_to_read, price_features
 from quarterwatt.functions.prices import bid_spread
 from quarterwatt.markets import MEASURES, SERIES, SERIES_SLOT
-from quarterwatt.session import in_parallel
+from quarterwatt.operators.columns import without_nan
+from quarterwatt.operators.versions import latest
+from quarterwatt.session import gather_by, in_parallel
 from quarterwatt.sinks.files import materialize, materialized
-from quarterwatt.sinks.table import Table
+from quarterwatt.sinks.table import RANGED_PERIOD, Table
 from quarterwatt.sources.landing import distinct_responses
 from quarterwatt.sources.market_feed import newest_by_stated_slot, unpack
-from quarterwatt.sources.market_history import complete_rows, current_prices
+from quarterwatt.sources.market_history import complete_rows
 from quarterwatt.workspace import Workspace
 
 
@@ -22,7 +24,9 @@ def corrected_prices(workspace: Workspace) -> Table:
     """
     table = workspace.table("processed/corrected_prices", by="slot_ts")
     if not table.exists():
-        prices = current_prices(workspace.landing.read("market_history"))
+        history = workspace.landing.read("market_history").select(*SERIES_SLOT, "row_id", *MEASURES)
+        ranged = table.in_ranges(without_nan(history), SERIES_SLOT)
+        prices = latest(ranged, [RANGED_PERIOD, *SERIES_SLOT], "row_id").drop("row_id")
         table.overwrite(prices.withColumns({"outcome": F.lit("kept"), "changed_in": F.lit(1)}))
     return table
 
@@ -39,14 +43,18 @@ def merge_corrections(workspace: Workspace) -> DataFrame:
         lambda: materialize(newest_by_stated_slot(unpack(feed))),
     )
     version = table.version + 1
-    stored = table.read(table.periods_of(winners)).select(*key, F.struct(*MEASURES).alias("stored"))
-    outcome = F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
-    changes = materialize(
-        winners.join(stored, key, "left")
-        .where(~F.struct(*MEASURES).eqNullSafe(F.col("stored")))
-        .select(*key, *MEASURES, outcome.alias("outcome"), F.lit(version).alias("changed_in"))
-    )
-    table.replace_groups(changes, changes.select(key))
+    stored = gather_by(table.read(table.periods_of(winners)), *key)
+    both = stored.join(winners.select(*key, F.struct(*MEASURES).alias("fed")), key, "full")
+    is_new, fed = F.col("changed_in").isNull(), F.col("fed")
+    is_change = is_new | (fed.isNotNull() & ~fed.eqNullSafe(F.struct(*MEASURES)))
+    change = {name: fed[name] for name in MEASURES} | {
+        "outcome": F.when(is_new, "inserted").otherwise("updated"),
+        "changed_in": F.lit(version),
+    }
+    columns = (F.when(is_change, new).otherwise(F.col(n)).alias(n) for n, new in change.items())
+    with materialized(both.select(*key, *columns)) as merged:
+        periods = table.periods_of(merged.where(F.col("changed_in") == version))
+        table.replace_periods(merged.where(table.period.isin(*periods)), periods)
     this_merge = F.when(F.col("changed_in") == version, F.col("outcome")).otherwise("kept")
     return table.read().select(*key, *MEASURES, bid_spread(), this_merge.alias("outcome"))
 

@@ -4,16 +4,19 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from quarterwatt import RTM
+from quarterwatt import RTM, Workspace
 from quarterwatt.features.incremental import period_digests, price_features
+from quarterwatt.jobs.corrections import corrected_prices
 from quarterwatt.operators.blocks import Blocks
 from quarterwatt.operators.gaps import fill_gaps
 from quarterwatt.plans import market, matrices, series, sites
 from quarterwatt.plans.inputs import HISTORY_AS_OF, landed, market_inputs
 from quarterwatt.sources import market_history
 from quarterwatt.sources.landing import Landing
+from tests.compare import assert_same
 
 
 @pytest.fixture
@@ -163,3 +166,17 @@ def test_more_prices_are_digested_in_more_tasks(large, small_tables, plan_of, mo
     plan = plan_of(period_digests(history, F.trunc("slot_ts", "month")))
     assert plan.count("Exchange") == 1 and ", 300), REPARTITION_BY_NUM" in plan
     assert plan.rindex("collect_list") < plan.index("Exchange")
+
+
+def test_the_corrected_prices_start_from_one_shuffle(large, small_tables, plan_of, monkeypatch):
+    plans, save = [], DataFrameWriter.save
+
+    def watch(writer, *given, **options):
+        plans.append(plan_of(writer._df))
+        save(writer, *given, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", watch)
+    stored = corrected_prices(Workspace.scratch(large, small_tables)).read()
+    assert [plan.count("Exchange") for plan in plans] == [1]
+    current = market_history.current_prices(landed(large, small_tables, "market_history"))
+    assert_same(stored.drop("outcome", "changed_in"), current)
