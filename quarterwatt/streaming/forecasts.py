@@ -16,8 +16,8 @@ from quarterwatt.sources.forecast_feed import dam_point_records, direction_recor
 from quarterwatt.streaming.upserts import CATCH_UP, Pace, Stream
 from quarterwatt.workspace import Workspace
 
-# A streamed document that changes is rewritten with those of its day and this many zone ids.
-ZONES_PER_FOLDER = 32
+# A day's streamed documents lie in this many folders, of which a changed document rewrites one.
+FOLDERS_PER_DAY = 8
 
 
 def follow_direction_calls(workspace: Workspace, pace: Pace = CATCH_UP) -> KeyedTable:
@@ -67,7 +67,7 @@ def follow_scores(workspace: Workspace, pace: Pace = CATCH_UP) -> KeyedTable:
     stream = Stream(workspace, "scores", pace)
     scores = stream.keyed("scores", "slot_ts", ZONE_SLOT, "score_id")
     standing = stream.keyed("published", "delivery_day", ZONE_DAY)
-    publisher = Publisher(workspace, "dam_streamed", ZONES_PER_FOLDER)
+    publisher = Publisher(workspace, "dam_streamed", FOLDERS_PER_DAY)
     rows = without_nan(stream.source("model_scores")).where(F.col("market") == DAM.name)
 
     def apply(batch: DataFrame) -> None:

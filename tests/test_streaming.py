@@ -167,3 +167,13 @@ def test_a_document_appears_is_revised_and_is_withdrawn(workspace):
         assert document["data"]["MCP"]["24"][3] == entry
     assert documents_after((103, last, None)) == []
     assert workspace.table("reports/dam_streamed_held_back").read().first().slots == 95
+
+
+def test_more_zones_make_no_more_folders_of_documents(workspace):
+    day = product(range(0, 4000, 100), slots(TODAY, 96))
+    scores = [(n, zone, "dam", slot, 50.0, None, None) for n, (zone, slot) in enumerate(day)]
+    land(workspace.landing.folder, "model_scores", scores)
+    forecasts.follow_scores(workspace)
+    folder = document_folder(workspace, "dam_streamed")
+    assert folder.read("zone_id bigint").distinct().count() == 40
+    assert len(folder.periods()) <= 8
