@@ -180,3 +180,12 @@ def test_the_corrected_prices_start_from_one_shuffle(large, small_tables, plan_o
     assert [plan.count("Exchange") for plan in plans] == [1]
     current = market_history.current_prices(landed(large, small_tables, "market_history"))
     assert_same(stored.drop("outcome", "changed_in"), current)
+
+
+def test_features_of_prices_alone_shuffle_only_prices(large, small_tables, plan_of):
+    inputs = market_inputs(large, small_tables, RTM, HISTORY_AS_OF)
+    features = ["mcp_rtm_mean_2d", "daily_mean_mcp_dam", "mcp_dam_lag_1d", "sin_tb"]
+    narrow = inputs.narrowed_to(features).training_matrix(features)
+    assert_only_prices_are_gathered(plan_of(narrow))
+    assert sorted(narrow.collect()) == sorted(inputs.training_matrix(features).collect()) != []
+    assert inputs.narrowed_to([*features, "pb_rtm_lag_1d"]) is inputs
