@@ -66,7 +66,8 @@ def evaluate_zone_models(workspace: Workspace, as_of: date) -> DataFrame:
     listed in 'reports/dam_short_zones'.
     """
     features = per_zone.zone_features(DAM)
-    matrix = materialize(model_inputs(workspace, DAM, as_of).training_matrix(features))
+    inputs = model_inputs(workspace, DAM, as_of).narrowed_to(features)
+    matrix = materialize(inputs.training_matrix(features))
     rows = materialize(split_by_holdout(matrix, ZONE, DAM.holdout_days, as_of))
     train = rows.where("split = 'train'")
     sizes = materialize(train.groupBy(*ZONE).agg(F.count("*").alias("train_rows")))

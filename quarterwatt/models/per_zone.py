@@ -4,6 +4,7 @@ The learner is that of the pooled models. Each zone's rows are hashed into block
 and every block carries a copy of its zone's growing model. In a pass, Spark adds up the blocks'
 histograms by zone and question, decides there, and sends the decisions back to the zone's blocks,
 which stay where they are. So the number of scans and jobs does not depend on the number of zones.
+A zone of a single block has no histograms to add up, and is finished in the task that codes it.
 """
 
 import math
@@ -68,11 +69,26 @@ def fit_zones(
             nodes = Booster.restored(block["booster"]).nodes(block["edges"])
             yield zone, nodes.select(NODES.names).to_pylist()
 
-    with closing(Lineage(spark, _zone_blocks(rows, settings).partitionBy(tasks))) as lineage:
-        blocks = lineage.newest()
-        while blocks.filter(lambda item: not Booster.restored(item[1]["booster"]).is_done).count():
-            blocks = lineage.extend(_run_pass(lineage.newest()))
-        models = materialize(spark.createDataFrame(blocks.flatMap(export), _MODELS))
+    def finish_alone(block: dict) -> dict:
+        if block["parts"] > 1:
+            return block
+        booster, outputs = Booster.restored(block["booster"]), block["outputs"]
+        while not booster.is_done:
+            asked, known = dict(enumerate(booster.questions())), len(booster.measured)
+            totals = tallies(block, outputs, booster.pending, asked)
+            booster.advance([asked[number].decide(total) for number, total in totals])
+            outputs = predicted(block, outputs, booster.measured[known:])
+        return {"booster": booster.state(), "edges": block["edges"], "parts": 1}
+
+    placed = _zone_blocks(rows, settings).partitionBy(tasks).mapValues(finish_alone)
+    with closing(Lineage(spark, placed)) as first:
+        short = first.newest().filter(lambda item: item[1]["parts"] == 1)
+        blocks = first.newest().filter(lambda item: item[1]["parts"] > 1)
+        with closing(Lineage(spark, blocks)) as lineage:
+            while blocks.filter(lambda own: not Booster.restored(own[1]["booster"]).is_done).count():
+                blocks = lineage.extend(_run_pass(lineage.newest()))
+            exported = short.union(blocks).flatMap(export)
+            models = materialize(spark.createDataFrame(exported, _MODELS))
     return models.withColumn("features", F.lit(list(features)))
 
 

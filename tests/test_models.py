@@ -264,3 +264,15 @@ def test_rows_are_coded_before_they_are_shuffled(tuning, monkeypatch):
     tuning.fit(FEATURES, [replace(SMALL, n_trees=1)])
     (types,) = shuffled
     assert types["codes"] == "binary" and "array<double>" not in types.values()
+
+
+def test_zones_of_one_block_need_no_pass(rows, monkeypatch):
+    monkeypatch.setattr(per_zone, "_run_pass", None)
+    assert per_zone.fit_zones(rows, FEATURES, SMALL).count() == 2
+
+
+def test_short_and_long_zones_are_fitted_together(rows, monkeypatch):
+    uneven = rows.where("zone_id = 1 OR day(slot_ts) < 8")
+    whole = sorted(per_zone.fit_zones(uneven, FEATURES, SMALL).collect())
+    monkeypatch.setattr(per_zone, "_BLOCK_ROWS", 1000)
+    assert sorted(per_zone.fit_zones(uneven, FEATURES, SMALL).collect()) == whole
