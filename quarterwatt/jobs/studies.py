@@ -135,7 +135,7 @@ def _untuned_matrix(
 ) -> tuple[DataFrame, list[str]]:
     inputs = model_inputs(workspace, market, as_of)
     features = untuned_features(inputs)
-    return materialize(inputs.training_matrix(features)), features
+    return materialize(inputs.narrowed_to(features).training_matrix(features)), features
 
 
 def _unscored(rows: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quarterwatt import RTM, Workspace
 from quarterwatt.features.incremental import period_digests, price_features
+from quarterwatt.jobs import studies
 from quarterwatt.jobs.corrections import corrected_prices
 from quarterwatt.operators.blocks import Blocks
 from quarterwatt.operators.gaps import fill_gaps
@@ -189,3 +190,10 @@ def test_features_of_prices_alone_shuffle_only_prices(large, small_tables, plan_
     assert_only_prices_are_gathered(plan_of(narrow))
     assert sorted(narrow.collect()) == sorted(inputs.training_matrix(features).collect()) != []
     assert inputs.narrowed_to([*features, "pb_rtm_lag_1d"]) is inputs
+
+
+def test_backtests_shuffle_only_prices(large, small_tables, plan_of, monkeypatch):
+    monkeypatch.setattr(studies, "materialize", lambda frame: frame)
+    workspace = Workspace.scratch(large, small_tables)
+    matrix, _ = studies._untuned_matrix(workspace, RTM, HISTORY_AS_OF)
+    assert_only_prices_are_gathered(plan_of(matrix))
