@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quarterwatt import RTM, Workspace
 from quarterwatt.features.incremental import period_digests, price_features
-from quarterwatt.jobs import studies
+from quarterwatt.jobs import forecast, studies
 from quarterwatt.jobs.corrections import corrected_prices
 from quarterwatt.operators.blocks import Blocks
 from quarterwatt.operators.gaps import fill_gaps
@@ -197,3 +197,10 @@ def test_backtests_shuffle_only_prices(large, small_tables, plan_of, monkeypatch
     workspace = Workspace.scratch(large, small_tables)
     matrix, _ = studies._untuned_matrix(workspace, RTM, HISTORY_AS_OF)
     assert_only_prices_are_gathered(plan_of(matrix))
+
+
+def test_a_missing_model_is_fitted_from_prices_alone(large, small_tables, plan_of, monkeypatch):
+    given = []
+    monkeypatch.setattr(forecast, "_fit_first_model", lambda _, inputs, __: given.append(inputs))
+    forecast.ensure_model(Workspace.scratch(large, small_tables), RTM, HISTORY_AS_OF)
+    assert_only_prices_are_gathered(plan_of(given[0].training_matrix(["mcp_rtm"])))
