@@ -18,6 +18,8 @@ from quarterwatt.sources.sites import SITE_KINDS, SiteCatalog, SiteColumns
 from quarterwatt.workspace import Workspace
 
 RUNS_PER_PERIOD = 64
+# Ranges of runs take turns in this many folders, so scattered run ids cannot multiply the files.
+RUN_FOLDERS = 64
 
 
 @dataclass(frozen=True)
@@ -43,12 +45,12 @@ class SiteArchive:
     """The usable site responses so far, and the batches that they form.
 
     Incomplete batches wait here, so a late response can still complete or revise its batch.
-    Responses are stored by ranges of runs, and only the ranges that a delivery concerns are read.
+    Responses are stored by ranges of runs, and only the folders that a delivery concerns are read.
     """
 
     def __init__(self, workspace: Workspace, name: str = "site_responses"):
         self.catalog = SiteCatalog(workspace.landing.read("sites"))
-        runs = F.expr(f"string(run_id DIV {RUNS_PER_PERIOD})")
+        runs = F.expr(f"string(pmod(run_id DIV {RUNS_PER_PERIOD}, {RUN_FOLDERS}))")
         self.responses = Table(workspace.location(f"raw/{name}"), runs)
         self.batches = workspace.table(f"raw/{name}_batches")
         self._quarantine = workspace.table(f"quarantine/{name}")

@@ -6,10 +6,13 @@ from pathlib import Path
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from quarterwatt import DAM, RTM
 from quarterwatt.jobs.ingest_markets import ingest_market
+from quarterwatt.jobs.ingest_sites import SiteArchive
 from quarterwatt.jobs.reports import extend_direction_report
+from quarterwatt.sources.landing import Landing
 from quarterwatt.streaming.readings import follow_site_feed
 from tests.landing import TODAY, land, land_table, record, response
 
@@ -98,3 +101,18 @@ def test_a_cut_over_rewrites_only_the_days_from_its_first_slot_on(workspace, tab
     (start,) = current.read().where(f"run_id >= {first_late_run}").agg({"slot_ts": "min"}).first()
     untouched = {day for day, folders in current.folders().items() if folders == before.get(day)}
     assert untouched and untouched == {day for day in before if day < f"{start:%Y%m%d}"}
+
+
+def test_scattered_run_ids_share_a_bounded_number_of_folders(workspace, small_tables):
+    spark = workspace.spark
+    some = Landing(spark, small_tables).read("site_feed").orderBy("response_id").limit(3)
+    runs = some.crossJoin(spark.range(80)).withColumns(
+        {"run_id": F.col("id") * 64, "response_id": F.col("response_id") * 100 + F.col("id")}
+    )
+    archive = SiteArchive(workspace)
+    archive.add(runs.where("id < 70").drop("id"))
+    archive.add(runs.drop("id"))
+    assert len(archive.responses.folders()) == 64
+    stored = archive.responses.read()
+    assert stored.count() == stored.select("response_id").distinct().count()
+    assert archive.batches.read().select("run_id").distinct().count() == 80
