@@ -1,5 +1,6 @@
 """How the wide matrices are divided among tasks and laid out in their files."""
 
+import re
 from pathlib import Path
 
 import pyarrow.orc as orc
@@ -32,3 +33,11 @@ def test_more_history_gets_more_tasks_for_its_wide_rows(spark, small_tables, mon
     market_inputs(spark, small_tables, DAM, HISTORY_AS_OF).training_matrix().explain()
     (exchange,) = (line for line in capsys.readouterr().out.splitlines() if "rangepart" in line)
     assert "rangepartitioning(block_day" in exchange and ", 300)" in exchange
+
+
+def test_derived_columns_stay_out_of_the_matrix_shuffles(spark, small_tables, capsys):
+    market_inputs(spark, small_tables, RTM, HISTORY_AS_OF).training_matrix().explain("formatted")
+    steps = capsys.readouterr().out.split("\n\n")
+    (ranged,) = (step for step in steps if ") Exchange" in step and "rangepartitioning" in step)
+    assert "mcp_rtm#" in ranged
+    assert not re.search(r"diff_sb_pb|ewma_\d+[hd]#|mcp_rtm_mean|target", ranged)
