@@ -276,3 +276,15 @@ def test_short_and_long_zones_are_fitted_together(rows, monkeypatch):
     whole = sorted(per_zone.fit_zones(uneven, FEATURES, SMALL).collect())
     monkeypatch.setattr(per_zone, "_BLOCK_ROWS", 1000)
     assert sorted(per_zone.fit_zones(uneven, FEATURES, SMALL).collect()) == whole
+
+
+def test_narrow_rows_do_not_walk_many_finished_trees_again(rows, monkeypatch):
+    caught_up, walked = boosting._caught_up, []
+
+    def watch(pairs, newer):
+        walked.append(sum(map(len, newer.values())))
+        return caught_up(pairs, newer)
+
+    monkeypatch.setattr(boosting, "_caught_up", watch)
+    boosting.fit(rows, FEATURES, replace(SMALL, n_trees=12, max_depth=4))
+    assert max(walked) == 3
