@@ -22,8 +22,6 @@ from itertools import groupby, zip_longest
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, cloudpickle
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +29,7 @@ from quarterwatt.functions.prices import LOWER_QUANTILE, UPPER_QUANTILE
 from quarterwatt.markets import ZONE_SLOT
 from quarterwatt.models.growth import Booster
 from quarterwatt.models.lineage import Lineage
+from quarterwatt.models.linear import fit_start
 from quarterwatt.models.model import VALUES, LinearStart, PriceModel, feature_values
 from quarterwatt.models.questions import BLOCK_ROWS, Question, added, narrowed, predicted, tallies
 from quarterwatt.models.settings import Settings
@@ -83,7 +82,7 @@ def fit(
     **n_trees: int,
 ) -> PriceModel:
     """Predict ``target`` with ``settings.n_trees`` trees per output, or the number given for it."""
-    start = _fit_start(rows, features) if settings.linear_start else LinearStart()
+    start = fit_start(rows, features) if settings.linear_start else LinearStart()
     left_over = (F.col("target") - start.value()).alias("target")
     examples = rows.select(*ZONE_SLOT, feature_values(features), left_over)
     plans = [
@@ -286,9 +285,3 @@ def _decided(pairs: RDD, boosters: Mapping[int, Booster], jobs: Sequence[_Job])
     found = decisions.collectAsMap()
     decisions.cleanShuffleDependencies()
     return found
-
-
-def _fit_start(rows: DataFrame, features: Sequence[str]) -> LinearStart:
-    examples = rows.select(array_to_vector(feature_values(features)), "target")
-    line = LinearRegression(regParam=1e-3).fit(examples.toDF("features", "label"))
-    return LinearStart(line.intercept, dict(zip(features, line.coefficients.toArray().tolist())))
