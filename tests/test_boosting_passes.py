@@ -10,7 +10,7 @@ import pytest
 from pyspark import RDD
 from pyspark.sql import functions as F
 
-from quarterwatt.models import boosting
+from quarterwatt.models import boosting, growth
 from quarterwatt.models.model import feature_values
 from quarterwatt.models.settings import Settings
 from quarterwatt.sinks.files import materialize
@@ -44,3 +44,21 @@ def test_the_empty_bins_of_deep_levels_are_not_shuffled(rows, monkeypatch):
     monkeypatch.setattr(RDD, "partitionBy", weigh)
     assert boosting.boost(rows, [DEEP], tasks=4) == whole
     assert sum(sent) < sum(cells)
+
+
+def test_a_task_that_can_hold_its_rows_reads_them_once_for_several_jobs(rows, monkeypatch):
+    decided, readings = boosting._decided, []
+    monkeypatch.setattr(boosting, "_decided", lambda *given: readings.append(1) or decided(*given))
+    monkeypatch.setattr(boosting, "_FEWEST_SHARE_ROWS", 200)
+
+    def fitted() -> tuple[list, int]:
+        readings.clear()
+        return boosting.boost(rows, [DEEP, DEEP], tasks=8), len(readings)
+
+    whole, passes = fitted()
+    monkeypatch.setattr(growth, "_QUESTION_CELLS", 4000)
+    monkeypatch.setattr(boosting, "_CELLS_PER_JOB", 7000)
+    assert fitted() == (whole, passes)
+    monkeypatch.setattr(boosting, "_MOST_HELD_BYTES", 0)
+    streamed, jobs = fitted()
+    assert streamed == whole and jobs > passes

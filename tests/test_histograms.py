@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from quarterwatt.models import questions
 from quarterwatt.models.questions import GRADIENT_STEPS, SplitQuestion
 from quarterwatt.models.settings import Settings
 from quarterwatt.models.trees import Tree, leaves
@@ -29,3 +30,18 @@ def test_features_with_few_bins_are_summed_two_at_a_time(dtype, monkeypatch):
     tally = question.tally(block, errors, [reached])
     assert np.array_equal(tally, expected[:, :, nodes].reshape(2, len(tree.columns), -1))
     assert len(sweeps) == 3
+
+
+def test_only_cuts_that_may_win_are_weighed(monkeypatch):
+    counts, sums = np.zeros((2, 1, 256), np.int64)
+    counts[0, [3, 40, 90, 200]], sums[0, [3, 40, 90, 200]] = (2, 10, 10, 10), (900, 10, 20, -400)
+    tree = Tree(1, np.array([6]), 1, leaves(np.zeros(1), 0))
+    question = SplitQuestion(0, (tree,), Settings(1, 2, 1.0, 5, 256).plain(), np.array([0]), 1.0)
+
+    weighed, merit = [], questions.merit
+    monkeypatch.setattr(questions, "merit", lambda *own: weighed.append(own[0].size) or merit(*own))
+    _, (parent,), children = question.decide([counts, sums])
+    assert (parent["feature"], parent["cut"]) == (6, 41 * 256 - 1)
+    assert parent["gain"] == pytest.approx(910**2 / 12 + 380**2 / 20 - 530**2 / 32)
+    assert children[["node_rows", "output"]].tolist() == [(12, 910 / 12), (20, -380 / 20)]
+    assert max(weighed) == 2
