@@ -6,7 +6,7 @@ import pytest
 from quarterwatt.models import questions
 from quarterwatt.models.questions import GRADIENT_STEPS, SplitQuestion
 from quarterwatt.models.settings import Settings
-from quarterwatt.models.trees import Tree, leaves
+from quarterwatt.models.trees import Tree, code_edges, coded, leaves
 
 
 @pytest.mark.parametrize("dtype", [np.uint8, np.uint16])
@@ -45,3 +45,33 @@ def test_only_cuts_that_may_win_are_weighed(monkeypatch):
     assert parent["gain"] == pytest.approx(910**2 / 12 + 380**2 / 20 - 530**2 / 32)
     assert children[["node_rows", "output"]].tolist() == [(12, 910 / 12), (20, -380 / 20)]
     assert max(weighed) == 2
+
+
+@pytest.mark.parametrize("bins", [32, 256])
+def test_a_few_rows_at_closed_nodes_cost_no_copy_of_the_features(bins, monkeypatch):
+    random, size = np.random.default_rng(0), 20_000
+    codes = random.integers(0, 256, (5, size)).astype(np.uint8)
+    block = {"codes": codes, "keys": np.zeros(size, np.uint32)}
+    errors, reached = random.integers(-999, 999, size), random.choice(3, size, p=[0.6, 0.01, 0.39])
+    tree, nodes = Tree(1, np.arange(5), 1, leaves(np.zeros(3), 0)), np.array([0, 2])
+    question = SplitQuestion(0, (tree,), Settings(1, 2, 1.0, 1, bins).plain(), nodes, 1.0)
+
+    expected = np.zeros((2, 5, 3, bins), np.int64)
+    for column, own in enumerate(codes):
+        for total, values in zip(expected, (1, errors)):
+            np.add.at(total[column], (reached, own // (256 // bins)), values)
+
+    picks, flatnonzero = [], np.flatnonzero
+    monkeypatch.setattr(np, "flatnonzero", lambda given: picks.append(1) or flatnonzero(given))
+    tally = question.tally(block, errors.astype(float), [reached])
+    assert np.array_equal(tally, expected[:, :, nodes].reshape(2, 5, -1))
+    assert not picks
+
+
+def test_codes_of_one_byte_are_the_high_byte_of_the_full_ones():
+    values = np.random.default_rng(0).normal(size=(9000, 3)) * (1, 1000, 0)
+    values[:, 0], values[-3:] = values[:, 0].round(1), [[np.nan], [np.inf], [-np.inf]]
+    edges = code_edges(values[:5000])
+    full = np.stack([own.searchsorted(column) * 32 for own, column in zip(edges, values.T)])
+    assert np.array_equal(coded(values, edges), full)
+    assert np.array_equal(coded(values, edges, np.uint8), full >> 8)
